@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionrisk.functions.measures import feature_map
+from regionrisk.jobs.reporting import ReportingStore
+from regionrisk.operators import districts
+from regionrisk.operators.features import district_totals
+from regionrisk.operators.states import state_risk
 from regionrisk.schema import FEATURES
+from regionrisk.session import side_by_side
+from regionrisk.sources import files
 from regionrisk.sources.json_files import write_keyed, write_records
 from regionrisk.sources.versions import Versions
 
@@ -33,6 +39,21 @@ def export_hierarchy(hierarchy: DataFrame, output: str) -> None:
     _export_by_state(hierarchy, F.col("districts"), output)
 
 
+def export_dashboard(store: ReportingStore, registry: DataFrame, output: str) -> None:
+    """Export `state_risk`, `district_intensity`, `hotspots` and `hierarchy` below `output`."""
+    report = state_risk(store.labels, store.matrix, registry, store.features)
+    totals = district_totals(store.matrix, store.features)
+    side_by_side(
+        registry.sparkSession,
+        [
+            lambda: export_state_report(report, files.join(output, "state_risk"), store.features),
+            lambda: export_records(districts.most_intense(totals), files.join(output, "district_intensity")),
+            lambda: export_records(districts.hotspots(totals), files.join(output, "hotspots")),
+            lambda: export_hierarchy(districts.hierarchy(store.matrix), files.join(output, "hierarchy")),
+        ],
+    )
+
+
 def _with_nested(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", feature_map(features)).drop(*features)
 

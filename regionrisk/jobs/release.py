@@ -16,12 +16,12 @@ from regionrisk.errors import InvalidInputError, MissingInputError
 from regionrisk.functions.measures import feature_total, sum_or_zero
 from regionrisk.functions.risk import level_counts
 from regionrisk.jobs.reporting import ReportingStore, load_store
-from regionrisk.jobs.train import LABELS, RISK_FILE, read_labels, train_into, write_tiers
+from regionrisk.jobs.train import LABELS_FOLDER, read_labels, train_into, write_tiers
 from regionrisk.operators.features import training_matrix
 from regionrisk.session import side_by_side
 from regionrisk.sources import files
 from regionrisk.sources.inputs import read_counts
-from regionrisk.sources.matrix_csv import read_matrix, write_matrix
+from regionrisk.sources.matrix_csv import MATRIX_FOLDER, read_matrix, write_matrix
 from regionrisk.sources.models import MODEL_FILE, read_model
 from regionrisk.sources.tables import write_parquet
 from regionrisk.sources.versions import Version, Versions
@@ -30,8 +30,7 @@ log = logging.getLogger(__name__)
 
 LEAD, FOLLOWER = ROLES = ("lead", "follower")
 
-MATRIX = "matrix"
-RETURNS = "returns"
+RETURNS_FOLDER = "returns"
 
 
 @dataclass(frozen=True)
@@ -56,8 +55,8 @@ class Release:
 
     def load(self, output: str) -> ReportingStore:
         """Load the release into a reporting store."""
-        matrix, risk_file, returns = (files.join(self.folder, name) for name in (MATRIX, RISK_FILE, RETURNS))
-        return load_store(self.spark, output, matrix, risk_file, self.folder, returns)
+        folder, returns = self.folder, files.join(self.folder, RETURNS_FOLDER)
+        return load_store(self.spark, output, matrix=folder, risk_file=folder, model=folder, returns=returns)
 
 
 def start(
@@ -87,8 +86,8 @@ def start(
 
 
 def _whole_build(builds: Versions) -> Version | None:
-    build = builds.current()
-    if build and all(files.exists(builds.spark, files.join(build.path, part)) for part in (MATRIX, MODEL_FILE, LABELS)):
+    build, parts = builds.current(), (MATRIX_FOLDER, MODEL_FILE, LABELS_FOLDER)
+    if build and all(files.exists(builds.spark, files.join(build.path, part)) for part in parts):
         log.info("reusing the build at %s", build.path)
         return build
     return None
@@ -97,8 +96,8 @@ def _whole_build(builds: Versions) -> Version | None:
 def _build(builds: Versions, source: str) -> Version:
     spark = builds.spark
     with builds.create(tag=f"build-{uuid.uuid4().hex}") as folder:
-        write_matrix(training_matrix(read_counts(spark, source)), files.join(folder, MATRIX))
-        train_into(spark, files.join(folder, MATRIX), folder)
+        write_matrix(training_matrix(read_counts(spark, source)), files.join(folder, MATRIX_FOLDER))
+        train_into(spark, files.join(folder, MATRIX_FOLDER), folder)
     return builds.current()
 
 
@@ -109,8 +108,8 @@ def _publish(releases: Versions, build: Version, source: str) -> None:
             spark,
             [
                 lambda: write_tiers(read_model(spark, build.path), read_labels(spark, build.path), folder),
-                lambda: write_matrix(read_matrix(spark, files.join(build.path, MATRIX)), files.join(folder, MATRIX)),
-                lambda: write_parquet(read_counts(spark, source), files.join(folder, RETURNS)),
+                lambda: write_matrix(read_matrix(spark, build.path), files.join(folder, MATRIX_FOLDER)),
+                lambda: write_parquet(read_counts(spark, source), files.join(folder, RETURNS_FOLDER)),
             ],
         )
     log.info("published %s as %s", build.tag, folder)

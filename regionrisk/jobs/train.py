@@ -11,15 +11,13 @@ from regionrisk.session import side_by_side
 from regionrisk.sources import files, versions
 from regionrisk.sources.matrix_csv import read_matrix
 from regionrisk.sources.models import write_model
-from regionrisk.sources.risk_file import write_risk_file
+from regionrisk.sources.risk_file import RISK_FOLDER, write_risk_file
 from regionrisk.sources.scratch import checkpoint, new_folder
 from regionrisk.sources.tables import read_parquet, write_parquet
 
 log = logging.getLogger(__name__)
 
-# What a training run leaves beside its model file.
-LABELS = "labels"
-RISK_FILE = "district_risks"
+LABELS_FOLDER = "labels"
 
 
 def train(spark: SparkSession, matrix_location: str, output: str) -> TierModel:
@@ -48,8 +46,8 @@ def write_tiers(model: TierModel, labelled: DataFrame, folder: str) -> None:
     side_by_side(
         spark,
         [
-            lambda: write_risk_file(labelled, files.join(folder, RISK_FILE)),
-            lambda: write_parquet(labelled, files.join(folder, LABELS)),
+            lambda: write_risk_file(labelled, files.join(folder, RISK_FOLDER)),
+            lambda: write_parquet(labelled, files.join(folder, LABELS_FOLDER)),
             lambda: write_model(spark, model, folder),
         ],
     )
@@ -57,7 +55,7 @@ def write_tiers(model: TierModel, labelled: DataFrame, folder: str) -> None:
 
 def read_labels(spark: SparkSession, location: str) -> DataFrame:
     """The labelled matrix of a training run."""
-    return read_parquet(spark, files.join(versions.require(spark, location, "trained tiers"), LABELS))
+    return read_parquet(spark, files.join(versions.require(spark, location, "trained tiers"), LABELS_FOLDER))
 
 
 def export_risks(matrix: DataFrame, model: TierModel, output: str) -> None:

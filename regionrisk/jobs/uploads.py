@@ -16,7 +16,7 @@ from regionrisk.operators.uploads import bad_lines, check_lines, file_reports, t
 from regionrisk.session import side_by_side
 from regionrisk.sources import files
 from regionrisk.sources.csv_folder import read_lines
-from regionrisk.sources.matrix_csv import write_matrix
+from regionrisk.sources.matrix_csv import MATRIX_FOLDER, write_matrix
 from regionrisk.sources.scratch import checkpoint
 from regionrisk.sources.tables import read_parquet, write_parquet
 from regionrisk.sources.versions import Versions
@@ -27,7 +27,6 @@ Uploads = DataFrame | str
 FILES = "files"
 QUARANTINE = "quarantine"
 COUNTS = "counts"
-MATRIX = "matrix"
 
 
 def validate(spark: SparkSession, uploads: Uploads, output: str) -> DataFrame:
@@ -39,9 +38,9 @@ def prepare_from_uploads(spark: SparkSession, uploads: Uploads, output: str) ->
     """Build one training matrix from the good lines of all files, and return its location."""
 
     def write(checked: DataFrame, folder: str) -> None:
-        write_matrix(training_matrix(wide_features(checked)), files.join(folder, MATRIX))
+        write_matrix(training_matrix(wide_features(checked)), files.join(folder, MATRIX_FOLDER))
 
-    return files.join(_process(spark, uploads, output, write), MATRIX)
+    return files.join(_process(spark, uploads, output, write), MATRIX_FOLDER)
 
 
 def ingest(spark: SparkSession, uploads: Uploads, location: str) -> DataFrame:

@@ -3,3 +3,22 @@
 A query that stores something also takes an `output` location. Without one it writes to a new folder
 below the session's checkpoint folder.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of this package by name."""
+    names = [module.name for module in pkgutil.iter_modules(__path__) if not module.name.endswith("_sql")]
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in names]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

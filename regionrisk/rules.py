@@ -38,6 +38,14 @@ LEVEL_SCORES = {HIGH: 3, MEDIUM: 2, LOW: 1}
 # Intensity band -> the feature total that a district must exceed to enter it. All others are in band 1.
 BAND_FLOORS = {2: 8000, 3: 15000}
 
+# The states that the state report covers when no registry table is given.
+REGISTERED_STATES = (
+    "Andhra Pradesh", "Arunachal Pradesh", "Assam", "Bihar", "Chhattisgarh", "Delhi", "Goa", "Gujarat", "Haryana",
+    "Himachal Pradesh", "Jammu and Kashmir", "Jharkhand", "Karnataka", "Kerala", "Madhya Pradesh", "Maharashtra",
+    "Manipur", "Meghalaya", "Mizoram", "Nagaland", "Orissa", "Punjab", "Rajasthan", "Sikkim", "Tamil Nadu",
+    "Telangana", "Tripura", "Uttar Pradesh", "Uttaranchal", "West Bengal",
+)
+
 # A state formed after the data ends -> the state whose report row it shows until it has its own.
 PARENT_STATES = {"Telangana": "Andhra Pradesh"}
 

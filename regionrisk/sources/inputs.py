@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from regionrisk.errors import InvalidInputError, MissingInputError
 from regionrisk.functions.csv_records import cell_value, whole_number
+from regionrisk.rules import REGISTERED_STATES
 from regionrisk.schema import MEASURES, TABLE_SCHEMAS, with_column_names
 from regionrisk.sources import files
 
@@ -27,6 +28,13 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(location)
 
 
+def read_registry(spark: SparkSession, location: str | None = None) -> DataFrame:
+    """The states to report on: those of a Parquet table, or else the built-in list."""
+    if location is None:
+        return literal_table(spark, [(state,) for state in REGISTERED_STATES], "state string")
+    return spark.read.parquet(_existing(spark, location, "state registry")).select("state").distinct()
+
+
 def read_counts(spark: SparkSession, location: str) -> DataFrame:
     """Crime counts in either layout, with whatever columns the source has.
 

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionrisk.sources import versions
-
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 DOCUMENT_BYTES = 16 * 1024 * 1024
@@ -44,12 +42,12 @@ def write_keyed(rows: DataFrame, key: str, value: Column, folder: str, document_
     entries.mapInArrow(documents, "value string").write.option("maxRecordsPerFile", 1).text(folder)
 
 
-def read_keyed(spark: SparkSession, location: str, value_type: str) -> DataFrame:
+def read_keyed(spark: SparkSession, folder: str, value_type: str) -> DataFrame:
     """The entries of keyed documents as `entry_no`, `key` and `value`. A broken document fails the read.
 
     `entry_no` sorts in writing order: by file, then by place in the file.
     """
-    documents = spark.read.text(versions.require(spark, location, "keyed JSON"), wholetext=True)
+    documents = spark.read.text(folder, wholetext=True)
     parsed = F.from_json("value", f"map<string, {value_type}>", {"mode": "FAILFAST"})
     entries = documents.where(F.col("value") != "").select(
         F.col("_metadata.file_name").alias("file"), F.posexplode(parsed).alias("place", "key", "value")

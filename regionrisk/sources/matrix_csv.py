@@ -8,6 +8,8 @@ from regionrisk.functions.text import or_empty
 from regionrisk.schema import KEYS, MEASURES, feature_columns, require_columns, with_column_names, with_source_headers
 from regionrisk.sources import files, versions
 
+MATRIX_FOLDER = "matrix"
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Names may hold line breaks, so one task has to read each file whole. This keeps the files small.
@@ -24,7 +26,7 @@ def write_matrix(matrix: DataFrame, folder: str) -> int:
 
 def read_matrix(spark: SparkSession, location: str) -> DataFrame:
     """Read a stored matrix, or a single CSV file of the same shape. Every non-key column is a feature."""
-    path = versions.require(spark, location, "training matrix")
+    path = versions.require(spark, location, "training matrix", MATRIX_FOLDER)
     # Guessing the line end would rewrite carriage returns inside names, so only a foreign file is left to it.
     line_end = {} if files.is_file(spark, path) else {"lineSep": "\n"}
     texts = with_column_names(spark.read.options(**_DIALECT, **line_end, multiLine=True).csv(path))

@@ -8,6 +8,8 @@ from regionrisk.schema import KEYS, TABLE_SCHEMAS
 from regionrisk.sources import versions
 from regionrisk.sources.json_files import read_keyed, write_keyed
 
+RISK_FOLDER = "district_risks"
+
 
 def write_risk_file(labelled: DataFrame, folder: str) -> None:
     """Write labelled districts to a new folder, in the order of their names.
@@ -22,7 +24,8 @@ def read_risk_file(spark: SparkSession, location: str) -> DataFrame:
 
     A location that ends in `.parquet` holds them as a table already.
     """
-    if str(location).rstrip("/").endswith(".parquet"):
-        return spark.read.schema(TABLE_SCHEMAS["published_risks"]).parquet(versions.require(spark, location, "risk file"))
-    entries = read_keyed(spark, location, "struct<risk_level string, cluster_id bigint>")
+    path = versions.require(spark, location, "risk file", RISK_FOLDER)
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(TABLE_SCHEMAS["published_risks"]).parquet(path)
+    entries = read_keyed(spark, path, "struct<risk_level string, cluster_id bigint>")
     return entries.select("entry_no", F.col("key").alias("risk_key"), "value.*")

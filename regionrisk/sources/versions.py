@@ -76,9 +76,9 @@ def find(spark: SparkSession, location: str) -> str | None:
     return str(location) if names or files.is_file(spark, location) else None
 
 
-def require(spark: SparkSession, location: str, what: str) -> str:
-    """Like `find`, but an absent input is an error."""
+def require(spark: SparkSession, location: str, what: str, part: str | None = None) -> str:
+    """Like `find`, but an absent input is an error. Of a folder with several artifacts, `part` names the one wanted."""
     path = find(spark, location)
     if path is None:
         raise MissingInputError(f"{what} not found at {location}")
-    return path
+    return files.join(path, part) if part and files.exists(spark, files.join(path, part)) else path
