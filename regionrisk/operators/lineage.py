@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regionrisk.functions.measures import added, feature_total, or_zero, sums
+from regionrisk.errors import TooFewDistrictsError
+from regionrisk.functions.measures import feature_total, sums
 from regionrisk.operators.features import detail_rows, with_reporting_keys
 from regionrisk.operators.returns import is_covered_year
 from regionrisk.operators.running import running_totals
@@ -45,11 +46,18 @@ def district_heirs(returns: DataFrame, panel: DataFrame) -> DataFrame:
     panel = checkpoint(panel)
     own_sums = checkpoint(panel.groupBy(*KEYS).agg(*sums(FEATURES)))
     links, model = side_by_side(
-        panel.sparkSession, [lambda: checkpoint(find_predecessors(returns, panel)), lambda: fit_tiers(own_sums)]
+        panel.sparkSession, [lambda: checkpoint(find_predecessors(returns, panel)), lambda: _tiers_if_any(own_sums)]
     )
     return inherited_levels(links, panel, own_sums, model)
 
 
+def _tiers_if_any(matrix: DataFrame) -> TierModel | None:
+    try:
+        return fit_tiers(matrix)
+    except TooFewDistrictsError:
+        return None
+
+
 def find_predecessors(returns: DataFrame, panel: DataFrame) -> DataFrame:
     """One row per district that continues another, with the `predecessor` and the `relation` between them.
 
@@ -169,8 +177,18 @@ def inherited_history(links: DataFrame, panel: DataFrame) -> DataFrame:
     return years.where(F.col("year") < F.col("until")).select(*KEYS, "year", "source", *shares)
 
 
-def inherited_levels(links: DataFrame, panel: DataFrame, own_sums: DataFrame, model: TierModel) -> DataFrame:
-    """Add to each link the `origin` of its line, what the district inherits, and its level without and with that."""
+def inherited_levels(links: DataFrame, panel: DataFrame, own_sums: DataFrame, model: TierModel | None) -> DataFrame:
+    """Add to each link the `origin` of its line and what the district inherits.
+
+    `own_level` rates the district on its own returns and `risk_level` on those plus its inheritance. Both
+    are null without a model.
+    """
+
+    def rated(rows: DataFrame, column: str) -> DataFrame:
+        if model is None:
+            return rows.withColumn(column, F.lit(None).cast("string"))
+        return model.scaling.apply(rows).select(*rows.columns, model.nearest_level().alias(column))
+
     inherited = (
         inherited_history(links, panel)
         .groupBy(*KEYS)
@@ -181,11 +199,6 @@ def inherited_levels(links: DataFrame, panel: DataFrame, own_sums: DataFrame, mo
             F.struct(*sums(FEATURES)).alias("inherited"),
         )
     )
-    heirs = links.join(inherited, list(KEYS))
-    own = model.score(heirs.join(own_sums, list(KEYS))).select(
-        *heirs.drop("inherited").columns,
-        added(map(F.col, FEATURES)).alias("own_total"),
-        F.col("risk_level").alias("own_level"),
-        *[(F.col(feature) + F.col(f"inherited.{feature}")).alias(feature) for feature in FEATURES],
-    )
-    return model.score(own).select(*own.drop(*FEATURES).columns, "risk_level")
+    heirs = links.join(inherited, list(KEYS)).join(own_sums, list(KEYS)).withColumn("own_total", feature_total())
+    completed = {feature: F.col(feature) + F.col(f"inherited.{feature}") for feature in FEATURES}
+    return rated(rated(heirs, "own_level").withColumns(completed), "risk_level").drop("inherited", *FEATURES)

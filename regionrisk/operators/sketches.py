@@ -58,7 +58,8 @@ def frequent_districts(requests: DataFrame, min_share: float = 0.0015, counters:
         F.call_function("approx_top_k_accumulate", F.col("key"), F.lit(counters)).alias("sketch"),
         F.count("*").alias("all_requests"),
     )
-    merged = partial.agg(
+    # With a constant key, a task without rows offers no sketch; Spark fails on merging an empty one.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters)).alias("sketch"),
         F.sum("all_requests").alias("all_requests"),
     )

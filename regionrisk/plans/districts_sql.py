@@ -5,7 +5,7 @@ from regionrisk.plans.labels_sql import LOAD_DISTRICT_RISKS
 from regionrisk.plans.preparation_sql import MERGE_DISTRICT_FEATURES
 
 _TOTALS = f"SELECT state, district, {sql.TOTAL} AS total FROM ({MERGE_DISTRICT_FEATURES})"
-_PROFILES = f"SELECT * FROM ({MERGE_DISTRICT_FEATURES}) JOIN ({LOAD_DISTRICT_RISKS}) USING (state, district)"
+PROFILES = f"SELECT * FROM ({MERGE_DISTRICT_FEATURES}) JOIN ({LOAD_DISTRICT_RISKS}) USING (state, district)"
 
 DISTRICT_INTENSITY = sql.worst_districts(_TOTALS, 20)
 
@@ -34,12 +34,12 @@ GROUP BY state, page"""
 
 DISTRICT_PROFILES = f"""
 SELECT request_id, state, district, risk_level, {sql.each("{c}::DOUBLE AS {c}")}
-FROM ({sql.with_names("SELECT DISTINCT * FROM profile_requests")}) JOIN ({_PROFILES}) USING (state, district)"""
+FROM ({sql.with_names("SELECT DISTINCT * FROM profile_requests")}) JOIN ({PROFILES}) USING (state, district)"""
 
 PROFILE_FEATURE_LINES = f"""
 SELECT state, district, unnest({sql.FEATURE_HEADERS}) AS crime_type, unnest([1, 2, 3, 4, 5]) AS position,
        unnest([{sql.FEATURES}]) AS cases, risk_level
-FROM ({_PROFILES})"""
+FROM ({PROFILES})"""
 
 DISTRICT_SPELLING_GROUPS = f"""
 WITH RECURSIVE totals AS MATERIALIZED ({_TOTALS}),

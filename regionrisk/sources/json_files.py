@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regionrisk.sources import files
+
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 DOCUMENT_BYTES = 16 * 1024 * 1024
@@ -40,6 +42,8 @@ def write_keyed(rows: DataFrame, key: str, value: Column, folder: str, document_
 
     entries = rows.select(F.to_json(F.create_map(key, value), KEEP_NULLS))
     entries.mapInArrow(documents, "value string").write.option("maxRecordsPerFile", 1).text(folder)
+    if not files.size(rows.sparkSession, folder):
+        files.create_text(rows.sparkSession, files.join(folder, "part-empty.txt"), "{}")
 
 
 def read_keyed(spark: SparkSession, folder: str, value_type: str) -> DataFrame:

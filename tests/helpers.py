@@ -1,16 +1,23 @@
 """Building small tables, and comparing results."""
 
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
 from math import isclose
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from regionrisk.schema import MATRIX_SCHEMA, TABLE_SCHEMAS
+from regionrisk.sources import files
 from regionrisk.sources.inputs import literal_table
+from regionrisk.sources.versions import require
 
 _ids = count(1)
 
@@ -67,6 +74,26 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
+@contextmanager
+def stopped_before_publishing(where: str = "") -> Iterator[None]:
+    """Expect the block to fail as if killed after writing its files, at a location that contains `where`."""
+    create_text = files.create_text
+
+    def stop_at_marker(spark: SparkSession, location: str, text: str = "") -> None:
+        if f"{where}/_done." in location:
+            raise InterruptedError("stopped by the test")
+        create_text(spark, location, text)
+
+    with mock.patch.object(files, "create_text", stop_at_marker), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def json_documents(spark: SparkSession, location: Path, part: str | None = None) -> list[dict]:
+    """The keyed documents at a location in file order, each file parsed whole by Python."""
+    texts = [path.read_text() for path in sorted(Path(require(spark, location, "JSON", part)).glob("part-*"))]
+    return [json.loads(text) for text in texts if text]
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run the query and return the physical plan that adaptive execution settled on."""
     frame.collect()
