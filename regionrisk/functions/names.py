@@ -14,19 +14,37 @@ KEY_SEPARATOR = "|"
 
 
 def canonical_state(state: Column | str = "state", aliases: Aliases = STATE_ALIASES) -> Column:
-    """The state's alias if it has one, else its cleaned name in title case; null gives the empty string.
+    """The name that a state is reported under."""
+    return resolved_state(cleaned_state(state), aliases)
+
+
+def cleaned_state(state: Column | str = "state") -> Column:
+    """The name in capitals, with spaces around `&` and none at the ends; null gives the empty string.
 
     Runs of spaces are halved, not collapsed, so a second pass can shorten a name further.
     """
     padded = F.replace(F.upper(or_empty(state)), F.lit("&"), F.lit(" & "))
-    cleaned = strip(F.replace(padded, F.lit("  "), F.lit(" ")))
+    return strip(F.replace(padded, F.lit("  "), F.lit(" ")))
+
+
+def resolved_state(cleaned: Column, aliases: Aliases = STATE_ALIASES) -> Column:
+    """The alias of a cleaned state name if it has one, else the name in title case."""
     return _first_alias(cleaned, aliases, title_case(cleaned))
 
 
 def canonical_district(district: Column | str = "district", aliases: Aliases = DISTRICT_ALIASES) -> Column:
-    """The district's unit if it names one, else its name in capitals without dots and hyphens."""
+    """The name that a district is reported under."""
+    return resolved_district(cleaned_district(district), aliases)
+
+
+def cleaned_district(district: Column | str = "district") -> Column:
+    """The name in capitals, without dots, hyphens and outer white space; null gives the empty string."""
     undotted = F.replace(F.upper(or_empty(district)), F.lit("."), F.lit(""))
-    cleaned = strip(F.replace(undotted, F.lit("-"), F.lit(" ")))
+    return strip(F.replace(undotted, F.lit("-"), F.lit(" ")))
+
+
+def resolved_district(cleaned: Column, aliases: Aliases = DISTRICT_ALIASES) -> Column:
+    """The unit that a cleaned district name belongs to if it names one, else the name itself."""
     return _first_alias(cleaned, aliases, cleaned)
 
 

@@ -66,11 +66,14 @@ def export_risks(matrix: DataFrame, model: TierModel, output: str) -> None:
 
 def refit_model(matrix: DataFrame, model: TierModel, output: str) -> DataFrame:
     """Refit a model's centres to the matrix, save the new model at `output`, and describe its clusters."""
-    scaled = checkpoint(model.scaling.apply(matrix).select(*model.scaling.coordinates))
-    refitted = refit(scaled, model)
-    with versions.Versions(matrix.sparkSession, output).create() as folder:
-        write_model(matrix.sparkSession, refitted, folder)
-    return describe_fit(scaled, refitted)
+    scaled = checkpoint(model.scaling.apply(matrix).select(*model.scaling.coordinates)).persist()
+    try:
+        refitted = refit(scaled, model)
+        with versions.Versions(matrix.sparkSession, output).create() as folder:
+            write_model(matrix.sparkSession, refitted, folder)
+        return describe_fit(scaled, refitted)
+    finally:
+        scaled.unpersist()
 
 
 def train_years(panel: DataFrame, output: str) -> DataFrame:

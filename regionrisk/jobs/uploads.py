@@ -4,7 +4,7 @@
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ from regionrisk.sources import files
 from regionrisk.sources.csv_folder import read_lines
 from regionrisk.sources.matrix_csv import MATRIX_FOLDER, write_matrix
 from regionrisk.sources.scratch import checkpoint
-from regionrisk.sources.tables import read_parquet, write_parquet
-from regionrisk.sources.versions import Versions
+from regionrisk.sources.tables import read_parquet, read_versions, write_parquet
+from regionrisk.sources.versions import VERSION_COLUMN, Versions
 
 Uploads = DataFrame | str
 
@@ -63,13 +63,8 @@ def read_ingested(spark: SparkSession, location: str, part: str = COUNTS) -> Dat
         raise MissingInputError(f"no uploads have been loaded into {location}")
     if len(loads) == 1:
         return read_parquet(spark, files.join(loads[0].path, part))
-
-    def all_loads(name: str) -> DataFrame:
-        parts = [read_parquet(spark, files.join(load.path, name)).withColumn("load", F.lit(load.number)) for load in loads]
-        return reduce(DataFrame.union, parts)
-
-    latest = all_loads(FILES).groupBy("file_id").agg(F.max("load").alias("load"))
-    return lookup(all_loads(part), latest, ["file_id", "load"]).drop("load")
+    latest = read_versions(spark, loads, FILES).groupBy("file_id").agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
+    return lookup(read_versions(spark, loads, part), latest, ["file_id", VERSION_COLUMN]).drop(VERSION_COLUMN)
 
 
 def _process(spark: SparkSession, uploads: Uploads, output: str, *writers: Callable[[DataFrame, str], None]) -> str:
@@ -79,7 +74,7 @@ def _process(spark: SparkSession, uploads: Uploads, output: str, *writers: Calla
         side_by_side(
             spark,
             [
-                *[lambda write=write: write(checked, folder) for write in writers],
+                *[partial(write, checked, folder) for write in writers],
                 lambda: write_parquet(file_reports(checked), files.join(folder, FILES)),
                 lambda: write_parquet(bad_lines(checked), files.join(folder, QUARANTINE)),
             ],

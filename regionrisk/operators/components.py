@@ -13,8 +13,8 @@ from regionrisk.sources.scratch import checkpoint
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links between ids `a` and `b`: the `root`, or least id, of every other linked `id`'s component."""
-    edges = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("root"))
-    edges = checkpoint(edges.distinct())
+    edges = links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("root"))
+    edges = checkpoint(edges.where(F.col("id") != F.col("root")).distinct())
     while not _only_stars(edges):
         edges = checkpoint(_small_star(_large_star(edges)).distinct())
     return edges

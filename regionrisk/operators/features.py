@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionrisk.functions.measures import feature_total, sums
-from regionrisk.functions.names import canonical_crime_type, canonical_district, canonical_state, is_detail
+from regionrisk.functions.names import (
+    canonical_crime_type,
+    cleaned_district,
+    cleaned_state,
+    is_detail,
+    resolved_district,
+    resolved_state,
+)
 from regionrisk.schema import FEATURES, KEYS, LONG_COLUMNS, SOURCE_HEADERS, feature_columns, require_columns
 
 
@@ -49,12 +56,18 @@ def feature_rows(counts: DataFrame, features: Sequence[str] = FEATURES) -> DataF
 
 def with_canonical_state(rows: DataFrame) -> DataFrame:
     """Give raw rows the keys of the training matrix."""
-    return rows.withColumn("state", canonical_state())
+    # Two projections, so that a name is cleaned once and not again for every alias that it is tested for.
+    return rows.withColumn("state", cleaned_state()).withColumn("state", resolved_state(F.col("state")))
+
+
+def with_canonical_district(rows: DataFrame) -> DataFrame:
+    """Replace each written district with its canonical name."""
+    return rows.withColumn("district", cleaned_district()).withColumn("district", resolved_district(F.col("district")))
 
 
 def with_canonical_names(rows: DataFrame) -> DataFrame:
     """Make both names canonical, once. This turns the keys of the training matrix into reporting keys."""
-    return rows.withColumns({"state": canonical_state(), "district": canonical_district()})
+    return with_canonical_district(with_canonical_state(rows))
 
 
 def with_reporting_keys(rows: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ class KdTree:
             axis = int(extents.argmax())
             values = points[members, axis]
             cut = max(float(np.median(values)), float(np.nextafter(values.min(), np.inf)))
-            below = values < cut
-            return axis, cut, self._grow(points, members[below], leaf_size), self._grow(points, members[~below], leaf_size)
+            low, high = members[values < cut], members[values >= cut]
+            return axis, cut, self._grow(points, low, leaf_size), self._grow(points, high, leaf_size)
         self.leaves.append(members)
         return len(self.leaves) - 1
 

@@ -4,7 +4,7 @@ The returns do not record this, so it is inferred. A few candidates per newcomer
 
 - `respelled`: a district whose name is one edit away stopped filing just before.
 - `renamed`: a district stopped just before, and the newcomer took its place on the yearly sheet.
-- `split`: the district next to it on the sheet goes on filing, but with clearly fewer cases.
+- `split`: the district right above it on the sheet goes on filing, but with clearly fewer cases.
 
 A candidate stands only if the cases carry over: what the predecessor counted before has to match, crime
 by crime, what it and the newcomer count afterwards.
@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionrisk.errors import TooFewDistrictsError
-from regionrisk.functions.measures import feature_total, sums
+from regionrisk.functions.measures import feature_total, or_zero, sums
+from regionrisk.functions.names import canonical_district
 from regionrisk.operators.features import detail_rows, with_reporting_keys
 from regionrisk.operators.returns import is_covered_year
-from regionrisk.operators.running import running_totals
-from regionrisk.operators.skew import top_per_key
+from regionrisk.operators.running import row_numbers
+from regionrisk.operators.skew import lookup, top_per_key
 from regionrisk.operators.spelling import spelling_links, with_ids
 from regionrisk.operators.tiers import TierModel
 from regionrisk.operators.training import fit_tiers
@@ -31,7 +32,7 @@ from regionrisk.sources.scratch import checkpoint
 
 # A successor starts at most this many years after its predecessor's last return, since either may skip one.
 MAX_HANDOVER_YEARS = 2
-# Case levels are medians over this many years on each side of the change, so one spike does not decide.
+# Case levels are taken over this many years on each side of the change, so one spike does not decide.
 LEVEL_YEARS = 3
 # The share of the cases that may fail to carry over. A nearly equal name is strong evidence by itself.
 MAX_MISMATCH = {"respelled": 0.5, "renamed": 0.2, "split": 0.15}
@@ -65,7 +66,7 @@ def find_predecessors(returns: DataFrame, panel: DataFrame) -> DataFrame:
     badly the figures fit, from 0 to 1. The panel is read several times and should be saved.
     """
     spans = with_ids(panel.groupBy(*KEYS).agg(F.min("year").alias("first_year"), F.max("year").alias("last_year")))
-    neighbours = checkpoint(_sheet_neighbours(returns, spans))
+    neighbours = checkpoint(_sheet_neighbours(returns))
     candidates = _respelled(spans).union(_renamed(neighbours)).union(_split(neighbours)).distinct()
     plausible = _weigh(candidates, panel)
     best_first = [F.col("relation") != "respelled", "mismatch", "predecessor", "district"]
@@ -91,19 +92,30 @@ def _respelled(spans: DataFrame) -> DataFrame:
     return pairs.where(_follows("old_last_year")).select(*_candidate("respelled", "old_name"))
 
 
-def _sheet_neighbours(returns: DataFrame, spans: DataFrame) -> DataFrame:
-    """Who stands one or two lines from a district, in the year that it `opens` or `closes`."""
+def _sheet_neighbours(returns: DataFrame) -> DataFrame:
+    """Who stands one or two lines from a district on its sheet, in the `year` that it `opens` or else closes."""
     lines = detail_rows(returns).where(is_covered_year()).select("sheet_id", "row_id", *KEYS, "year").distinct()
-    lines = running_totals(with_reporting_keys(lines), ["sheet_id"], ["row_id"], {"line": F.lit(1)})
-    year = F.col("year")
-    opens = (year == F.col("first_year")) & (year > FIRST_YEAR)
-    closes = (year == F.col("last_year")) & (year < LAST_YEAR)
-    ends = lines.join(spans, list(KEYS)).withColumns({"opens": opens, "closes": closes}).where(opens | closes)
-    nearby = ends.withColumn("offset", F.explode(F.lit([-2, -1, 1, 2]))).withColumn("line", F.expr("line + offset"))
-    names = lines.select("sheet_id", "line", "state", "year", F.col("district").alias("neighbour"))
-    return nearby.join(names, ["sheet_id", "line", "state", "year"]).select(
-        *KEYS, "first_year", "last_year", "opens", "closes", "offset", "neighbour"
+    lines = row_numbers(lines, ["sheet_id", "row_id"], "line")
+    # Of several lines in one year the first received counts, since an amendment comes on a sheet of its own.
+    spot = ["line", "sheet_id", "year"]
+    written = lines.groupBy("district", "state").agg(
+        F.min(F.struct(F.col("year").alias("rank"), "row_id", *spot)).alias("first"),
+        F.min(F.struct(F.negative("year").alias("rank"), "row_id", *spot)).alias("last"),
     )
+    ends = (
+        with_reporting_keys(written)
+        .groupBy(*KEYS)
+        .agg(F.min("first").alias("first"), F.min("last").alias("last"))
+        .unpivot(list(KEYS), ["first", "last"], "end", "spot")
+    )
+    ends = ends.select(*KEYS, (F.col("end") == "first").alias("opens"), *[f"spot.{name}" for name in spot])
+    nearby = (
+        ends.where(F.col("year") != F.when(F.col("opens"), FIRST_YEAR).otherwise(LAST_YEAR))
+        .withColumn("offset", F.explode(F.lit([-2, -1, 1, 2])))
+        .withColumn("line", F.col("line") + F.col("offset"))
+    )
+    pairs = nearby.join(lines.select(*spot, F.col("district").alias("neighbour")), spot)
+    return pairs.select(*KEYS, "year", "opens", "offset", canonical_district("neighbour").alias("neighbour"))
 
 
 def _renamed(neighbours: DataFrame) -> DataFrame:
@@ -111,53 +123,68 @@ def _renamed(neighbours: DataFrame) -> DataFrame:
     sided = neighbours.withColumn("side", F.col("offset") > 0)
     # A neighbour that stands on many sheets, like the folded railway units, marks no single place.
     vacated = (
-        sided.where("closes")
-        .groupBy(*place, "offset", F.col("last_year").alias("vacated_in"))
-        .agg(F.min("district").alias("old_name"), F.max("district").alias("other_name"))
-        .where(F.col("old_name") == F.col("other_name"))
+        sided.where(~F.col("opens"))
+        .groupBy(*place, "offset", F.col("year").alias("vacated_in"))
+        .agg(F.min("district").alias("old_name"), F.count("*").alias("claimants"))
+        .where(F.col("claimants") == 1)
         .drop("offset")
     )
-    pairs = sided.where("opens").join(vacated, place)
+    pairs = lookup(_openings(sided), vacated, place)
     return pairs.where(_follows("vacated_in")).select(*_candidate("renamed", "old_name"))
 
 
+def _openings(neighbours: DataFrame) -> DataFrame:
+    return neighbours.where("opens").withColumnRenamed("year", "first_year")
+
+
 def _split(neighbours: DataFrame) -> DataFrame:
-    return neighbours.where(F.col("opens") & (F.abs("offset") == 1)).select(*_candidate("split", "neighbour"))
+    return _openings(neighbours).where(F.col("offset") == -1).select(*_candidate("split", "neighbour"))
 
 
 def _weigh(candidates: DataFrame, panel: DataFrame) -> DataFrame:
-    """Keep the candidates whose cases carry over, and add `share` and `mismatch`."""
+    """Keep the candidates whose cases carry over, and add `share` and `mismatch`.
+
+    The mismatch is the Bray-Curtis dissimilarity between the predecessor's levels `before` the change and
+    what it `kept` plus what the newcomer has `taken`.
+    """
     sides = candidates.withColumn("member", F.explode(F.array("district", "predecessor")))
-    years = sides.join(panel.withColumnRenamed("district", "member"), ["state", "member"])
+    years = lookup(sides, panel.withColumnRenamed("district", "member"), ["state", "member"])
     age, is_new = F.col("year") - F.col("first_year"), F.col("member") == F.col("district")
-    period = F.when(is_new, "taken").when(age < 0, "before").otherwise("kept")
-    periods = years.where(age.between(-LEVEL_YEARS, LEVEL_YEARS - 1)).groupBy(*candidates.columns, period.alias("period"))
-    level = F.array(*[F.greatest(F.median(measure), F.lit(0.0)) for measure in _COMPARED])
-    levels = (
-        periods.agg(level.alias("level"))
+    counts = years.where(age.between(-LEVEL_YEARS, LEVEL_YEARS - 1)).select(
+        *candidates.columns,
+        F.when(is_new, "taken").when(age < 0, "before").otherwise("kept").alias("period"),
+        F.posexplode(F.array(*_COMPARED)).alias("measure", "cases"),
+    )
+    periods = ("before", "kept", "taken")
+    before, kept, taken = map(F.col, periods)
+    fits = (
+        counts.groupBy(*candidates.columns, "measure")
+        .agg(*map(_level, periods))
         .groupBy(*candidates.columns)
-        .pivot("period", ["before", "kept", "taken"])
-        .agg(F.first("level"))
+        .agg(
+            *sums(periods),
+            _dissimilarity(before, kept + taken).alias("mismatch"),
+            _dissimilarity(before, kept).alias("mismatch_alone"),
+        )
     )
 
-    is_split = F.col("relation") == "split"
-    after = F.coalesce(F.zip_with("kept", "taken", lambda kept, taken: kept + taken), "taken")
-    mismatch = _dissimilarity("before", after)
+    is_split, mismatch = F.col("relation") == "split", F.col("mismatch")
     limit = F.coalesce(*[F.when(F.col("relation") == name, value) for name, value in MAX_MISMATCH.items()])
-    explains_loss = (_sum("kept") <= (1 - MIN_SPLIT_LOSS) * _sum("before")) & (mismatch < _dissimilarity("before", "kept"))
-    share = F.when(is_split, F.try_divide(_sum("taken"), _sum(after))).otherwise(1.0)
-    return levels.where((mismatch <= limit) & (~is_split | explains_loss)).select(
-        *candidates.columns, share.alias("share"), mismatch.alias("mismatch")
-    )
+    explains_loss = (kept <= (1 - MIN_SPLIT_LOSS) * before) & (mismatch < F.col("mismatch_alone"))
+    share = F.when(is_split, F.try_divide(taken, kept + taken)).otherwise(1.0)
+    plausible = fits.where((mismatch <= limit) & (~is_split | explains_loss))
+    return plausible.select(*candidates.columns, share.alias("share"), "mismatch")
 
 
-def _sum(values: Column | str) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _level(period: str) -> Column:
+    """A period's usual count: without its highest and lowest year, or the lower of two. A 0 may be a missing figure."""
+    cases = F.when((F.col("period") == period) & (F.col("cases") > 0), F.col("cases"))
+    trimmed = F.try_divide(F.sum(cases) - F.min(cases) - F.max(cases), F.count(cases) - 2)
+    return or_zero(F.when(F.count(cases) > 2, trimmed).otherwise(F.min(cases))).alias(period)
 
 
-def _dissimilarity(a: Column | str, b: Column | str) -> Column:
-    """Bray-Curtis dissimilarity: 0 for equal levels, 1 for levels with nothing in common."""
-    return _sum(F.zip_with(a, b, lambda x, y: F.abs(x - y))) / F.greatest(_sum(a) + _sum(b), F.lit(1.0))
+def _dissimilarity(a: Column, b: Column) -> Column:
+    return F.sum(F.abs(a - b)) / F.greatest(F.sum(a + b), F.lit(1.0))
 
 
 def inherited_history(links: DataFrame, panel: DataFrame) -> DataFrame:
@@ -172,7 +199,8 @@ def inherited_history(links: DataFrame, panel: DataFrame) -> DataFrame:
         older = generations[-1].join(steps, ["state", "source"])
         older = older.select(*KEYS, "next_source", "next_until", F.col("share") * F.col("next_share"))
         generations.append(checkpoint(older.toDF(*parents.columns)))
-    years = reduce(DataFrame.union, generations).join(panel.withColumnRenamed("district", "source"), ["state", "source"])
+    ancestors = reduce(DataFrame.union, generations)
+    years = lookup(ancestors, panel.withColumnRenamed("district", "source"), ["state", "source"])
     shares = [(F.col(feature) * F.col("share")).alias(feature) for feature in FEATURES]
     return years.where(F.col("year") < F.col("until")).select(*KEYS, "year", "source", *shares)
 

@@ -26,6 +26,8 @@ cloudpickle.register_pickle_by_value(kdtree)
 
 POINTS_PER_CELL = 500_000
 
+# Cells are hashed to tasks, so it takes several per core to even out the load.
+_CELLS_PER_CORE = 3
 _SAMPLE_PER_CELL = 64
 _MAX_SAMPLE = 4_000_000
 
@@ -58,7 +60,8 @@ def nearest_districts(
 
 def _even_cells(points: DataFrame, points_per_cell: int) -> KdTree:
     total = points.count()
-    cells = max(ceil(total / points_per_cell), points.sparkSession.sparkContext.defaultParallelism)
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    cells = max(ceil(total / points_per_cell), min(_CELLS_PER_CORE * cores, total // _SAMPLE_PER_CELL), 1)
     share = min(cells * _SAMPLE_PER_CELL, _MAX_SAMPLE) / max(total, 1)
     sample = points.sample(fraction=min(share, 1.0), seed=0).toArrow().to_pandas().to_numpy(dtype=float)
     return KdTree(sample, ceil(len(sample) / cells))

@@ -15,7 +15,7 @@ from regionrisk.operators.features import (
     with_reporting_keys,
 )
 from regionrisk.operators.returns import is_covered_year
-from regionrisk.operators.running import running_totals
+from regionrisk.operators.running import row_numbers
 from regionrisk.schema import FEATURES, KEYS, MEASURES
 
 # The measures that do not overlap, so that total_ipc must be at least their sum.
@@ -93,9 +93,7 @@ def rank_crime_types(entries: DataFrame, selected: int = len(FEATURES)) -> DataF
     """
     spellings = detail_rows(entries).groupBy("crime_type").agg(F.sum("crime_count").alias("cases"))
     types = spellings.groupBy(canonical_crime_type().alias("crime_type")).agg(*sums(["cases"]))
-    ranked = running_totals(
-        types.where(F.col("crime_type") != ""), [], [F.desc("cases"), "crime_type"], {"position": F.lit(1)}
-    )
+    ranked = row_numbers(types.where(F.col("crime_type") != ""), [F.desc("cases"), "crime_type"], "position")
     share = percent("cases", ranked.select(F.sum("cases")).scalar())
     return ranked.select(
         "crime_type", "cases", share.alias("share_pct"), "position", (F.col("position") <= selected).alias("selected")

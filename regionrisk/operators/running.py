@@ -12,20 +12,31 @@ from pyspark.sql import functions as F
 from regionrisk.functions.measures import or_zero, sum_or_zero
 from regionrisk.sources.scratch import checkpoint
 
-# A block of a histogram covers 2 ** 16 neighbouring whole numbers.
+Order = Sequence[Column | str]
+
+# A block has at most 2 ** 16 rows.
 _BLOCK_BITS = 16
 
 
-def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]
-) -> DataFrame:
+def row_numbers(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number all rows from 1 in an `order` that leaves no ties."""
+    ordered = _in_order(rows, order)
+    ranges = ordered.groupBy("range").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
+    earlier_rows = F.sum("size").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = ranges.select("range", (or_zero(earlier_rows) + 1 - F.col("first")).alias("shift"))
+    # One row per shuffle partition, whatever the size of the data.
+    shifted = ordered.join(F.broadcast(shifts), "range")
+    return shifted.select(*rows.columns, (F.col("serial") + F.col("shift")).alias(name))
+
+
+def running_totals(rows: DataFrame, groups: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> DataFrame:
     """Add a column per entry of `amounts`: its sum over the group's rows up to and including this one.
 
-    `order` must leave no ties and `groups` hold no nulls. The blocks are ranges that Spark samples to be
-    of even size, so they are saved before being read twice.
+    `order` must leave no ties and `groups` hold no nulls.
     """
-    ranged = rows.repartitionByRange(*groups, *order).withColumn("block", F.spark_partition_id())
-    return _blockwise_totals(checkpoint(ranged), groups, order, amounts)
+    block = F.shiftright("serial", _BLOCK_BITS).alias("block")
+    blocked = _in_order(rows, [*groups, *order]).select(*rows.columns, block)
+    return _blockwise_totals(blocked, groups, order, amounts)
 
 
 def descending_histogram(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
@@ -49,9 +60,16 @@ def medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     return middle.groupBy(*groups).agg(F.avg(value).alias("median"))
 
 
-def _blockwise_totals(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]
-) -> DataFrame:
+def _in_order(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows with their `range` of the order and a `serial` that ascends, without gaps inside a range.
+
+    Spark samples the ranges anew on every evaluation, so they are saved before anything builds on them.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpoint(ranged.withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
+
+
+def _blockwise_totals(rows: DataFrame, groups: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> DataFrame:
     block = [*groups, "block"]
     block_sums = rows.groupBy(*block).agg(*[sum_or_zero(amount).alias(name) for name, amount in amounts.items()])
     before = Window.partitionBy(*groups).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionrisk.functions.names import canonical_district
-from regionrisk.operators.features import detail_rows, with_canonical_names, with_canonical_state
+from regionrisk.operators.features import (
+    detail_rows,
+    with_canonical_district,
+    with_canonical_names,
+    with_canonical_state,
+)
 from regionrisk.schema import KEYS, MEASURES, typed
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -17,9 +21,9 @@ _MERGE_GROUPS = 256
 
 def district_counts(entries: DataFrame) -> DataFrame:
     """Entries and estimated distinct districts per reporting state and year; a null year covers all years."""
-    dated = detail_rows(entries).where(F.isnotnull("year"))
+    dated = with_canonical_district(detail_rows(entries).where(F.isnotnull("year")))
     # Hashed first, because the sketch would skip an empty name.
-    sketch = F.hll_sketch_agg(F.xxhash64(canonical_district()), _HLL_BITS)
+    sketch = F.hll_sketch_agg(F.xxhash64("district"), _HLL_BITS)
     spellings = dated.groupBy("state", "year").agg(F.count("*").alias("entries"), sketch.alias("sketch"))
     states = with_canonical_state(with_canonical_state(spellings))
     periods = states.withColumn("year", F.explode(F.array("year", F.lit(None))))

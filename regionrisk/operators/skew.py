@@ -28,7 +28,7 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> Data
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, in which a key may be hot, to a `table` that holds each key once.
+    """Join `rows`, in which a key may be hot, to a `table` that holds each key once, or a few times at most.
 
     Adaptive execution splits an oversized join partition only if both sides come straight out of a
     shuffle, which a table just aggregated by the same keys does not. Joining on the keys' hash as well

@@ -7,29 +7,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionrisk.functions.measures import percent, sums
+from regionrisk.operators.features import detail_rows, with_canonical_state, with_reporting_keys
+from regionrisk.operators.returns import is_covered_year
 from regionrisk.operators.skew import top_per_key
-from regionrisk.rules import LAST_YEAR, YEARS
+from regionrisk.rules import FIRST_YEAR, LAST_YEAR, YEARS
 from regionrisk.schema import FEATURES, KEYS
 
 
-def year_coverage(panel: DataFrame) -> DataFrame:
-    """The years that each district filed and those that it missed."""
-    filed = panel.groupBy(*KEYS).agg(F.collect_list("year").alias("years"))
+def year_coverage(returns: DataFrame) -> DataFrame:
+    """The years that each district of the panel filed and those that it missed, from the raw returns.
+
+    Amendments do not change which years are filed, so a bit per year is all that has to be shuffled.
+    """
+    year_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("year") - FIRST_YEAR)
+    written = detail_rows(returns).where(is_covered_year()).groupBy(*KEYS).agg(F.bit_or(year_bit).alias("bits"))
+    districts = with_reporting_keys(written).groupBy(*KEYS).agg(F.bit_or("bits").alias("bits"))
+    covered = F.lit(list(YEARS))
+    filed = districts.withColumn("years", F.filter(covered, lambda year: F.getbit("bits", year - FIRST_YEAR) == 1))
     return filed.select(
         *KEYS,
         F.array_min("years").alias("first_year"),
         F.array_max("years").alias("last_year"),
         F.size("years").alias("years_filed"),
-        F.array_except(F.lit(list(YEARS)), "years").alias("missing_years"),
+        F.array_except(covered, "years").alias("missing_years"),
     )
 
 
-def state_trends(panel: DataFrame) -> DataFrame:
-    """Each state's yearly total with its change, three-year mean and share of the nation.
+def state_trends(current: DataFrame) -> DataFrame:
+    """Each state's yearly total of the current returns with its change, three-year mean and share of the nation.
 
     The frames are ranges of calendar years, so a gap is never mistaken for the year before.
     """
-    totals = panel.groupBy("state", "year").agg(*sums(["total_ipc"]))
+    written = current.where(is_covered_year()).groupBy("state", "year").agg(*sums(["total_ipc"]))
+    totals = with_canonical_state(written).groupBy("state", "year").agg(*sums(["total_ipc"]))
     total, by_year = F.col("total_ipc"), Window.partitionBy("state").orderBy("year")
     previous = F.sum(total).over(by_year.rangeBetween(-1, -1))
     return totals.withColumns(
@@ -82,7 +92,7 @@ def persistent_hotspots(panel: DataFrame, count: int = 20) -> DataFrame:
 def spikes(panel: DataFrame, factor: float = 2.0, min_years: int = 5) -> DataFrame:
     """The years in which a district's total is at least `factor` times the median of its filed years."""
     district = Window.partitionBy(*KEYS)
-    judged = panel.select(
+    series = panel.select(
         *KEYS,
         "year",
         "total",
@@ -90,7 +100,7 @@ def spikes(panel: DataFrame, factor: float = 2.0, min_years: int = 5) -> DataFra
         F.count("*").over(district).alias("years"),
     )
     total, usual = F.col("total"), F.col("usual_total")
-    spiking = judged.where((F.col("years") >= min_years) & (usual > 0) & (total >= factor * usual))
+    spiking = series.where((F.col("years") >= min_years) & (usual > 0) & (total >= factor * usual))
     return spiking.drop("years").withColumn("ratio", F.try_divide(total, usual))
 
 

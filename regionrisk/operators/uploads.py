@@ -1,35 +1,35 @@
 """Uploaded CSV files, given as numbered lines, each file read by its own header."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionrisk.functions.csv_records import cell_value, record_cells, whole_number, without_byte_order_mark
 from regionrisk.functions.names import canonical_crime_type
-from regionrisk.operators.features import is_feature_entry
-from regionrisk.operators.skew import lookup
+from regionrisk.functions.text import or_empty
 from regionrisk.schema import FEATURES, KEYS, LONG_COLUMNS, MEASURES, SOURCE_HEADERS
 
+LINES_PER_BLOCK = 4096
+
 _HEADERS = {**SOURCE_HEADERS, **{column: column for column in LONG_COLUMNS}}
-_WIDE_NEEDS = [_HEADERS[column] for column in (*KEYS, *FEATURES)]
-_LONG_NEEDS = [_HEADERS[column] for column in (*KEYS, *LONG_COLUMNS)]
+_COLUMNS = list(_HEADERS)
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Judge every line against the header of its file.
+    """Check every line against the header of its file.
 
-    `status` is header, blank, bad (with a `reason`) or good. `cells` are the line's cells, `header` those
-    of its file's first line, and `layout` is wide, long or rejected. Lines meet their header in a join,
-    so a bulk file is shared out among tasks like any other.
+    `status` is header, blank, bad or good. A bad line keeps its text and gets a `reason`. A good one gets
+    its `cells`, and in `places` where each known column stands among them. A file's header is copied to
+    each block of its lines, so a bulk file is shared out among tasks.
     """
+    blocked = lines.withColumn("block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
     is_header = F.col("line_no") == 1
-    first_lines = lines.where(is_header).select("file_id", without_byte_order_mark("line").alias("line"))
-    headers = first_lines.select("file_id", record_cells(F.col("line")).alias("header"))
-    layout = F.when(F.size(_lacking(_LONG_NEEDS)) == 0, "long").when(F.size(_lacking(_WIDE_NEEDS)) == 0, "wide")
-    places = F.array(*[F.array_position("header", header) for header in _HEADERS.values()]).cast("array<int>")
-    described = lookup(lines, headers.withColumns({"layout": layout, "places": places}), ["file_id"], "left")
-    parsed = described.fillna("rejected", ["layout"]).withColumn("cells", record_cells(F.col("line")))
-
-    is_blank = F.coalesce(F.col("line") == "", F.lit(True))
+    headers = lines.where(is_header).select("file_id", record_cells(without_byte_order_mark("line")).alias("header"))
+    blocks = _with_layout(blocked.select("file_id", "block").distinct().join(headers, "file_id", "left"))
+    parsed = blocked.join(blocks, ["file_id", "block"], "left").withColumn("cells", record_cells(F.col("line")))
+
+    is_blank = or_empty("line") == ""
     reason = (
         F.when(is_header | is_blank, None)
         .when(F.col("layout") == "rejected", "rejected_file")
@@ -38,22 +38,38 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("cells") == F.col("header"), "repeated_header")
     )
     status = F.when(is_header, "header").when(is_blank, "blank").when(F.isnull("reason"), "good").otherwise("bad")
-    return parsed.withColumn("reason", reason).withColumn("status", status)
+    return (
+        parsed.withColumn("reason", reason)
+        .withColumns({"status": status, "line": F.when(F.isnotnull("reason"), F.col("line"))})
+        .drop("block", "header")
+    )
 
 
-def file_reports(checked: DataFrame) -> DataFrame:
-    """One row per file: its layout, its line counts and, if rejected, the columns it would need."""
-    counts = [F.count_if(F.col("status") == status).alias(f"{status}_lines") for status in ("good", "bad", "blank")]
-    files = checked.groupBy("file_id", "layout", "header").agg(*counts)
-    looks_long = F.size(_lacking(LONG_COLUMNS)) / len(LONG_COLUMNS) < F.size(
-        _lacking([_HEADERS[feature] for feature in FEATURES])
-    ) / len(FEATURES)
-    missing = (
-        F.when(F.col("layout") != "rejected", F.array().cast("array<string>"))
-        .when(looks_long, _lacking(_LONG_NEEDS))
-        .otherwise(_lacking(_WIDE_NEEDS))
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Add what the `header` says. A rejected file's `missing_columns` are those of the layout that it is closer to."""
+    nothing = F.array().cast("array<string>")
+
+    def lacking(columns: Sequence[str]) -> Column:
+        return F.array_except(F.lit([_HEADERS[column] for column in columns]), F.coalesce("header", nothing))
+
+    for_long, for_wide = lacking((*KEYS, *LONG_COLUMNS)), lacking((*KEYS, *FEATURES))
+    is_long, is_wide = F.size(for_long) == 0, F.size(for_wide) == 0
+    looks_long = F.size(lacking(LONG_COLUMNS)) / len(LONG_COLUMNS) < F.size(lacking(FEATURES)) / len(FEATURES)
+    places = F.transform(F.lit(list(_HEADERS.values())), lambda name: F.array_position("header", name) - 1)
+    return files.withColumns(
+        {
+            "layout": F.when(is_long, "long").when(is_wide, "wide").otherwise("rejected"),
+            "missing_columns": F.when(is_long | is_wide, nothing).when(looks_long, for_long).otherwise(for_wide),
+            "places": places.cast("array<int>"),
+        }
     )
-    return files.withColumn("missing_columns", missing).drop("header")
+
+
+def file_reports(checked: DataFrame) -> DataFrame:
+    """One row per file: its layout, its line counts and, if it is rejected, the columns that it lacks."""
+    counts = {f"{status}_lines": F.count_if(F.col("status") == status) for status in ("good", "bad", "blank")}
+    files = checked.groupBy("file_id", "layout", "missing_columns").agg(*[n.alias(name) for name, n in counts.items()])
+    return files.select("file_id", "layout", *counts, "missing_columns")
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
@@ -66,49 +82,47 @@ def typed_counts(checked: DataFrame) -> DataFrame:
 
     A year or count that is not a whole number becomes null and marks the row `unreadable`.
     """
+    lines = _read_number(_good_cells(checked, "year"), "year")
     is_long = F.col("layout") == "long"
-
-    def count(wanted: Column, crime_type: Column, column: str) -> Column:
-        return F.struct(wanted.alias("wanted"), crime_type.alias("crime_type"), _cell(column).alias("count_cell"))
-
-    counts = [count(is_long, canonical_crime_type(_cell("crime_type")), "crime_count")]
-    counts += [count(~is_long & (_place(name) > 0), F.lit(_HEADERS[name]), name) for name in MEASURES]
-    good = _good(checked).select(
+    count_columns = F.when(is_long, F.lit([_COLUMNS.index("crime_count")])).otherwise(
+        F.lit([_COLUMNS.index(measure) for measure in MEASURES])
+    )
+    place = F.get("places", "column")
+    counts = lines.withColumn("column", F.explode(count_columns)).where(place >= 0)
+    counts = _read_number(counts.withColumn("crime_count", _cell(place)), "crime_count")
+    crime_type = F.when(is_long, F.col("crime_type")).otherwise(F.get(F.lit(list(_HEADERS.values())), "column"))
+    return counts.select(
         "file_id",
         "line_no",
-        *[_cell(key).alias(key) for key in KEYS],
-        _cell("year").alias("year_cell"),
-        whole_number(_cell("year")).cast("int").alias("year"),
-        F.array(*counts).alias("counts"),
+        *KEYS,
+        F.col("year").cast("int"),
+        crime_type.alias("crime_type"),
+        "crime_count",
+        (F.col("unreadable_year") | F.col("unreadable_crime_count")).alias("unreadable"),
     )
-    rows = good.select("*", F.inline("counts")).where("wanted")
-    typed = rows.withColumn("crime_count", whole_number(F.col("count_cell")))
-    unreadable = (F.isnotnull("year_cell") & F.isnull("year")) | (F.isnotnull("count_cell") & F.isnull("crime_count"))
-    return typed.select("file_id", "line_no", *KEYS, "year", *LONG_COLUMNS, unreadable.alias("unreadable"))
 
 
 def wide_features(checked: DataFrame) -> DataFrame:
     """The good lines that count a feature, in the wide layout: one row per line."""
-    is_wide = F.col("layout") == "wide"
-    cells = _good(checked).select("layout", *[_cell(name).alias(name) for name in (*KEYS, *LONG_COLUMNS, *FEATURES)])
-    crime_type, count = canonical_crime_type(), F.col("crime_count")
-    texts = cells.where(is_wide | is_feature_entry()).select(
-        *KEYS, *[F.when(is_wide, F.col(name)).when(crime_type == _HEADERS[name], count).alias(name) for name in FEATURES]
-    )
-    return texts.withColumns({name: whole_number(F.col(name)) for name in FEATURES})
-
-
-def _good(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("status") == "good")
+    is_wide, crime_type = F.col("layout") == "wide", F.col("crime_type")
+    texts = {
+        name: F.when(is_wide, F.col(name)).when(crime_type == _HEADERS[name], F.col("crime_count")) for name in FEATURES
+    }
+    counts_a_feature = is_wide | crime_type.isin(*map(_HEADERS.get, FEATURES))
+    lines = _good_cells(checked, "crime_count", *FEATURES).where(counts_a_feature)
+    return lines.withColumns(texts).select(*KEYS, *[whole_number(F.col(name)).alias(name) for name in FEATURES])
 
 
-def _lacking(headers) -> Column:
-    return F.array_except(F.lit(list(headers)), F.coalesce("header", F.array().cast("array<string>")))
+def _good_cells(checked: DataFrame, *columns: str) -> DataFrame:
+    """The good lines with their names, their crime type and the texts of further `columns`."""
+    cells = {name: _cell(F.get("places", _COLUMNS.index(name))) for name in (*KEYS, "crime_type", *columns)}
+    return checked.where(F.col("status") == "good").withColumns(cells).withColumn("crime_type", canonical_crime_type())
 
 
-def _place(column: str) -> Column:
-    return F.get("places", list(_HEADERS).index(column))
+def _cell(place: Column) -> Column:
+    return cell_value(F.get("cells", place))
 
 
-def _cell(column: str) -> Column:
-    return cell_value(F.get("cells", _place(column) - 1))
+def _read_number(rows: DataFrame, column: str) -> DataFrame:
+    number = whole_number(F.col(column))
+    return rows.withColumns({column: number, f"unreadable_{column}": F.isnull(number) & F.isnotnull(column)})

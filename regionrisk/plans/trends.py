@@ -33,12 +33,12 @@ def district_year_panel(spark: SparkSession, tables: str) -> DataFrame:
 
 def district_year_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """The gaps in each district's filing. A district with gaps has lower sums and can look safer than it is."""
-    return trends.year_coverage(district_year_panel(spark, tables))
+    return trends.year_coverage(read_table(spark, tables, "crimes_wide"))
 
 
 def state_year_trends(spark: SparkSession, tables: str) -> DataFrame:
     """How each state's total moves from year to year."""
-    return trends.state_trends(district_year_panel(spark, tables))
+    return trends.state_trends(current_returns(read_table(spark, tables, "crimes_wide")))
 
 
 def geography_year_totals(spark: SparkSession, tables: str) -> DataFrame:

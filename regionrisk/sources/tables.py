@@ -27,6 +27,14 @@ def read_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
+def read_versions(spark: SparkSession, versions: Sequence[Version], *part: str) -> DataFrame:
+    """Read the Parquet folders of several versions, or one `part` of each, in one scan with a `version` column."""
+    folders = [files.join(version.path, *part) for version in versions]
+    schema = _stored_schema(spark, folders[-1]).add(VERSION_COLUMN, "long")
+    location = versions[-1].path.rpartition("/")[0]
+    return spark.read.schema(schema).option("basePath", location).parquet(*folders).select(*schema.names)
+
+
 def _stored_schema(spark: SparkSession, folder: str) -> StructType:
     return StructType.fromJson(json.loads(files.read_text(spark, files.join(folder, _SCHEMA_FILE))))
 
@@ -55,11 +63,6 @@ class _Table:
             raise MissingInputError(f"no table has been written to {self.versions.location}")
         return finished
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        schema = _stored_schema(self.spark, versions[-1].path).add(VERSION_COLUMN, "long")
-        reader = self.spark.read.schema(schema).option("basePath", self.versions.location)
-        return reader.parquet(*[version.path for version in versions]).select(*schema.names)
-
 
 class SnapshotTable(_Table):
     """A table whose every write replaces all its rows."""
@@ -82,7 +85,7 @@ class LogTable(_Table):
 
     def read(self) -> DataFrame:
         """The rows of all writes."""
-        return self._scan(self._finished()).drop(VERSION_COLUMN)
+        return read_versions(self.spark, self._finished()).drop(VERSION_COLUMN)
 
 
 class KeyedTable(_Table):
@@ -117,7 +120,7 @@ class KeyedTable(_Table):
     def read(self) -> DataFrame:
         """The winning row of every key."""
         live = self._live()
-        rows = self._scan(live)
+        rows = read_versions(self.spark, live)
         if len(live) > 1:
             rows = latest_per_key(rows, self.keys, self.precedence)
         return rows.drop(VERSION_COLUMN)

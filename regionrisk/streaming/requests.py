@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regionrisk.operators.districts import answer_requests
 from regionrisk.schema import TABLE_SCHEMAS
-from regionrisk.sources.scratch import staged
+from regionrisk.sources.scratch import checkpoint, staged
 from regionrisk.sources.tables import LogTable
 from regionrisk.streaming.feed import StreamJob, first_arrivals
 
 
 class ProfileRequestStream(StreamJob):
-    """Appends one answer per request to a log, misses included. Each batch reads `profiles`, so store it first."""
+    """Appends one answer per request to a log, misses included. The `profiles` stay as they were at the start."""
 
     feed_schema = TABLE_SCHEMAS["profile_requests"]
 
     def __init__(self, spark: SparkSession, location: str, profiles: DataFrame):
         super().__init__(spark, location)
-        self.profiles = profiles
+        self.profiles = checkpoint(profiles)
         self.answers = LogTable(spark, self.path("answers"))
 
     def transform(self, feed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ STATES = [
     *(None, "", " ", "\xa0", "GOA", "goa\t", "\u3000Goa", "Goa|X", "BIHAR", "ANDHRA PRADESH", "Andhra   Pradesh"),
     *("ANDHRA     PRADESH", "A&N ISLANDS", "DADRA & NAGAR HAVELI", "odisha", "öuter-reef's 2nd zone", "गोवा a", "&"),
 ]
+REGISTERED = ["Goa", "Bihar", "Andhra Pradesh", "Telangana", "Assam"]
 DISTRICTS = [
     *(None, "", " ", ".", "-", "NA", "null", "TOTAL", "zz Total", "Totalpur", "North", "NORTH ", "north.", "X|North"),
     *("NORTHS", "NORTHA", "NORT", "ÑORTH", "NORTH\U0001f600", "NORTH\uffee", "A RLY.", "B G.R.P.", "Cawnpore"),
@@ -66,9 +67,7 @@ def write_awkward_tables(spark: SparkSession, folder: Path, size: int) -> Path:
         "profile_requests": with_repeats(requests),
         "model_scaler": [{"feature": f, "mean": 900.0, "std": 0.0 if f == "hurt" else 2e3} for f in sorted(FEATURES)],
         "model_centres": [{"cluster_id": key, **dict(zip(FEATURES, centre))} for key, centre in centres.items()],
-        "state_registry": [
-            {"state": state, "lat": 0.0, "lon": 0.0} for state in ("Goa", "Bihar", "Andhra Pradesh", "Telangana", "Assam")
-        ],
+        "state_registry": [{"state": state, "lat": 0.0, "lon": 0.0} for state in REGISTERED],
         "map_regions": [
             {"region_id": n, "region_name": name, "outline": "{}"}
             for n, name in enumerate([None, "Goa", "Goa", "GOA", "Telangana", "Assam", "Orissa"])
@@ -89,7 +88,8 @@ def _csv_file(chance: random.Random, file_id: int) -> list[dict]:
         texts = {"STATE/UT": STATES, "DISTRICT": DISTRICTS, "crime_type": CRIME_TYPES}.get(header)
         return quoted(chance.choice(texts)) if texts else chance.choice(CELLS)
 
-    layout = chance.choice([list(SOURCE_HEADERS.values()), ["STATE/UT", "DISTRICT", "YEAR", "crime_type", "crime_count"]])
+    long_headers = ["STATE/UT", "DISTRICT", "YEAR", "crime_type", "crime_count"]
+    layout = chance.choice([list(SOURCE_HEADERS.values()), long_headers])
     offered = [*layout, "REMARKS", "DISTRICT", "THEFT"]
     headers = chance.sample(offered, len(offered) - chance.choice([0, 0, 1, 2]))
     header = ",".join(map(quoted, headers))

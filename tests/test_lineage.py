@@ -57,7 +57,8 @@ def test_planted_changes_are_found_among_noise_closures_and_new_districts(spark)
         lines = []
         for fate in chance.sample(fates, len(fates)):
             old, change, size = new_name(), chance.randrange(2003, 2013), chance.lognormvariate(4.5, 1)
-            new, mix = old + "A" if fate == "respelled" else new_name(), [size * chance.uniform(0.5, 2) for _ in FEATURES]
+            new = old + "A" if fate == "respelled" else new_name()
+            mix = [size * chance.uniform(0.5, 2) for _ in FEATURES]
             share = chance.uniform(0.3, 0.55)
             before, after = {"steady": (1, 1), "split": (1, 1 - share), "founded": (0, 1)}.get(fate, (1, 0))
             lines.append((old, mix, change, before, after))

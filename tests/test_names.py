@@ -65,8 +65,8 @@ def test_aliases_can_be_replaced_or_left_out(spark):
 
 
 def test_text_cleaning_agrees_with_python(spark):
-    chance = random.Random(1)
-    texts = {"".join(chance.choices("ABab  ÖéĀЖж-'(2$\\गो" + WHITE_SPACE[::4], k=chance.randrange(9))) for _ in range(2000)}
+    chance, letters = random.Random(1), "ABab  ÖéĀЖж-'(2$\\गो" + WHITE_SPACE[::4]
+    texts = {"".join(chance.choices(letters, k=chance.randrange(9))) for _ in range(2000)}
     assert evaluate(spark, title_case, texts) == {text: text.title() for text in texts}
     assert evaluate(spark, strip, texts) == {text: text.strip() for text in texts}
 

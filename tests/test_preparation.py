@@ -6,7 +6,7 @@ from regionrisk.errors import InvalidInputError, MissingInputError
 from regionrisk.jobs.prepare import prepare, refresh_matrix
 from regionrisk.jobs.returns import ReturnsStore, publish_crimes, validate_returns
 from regionrisk.operators.features import merge_districts, reporting_matrix, training_matrix
-from regionrisk.schema import FEATURES, KEYS, SOURCE_HEADERS
+from regionrisk.schema import FEATURES, KEYS, MEASURES, SOURCE_HEADERS
 from regionrisk.sources.inputs import read_table
 from regionrisk.sources.matrix_csv import read_matrix
 from tests.awkward_tables import DISTRICTS
@@ -67,7 +67,9 @@ def test_the_matrix_is_standard_csv_with_names_unchanged(spark, tmp_path):
     assert sorted(record[1] for record in records) == names
 
 
-@pytest.mark.parametrize(("name", "column"), [("crimes_wide", "hurt"), ("crimes_wide", "state"), ("crimes_long", "district")])
+@pytest.mark.parametrize(
+    ("name", "column"), [("crimes_wide", "hurt"), ("crimes_wide", "state"), ("crimes_long", "district")]
+)
 def test_prepare_names_a_missing_column(spark, tmp_path, name, column):
     table(spark, name, []).drop(column).write.parquet(str(tmp_path / "counts"))
     with pytest.raises(InvalidInputError, match=rf"lacks the column\(s\) {column};"):
@@ -105,7 +107,7 @@ def test_merging_returns_ignores_order_repeats_and_stops(spark, tmp_path):
 
 
 def test_validation_splits_returns_into_passed_and_quarantined(spark, tmp_path):
-    counts = dict(murder=1, rape=1, dowry_deaths=1, theft=3, hurt=1, other_theft=2, auto_theft=1, burglary=1, total_ipc=8)
+    counts = dict.fromkeys(MEASURES, 1) | {"theft": 3, "other_theft": 2, "total_ipc": 8}
     returns = [a_return("Goa", "Sound", **counts), a_return(" ", "Faulty", 201, **counts | {"theft": 4})]
     passed, quarantine = validate_returns(table(spark, "crimes_wide", returns * 2), tmp_path)
     assert rows_of(passed, "district") == [("Sound",)]

@@ -79,7 +79,10 @@ def test_no_labels_give_an_empty_report(spark, tmp_path):
 def test_merged_spellings_add_their_counts_and_keep_the_last_label(spark):
     rows = [("Goa", "A RLY.", 100, HIGH), ("Goa", "B G.R.P.", 1, LOW), ("Goa", "North", 2, LOW)]
     labelled = literal_table(spark, rows, "state string, district string, theft bigint, risk_level string")
-    assert rows_of(merge_labelled(labelled, ("theft",))) == [("Goa", "G.R.P. (RAILWAY)", LOW, 101), ("Goa", "NORTH", LOW, 2)]
+    assert rows_of(merge_labelled(labelled, ("theft",))) == [
+        ("Goa", "G.R.P. (RAILWAY)", LOW, 101),
+        ("Goa", "NORTH", LOW, 2),
+    ]
 
 
 def test_band_floors_are_strict(spark):
@@ -131,7 +134,8 @@ def test_a_single_profile_is_found_in_any_spelling(spark, tmp_path):
     entries = table(spark, "published_risks", [{"entry_no": 1, "risk_key": "GOA|d00000", "risk_level": HIGH}])
     store = write_store(matrix_of(spark, [(1, 2, 3, 4, 5), (0,) * 5]), entries, tmp_path)
     features = dict(zip(HEADERS, (1.0, 2.0, 3.0, 4.0, 5.0)))
-    assert store.profile(" goa", "d.00000 ") == {"state": "Goa", "district": "D00000", "risk_level": HIGH, "features": features}
+    expected = {"state": "Goa", "district": "D00000", "risk_level": HIGH, "features": features}
+    assert store.profile(" goa", "d.00000 ") == expected
     assert store.profile("Goa", "D00001") is None
     assert store.profile(None, None) is None
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regionrisk.operators.districts import answer_requests
 from regionrisk.operators.features import training_matrix
-from regionrisk.operators.running import medians, running_totals
+from regionrisk.operators.running import medians, row_numbers, running_totals
 from regionrisk.operators.uploads import check_lines
 from regionrisk.plans import all_queries
 from regionrisk.sources.inputs import read_table
@@ -22,6 +22,7 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 HOT_THIRD = "CASE WHEN id % 3 = 0 THEN 0 ELSE id END"
 
@@ -29,14 +30,15 @@ HOT_THIRD = "CASE WHEN id % 3 = 0 THEN 0 ELSE id END"
 def test_a_popular_district_is_answered_by_several_tasks(spark, set_conf):
     set_conf(AS_IF_LARGE)
     requests = spark.range(60_000).selectExpr("id AS request_id", "'Goa' AS state", f"string({HOT_THIRD}) AS district")
-    known = requests.groupBy("state", "district").agg(F.lit("Low Risk").alias("risk_level"), F.count("*").alias("theft"))
+    known = requests.groupBy("state", "district").count().withColumn("risk_level", F.lit("Low Risk"))
     assert "skew=true" in final_plan(answer_requests(requests, known))
 
 
 def test_a_bulk_file_is_checked_by_several_tasks(spark, set_conf):
     set_conf(AS_IF_LARGE)
-    lines = spark.range(60_000).selectExpr(f"{HOT_THIRD} AS file_id", "id + 1 AS line_no", "string(id) AS line")
-    assert "skew=true" in final_plan(check_lines(lines))
+    lines = spark.range(900_000).selectExpr(f"{HOT_THIRD} AS file_id", "id + 1 AS line_no", "string(id) AS line")
+    tasks = check_lines(lines).select("file_id", F.spark_partition_id().alias("task"), "status").toArrow().to_pandas()
+    assert tasks[tasks["file_id"] == 0]["task"].value_counts(normalize=True).max() < 0.1
 
 
 def test_running_totals_continue_across_blocks(spark, set_conf):
@@ -48,6 +50,11 @@ def test_running_totals_continue_across_blocks(spark, set_conf):
         assert [row[3] for row in own] == list(accumulate(row[2] or 0 for row in own))
 
 
+def test_row_numbers_continue_across_ranges(spark, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert rows_of(row_numbers(spark.range(3000), [F.desc("id")], "number")) == [(n, 3000 - n) for n in range(3000)]
+
+
 def test_medians_are_exact_across_blocks(spark):
     rows = spark.range(1001).selectExpr("id % 4 AS kind", "(xxhash64(id) % 30) * 50000 AS value")
     values = rows_of(rows)

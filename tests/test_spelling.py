@@ -35,7 +35,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
         names.update(chance.sample(family, 25))
     totals = {(chance.choice("GGGH"), name): chance.randrange(-1, 3) for name in sorted(names)}
     eligible = [key for key in totals if len(key[1]) >= 5]
-    groups = groups_of(totals, [(a, b) for a, b in combinations(eligible, 2) if a[0] == b[0] and one_edit_apart(a[1], b[1])])
+    links = [(a, b) for a, b in combinations(eligible, 2) if a[0] == b[0] and one_edit_apart(a[1], b[1])]
+    groups = groups_of(totals, links)
 
     result = spelling_groups(literal_table(spark, [(*key, total) for key, total in totals.items()], TOTALS))
     assert rows_of(result) == sorted(

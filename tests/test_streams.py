@@ -47,8 +47,8 @@ def request_stream(spark, location, tables):
 def test_stops_lose_and_double_nothing(spark, data_root, tmp_path, make_job, last_table, statement):
     tables = str(data_root / "sf0.001")
     new_job = partial(make_job, spark, tmp_path, *([] if isinstance(make_job, type) else [tables]))
-    feed, arrival = ("profile_requests", "requested_at") if make_job is request_stream else ("crimes_long", "received_at")
-    history = read_table(spark, tables, feed)
+    history = read_table(spark, tables, "profile_requests" if make_job is request_stream else "crimes_long")
+    arrival = "requested_at" if make_job is request_stream else "received_at"
 
     with stopped_before_publishing(last_table):
         backfill(new_job(), history, arrival)
@@ -116,5 +116,6 @@ def test_an_alert_is_neither_repeated_nor_withdrawn(spark, tmp_path):
 
 def test_a_stream_leaves_the_session_as_it_found_it(spark, tmp_path):
     before = spark.conf.getAll
-    backfill(MatrixStream(spark, tmp_path), table(spark, "crimes_long", [an_entry("Goa", "A", "THEFT", 1)]), "received_at")
+    history = table(spark, "crimes_long", [an_entry("Goa", "A", "THEFT", 1)])
+    backfill(MatrixStream(spark, tmp_path), history, "received_at")
     assert spark.conf.getAll == before and not spark.streams.active

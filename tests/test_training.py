@@ -200,14 +200,15 @@ def test_a_year_with_too_few_distinct_rows_has_no_levels(spark, tmp_path):
     full = matrix_of(spark, THREE_POINTS).withColumn("year", F.lit(2001))
     thin = matrix_of(spark, THREE_POINTS[:2] * 2).withColumn("year", F.lit(2002))
     labelled = train_years(full.union(thin), tmp_path)
-    assert rows_of(labelled, "year", "risk_level") == [*[(2001, level) for level in sorted(LEVELS)], *[(2002, None)] * 4]
+    assert rows_of(labelled, "year", "risk_level") == [(2001, level) for level in sorted(LEVELS)] + [(2002, None)] * 4
 
 
 def test_the_report_from_uploads_follows_from_its_stored_labels(spark, tables, tmp_path):
     report = csv_to_state_risk(spark, tables, tmp_path)
     labelled, connection = read_labels(spark, tmp_path / "tiers"), duck(tables)
     assert_sound_tiers(labelled.toPandas())
-    assert_same_table(labelled.select(*KEYS, *FEATURES).toArrow(), connection.sql(PREPARE_FEATURES_FROM_CSV).to_arrow_table())
+    prepared = connection.sql(PREPARE_FEATURES_FROM_CSV).to_arrow_table()
+    assert_same_table(labelled.select(*KEYS, *FEATURES).toArrow(), prepared)
 
     connection.register("labelled", labelled.toArrow())
     expected = connection.sql(f"""
@@ -219,4 +220,5 @@ def test_the_report_from_uploads_follows_from_its_stored_labels(spark, tables, t
         WHERE state IN (SELECT state FROM state_registry) GROUP BY state""").to_arrow_table()
     assert_same_table(report.where("inherited_from IS NULL").select(*expected.column_names).toArrow(), expected)
     (document,) = json_documents(spark, tmp_path / "report")
-    assert sorted((state, row["risk_level"]) for state, row in document.items()) == rows_of(report, "state", "risk_level")
+    exported = [(state, row["risk_level"]) for state, row in document.items()]
+    assert sorted(exported) == rows_of(report, "state", "risk_level")
