@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from regionrisk.errors import MissingInputError
 from regionrisk.operators.features import training_matrix
 from regionrisk.operators.skew import lookup
-from regionrisk.operators.uploads import bad_lines, check_lines, file_reports, typed_counts, wide_features
+from regionrisk.operators.uploads import check_lines, file_reports, quarantined_lines, typed_counts, wide_features
 from regionrisk.session import side_by_side
 from regionrisk.sources import files
 from regionrisk.sources.csv_folder import read_lines
@@ -76,7 +76,7 @@ def _process(spark: SparkSession, uploads: Uploads, output: str, *writers: Calla
             [
                 *[partial(write, checked, folder) for write in writers],
                 lambda: write_parquet(file_reports(checked), files.join(folder, FILES)),
-                lambda: write_parquet(bad_lines(checked), files.join(folder, QUARANTINE)),
+                lambda: write_parquet(quarantined_lines(checked), files.join(folder, QUARANTINE)),
             ],
         )
     return folder

@@ -29,10 +29,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
     blocks = _with_layout(blocked.select("file_id", "block").distinct().join(headers, "file_id", "left"))
     parsed = blocked.join(blocks, ["file_id", "block"], "left").withColumn("cells", record_cells(F.col("line")))
 
-    is_blank = or_empty("line") == ""
+    is_blank, is_rejected = or_empty("line") == "", F.col("layout") == "rejected"
     reason = (
-        F.when(is_header | is_blank, None)
-        .when(F.col("layout") == "rejected", "rejected_file")
+        F.when(is_header & is_rejected, "unusable_header")
+        .when(is_header | is_blank, None)
+        .when(is_rejected, "rejected_file")
         .when(F.isnull("cells"), "broken_quoting")
         .when(F.size("cells") > F.size("header"), "too_many_cells")
         .when(F.col("cells") == F.col("header"), "repeated_header")
@@ -72,9 +73,9 @@ def file_reports(checked: DataFrame) -> DataFrame:
     return files.select("file_id", "layout", *counts, "missing_columns")
 
 
-def bad_lines(checked: DataFrame) -> DataFrame:
-    """The lines to quarantine, with where they stand and why."""
-    return checked.where(F.col("status") == "bad").select("file_id", "line_no", "reason", "line")
+def quarantined_lines(checked: DataFrame) -> DataFrame:
+    """The bad lines and the headers of rejected files, with where they stand and what is wrong."""
+    return checked.where(F.isnotnull("reason")).select("file_id", "line_no", "reason", "missing_columns", "line")
 
 
 def typed_counts(checked: DataFrame) -> DataFrame:

@@ -31,8 +31,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, path = resolve(spark, folder)
     if not filesystem.isDirectory(path):
         return []
-    statuses = filesystem.listStatus(path)
-    return [statuses[index].getPath().getName() for index in range(len(statuses))]
+    # Joined in the JVM: fetching the names one by one would slow a stream down with every batch.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(path))
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [entry.rpartition("/")[2] for entry in listing.split("\0") if entry]
 
 
 def size(spark: SparkSession, location: str) -> int:

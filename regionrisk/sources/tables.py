@@ -125,6 +125,10 @@ class KeyedTable(_Table):
             rows = latest_per_key(rows, self.keys, self.precedence)
         return rows.drop(VERSION_COLUMN)
 
+    def superseded(self) -> list[Version]:
+        """The versions from before the last compaction, whose folders a retention job may remove."""
+        return self._finished()[: -len(self._live())]
+
     def _live(self) -> list[Version]:
         finished = self._finished()
         start = max((place for place, version in enumerate(finished) if version.tag == _COMPACTED), default=0)
