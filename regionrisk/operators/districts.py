@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regionrisk.functions.measures import percent
+from regionrisk.functions.measures import percent, sums
 from regionrisk.functions.risk import intensity_band
 from regionrisk.operators.features import with_canonical_names
 from regionrisk.operators.running import descending_histogram, running_totals
@@ -107,3 +107,23 @@ def store_coverage(matrix: DataFrame, labels: DataFrame, features: Sequence[str]
     )
     flags = [F.isnotnull(flag).alias(flag) for flag in ("has_features", "has_label")]
     return either.select(*KEYS, *features, "risk_level", "cluster_id", *flags)
+
+
+def unanswered_requests(requests: DataFrame, coverage: DataFrame) -> DataFrame:
+    """The requested districts that have no profile, with their number of requests and the `reason`.
+
+    A name that is unknown in its state but has a profile in exactly one other gets that `suggested_state`.
+    """
+    written = requests.select("request_id", *KEYS).distinct().groupBy(*KEYS).agg(F.count("*").alias("requests"))
+    asked = with_canonical_names(written).groupBy(*KEYS).agg(*sums(["requests"]))
+    has_profile = F.col("has_features") & F.col("has_label")
+    homes = coverage.where(has_profile).groupBy("district").agg(F.when(F.count("*") == 1, F.min("state")).alias("home"))
+    missed = asked.join(coverage, list(KEYS), "left").where(~has_profile.eqNullSafe(True))
+    reason = (
+        F.when(F.col("has_features"), "no_label")
+        .when(F.col("has_label"), "no_features")
+        .when(F.isnotnull("home"), "wrong_state")
+        .otherwise("unknown_district")
+    )
+    suggestion = F.when(reason == "wrong_state", F.col("home")).alias("suggested_state")
+    return lookup(missed, homes, ["district"], "left").select(*KEYS, "requests", reason.alias("reason"), suggestion)

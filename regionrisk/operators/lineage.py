@@ -213,9 +213,7 @@ def inherited_levels(links: DataFrame, panel: DataFrame, own_sums: DataFrame, mo
     """
 
     def rated(rows: DataFrame, column: str) -> DataFrame:
-        if model is None:
-            return rows.withColumn(column, F.lit(None).cast("string"))
-        return model.scaling.apply(rows).select(*rows.columns, model.nearest_level().alias(column))
+        return model.with_level(rows, column) if model else rows.withColumn(column, F.lit(None).cast("string"))
 
     inherited = (
         inherited_history(links, panel)

@@ -1,10 +1,13 @@
 """Checks on the raw counts: what preparation drops, what does not add up, and which crimes are commonest."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionrisk.functions.measures import added, feature_total, percent, sum_or_zero, sums
-from regionrisk.functions.names import canonical_crime_type, is_named, is_subtotal
+from regionrisk.functions.names import canonical_crime_type, cleaned_district, is_named, is_subtotal, resolved_district
 from regionrisk.functions.text import or_empty, strip
 from regionrisk.operators.features import (
     detail_rows,
@@ -16,6 +19,7 @@ from regionrisk.operators.features import (
 )
 from regionrisk.operators.returns import is_covered_year
 from regionrisk.operators.running import row_numbers
+from regionrisk.rules import DISTRICT_ALIASES, SUBTOTAL_MARK
 from regionrisk.schema import FEATURES, KEYS, MEASURES
 
 # The measures that do not overlap, so that total_ipc must be at least their sum.
@@ -39,6 +43,25 @@ def row_fates(counts: DataFrame, registry: DataFrame) -> DataFrame:
     return fates.select(F.lit(source).alias("source"), "*")
 
 
+def name_rule_misfires(counts: DataFrame) -> DataFrame:
+    """The written districts that a name rule catches only by letters inside a longer word, like `CAWNPORE`.
+
+    `folded_into` is the unit that gets their cases, or null if they are dropped as a subtotal.
+    """
+
+    def only_inside_words(text: Column, marks: Iterable[str]) -> Column:
+        any_mark = "|".join(map(re.escape, marks))
+        return text.rlike(any_mark) & ~text.rlike(rf"(?<!\p{{L}})(?:{any_mark})(?!\p{{L}})")
+
+    name = cleaned_district()
+    is_dropped = only_inside_words(F.upper("district"), [SUBTOTAL_MARK])
+    is_folded = ~is_subtotal() & only_inside_words(name, [mark for mark, _ in DISTRICT_ALIASES])
+    written = counts.groupBy(*KEYS).agg(F.count("*").alias("row_count"), F.sum(feature_total()).alias("total"))
+    caught = with_canonical_state(written.where(is_dropped | is_folded))
+    folded_into = F.when(~is_subtotal(), resolved_district(name)).alias("folded_into")
+    return caught.groupBy(*KEYS, folded_into).agg(*sums(["row_count", "total"]))
+
+
 def subtotal_mismatches(returns: DataFrame) -> DataFrame:
     """Each sheet and measure whose last subtotal line differs from the sum of the sheet's detail rows."""
     rows = returns.where(is_named()).select("row_id", "sheet_id", is_subtotal().alias("subtotal"), *MEASURES).distinct()

@@ -53,3 +53,19 @@ class Scaling:
             for feature, mean, std in zip(self.features, self.means, self.stds)
         ]
         return matrix.withColumns(dict(zip(self.coordinates, scaled)))
+
+
+def scaling_drift(matrix: DataFrame, stored: Scaling) -> DataFrame:
+    """Per feature, the matrix's mean and deviation beside the stored ones.
+
+    `mean_shift` is in stored deviations. Data like that of the fit has a shift of 0 and a `std_ratio` of 1.
+    """
+    present = feature_statistics(matrix, stored.features).withColumns(
+        {
+            "stored_mean": F.element_at(F.lit(list(stored.means)), F.col("position")),
+            "stored_std": F.element_at(F.lit(list(stored.stds)), F.col("position")),
+        }
+    )
+    shift = F.try_divide(F.col("mean") - F.col("stored_mean"), "stored_std").alias("mean_shift")
+    ratio = F.try_divide("std", "stored_std").alias("std_ratio")
+    return present.select("feature", "stored_mean", "mean", shift, "stored_std", "std", ratio)

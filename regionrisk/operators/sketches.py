@@ -1,6 +1,6 @@
-"""Estimates from mergeable sketches: one pass over the rows, and a shuffle of a few kilobytes per task."""
+"""Estimates from mergeable sketches: one pass over the rows, and a shuffle of fixed size per task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionrisk.operators.features import (
@@ -15,6 +15,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # 2 ** 14 buckets give a standard error of 0.8%.
 _HLL_BITS = 14
+# At this size the rank of a quantile is off by less than 0.15% in 99 of 100 cases.
+_KLL_SIZE = 2000
 # The sketches of all tasks are merged in this many groups before the last merge.
 _MERGE_GROUPS = 256
 
@@ -32,22 +34,16 @@ def district_counts(entries: DataFrame) -> DataFrame:
     )
 
 
-def measure_quantiles(returns: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def measure_quantiles(returns: DataFrame) -> DataFrame:
     """Per year and measure, the number of values and values that stand near the usual quantiles."""
-    shares, accuracy = F.lit(list(QUANTILES.values())), int(1 / rank_error)
-    summaries = [
-        F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(measure).alias("n"),
-            F.percentile_approx(measure, shares, accuracy).alias("values"),
-        )
-        for measure in MEASURES
+    sketches = [
+        F.struct(F.lit(measure), F.count(measure), F.kll_sketch_agg_bigint(measure, _KLL_SIZE)) for measure in MEASURES
     ]
-    years = detail_rows(returns).groupBy("year").agg(F.array(*summaries).alias("summaries"))
-    measured = years.select("year", F.inline("summaries")).where(F.col("n") > 0)
-    return measured.select(
-        "year", "measure", "n", *[F.get("values", index).alias(name) for index, name in enumerate(QUANTILES)]
-    )
+    partial = detail_rows(returns).withColumn("merge_group", _merge_group()).groupBy("year", "merge_group")
+    measures = partial.agg(F.array(*sketches).alias("all")).select("year", F.inline("all").alias("measure", "n", "kll"))
+    merged = F.call_function("kll_merge_agg_bigint", F.col("kll"), F.lit(_KLL_SIZE))
+    quantiles = [F.kll_sketch_get_quantile_bigint(merged, F.lit(rank)).alias(name) for name, rank in QUANTILES.items()]
+    return measures.where(F.col("n") > 0).groupBy("year", "measure").agg(F.sum("n").alias("n"), *quantiles)
 
 
 def frequent_districts(requests: DataFrame, min_share: float = 0.0015, counters: int = 16384) -> DataFrame:
@@ -56,7 +52,7 @@ def frequent_districts(requests: DataFrame, min_share: float = 0.0015, counters:
     An estimate is off by at most 3.5 / `counters` of all requests.
     """
     keyed = with_canonical_names(requests).select(
-        F.to_json(F.struct(*KEYS)).alias("key"), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+        F.to_json(F.struct(*KEYS)).alias("key"), _merge_group().alias("merge_group")
     )
     partial = keyed.groupBy("merge_group").agg(
         F.call_function("approx_top_k_accumulate", F.col("key"), F.lit(counters)).alias("sketch"),
@@ -73,3 +69,7 @@ def frequent_districts(requests: DataFrame, min_share: float = 0.0015, counters:
     return frequent.select(F.from_json("item", typed(KEYS, "string")).alias("key"), "count").select(
         "key.*", F.col("count").alias("requests")
     )
+
+
+def _merge_group() -> Column:
+    return F.spark_partition_id() % _MERGE_GROUPS

@@ -22,7 +22,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first `count` rows, numbered from 1 in a leading `position` column."""
+    """The first `count` rows, numbered from 1 in a leading `position` column. The window sees only those."""
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")
 

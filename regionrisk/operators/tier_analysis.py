@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regionrisk.errors import TooFewDistrictsError
 from regionrisk.functions.geometry import Point, at_minimum, squared_distance
-from regionrisk.functions.measures import added, feature_total, percent
+from regionrisk.functions.measures import added, feature_total, percent, sums
 from regionrisk.operators.running import medians
 from regionrisk.operators.scaling import Scaling
 from regionrisk.operators.tiers import TierModel
@@ -154,3 +154,12 @@ def tier_transitions(panel: DataFrame, model: TierModel) -> DataFrame:
     )
     leaving = F.sum("districts").over(Window.partitionBy("year", "from_level"))
     return counts.withColumn("share_pct", percent("districts", leaving))
+
+
+def gap_adjusted_levels(panel: DataFrame, model: TierModel) -> DataFrame:
+    """For districts that missed years: the level of their sums as filed, and as if they had filed every year."""
+    features = model.scaling.features
+    filed = panel.groupBy(*KEYS).agg(F.count("*").cast("int").alias("years_filed"), *sums(features))
+    with_gaps = model.with_level(filed.where(F.col("years_filed") < len(YEARS)), "filed_level")
+    full_span = {feature: F.col(feature) * len(YEARS) / F.col("years_filed") for feature in features}
+    return model.with_level(with_gaps.withColumns(full_span), "adjusted_level").drop(*features)

@@ -41,6 +41,10 @@ class TierModel:
         """The risk level of a scaled row."""
         return at_minimum(self.distances(), self.levels.values())
 
+    def with_level(self, matrix: DataFrame, column: str = "risk_level") -> DataFrame:
+        """Add only the risk level to rows of case counts."""
+        return self.scaling.apply(matrix).select(*matrix.columns, self.nearest_level().alias(column))
+
     def assign(self, scaled: DataFrame) -> DataFrame:
         """Add the `cluster_id` and `risk_level` of the nearest centre, and the `squared_distance` to it."""
         distances = F.col("distances")

@@ -115,5 +115,5 @@ def score_years(panel: DataFrame, models: dict[int, TierModel]) -> DataFrame:
     """Add the `risk_level` that the model of the row's year gives; null in a year without a model."""
     year = F.col("year")
     unmodelled = panel.where(~year.isin(list(models))).withColumn("risk_level", F.lit(None).cast("string"))
-    scored = [model.score(panel.where(year == key)).select(*unmodelled.columns) for key, model in models.items()]
+    scored = [model.with_level(panel.where(year == key)) for key, model in models.items()]
     return reduce(DataFrame.union, scored, unmodelled)

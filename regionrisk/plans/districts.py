@@ -53,6 +53,12 @@ def district_profiles(spark: SparkSession, tables: str, output: str | None = Non
     return answers
 
 
+def unanswered_lookups(spark: SparkSession, tables: str) -> DataFrame:
+    """Why logged requests found nothing, which tells gaps in the stored data from callers' mistakes."""
+    coverage = checkpoint(districts.store_coverage(_matrix(spark, tables), _labels(spark, tables), features=()))
+    return districts.unanswered_requests(read_table(spark, tables, "profile_requests"), coverage)
+
+
 def profile_feature_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every profile as it is displayed: one line per crime type."""
     return districts.profile_lines(_profiles(spark, tables))

@@ -1,7 +1,7 @@
 """The district queries in DuckDB SQL."""
 
 from regionrisk.plans import common_sql as sql
-from regionrisk.plans.labels_sql import LOAD_DISTRICT_RISKS
+from regionrisk.plans.labels_sql import LOAD_DISTRICT_RISKS, LOAD_REPORTING_STORE
 from regionrisk.plans.preparation_sql import MERGE_DISTRICT_FEATURES
 
 _TOTALS = f"SELECT state, district, {sql.TOTAL} AS total FROM ({MERGE_DISTRICT_FEATURES})"
@@ -36,6 +36,19 @@ DISTRICT_PROFILES = f"""
 SELECT request_id, state, district, risk_level, {sql.each("{c}::DOUBLE AS {c}")}
 FROM ({sql.with_names("SELECT DISTINCT * FROM profile_requests")}) JOIN ({PROFILES}) USING (state, district)"""
 
+UNANSWERED_LOOKUPS = f"""
+WITH known AS MATERIALIZED ({LOAD_REPORTING_STORE}),
+asked AS (
+    SELECT state, district, count(DISTINCT request_id) AS requests
+    FROM ({sql.with_names("SELECT * FROM profile_requests")}) GROUP BY ALL
+), homes AS (SELECT district, list(state) AS states FROM known WHERE has_features AND has_label GROUP BY district)
+SELECT state, district, requests,
+       CASE WHEN NOT has_label THEN 'no_label' WHEN NOT has_features THEN 'no_features'
+            WHEN len(states) = 1 THEN 'wrong_state' ELSE 'unknown_district' END AS reason,
+       CASE WHEN reason = 'wrong_state' THEN states[1] END AS suggested_state
+FROM asked LEFT JOIN known USING (state, district) LEFT JOIN homes USING (district)
+WHERE (has_features AND has_label) IS NOT true"""
+
 PROFILE_FEATURE_LINES = f"""
 SELECT state, district, unnest({sql.FEATURE_HEADERS}) AS crime_type, unnest([1, 2, 3, 4, 5]) AS position,
        unnest([{sql.FEATURES}]) AS cases, risk_level

@@ -17,6 +17,11 @@ def preparation_row_audit(spark: SparkSession, tables: str) -> DataFrame:
     return quality.row_fates(wide, registry).union(quality.row_fates(long, registry))
 
 
+def name_rule_misfires(spark: SparkSession, tables: str) -> DataFrame:
+    """Probably real districts that the name rules drop or fold by accident, with the cases at stake."""
+    return quality.name_rule_misfires(read_table(spark, tables, "crimes_wide"))
+
+
 def subtotal_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """The sheets whose own subtotal disagrees with their rows, which points to a lost or mistyped row."""
     return quality.subtotal_mismatches(read_table(spark, tables, "crimes_wide"))

@@ -19,6 +19,16 @@ SELECT source, state,
        count(*) AS row_count, coalesce(sum(cases), 0)::BIGINT AS cases
 FROM ({sql.with_state_name(sql.with_state_name(_ALL_ROWS))}) GROUP BY 1, 2, 3"""
 
+NAME_RULE_MISFIRES = rf"""
+SELECT state, district, CASE WHEN {sql.IS_DETAIL} THEN {sql.district_name()} END AS folded_into,
+       count(*) AS row_count, sum({sql.each("coalesce({c}, 0)", separator=" + ")})::BIGINT AS total
+FROM ({sql.with_state_name("SELECT *, replace(upper(district), '.', '') AS undotted FROM crimes_wide")})
+WHERE CASE WHEN upper(district) LIKE '%TOTAL%'
+           THEN NOT list_contains(regexp_extract_all(upper(district), '\pL+'), 'TOTAL')
+           ELSE regexp_matches(undotted, 'GRP|RLY|CAW|EOW|STF')
+                AND NOT list_has_any(regexp_extract_all(undotted, '\pL+'), ['GRP', 'RLY', 'CAW', 'EOW', 'STF']) END
+GROUP BY state, district"""
+
 SUBTOTAL_RECONCILIATION = f"""
 WITH cells AS (
     SELECT row_id, sheet_id, district, unnest([{sql.each("'{c}'", sql.MEASURES)}]) AS measure,

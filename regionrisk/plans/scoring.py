@@ -6,6 +6,7 @@ from regionrisk.jobs.train import export_risks
 from regionrisk.operators import tier_analysis
 from regionrisk.operators.features import training_matrix
 from regionrisk.operators.labels import district_labels, level_changes, merge_labelled
+from regionrisk.operators.scaling import scaling_drift
 from regionrisk.operators.tiers import describe_centres
 from regionrisk.plans.trends import district_year_panel
 from regionrisk.schema import KEYS
@@ -56,5 +57,15 @@ def yearly_tier_transitions(spark: SparkSession, tables: str) -> DataFrame:
     return tier_analysis.tier_transitions(district_year_panel(spark, tables), read_model(spark, tables))
 
 
+def gap_adjusted_tiers(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether a district with missing years owes its tier to those gaps."""
+    return tier_analysis.gap_adjusted_levels(district_year_panel(spark, tables), read_model(spark, tables))
+
+
+def model_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the present districts have moved from those that the model was fitted to, as a cue to refit it."""
+    return scaling_drift(_matrix(spark, tables), read_model(spark, tables).scaling)
+
+
 def _matrix(spark: SparkSession, tables: str) -> DataFrame:
     return training_matrix(read_table(spark, tables, "crimes_wide"))

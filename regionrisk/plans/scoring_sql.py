@@ -2,6 +2,7 @@
 
 from regionrisk.plans import common_sql as sql
 from regionrisk.plans.labels_sql import LOAD_DISTRICT_RISKS
+from regionrisk.plans.modelling_sql import FEATURE_STATISTICS
 from regionrisk.plans.preparation_sql import PREPARE_FEATURES_WIDE
 from regionrisk.plans.trends_sql import DISTRICT_YEAR_PANEL
 
@@ -84,3 +85,19 @@ SELECT b.year, a.risk_level AS from_level, b.risk_level AS to_level, count(*) AS
        100.0::DOUBLE * count(*) / sum(count(*)) OVER (PARTITION BY b.year, a.risk_level) AS share_pct
 FROM yearly a JOIN yearly b ON a.state = b.state AND a.district = b.district AND b.year = a.year + 1
 GROUP BY 1, 2, 3"""
+
+_WITH_GAPS = f"""
+SELECT state, district, count(*)::INTEGER AS years_filed, {sql.FEATURE_SUMS}
+FROM ({DISTRICT_YEAR_PANEL}) GROUP BY state, district HAVING count(*) < 13"""
+_GAPS_FILLED = f"SELECT state, district, {sql.each('13 * {c} / years_filed AS {c}')} FROM ({_WITH_GAPS})"
+
+GAP_ADJUSTED_TIERS = f"""
+WITH filed AS ({scored(_WITH_GAPS)}), filled AS ({scored(_GAPS_FILLED)})
+SELECT state, district, years_filed, filed.risk_level AS filed_level, filled.risk_level AS adjusted_level
+FROM filed JOIN filled USING (state, district)"""
+
+MODEL_DRIFT = f"""
+SELECT feature, fitted.mean AS stored_mean, present.mean,
+       (present.mean - fitted.mean) / nullif(fitted.std, 0) AS mean_shift,
+       fitted.std AS stored_std, present.std, present.std / nullif(fitted.std, 0) AS std_ratio
+FROM model_scaler fitted JOIN ({FEATURE_STATISTICS}) present USING (feature)"""

@@ -64,8 +64,7 @@ class StateRiskStream(StreamJob):
         self.state_levels = SnapshotTable(spark, self.path("state_levels"))
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        matrix = training_matrix(feed)
-        return self.model.score(matrix).select(*matrix.columns, "risk_level")
+        return self.model.with_level(training_matrix(feed))
 
     def write_batch(self, batch: DataFrame, tag: str) -> bool:
         was_read = self.district_levels.upsert(batch, tag)
