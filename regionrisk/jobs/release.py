@@ -23,6 +23,7 @@ from regionrisk.sources import files
 from regionrisk.sources.inputs import read_counts
 from regionrisk.sources.matrix_csv import MATRIX_FOLDER, read_matrix, write_matrix
 from regionrisk.sources.models import MODEL_FILE, read_model
+from regionrisk.sources.risk_file import RISK_FOLDER
 from regionrisk.sources.tables import write_parquet
 from regionrisk.sources.versions import Version, Versions
 
@@ -32,6 +33,8 @@ LEAD, FOLLOWER = ROLES = ("lead", "follower")
 
 RETURNS_FOLDER = "returns"
 
+_ARTIFACTS = {MATRIX_FOLDER, MODEL_FILE, LABELS_FOLDER, RISK_FOLDER}
+
 
 @dataclass(frozen=True)
 class Release:
@@ -78,19 +81,18 @@ def start(
     if role == LEAD:
         if not source or not builds:
             raise InvalidInputError("the lead needs a source and a folder for its builds")
-        build = _whole_build(Versions(spark, builds)) or _build(Versions(spark, builds), source)
-        published = releases.current()
+        build = _whole(Versions(spark, builds)) or _build(Versions(spark, builds), source)
+        log.info("serving the build at %s", build.path)
+        published = _whole(releases)
         if published is None or published.tag != build.tag:
             _publish(releases, build, source)
     return Release(spark, _await_release(releases, wait_seconds).path)
 
 
-def _whole_build(builds: Versions) -> Version | None:
-    build, parts = builds.current(), (MATRIX_FOLDER, MODEL_FILE, LABELS_FOLDER)
-    if build and all(files.exists(builds.spark, files.join(build.path, part)) for part in parts):
-        log.info("reusing the build at %s", build.path)
-        return build
-    return None
+def _whole(versions: Versions) -> Version | None:
+    """The current build or release, unless one of its artifacts has gone missing."""
+    current = versions.current()
+    return current if current and _ARTIFACTS <= set(files.list_names(versions.spark, current.path)) else None
 
 
 def _build(builds: Versions, source: str) -> Version:
@@ -117,7 +119,7 @@ def _publish(releases: Versions, build: Version, source: str) -> None:
 
 def _await_release(releases: Versions, wait_seconds: float) -> Version:
     deadline = time.monotonic() + wait_seconds
-    while (release := releases.current()) is None:
+    while (release := _whole(releases)) is None:
         remaining = deadline - time.monotonic()
         if remaining <= 0:
             raise MissingInputError(f"no release appeared at {releases.location} within {wait_seconds:g} seconds")

@@ -39,7 +39,8 @@ def read_counts(spark: SparkSession, location: str) -> DataFrame:
     """Crime counts in either layout, with whatever columns the source has.
 
     A location that ends in `.csv` is a file, or a folder of files with the same header; any other is
-    Parquet. Files with headers of their own go through `regionrisk.jobs.uploads` instead.
+    Parquet. A CSV count that is not a whole number is read as missing. Files that have headers of their own,
+    or whose faults must be reported, go through `regionrisk.jobs.uploads` instead.
     """
     location = _existing(spark, location, "crime counts")
     if not location.lower().rstrip("/").endswith((".csv", ".csv.gz")):

@@ -1,7 +1,12 @@
 """JSON for consumers outside Spark: one record per line, or documents keyed by name."""
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from regionrisk.sources import files
 
@@ -24,8 +29,6 @@ def write_keyed(rows: DataFrame, key: str, value: Column, folder: str, document_
     """
 
     def documents(batches):
-        import pyarrow as pa
-
         def document(entries):
             return pa.record_batch([["{" + ",".join(entries) + "}"]], names=["value"])
 
@@ -49,13 +52,20 @@ def write_keyed(rows: DataFrame, key: str, value: Column, folder: str, document_
 def read_keyed(spark: SparkSession, folder: str, value_type: str) -> DataFrame:
     """The entries of keyed documents as `entry_no`, `key` and `value`. A broken document fails the read.
 
-    `entry_no` sorts in writing order: by file, then by place in the file.
+    `entry_no` sorts in writing order: by file, then by place in the file. Tasks parse the documents in
+    Python, because `from_json` refuses a whole document for one key of over 50,000 characters.
     """
-    documents = spark.read.text(folder, wholetext=True)
-    parsed = F.from_json("value", f"map<string, {value_type}>", {"mode": "FAILFAST"})
-    entries = documents.where(F.col("value") != "").select(
-        F.col("_metadata.file_name").alias("file"), F.posexplode(parsed).alias("place", "key", "value")
-    )
+    schema = StructType.fromDDL(f"file string, place bigint, key string, value {value_type}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def parsed(batches):
+        for batch in batches:
+            for file, text in zip(*batch.columns):
+                document = json.loads(text.as_py() or "{}")
+                columns = [[file.as_py()] * len(document), range(len(document)), document, document.values()]
+                yield pa.record_batch([list(column) for column in columns], schema=arrow_schema)
+
+    entries = spark.read.text(folder, wholetext=True).select("_metadata.file_name", "value").mapInArrow(parsed, schema)
     # Part numbers are padded to five digits only, so a longer name is a later file.
     order = F.struct(F.length("file").alias("name_length"), "file", "place")
     return entries.select(order.alias("entry_no"), "key", "value")

@@ -10,7 +10,13 @@ from regionrisk.sources import files, versions
 
 MATRIX_FOLDER = "matrix"
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Names may hold line breaks, so one task has to read each file whole. This keeps the files small.
 ROWS_PER_FILE = 1_000_000

@@ -26,18 +26,22 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _choosing_folder:
-        in_use = context.getCheckpointDir()
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-        if not folder:
-            if not context.master.startswith("local"):
-                raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="regionrisk-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        if not in_use:
+        in_use = context.getCheckpointDir() or ""
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or _temporary_folder(context.master)
+        filesystem, path = files.resolve(spark, folder)
+        if not f"{in_use}/".startswith(f"{filesystem.makeQualified(path).toString()}/"):
             context.setCheckpointDir(folder)
     return folder
 
 
+def _temporary_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    own_folder = tempfile.mkdtemp(prefix="regionrisk-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    return own_folder
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location in the shared folder."""
     return files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")

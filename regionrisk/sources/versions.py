@@ -81,4 +81,4 @@ def require(spark: SparkSession, location: str, what: str, part: str | None = No
     path = find(spark, location)
     if path is None:
         raise MissingInputError(f"{what} not found at {location}")
-    return files.join(path, part) if part and files.exists(spark, files.join(path, part)) else path
+    return files.join(path, part) if part and part in files.list_names(spark, path) else path

@@ -15,6 +15,7 @@ from regionrisk.streaming.feed import StreamJob
 DELIVERIES = 3
 
 _BYTES_PER_STATE_PARTITION = 256 * 1024 * 1024
+_MIN_ROWS_PER_FILE = 40_000
 
 
 def backfill(job: StreamJob, history: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> DataFrame:
@@ -27,9 +28,7 @@ def backfill(job: StreamJob, history: DataFrame, arrival: str, deliveries: int =
     prepared = Versions(spark, job.path("backfill"))
     if prepared.current() is None:
         with prepared.create() as folder:
-            parts = enumerate(_periods(history, arrival, deliveries))
-            writes = [partial(history.where(period).write.parquet, files.join(folder, str(n))) for n, period in parts]
-            side_by_side(spark, writes)
+            _write_deliveries(history, F.col(arrival), deliveries, folder)
     waiting = prepared.current().path
 
     files.make_folder(spark, inbox)
@@ -45,13 +44,24 @@ def backfill(job: StreamJob, history: DataFrame, arrival: str, deliveries: int =
     return job.result()
 
 
-def _periods(history: DataFrame, arrival: str, count: int) -> list[Column]:
-    """Conditions that cut the rows into consecutive periods of about equal size; untimed rows come first."""
-    time = F.col(arrival)
-    if count < 2:
-        return [F.lit(True)]
-    quantiles = F.percentile_approx(F.unix_micros(time), [part / count for part in range(1, count)], 100)
-    cuts = [F.timestamp_micros(F.lit(micros)) for micros in sorted(set(history.agg(quantiles).first()[0] or []))]
+def _write_deliveries(history: DataFrame, time: Column, count: int, folder: str) -> None:
+    """Cut the rows into consecutive periods of about equal size, each in enough files to occupy every core."""
+    spark = history.sparkSession
+    quantiles = F.percentile_approx(F.unix_micros(time), [part / count for part in range(count)], 100)
+    rows, starts = history.agg(F.count("*"), quantiles).first()
+    periods = _periods(time, sorted(set((starts or [])[1:])))
+    rows_per_file = max(ceil(rows / count / spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
+
+    def write(number: int) -> None:
+        writer = history.where(periods[number]).write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(files.join(folder, str(number)))
+
+    side_by_side(spark, [partial(write, number) for number in range(len(periods))])
+
+
+def _periods(time: Column, cuts_in_micros: list[int]) -> list[Column]:
+    """Conditions of which every row meets exactly one; rows without a time come first."""
+    cuts = [F.timestamp_micros(F.lit(micros)) for micros in cuts_in_micros]
     if not cuts:
         return [F.lit(True)]
     middle = [(time >= start) & (time < end) for start, end in pairwise(cuts)]

@@ -11,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from regionrisk.schema import TABLE_SCHEMAS
 from regionrisk.sources import files
 
+# By default Spark skips a file that is a week older than the newest it has seen.
+_FEED_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 # No row is ever too late, so state is never dropped and has to live on disk rather than on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,7 +55,7 @@ class StreamJob(ABC):
 
         `state_partitions` defaults to the session's shuffle partitions and is fixed by the first start.
         """
-        feed = self.spark.readStream.schema(self.feed_schema).option("recursiveFileLookup", True).parquet(str(inbox))
+        feed = self.spark.readStream.schema(self.feed_schema).options(**_FEED_OPTIONS).parquet(str(inbox))
         writer = (
             self.transform(feed)
             .writeStream.outputMode(self.output_mode)

@@ -50,11 +50,13 @@ def test_a_follower_serves_from_the_shared_folder_alone(spark, tmp_path, lead):
     assert all("/shared/" in name for name in release.summary().inputFiles() + spark.table("crimes").inputFiles())
 
 
-def test_a_lost_model_is_rebuilt_and_published(spark, tmp_path, lead):
+@pytest.mark.parametrize(("damaged", "builds"), [("builds", 2), ("shared", 1)])
+def test_a_lost_model_is_replaced(spark, tmp_path, lead, damaged, builds):
     first = lead()
-    (Path(Versions(spark, tmp_path / "builds").current().path) / MODEL_FILE).unlink()
+    (Path(Versions(spark, tmp_path / damaged).current().path) / MODEL_FILE).unlink()
     second = lead()
     assert second != first and rows_of(second.summary()) == SUMMARY
+    assert len(Versions(spark, tmp_path / "builds").finished()) == builds
 
 
 @pytest.mark.parametrize("step", ["builds", "shared"])

@@ -1,6 +1,8 @@
+import os
 from datetime import date
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from regionrisk.plans import streams_sql
@@ -78,6 +80,23 @@ def test_a_batch_writes_only_the_districts_that_it_changed(spark, tmp_path):
     assert rows_of(spark.read.parquet(job.matrix.versions.current().path), "district") == [("B",)]
 
 
+def test_a_file_written_long_ago_is_still_read_when_it_arrives(spark, tmp_path):
+    job = MatrixStream(spark, tmp_path)
+    deliver(job, [an_entry("Goa", "A", "THEFT", 1)])
+    deliver(job, [an_entry("Goa", "A", "THEFT", 10)])
+    delayed = tmp_path / "inbox" / "delayed.parquet"
+    query = job.start(tmp_path / "inbox")
+    try:
+        query.processAllAvailable()
+        pq.write_table(table(spark, "crimes_long", [an_entry("Goa", "A", "THEFT", 100)]).toArrow(), tmp_path / "old")
+        os.utime(tmp_path / "old", (at(2001).timestamp(),) * 2)
+        (tmp_path / "old").rename(delayed)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result(), "theft") == [(111,)]
+
+
 def test_a_correction_lets_an_untouched_district_onto_the_list(spark, tmp_path):
     job = HotspotStream(spark, tmp_path)
     first = deliver(job, [an_entry("Goa", f"D{total}", "THEFT", total) for total in range(1, 17)])
