@@ -9,26 +9,16 @@ from regionrisk.operators.quality import checked_returns
 from regionrisk.operators.returns import RETURN_KEY, RETURN_PRECEDENCE, current_returns, undated_returns
 from regionrisk.session import side_by_side
 from regionrisk.sources import files
-from regionrisk.sources.scratch import checkpoint
-from regionrisk.sources.tables import KeyedTable, SnapshotTable, read_parquet, write_parquet
-from regionrisk.sources.versions import Versions
+from regionrisk.sources.tables import KeyedTable, SnapshotTable
 
 
 def validate_returns(returns: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Store the sound returns under `passed` and the others under `quarantine`, and return both tables."""
-    spark = returns.sparkSession
-    checked = checkpoint(checked_returns(returns))
-    is_sound = F.size("broken_rules") == 0
-    with Versions(spark, output).create() as folder:
-        passed, quarantine = files.join(folder, "passed"), files.join(folder, "quarantine")
-        side_by_side(
-            spark,
-            [
-                lambda: write_parquet(checked.where(is_sound).drop("broken_rules"), passed),
-                lambda: write_parquet(checked.where(~is_sound), quarantine),
-            ],
-        )
-    return read_parquet(spark, passed), read_parquet(spark, quarantine)
+    """Store the returns in one pass as `outcome=passed` and `outcome=quarantined`, and return both tables."""
+    outcome = F.when(F.size("broken_rules") == 0, "passed").otherwise("quarantined")
+    table = SnapshotTable(returns.sparkSession, output)
+    table.replace(checked_returns(returns).withColumn("outcome", outcome), partition_by=["outcome"])
+    stored, has_passed = table.read(), F.col("outcome") == "passed"
+    return stored.where(has_passed).drop("outcome", "broken_rules"), stored.where(~has_passed).drop("outcome")
 
 
 class ReturnsStore:

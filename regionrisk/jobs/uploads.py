@@ -69,7 +69,8 @@ def read_ingested(spark: SparkSession, location: str, part: str = COUNTS) -> Dat
 
 def _process(spark: SparkSession, uploads: Uploads, output: str, *writers: Callable[[DataFrame, str], None]) -> str:
     """Parse the lines once, and publish the file report, the quarantine and the writers' output together."""
-    checked = checkpoint(check_lines(uploads if isinstance(uploads, DataFrame) else read_lines(spark, uploads)))
+    checked = check_lines(uploads if isinstance(uploads, DataFrame) else read_lines(spark, uploads))
+    checked = checkpoint(checked if writers else checked.drop("cells", "places"))
     with Versions(spark, output).create() as folder:
         side_by_side(
             spark,

@@ -70,9 +70,14 @@ def with_canonical_names(rows: DataFrame) -> DataFrame:
     return with_canonical_district(with_canonical_state(rows))
 
 
+def with_reporting_state(rows: DataFrame) -> DataFrame:
+    """Give raw rows the state that they have in the reporting matrix."""
+    return with_canonical_state(with_canonical_state(rows))
+
+
 def with_reporting_keys(rows: DataFrame) -> DataFrame:
     """Give raw rows the keys of the reporting matrix."""
-    return with_canonical_names(with_canonical_state(rows))
+    return with_canonical_district(with_reporting_state(rows))
 
 
 def training_matrix(counts: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -96,6 +101,11 @@ def reporting_totals(counts: DataFrame, features: Sequence[str] = FEATURES) -> D
     return _summed(with_reporting_keys(_summed(district_totals(feature_rows(counts, features), features))))
 
 
+def state_sums(counts: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Rows that add up to the reporting matrix's sums per state, made without shuffling any district."""
+    return with_reporting_state(feature_rows(counts, features).groupBy("state").agg(*sums(features)))
+
+
 def district_totals(matrix: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Each row's keys and the `total` of its features."""
     return matrix.select(*KEYS, feature_total(features).alias("total"))

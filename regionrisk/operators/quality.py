@@ -16,6 +16,7 @@ from regionrisk.operators.features import (
     is_long,
     with_canonical_state,
     with_reporting_keys,
+    with_reporting_state,
 )
 from regionrisk.operators.returns import is_covered_year
 from regionrisk.operators.running import row_numbers
@@ -36,7 +37,7 @@ def row_fates(counts: DataFrame, registry: DataFrame) -> DataFrame:
     spellings = counts.groupBy("state", fate.alias("fate")).agg(
         F.count("*").alias("row_count"), F.sum(cases).alias("cases")
     )
-    states = with_canonical_state(with_canonical_state(spellings))
+    states = with_reporting_state(spellings)
     marked = states.join(registry.select("state", F.lit("kept").alias("kept")), "state", "left")
     final_fate = F.coalesce("fate", "kept", F.lit("unregistered")).alias("fate")
     fates = marked.groupBy("state", final_fate).agg(*sums(["row_count", "cases"]))

@@ -7,7 +7,7 @@ from regionrisk.operators.features import (
     detail_rows,
     with_canonical_district,
     with_canonical_names,
-    with_canonical_state,
+    with_reporting_state,
 )
 from regionrisk.schema import KEYS, MEASURES, typed
 
@@ -27,7 +27,7 @@ def district_counts(entries: DataFrame) -> DataFrame:
     # Hashed first, because the sketch would skip an empty name.
     sketch = F.hll_sketch_agg(F.xxhash64("district"), _HLL_BITS)
     spellings = dated.groupBy("state", "year").agg(F.count("*").alias("entries"), sketch.alias("sketch"))
-    states = with_canonical_state(with_canonical_state(spellings))
+    states = with_reporting_state(spellings)
     periods = states.withColumn("year", F.explode(F.array("year", F.lit(None))))
     return periods.groupBy("state", "year").agg(
         F.sum("entries").alias("entries"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("districts")

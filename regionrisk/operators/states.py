@@ -53,7 +53,7 @@ def with_inherited_states(report: DataFrame, parents: Mapping[str, str] = PARENT
 
 def state_risk(
     labels: DataFrame,
-    matrix: DataFrame,
+    counts: DataFrame,
     registry: DataFrame,
     features: Sequence[str] = FEATURES,
     policy: RiskPolicy = CURRENT_POLICY,
@@ -61,10 +61,11 @@ def state_risk(
 ) -> DataFrame:
     """One risk level per registered state that has labels, beside its case counts.
 
-    `risk_score` is the score of the final level, not the mean. A state without counts has a total of 0.
+    `counts` is the reporting matrix, or any rows with the same sums per state; a state without any has a
+    total of 0. `risk_score` is the score of the final level, not the mean.
     """
     levels = with_state_levels(mean_scores(labels, registry), policy)
-    report = levels.join(state_totals(matrix, features), "state", "left").select(
+    report = levels.join(state_totals(counts, features), "state", "left").select(
         *levels.columns,
         level_score(F.col("risk_level")).alias("risk_score"),
         *features,

@@ -3,11 +3,13 @@
 A district has at most one panel row per covered year, so its series always fits a window or an array.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionrisk.functions.measures import percent, sums
-from regionrisk.operators.features import detail_rows, with_canonical_state, with_reporting_keys
+from regionrisk.operators.features import detail_rows, with_canonical_names, with_canonical_state, with_reporting_keys
 from regionrisk.operators.returns import is_covered_year
 from regionrisk.operators.skew import top_per_key
 from regionrisk.rules import FIRST_YEAR, LAST_YEAR, YEARS
@@ -15,24 +17,29 @@ from regionrisk.schema import FEATURES, KEYS
 
 
 def year_coverage(returns: DataFrame) -> DataFrame:
-    """The years that each district of the panel filed and those that it missed, from the raw returns.
+    """The years that each district of the panel filed and those that it missed, straight from the raw returns.
 
     Amendments do not change which years are filed, so a bit per year is all that has to be shuffled.
     """
-    year_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("year") - FIRST_YEAR)
-    written = detail_rows(returns).where(is_covered_year()).groupBy(*KEYS).agg(F.bit_or(year_bit).alias("bits"))
-    districts = with_reporting_keys(written).groupBy(*KEYS).agg(F.bit_or("bits").alias("bits"))
-    covered = F.lit(list(YEARS))
-    filed = districts.withColumn("years", F.filter(covered, lambda year: F.getbit("bits", year - FIRST_YEAR) == 1))
-    return filed.select(
+    written = detail_rows(returns).where(is_covered_year()).groupBy(*KEYS).agg(F.bit_or(_year_bit()).alias("bits"))
+    filed = with_reporting_keys(written).groupBy(*KEYS).agg(F.bit_or("bits").alias("bits"))
+    return filed.withColumn("years", _years_of_bits()).select(
         *KEYS,
         F.array_min("years").alias("first_year"),
         F.array_max("years").alias("last_year"),
         F.size("years").alias("years_filed"),
-        F.array_except(covered, "years").alias("missing_years"),
+        F.array_except(F.lit(list(YEARS)), "years").alias("missing_years"),
     )
 
 
+def _year_bit() -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("year") - FIRST_YEAR)
+
+
+def _years_of_bits() -> Column:
+    return F.filter(F.lit(list(YEARS)), lambda year: F.getbit("bits", year - FIRST_YEAR) == 1)
+
+
 def state_trends(current: DataFrame) -> DataFrame:
     """Each state's yearly total of the current returns with its change, three-year mean and share of the nation.
 
@@ -52,25 +59,38 @@ def state_trends(current: DataFrame) -> DataFrame:
     )
 
 
-def geography_totals(panel: DataFrame) -> DataFrame:
-    """Totals by state and year, by state, by year and for the nation, with exact district counts.
+def geography_totals(current: DataFrame) -> DataFrame:
+    """The current returns' totals by state and year, by state, by year and for the nation, with exact district counts.
 
     Counting a district only in its first year makes the distinct counts plain sums, so the cube is
     taken over the state-year totals instead of the panel.
     """
     measures = (*FEATURES, "total_ipc")
-    is_debut = F.col("year") == F.min("year").over(Window.partitionBy(*KEYS))
-    state_years = (
-        panel.withColumn("debut", is_debut)
-        .groupBy("state", "year")
-        .agg(F.count("*").alias("filing"), F.count_if("debut").alias("debuts"), *sums(measures))
-    )
+    state_years = _state_years(current, measures)
     grain = F.get(F.lit(["state_year", "state", "year", "nation"]), F.grouping_id().cast("int"))
     districts = F.when(F.grouping("year") == 0, F.sum("filing")).otherwise(F.sum("debuts"))
     cube = state_years.cube("state", "year").agg(grain.alias("grain"), districts.alias("districts"), *sums(measures))
     return cube.select("grain", "state", "year", "districts", *measures)
 
 
+def _state_years(current: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per state and year: the sums, the districts `filing`, and the `debuts` among them.
+
+    One aggregation gives both the sums of each state and year and, with a null year, each district's years.
+    """
+    dated = current.where(is_covered_year()).withColumn("bits", _year_bit())
+    totals = [*sums(measures), F.bit_or("bits").alias("bits")]
+    written = dated.groupingSets([["state", "year"], KEYS], *KEYS, "year").agg(*totals)
+    merged = with_canonical_names(written).groupBy(*KEYS, "year").agg(*totals)
+    filings = merged.select("*", F.posexplode(_years_of_bits()).alias("earlier_years", "filed_year"))
+    is_district = F.isnull("year")
+    return filings.groupBy("state", F.col("filed_year").alias("year")).agg(
+        F.count_if(is_district).alias("filing"),
+        F.count_if(is_district & (F.col("earlier_years") == 0)).alias("debuts"),
+        *[F.sum(F.when(~is_district, F.col(measure))).alias(measure) for measure in measures],
+    )
+
+
 def persistent_hotspots(panel: DataFrame, count: int = 20) -> DataFrame:
     """The districts that reach a year's top `count`: how often, how high, and their longest unbroken run."""
     hot = top_per_key(panel.select(*KEYS, "year", "total"), ["year"], [F.desc("total"), *KEYS], count)
@@ -109,7 +129,9 @@ def trend_forecast(panel: DataFrame, target_year: int = LAST_YEAR + 1, min_years
     # Counting years from the target makes the intercept the forecast.
     offset = F.col("year") - target_year
     explained = F.try_divide(F.pow(F.covar_pop("total", offset), 2), F.var_pop("total") * F.var_pop(offset))
-    lines = panel.groupBy(*KEYS).agg(
+    # A district's few rows are smaller than their partial regression sums, so the rows are what is shuffled.
+    series = panel.repartition(*KEYS)
+    lines = series.groupBy(*KEYS).agg(
         F.count("*").cast("int").alias("years"),
         F.regr_slope("total", offset).alias("slope"),
         F.greatest(F.regr_intercept("total", offset), F.lit(0.0)).alias("forecast"),

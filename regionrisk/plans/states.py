@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regionrisk.jobs.exports import export_state_report
 from regionrisk.operators import states
-from regionrisk.operators.features import reporting_matrix
+from regionrisk.operators.features import reporting_matrix, state_sums
 from regionrisk.operators.labels import district_labels
 from regionrisk.sources.inputs import read_table
 from regionrisk.sources.scratch import checkpoint, new_folder
@@ -36,5 +36,5 @@ def state_risk_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
 
 def _state_risk(spark: SparkSession, tables: str) -> DataFrame:
     labels = district_labels(read_table(spark, tables, "published_risks"))
-    matrix = reporting_matrix(read_table(spark, tables, "crimes_wide"))
-    return states.state_risk(labels, matrix, read_table(spark, tables, "state_registry"))
+    counts = state_sums(read_table(spark, tables, "crimes_wide"))
+    return states.state_risk(labels, counts, read_table(spark, tables, "state_registry"))

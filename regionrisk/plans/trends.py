@@ -28,7 +28,7 @@ def upsert_latest_returns(
 
 def district_year_panel(spark: SparkSession, tables: str) -> DataFrame:
     """One row per canonical district and filed year, with amendments applied and repeats removed."""
-    return year_panel(current_returns(read_table(spark, tables, "crimes_wide")))
+    return year_panel(_current(spark, tables))
 
 
 def district_year_coverage(spark: SparkSession, tables: str) -> DataFrame:
@@ -38,12 +38,12 @@ def district_year_coverage(spark: SparkSession, tables: str) -> DataFrame:
 
 def state_year_trends(spark: SparkSession, tables: str) -> DataFrame:
     """How each state's total moves from year to year."""
-    return trends.state_trends(current_returns(read_table(spark, tables, "crimes_wide")))
+    return trends.state_trends(_current(spark, tables))
 
 
 def geography_year_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Totals at four grains that agree with each other, unlike the subtotal lines of the sheets."""
-    return trends.geography_totals(district_year_panel(spark, tables))
+    return trends.geography_totals(_current(spark, tables))
 
 
 def persistent_hotspots(spark: SparkSession, tables: str) -> DataFrame:
@@ -64,3 +64,7 @@ def district_trend_forecast(spark: SparkSession, tables: str) -> DataFrame:
 def district_lineage(spark: SparkSession, tables: str) -> DataFrame:
     """Each renamed or split-off district with its predecessor, and its risk level once it inherits that history."""
     return district_heirs(read_table(spark, tables, "crimes_wide"), district_year_panel(spark, tables))
+
+
+def _current(spark: SparkSession, tables: str) -> DataFrame:
+    return current_returns(read_table(spark, tables, "crimes_wide"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionrisk.functions.measures import sums
-from regionrisk.operators.features import detail_rows, with_canonical_state
+from regionrisk.operators.features import detail_rows, with_reporting_state
 from regionrisk.session import side_by_side
 from regionrisk.sources.scratch import staged
 from regionrisk.sources.tables import LogTable, SnapshotTable
@@ -47,7 +47,7 @@ class MonthlyCountStream(StreamJob):
     def write_batch(self, batch: DataFrame, tag: str) -> bool:
         with staged(self.spark, batch) as entries:
             news = monthly_counts(entries.where(F.isnotnull("reported_at")))
-            counts = with_canonical_state(with_canonical_state(news))
+            counts = with_reporting_state(news)
             if self.months.exists():
                 counts = counts.union(self.months.read())
             corrected = counts.groupBy("state", "month").agg(*sums(["entries", "cases", "late_entries"]))
