@@ -14,7 +14,7 @@ from regionrisk.streaming.feed import StreamJob
 
 DELIVERIES = 3
 
-_BYTES_PER_STATE_PARTITION = 256 * 1024 * 1024
+_BYTES_PER_STATE_PARTITION = 2 * 1024**3
 _MIN_ROWS_PER_FILE = 40_000
 
 

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.stage.maxConsecutiveAttempts": "60",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -31,10 +31,10 @@ def test_a_result_keeps_its_order_its_nulls_and_fifty_rows(spark, returns):
     assert json.loads(answer.records) == [{"theft": n, "hurt": None} for n in range(59, 9, -1)]
 
 
-def test_a_failing_statement_leaves_the_others_alone(spark, returns):
+def test_a_failing_statement_leaves_the_others_alone(spark, returns, tmp_path):
     texts = ["SELECT (", "SELECT nothing FROM crimes", "SELECT raise_error(state) FROM crimes", "SELECT 1; SELECT 2"]
     statements = [{"statement_id": n, "sql_text": text} for n, text in enumerate([*texts, "SELECT 1"])]
-    answers = run_statements(table(spark, "sql_requests", statements), spark.conf.get("spark.checkpoint.dir") + "/sql")
+    answers = run_statements(table(spark, "sql_requests", statements), tmp_path)
     assert rows_of(answers, "statement_id", "status") == [*[(n, "error") for n in range(4)], (4, "ok")]
     assert all(row.message for row in answers.where("status = 'error'").collect())
 
