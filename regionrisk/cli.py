@@ -24,9 +24,10 @@ from regionrisk.sources.matrix_csv import read_matrix
 from regionrisk.sources.models import read_model
 from regionrisk.sources.tables import SnapshotTable
 from regionrisk.streaming.alerts import BandAlertStream
-from regionrisk.streaming.matrix import HotspotStream, MatrixStream, StateRiskStream
+from regionrisk.streaming.matrix import HotspotStream, MatrixStream
 from regionrisk.streaming.monthly import MonthlyCountStream
 from regionrisk.streaming.requests import ProfileRequestStream
+from regionrisk.streaming.state_risk import StateRiskStream
 
 _PLAIN_STREAMS = {
     "matrix": MatrixStream,

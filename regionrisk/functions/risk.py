@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from regionrisk.rules import BAND_FLOORS, HIGH, LEVEL_SCORES, LOW, MEDIUM, RiskPolicy
 
+LEVEL_COLUMNS = {"high": HIGH, "medium": MEDIUM, "low": LOW}
+
 
 def level_score(level: Column) -> Column:
     """The score of a risk level; 0 for null and for any text that is not exactly a level."""
@@ -15,8 +17,7 @@ def level_score(level: Column) -> Column:
 
 def level_counts(level: Column) -> list[Column]:
     """The aggregates `high`, `medium` and `low`: how many rows of a group have each level."""
-    names = {"high": HIGH, "medium": MEDIUM, "low": LOW}
-    return [F.count_if(level == name).alias(column) for column, name in names.items()]
+    return [F.count_if(level == name).alias(column) for column, name in LEVEL_COLUMNS.items()]
 
 
 def is_forced(state: Column, policy: RiskPolicy) -> Column:

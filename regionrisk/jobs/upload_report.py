@@ -7,7 +7,7 @@ from regionrisk.jobs.exports import export_state_report
 from regionrisk.jobs.train import read_labels, train
 from regionrisk.jobs.uploads import Uploads, prepare_from_uploads
 from regionrisk.operators.labels import merge_labelled
-from regionrisk.operators.states import state_summary
+from regionrisk.operators.states import rate_tallies, state_tallies
 from regionrisk.sources import files
 from regionrisk.sources.scratch import checkpoint
 
@@ -22,6 +22,6 @@ def report_from_uploads(spark: SparkSession, uploads: Uploads, registry: DataFra
     tiers = files.join(output, "tiers")
     model = train(spark, matrix, tiers)
     labelled = read_labels(spark, tiers).withColumn("total", feature_total(model.scaling.features))
-    report = checkpoint(state_summary(merge_labelled(labelled, ("total",)), registry))
+    report = checkpoint(rate_tallies(state_tallies(merge_labelled(labelled, ("total",))), registry))
     export_state_report(report, files.join(output, "report"), features=())
     return report

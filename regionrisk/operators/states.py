@@ -5,13 +5,13 @@ Every function aggregates by state before it joins, so the joins see one row per
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionrisk.functions.measures import feature_total, or_zero, sum_or_zero, sums
-from regionrisk.functions.risk import is_forced, level_counts, level_score, state_level
+from regionrisk.functions.measures import added, feature_total, or_zero, sum_or_zero, sums
+from regionrisk.functions.risk import LEVEL_COLUMNS, is_forced, level_counts, level_score, state_level
 from regionrisk.operators.skew import top_per_key
-from regionrisk.rules import CURRENT_POLICY, PARENT_STATES, POLICY_SCENARIOS, RiskPolicy
+from regionrisk.rules import CURRENT_POLICY, LEVEL_SCORES, PARENT_STATES, POLICY_SCENARIOS, RiskPolicy
 from regionrisk.schema import FEATURES
 
 
@@ -27,10 +27,10 @@ def state_totals(matrix: DataFrame, features: Sequence[str] = FEATURES) -> DataF
     return totals.withColumn("total_crimes", feature_total(features))
 
 
-def mean_scores(labels: DataFrame, registry: DataFrame, *aggregates: Column) -> DataFrame:
-    """The unweighted `mean_score` of each registered state's district labels, with any further aggregates."""
+def mean_scores(labels: DataFrame, registry: DataFrame) -> DataFrame:
+    """The unweighted `mean_score` of each registered state's district labels."""
     mean_score = F.avg(level_score(F.col("risk_level"))).alias("mean_score")
-    return registered(labels.groupBy("state").agg(*aggregates, mean_score), registry)
+    return registered(labels.groupBy("state").agg(mean_score), registry)
 
 
 def with_state_levels(scores: DataFrame, policy: RiskPolicy = CURRENT_POLICY) -> DataFrame:
@@ -74,20 +74,22 @@ def state_risk(
     return with_inherited_states(report, parents)
 
 
-def state_summary(
-    districts: DataFrame,
+def state_tallies(districts: DataFrame) -> DataFrame:
+    """Per state, from districts with a `risk_level` and a `total`: their number, also by level, and their cases."""
+    return districts.groupBy("state").agg(
+        F.count("*").alias("districts"), *level_counts(F.col("risk_level")), sum_or_zero("total").alias("total_crimes")
+    )
+
+
+def rate_tallies(
+    tallies: DataFrame,
     registry: DataFrame,
     policy: RiskPolicy = CURRENT_POLICY,
     parents: Mapping[str, str] = PARENT_STATES,
 ) -> DataFrame:
-    """The state levels, with the label counts behind them, of districts that have a `risk_level` and a `total`."""
-    scores = mean_scores(
-        districts,
-        registry,
-        F.count("*").alias("districts"),
-        *level_counts(F.col("risk_level")),
-        sum_or_zero("total").alias("total_crimes"),
-    )
+    """The risk level of each registered state beside the tallies that it follows from."""
+    points = added(F.col(column) * LEVEL_SCORES[level] for column, level in LEVEL_COLUMNS.items())
+    scores = registered(tallies, registry).withColumn("mean_score", points / F.col("districts"))
     return with_inherited_states(with_state_levels(scores, policy), parents)
 
 

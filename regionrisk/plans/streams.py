@@ -11,9 +11,10 @@ from regionrisk.sources.scratch import new_folder
 from regionrisk.streaming.alerts import BandAlertStream
 from regionrisk.streaming.backfill import backfill
 from regionrisk.streaming.feed import StreamJob
-from regionrisk.streaming.matrix import HotspotStream, MatrixStream, StateRiskStream
+from regionrisk.streaming.matrix import HotspotStream, MatrixStream
 from regionrisk.streaming.monthly import MonthlyCountStream
 from regionrisk.streaming.requests import ProfileRequestStream
+from regionrisk.streaming.state_risk import StateRiskStream
 
 
 def stream_feature_matrix(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

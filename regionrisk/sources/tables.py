@@ -117,10 +117,12 @@ class KeyedTable(_Table):
                 write_parquet(self.read(), folder)
         return written
 
-    def read(self) -> DataFrame:
-        """The winning row of every key."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The winning row of every key, or of those that match `only` in columns that the key determines."""
         live = self._live()
         rows = read_versions(self.spark, live)
+        if only is not None:
+            rows = rows.join(only.distinct(), only.columns, "semi").select(*rows.columns)
         if len(live) > 1:
             rows = latest_per_key(rows, self.keys, self.precedence)
         return rows.drop(VERSION_COLUMN)

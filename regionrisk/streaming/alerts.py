@@ -67,9 +67,8 @@ class BandAlertStream(StreamJob):
         return with_reporting_keys(first_arrivals(feature_entries(feed).select(*_ARRIVAL_ORDER, *KEYS, "crime_count")))
 
     def write_batch(self, batch: DataFrame, tag: str) -> bool:
-        before = self.standings.read() if self.standings.exists() else literal_table(self.spark, [], _STANDING_SCHEMA)
         with staged(self.spark, batch) as entries:
-            moves = checkpoint(batch_moves(entries, before))
+            moves = checkpoint(batch_moves(entries, self._standings_of(entries)))
             alerts = checkpoint(band_crossings(entries, moves))
             # The standings go last: until they are written, a repeated batch works out the same alerts.
             self.alerts.append(alerts, tag)
@@ -78,3 +77,8 @@ class BandAlertStream(StreamJob):
 
     def result(self) -> DataFrame:
         return self.alerts.read()
+
+    def _standings_of(self, entries: DataFrame) -> DataFrame:
+        if not self.standings.exists():
+            return literal_table(self.spark, [], _STANDING_SCHEMA)
+        return self.standings.read(only=entries.select(*KEYS))

@@ -2,12 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regionrisk.functions.measures import feature_total, sum_or_zero
+from regionrisk.functions.measures import sum_or_zero
 from regionrisk.operators.districts import hotspots
 from regionrisk.operators.features import feature_entries, training_matrix, with_reporting_keys
-from regionrisk.operators.labels import merge_labelled
-from regionrisk.operators.states import state_summary
-from regionrisk.operators.tiers import TierModel
 from regionrisk.schema import KEYS
 from regionrisk.sources.tables import KeyedTable, SnapshotTable
 from regionrisk.streaming.feed import StreamJob
@@ -51,26 +48,3 @@ class HotspotStream(StreamJob):
 
     def result(self) -> DataFrame:
         return self.hotspots.read()
-
-
-class StateRiskStream(StreamJob):
-    """Rescores the districts that a batch changed, and then publishes the risk level of every state."""
-
-    def __init__(self, spark: SparkSession, location: str, model: TierModel, registry: DataFrame):
-        super().__init__(spark, location)
-        self.model = model
-        self.registry = registry
-        self.district_levels = KeyedTable(spark, self.path("district_levels"), KEYS)
-        self.state_levels = SnapshotTable(spark, self.path("state_levels"))
-
-    def transform(self, feed: DataFrame) -> DataFrame:
-        return self.model.with_level(training_matrix(feed))
-
-    def write_batch(self, batch: DataFrame, tag: str) -> bool:
-        was_read = self.district_levels.upsert(batch, tag)
-        districts = merge_labelled(self.district_levels.read().withColumn("total", feature_total()), ("total",))
-        self.state_levels.replace(state_summary(districts, self.registry), tag)
-        return was_read
-
-    def result(self) -> DataFrame:
-        return self.state_levels.read()

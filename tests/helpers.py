@@ -9,7 +9,6 @@ from math import isclose
 from pathlib import Path
 from unittest import mock
 
-import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -57,8 +56,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
-def duck(tables: str | Path) -> duckdb.DuckDBPyConnection:
+def duck(tables: str | Path):
     """A DuckDB connection with a view for each input table of a folder."""
+    # A failed stream keeps this module alive to the end, and DuckDB would then report itself as leaked.
+    import duckdb
+
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     for name in TABLE_SCHEMAS:

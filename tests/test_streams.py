@@ -12,9 +12,10 @@ from regionrisk.sources.inputs import read_table
 from regionrisk.sources.models import read_model
 from regionrisk.streaming.alerts import BandAlertStream
 from regionrisk.streaming.backfill import backfill
-from regionrisk.streaming.matrix import HotspotStream, MatrixStream, StateRiskStream
+from regionrisk.streaming.matrix import HotspotStream, MatrixStream
 from regionrisk.streaming.monthly import MonthlyCountStream
 from regionrisk.streaming.requests import ProfileRequestStream
+from regionrisk.streaming.state_risk import StateRiskStream
 from tests.helpers import an_entry, assert_same_table, at, duck, rows_of, stopped_before_publishing, table
 
 
@@ -133,6 +134,17 @@ def test_an_alert_is_neither_repeated_nor_withdrawn(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("table_name", ["tallies", "district_levels"])
+def test_state_tallies_follow_changed_spellings_through_a_stop(spark, tables, tmp_path, table_name):
+    job = state_risk_stream(spark, tmp_path, tables)
+    first = [an_entry("Goa", "north", "THEFT", 1), an_entry("Goa", "South", "THEFT", 100_000)]
+    second = [an_entry("Goa", "NORTH", "THEFT", 100_000), an_entry("Goa", "South", "THEFT", -99_990)]
+    assert rows_of(deliver(job, first), "districts", "total_crimes", "mean_score") == [(2, 100_001, 2.0)]
+    with stopped_before_publishing(table_name):
+        deliver(job, second)
+    assert rows_of(deliver(job, []), "districts", "total_crimes", "mean_score") == [(2, 100_011, 1.0)]
+
+
 def test_a_stream_leaves_the_session_as_it_found_it(spark, tmp_path):
     before = spark.conf.getAll
     history = table(spark, "crimes_long", [an_entry("Goa", "A", "THEFT", 1)])
