@@ -1,7 +1,6 @@
 """Tokenizer files, and the split of texts into the pre-tokens within which byte-level BPE merges."""
 
 import os
-from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
