@@ -12,7 +12,7 @@ by crime, what it and the newcomer count afterwards.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionrisk.errors import TooFewDistrictsError
@@ -22,7 +22,7 @@ from regionrisk.operators.features import detail_rows, with_reporting_keys
 from regionrisk.operators.returns import is_covered_year
 from regionrisk.operators.running import row_numbers
 from regionrisk.operators.skew import lookup, top_per_key
-from regionrisk.operators.spelling import spelling_links, with_ids
+from regionrisk.operators.spelling import name_forms, with_ids
 from regionrisk.operators.tiers import TierModel
 from regionrisk.operators.training import fit_tiers
 from regionrisk.rules import FIRST_YEAR, LAST_YEAR
@@ -38,6 +38,8 @@ LEVEL_YEARS = 3
 MAX_MISMATCH = {"respelled": 0.5, "renamed": 0.2, "split": 0.15}
 # The least share of its cases that a district loses in a split.
 MIN_SPLIT_LOSS = 0.15
+# Of the closed districts whose names differ from a newcomer's at the same place, so many on each side are weighed.
+RIVALS = 3
 
 _COMPARED = (*FEATURES, "total_ipc")
 
@@ -65,9 +67,11 @@ def find_predecessors(returns: DataFrame, panel: DataFrame) -> DataFrame:
     `share` is the part of the predecessor's cases that the district took over, and `mismatch` says how
     badly the figures fit, from 0 to 1. The panel is read several times and should be saved.
     """
-    spans = with_ids(panel.groupBy(*KEYS).agg(F.min("year").alias("first_year"), F.max("year").alias("last_year")))
-    neighbours = checkpoint(_sheet_neighbours(returns))
-    candidates = _respelled(spans).union(_renamed(neighbours)).union(_split(neighbours)).distinct()
+    respelled, neighbours = side_by_side(
+        panel.sparkSession,
+        [lambda: checkpoint(respelling_candidates(panel)), lambda: checkpoint(_sheet_neighbours(returns))],
+    )
+    candidates = respelled.union(_renamed(neighbours)).union(_split(neighbours)).distinct()
     plausible = _weigh(candidates, panel)
     best_first = [F.col("relation") != "respelled", "mismatch", "predecessor", "district"]
     chosen = top_per_key(plausible, KEYS, best_first, 1)
@@ -84,23 +88,48 @@ def _follows(last_year: str) -> Column:
     return (F.col("first_year") - F.col(last_year)).between(1, MAX_HANDOVER_YEARS)
 
 
-def _respelled(spans: DataFrame) -> DataFrame:
-    both_ways = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-    links = spelling_links(spans).select(both_ways.alias("id", "old_id"))
-    old = spans.select("id", "district", "last_year").toDF("old_id", "old_name", "old_last_year")
-    pairs = links.join(spans, "id").join(old, "old_id")
-    return pairs.where(_follows("old_last_year")).select(*_candidate("respelled", "old_name"))
+def respelling_candidates(panel: DataFrame) -> DataFrame:
+    """Pair each district that opens with those that have just closed and whose names are one edit away.
+
+    Names that differ at one and the same place, like those of numbered zones, say nothing about who continues whom.
+    Among them a newcomer is paired with the `RIVALS` next larger and next smaller in cases, and not with all.
+    """
+    spans = panel.groupBy(*KEYS).agg(
+        F.min(F.struct("year", "total")).alias("first"), F.max(F.struct("year", "total")).alias("last")
+    )
+
+    def end(span: str, later: int) -> Column:
+        return F.col(span).withField("year", F.col(span).year + later).withField("opens", F.lit(later == 0))
+
+    handovers = F.array(end("first", 0), *[end("last", later + 1) for later in range(MAX_HANDOVER_YEARS)])
+    ends = with_ids(spans.select(*KEYS, F.inline(handovers)).where(F.col("year").between(FIRST_YEAR + 1, LAST_YEAR)))
+
+    form, opens, gap = ["form_hash", "form", "year"], F.col("opens"), F.col("gap")
+    by_size = Window.partitionBy(*form, "gap").orderBy("total", "letter", "opens")
+    forms = name_forms(ends, keep=["year", "total", "opens"]).withColumn("rank", F.count_if(~opens).over(by_size))
+
+    def meeting(place: Column, rank: Column) -> Column:
+        return F.struct(place.alias("place"), rank.cast("bigint").alias("rank"))
+
+    # At place 0 a whole name meets the longer names of the other side. Elsewhere names meet by their rank.
+    by_length = meeting(F.lit(0), opens == (gap == 0))
+    rivals = [meeting(gap, F.col("rank") + step) for step in range(1 - RIVALS, RIVALS + 1)]
+    by_rank = F.when(opens, F.array(by_length, *rivals)).otherwise(F.array(by_length, meeting(gap, F.col("rank"))))
+    meetings = forms.withColumn("meeting", F.explode(F.when(gap == 0, F.array(by_length)).otherwise(by_rank)))
+    closing = meetings.where(~opens).select(*form, "meeting", F.col("id").alias("old_id"))
+    pairs = meetings.where(opens).join(closing, [*form, "meeting"]).select("id", "old_id")
+
+    named = pairs.join(ends, "id").join(ends.select("id", "district").toDF("old_id", "old_name"), "old_id")
+    return named.withColumnRenamed("year", "first_year").select(*_candidate("respelled", "old_name"))
 
 
 def _sheet_neighbours(returns: DataFrame) -> DataFrame:
     """Who stands one or two lines from a district on its sheet, in the `year` that it `opens` or else closes."""
-    lines = detail_rows(returns).where(is_covered_year()).select("sheet_id", "row_id", *KEYS, "year").distinct()
-    lines = row_numbers(lines, ["sheet_id", "row_id"], "line")
+    lines = detail_rows(returns).where(is_covered_year()).select("sheet_id", "row_id", *KEYS, "year")
     # Of several lines in one year the first received counts, since an amendment comes on a sheet of its own.
-    spot = ["line", "sheet_id", "year"]
     written = lines.groupBy("district", "state").agg(
-        F.min(F.struct(F.col("year").alias("rank"), "row_id", *spot)).alias("first"),
-        F.min(F.struct(F.negative("year").alias("rank"), "row_id", *spot)).alias("last"),
+        F.min(F.struct(F.col("year").alias("rank"), "row_id", "sheet_id", "year")).alias("first"),
+        F.min(F.struct(F.negative("year").alias("rank"), "row_id", "sheet_id", "year")).alias("last"),
     )
     ends = (
         with_reporting_keys(written)
@@ -108,12 +137,17 @@ def _sheet_neighbours(returns: DataFrame) -> DataFrame:
         .agg(F.min("first").alias("first"), F.min("last").alias("last"))
         .unpivot(list(KEYS), ["first", "last"], "end", "spot")
     )
-    ends = ends.select(*KEYS, (F.col("end") == "first").alias("opens"), *[f"spot.{name}" for name in spot])
+    ends = ends.select(*KEYS, (F.col("end") == "first").alias("opens"), "spot.row_id", "spot.sheet_id", "spot.year")
+    ends = checkpoint(ends.where(F.col("year") != F.when(F.col("opens"), FIRST_YEAR).otherwise(LAST_YEAR)))
+
+    on_those_sheets = lines.drop("state").join(ends.select("sheet_id"), "sheet_id", "semi").distinct()
+    lines = row_numbers(on_those_sheets, ["sheet_id", "row_id"], "line")
     nearby = (
-        ends.where(F.col("year") != F.when(F.col("opens"), FIRST_YEAR).otherwise(LAST_YEAR))
+        ends.join(lines.select("row_id", "line"), "row_id")
         .withColumn("offset", F.explode(F.lit([-2, -1, 1, 2])))
         .withColumn("line", F.col("line") + F.col("offset"))
     )
+    spot = ["line", "sheet_id", "year"]
     pairs = nearby.join(lines.select(*spot, F.col("district").alias("neighbour")), spot)
     return pairs.select(*KEYS, "year", "opens", "offset", canonical_district("neighbour").alias("neighbour"))
 
@@ -173,7 +207,9 @@ def _weigh(candidates: DataFrame, panel: DataFrame) -> DataFrame:
     explains_loss = (kept <= (1 - MIN_SPLIT_LOSS) * before) & (mismatch < F.col("mismatch_alone"))
     share = F.when(is_split, F.try_divide(taken, kept + taken)).otherwise(1.0)
     plausible = fits.where((mismatch <= limit) & (~is_split | explains_loss))
-    return plausible.select(*candidates.columns, share.alias("share"), "mismatch")
+    # Rounded, so that the order in which tasks added up the levels cannot break a tie.
+    figures = F.round(share, 9).alias("share"), F.round(mismatch, 9).alias("mismatch")
+    return plausible.select(*candidates.columns, *figures)
 
 
 def _level(period: str) -> Column:
@@ -221,7 +257,7 @@ def inherited_levels(links: DataFrame, panel: DataFrame, own_sums: DataFrame, mo
         .agg(
             F.min_by("source", "year").alias("origin"),
             F.count("*").cast("int").alias("inherited_years"),
-            F.round(F.sum(feature_total())).cast("bigint").alias("inherited_total"),
+            F.round(F.round(F.sum(feature_total()), 4)).cast("bigint").alias("inherited_total"),
             F.struct(*sums(FEATURES)).alias("inherited"),
         )
     )

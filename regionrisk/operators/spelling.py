@@ -4,6 +4,8 @@ Every name is listed as it stands and once without each of its characters. Two n
 just if a shortened form of one is the other, or both shorten to the same text at the same place.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def spelling_links(districts: DataFrame, min_length: int = MIN_LENGTH) -> DataFr
     """
     same_form = Window.partitionBy("form_hash", "form")
     shared = (
-        _forms(districts.where(F.length("district") >= min_length))
+        name_forms(districts, min_length)
         .withColumns(
             {
                 "names": F.count("*").over(same_form),
@@ -44,8 +46,9 @@ def spelling_links(districts: DataFrame, min_length: int = MIN_LENGTH) -> DataFr
     return shared.select(F.col("id").alias("a"), hub.alias("b")).where(F.col("a") != F.col("b"))
 
 
-def _forms(districts: DataFrame) -> DataFrame:
-    """Each piece of each name without its `gap`-th character; gap 0 leaves it whole."""
+def name_forms(districts: DataFrame, min_length: int = MIN_LENGTH, keep: Sequence[str] = ()) -> DataFrame:
+    """Each piece of each long enough name without its `gap`-th character, the `letter`; gap 0 leaves it whole."""
+    districts = districts.where(F.length("district") >= min_length)
     start, gap = F.col("start"), F.col("gap")
 
     def surroundings(piece_length: int):
@@ -54,6 +57,7 @@ def _forms(districts: DataFrame) -> DataFrame:
     starts = districts.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("district"), F.lit(_PIECE))))
     pieces = starts.select(
         "id",
+        *keep,
         F.substr("district", start + 1, F.lit(_PIECE + 1)).alias("piece"),
         surroundings(_PIECE).alias("around_whole"),
         surroundings(_PIECE + 1).alias("around_shortened"),
@@ -61,7 +65,8 @@ def _forms(districts: DataFrame) -> DataFrame:
     gaps = pieces.withColumn("gap", F.explode(F.sequence(F.lit(0), F.least(F.length("piece"), F.lit(_PIECE)))))
     form = F.when(gap == 0, F.left("piece", F.lit(_PIECE))).otherwise(F.overlay("piece", F.lit(""), gap, 1))
     around = F.when(gap == 0, F.col("around_whole")).otherwise(F.col("around_shortened"))
-    return gaps.select("id", "gap", form.alias("form"), F.xxhash64(around, form).alias("form_hash"))
+    letter = F.substr("piece", gap, F.lit(1)).alias("letter")
+    return gaps.select("id", *keep, "gap", letter, form.alias("form"), F.xxhash64(around, form).alias("form_hash"))
 
 
 def spelling_groups(totals: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:

@@ -5,13 +5,15 @@ import string
 
 import pytest
 
-from regionrisk.operators.lineage import district_heirs
+from regionrisk.operators.lineage import RIVALS, district_heirs, find_predecessors, respelling_candidates
 from regionrisk.operators.returns import current_returns, year_panel
 from regionrisk.plans.trends import district_lineage
 from regionrisk.plans.trends_sql import DISTRICT_YEAR_COVERAGE
 from regionrisk.rules import HIGH, LEVELS, YEARS
 from regionrisk.schema import FEATURES
-from tests.helpers import a_return, duck, table
+from regionrisk.sources.inputs import read_table
+from regionrisk.sources.scratch import checkpoint
+from tests.helpers import a_return, duck, rows_of, table
 
 
 def heirs_of(spark, records: list[dict]) -> dict:
@@ -93,3 +95,30 @@ def test_links_in_the_sample_returns_respect_time_and_state(spark, tables):
 def test_links_are_still_reported_when_no_model_can_be_fitted(spark, names):
     heirs = heirs_of(spark, [filed(name, 2001 + offset, 1, [9] * 5) for offset, name in enumerate(names)])
     assert [(row.district, row.risk_level) for row in heirs.values()] == [(name, None) for name in names[1:]]
+
+
+def test_every_step_in_a_chain_of_respellings_is_found(spark):
+    names = ["RAMPURA", "RAMPURE", "RAMPURI", "RAMPURO", "RAMPUR", "RAMPOUR"]
+    heirs = heirs_of(spark, [filed(names[min((year - 2001) // 2, 5)], year, 1, [100] * 5) for year in YEARS])
+    assert {name: row.predecessor for name, row in heirs.items()} == dict(zip(names[1:], names))
+
+
+def test_numbered_zones_are_paired_by_size_and_not_all_with_all(spark):
+    old, new = ([f"ZONE {chr(first + number)}" for number in range(60)] for first in (0x4E00, 0x5000))
+    random.Random(1).shuffle(new)
+    records = [
+        filed(name, year, len(old) * year + place, [100 + 10 * place] * 5)
+        for year, names in ((2005, old), (2006, new))
+        for place, name in enumerate(names)
+    ]
+    panel = year_panel(current_returns(table(spark, "crimes_wide", records)))
+    pairs = rows_of(respelling_candidates(panel), "district", "predecessor")
+    assert set(zip(new, old)) <= set(pairs) and len(pairs) <= 2 * RIVALS * len(new)
+
+
+def test_links_do_not_depend_on_the_partitioning(spark, data_root, set_conf):
+    returns, found = read_table(spark, str(data_root / "sf0.1"), "crimes_wide"), []
+    for partitions in (4, 7):
+        set_conf({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+        found.append(rows_of(find_predecessors(returns, checkpoint(year_panel(current_returns(returns))))))
+    assert found[0] == found[1]
