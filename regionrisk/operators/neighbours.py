@@ -11,6 +11,7 @@ from math import ceil
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,15 +40,16 @@ def nearest_districts(
     # One more than asked for, because a district finds itself.
     wanted = count + 1
     districts = districts.select(*KEYS, *coordinates)
-    peers = checkpoint(top_per_key(districts, coordinates, KEYS, wanted))
-    cells = _even_cells(peers.select(*coordinates), points_per_cell)
-    peers = peers.withColumn("cell", _home_cell(cells, coordinates))
+    cells = _even_cells(districts.select(*coordinates), points_per_cell)
+    placed = {"peer": F.monotonically_increasing_id(), "cell": _home_cell(cells, coordinates)}
+    peers = checkpoint(top_per_key(districts, coordinates, KEYS, wanted).withColumns(placed))
 
     points = peers.where(F.col("position") == 1).withColumn("squared_radius", F.lit(float("inf")))
     at_home = checkpoint(_search_cells(points, peers, coordinates, wanted))
     other_cells = F.array_remove(_cells_in_reach(cells, coordinates), F.col("cell"))
     visitors = at_home.where(F.col("place") == 0).withColumn("cell", F.explode(other_cells))
     hits = at_home.union(_search_cells(visitors, peers, coordinates, wanted))
+    hits = lookup(hits, peers.select("peer", *KEYS).toDF("peer", "peer_state", "peer_district"), ["peer"])
 
     hit = F.struct("distance", "peer_state", "peer_district")
     best = hits.groupBy(*coordinates).agg(F.slice(F.sort_array(F.collect_list(hit)), 1, wanted).alias("hits"))
@@ -76,13 +78,13 @@ def _home_cell(cells: KdTree, coordinates: Sequence[str]) -> Column:
 
 
 def _cells_in_reach(cells: KdTree, coordinates: Sequence[str]) -> Column:
-    @F.pandas_udf("array<int>")
-    def cells_in_reach(points: pd.DataFrame, squared_radii: pd.Series) -> pd.Series:
-        reached = [[] for _ in range(len(points))]
-        for cell, indexes in cells.reach(points.to_numpy(), squared_radii.to_numpy()):
-            for index in indexes.tolist():
-                reached[index].append(cell)
-        return pd.Series(reached)
+    @F.arrow_udf("array<int>")
+    def cells_in_reach(points: pa.Array, squared_radii: pa.Array) -> pa.Array:
+        reached, askers = zip(*cells.reach(np.column_stack(points.flatten()), squared_radii.to_numpy()))
+        asker, cell = np.concatenate(askers), np.repeat(reached, list(map(len, askers)))
+        order = np.argsort(asker, kind="stable")
+        offsets = np.searchsorted(asker[order], np.arange(len(points) + 1))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), cell[order].astype(np.int32))
 
     return cells_in_reach(F.struct(*coordinates), "squared_radius")
 
@@ -95,19 +97,14 @@ def _search_cells(queries: DataFrame, peers: DataFrame, coordinates: Sequence[st
         positions = present[[f"peer_{axis}" for axis in axes]].to_numpy()
         distances, found = nearest(asking[axes].to_numpy(), asking["squared_radius"].to_numpy(), positions, count)
         rows, places = np.nonzero(found >= 0)
-        chosen = present.iloc[found[rows, places]]
         return asking.iloc[rows].assign(
             squared_radius=distances[rows, -1],
             place=places,
             distance=np.sqrt(distances[rows, places]),
-            peer_state=chosen["peer_state"].to_numpy(),
-            peer_district=chosen["peer_district"].to_numpy(),
+            peer=present["peer"].to_numpy()[found[rows, places]],
         )
 
-    schema = (
-        f"cell int, {typed(axes, 'double')}, squared_radius double, place int, distance double, "
-        "peer_state string, peer_district string"
-    )
+    schema = f"cell int, {typed(axes, 'double')}, squared_radius double, place int, distance double, peer bigint"
     asking = queries.select("cell", *axes, "squared_radius")
-    present = peers.select(*[F.col(column).alias(f"peer_{column}") for column in ("cell", *KEYS, *axes)])
+    present = peers.select("peer", *[F.col(column).alias(f"peer_{column}") for column in ("cell", *axes)])
     return asking.groupBy("cell").cogroup(present.groupBy("peer_cell")).applyInPandas(search, schema)
