@@ -13,7 +13,7 @@ from regionrisk.functions.measures import added, feature_total, percent, sums
 from regionrisk.operators.running import medians
 from regionrisk.operators.scaling import Scaling
 from regionrisk.operators.tiers import TierModel
-from regionrisk.operators.training import fit_clusters
+from regionrisk.operators.training import cached_vectors, candidate_fits
 from regionrisk.rules import HIGH, LOW, MEDIUM, YEARS
 from regionrisk.schema import FEATURES, KEYS, typed
 from regionrisk.session import side_by_side
@@ -84,19 +84,21 @@ def silhouettes(assigned: DataFrame, scaling: Scaling, clusters: Sequence[Cluste
 def compare_cluster_counts(scaled: DataFrame, scaling: Scaling, counts: Iterable[int] = range(2, 7)) -> DataFrame:
     """Fit each number of clusters that the rows allow; `best` marks the greatest mean silhouette."""
 
-    def evaluate(k: int) -> tuple | None:
+    def evaluate(vectors: DataFrame, k: int) -> tuple | None:
         try:
-            model = fit_clusters(scaled, scaling, k)
+            for model in candidate_fits(vectors, scaling, k):
+                assigned = model.assign(vectors)
+                if len(clusters := summarise_clusters(assigned, scaling)) == k:
+                    break
         except TooFewDistrictsError:
             return None
-        assigned = model.assign(scaled)
-        clusters = summarise_clusters(assigned, scaling)
         silhouette = silhouettes(assigned, scaling, clusters).agg(F.avg("silhouette")).first()[0]
         sizes, cost = [cluster.size for cluster in clusters], sum(cluster.cost for cluster in clusters)
         return k, list(model.centres.values()), sizes, cost, silhouette
 
     spark = scaled.sparkSession
-    fits = list(filter(None, side_by_side(spark, [partial(evaluate, k) for k in sorted(counts)])))
+    with cached_vectors(scaled, scaling) as vectors:
+        fits = list(filter(None, side_by_side(spark, [partial(evaluate, vectors, k) for k in sorted(counts)])))
     best = max(fits, key=lambda fit: fit[-1], default=None)
     return literal_table(
         spark,

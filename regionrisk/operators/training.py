@@ -3,14 +3,15 @@
 Every fit passes over its input many times, so callers hand in a checkpointed or stored table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
-from itertools import count, groupby
-from math import dist
+from itertools import accumulate, count, cycle, groupby, islice
+from math import dist, exp, factorial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionrisk.errors import RegionRiskError, TooFewDistrictsError
@@ -28,6 +29,8 @@ TOLERANCE = 1e-4
 
 _ATTEMPTS = 10
 _FIRST_LOOK = 100
+# The chance of more is below the resolution of a double.
+_MOST_DRAWS = 18
 
 
 def fit_tiers(matrix: DataFrame) -> TierModel:
@@ -36,27 +39,52 @@ def fit_tiers(matrix: DataFrame) -> TierModel:
     return fit_clusters(scaling.apply(matrix), scaling)
 
 
-def fit_clusters(scaled: DataFrame, scaling: Scaling, clusters: int = TIERS, seed: int = SEED) -> TierModel:
+def fit_clusters(scaled: DataFrame, scaling: Scaling, clusters: int = TIERS) -> TierModel:
     """Fit k-means to scaled rows. No cluster is empty, and ids run from the worst centre to the mildest."""
-    require_distinct_rows(scaled, scaling, clusters)
-    vectors = VectorAssembler(inputCols=scaling.coordinates, outputCol="vector").transform(scaled).select("vector")
+    with cached_vectors(scaled, scaling) as vectors:
+        fits = candidate_fits(vectors, scaling, clusters)
+        return next(model for model in fits if vectors.agg(_clusters_in_use(model)).first()[0] == clusters)
+
+
+@contextmanager
+def cached_vectors(scaled: DataFrame, scaling: Scaling, *more: Column) -> Iterator[DataFrame]:
+    """The coordinates, their `vector` and `more` columns, cached once for all the fits within the block.
+
+    MLlib makes a cached copy of its own for every fit unless it is handed this very table.
+    """
+    vectors = _with_vector(scaled.select(*scaling.coordinates, *more), scaling).persist()
+    try:
+        yield vectors
+    finally:
+        vectors.unpersist()
+
+
+def candidate_fits(vectors: DataFrame, scaling: Scaling, clusters: int) -> Iterator[TierModel]:
+    """One fit after another, for a caller that stops at the first in which it finds no empty cluster."""
+    require_distinct_rows(vectors, scaling, clusters)
     for attempt in range(_ATTEMPTS):
-        # Seeding can miss a rare point among many copies; a wider search with another seed finds it.
-        kmeans = KMeans(
-            featuresCol="vector",
-            k=clusters,
-            seed=seed + attempt,
-            initSteps=2 + attempt * clusters,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-        )
-        fitted = kmeans.fit(vectors)
-        if sum(size > 0 for size in fitted.summary.clusterSizes) == clusters:
-            centres = sorted((tuple(centre.tolist()) for centre in fitted.clusterCenters()), key=sum, reverse=True)
-            return TierModel(scaling, dict(enumerate(centres)))
+        yield _kmeans(vectors, scaling, clusters, attempt)
     raise RegionRiskError(f"k-means left one of {clusters} clusters empty in each of {_ATTEMPTS} attempts")
 
 
+def _kmeans(vectors: DataFrame, scaling: Scaling, clusters: int, attempt: int, **settings) -> TierModel:
+    # Seeding can miss a rare point among many copies; a wider search with another seed finds it.
+    settings = {"seed": SEED + attempt, "initSteps": 2 + attempt * clusters, **settings}
+    fitted = KMeans(featuresCol="vector", k=clusters, maxIter=MAX_ITERATIONS, tol=TOLERANCE, **settings).fit(vectors)
+    centres = sorted((tuple(centre.tolist()) for centre in fitted.clusterCenters()), key=sum, reverse=True)
+    return TierModel(scaling, dict(enumerate(centres)))
+
+
+def _with_vector(scaled: DataFrame, scaling: Scaling) -> DataFrame:
+    return scaled.withColumn("vector", array_to_vector(F.array(*scaling.coordinates)))
+
+
+def _clusters_in_use(model: TierModel, among: Column | None = None) -> Column:
+    """Over a group of scaled rows, or those of them `among` a condition: how many centres are nearest to some row."""
+    nearest = at_minimum(model.distances(), model.cluster_ids)
+    return F.size(F.collect_set(nearest if among is None else F.when(among, nearest)))
+
+
 def require_distinct_rows(scaled: DataFrame, scaling: Scaling, needed: int) -> None:
     """Fail unless `needed` different points exist. The first rows nearly always settle it without a shuffle."""
     points = scaled.select(*scaling.coordinates)
@@ -82,33 +110,53 @@ def refit(scaled: DataFrame, model: TierModel, max_iterations: int = MAX_ITERATI
 
 
 def fit_resamples(scaled: DataFrame, scaling: Scaling, resamples: int = 10) -> list[TierModel]:
-    """Fit the tiers to bootstrap resamples of the rows. One with too few distinct rows is drawn again."""
+    """Fit the tiers to bootstrap resamples of the rows. One that does not fill all tiers is drawn again.
+
+    A resample is a column of Poisson weights, so all fits read one cached table and one pass checks them all.
+    """
     require_distinct_rows(scaled, scaling, TIERS)
+    models, draws = [], count()
+    for attempt in cycle(range(_ATTEMPTS)):
+        # Spark adds the partition number to the seed, so the seeds of two draws must lie far apart.
+        seeds = {f"weight_{draw}": SEED + (draw << 32) for draw in islice(draws, resamples - len(models))}
+        if not seeds:
+            return models
+        with cached_vectors(scaled, scaling, *[_poisson(seed).alias(name) for name, seed in seeds.items()]) as vectors:
+            fit = partial(_kmeans, vectors, scaling, TIERS, attempt)
+            fits = side_by_side(scaled.sparkSession, [partial(fit, weightCol=name, seed=seeds[name]) for name in seeds])
+            in_use = vectors.agg(*[_clusters_in_use(model, F.col(name) > 0) for model, name in zip(fits, seeds)])
+            models += [model for model, clusters in zip(fits, in_use.first()) if clusters == TIERS]
 
-    def fit(resample: int) -> TierModel:
-        for draw in count(resample, resamples):
-            try:
-                # Spark adds the partition number to the seed, so the seeds of two draws must lie far apart.
-                return fit_clusters(scaled.sample(True, 1.0, SEED + (draw << 32)), scaling)
-            except TooFewDistrictsError:
-                continue
 
-    return side_by_side(scaled.sparkSession, [partial(fit, resample) for resample in range(resamples)])
+def _poisson(seed: int) -> Column:
+    """How often a row is drawn, with a mean of 1, by inverting the distribution function."""
+    at_most = F.lit(list(accumulate(exp(-1) / factorial(times) for times in range(_MOST_DRAWS))))
+    return F.transform(F.array(F.rand(seed)), lambda chance: F.size(F.filter(at_most, lambda p: p < chance)))[0]
 
 
 def fit_years(panel: DataFrame, features: Sequence[str] = FEATURES) -> dict[int, TierModel]:
-    """A model for each year of the panel, scaled and fitted on that year alone, if it has enough distinct rows."""
+    """A model for each year of the panel, scaled and fitted on that year alone, if it has enough distinct rows.
+
+    Each fit caches only its own year. One pass checks them all, and a year with an empty tier is fitted again.
+    """
     statistics = feature_statistics(panel, features, by=["year"]).collect()
     scalings = {year: Scaling.of(rows) for year, rows in groupby(statistics, key=lambda row: row["year"])}
 
-    def fit(year: int) -> TierModel | None:
+    def scaled(year: int) -> DataFrame:
+        return scalings[year].apply(panel.where(F.col("year") == year))
+
+    def first_fit(year: int) -> TierModel | None:
         try:
-            return fit_clusters(scalings[year].apply(panel.where(F.col("year") == year)), scalings[year])
+            return next(candidate_fits(_with_vector(scaled(year), scalings[year]), scalings[year], TIERS))
         except TooFewDistrictsError:
             return None
 
-    models = side_by_side(panel.sparkSession, [partial(fit, year) for year in scalings])
-    return {year: model for year, model in zip(scalings, models) if model}
+    fits = side_by_side(panel.sparkSession, [partial(first_fit, year) for year in scalings])
+    models = {year: model for year, model in zip(scalings, fits) if model}
+    for year, levels in score_years(panel, models).groupBy("year").agg(F.collect_set("risk_level")).collect():
+        if 0 < len(levels) < TIERS:
+            models[year] = fit_clusters(scaled(year), scalings[year])
+    return models
 
 
 def score_years(panel: DataFrame, models: dict[int, TierModel]) -> DataFrame:
