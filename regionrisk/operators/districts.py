@@ -112,12 +112,14 @@ def store_coverage(matrix: DataFrame, labels: DataFrame, features: Sequence[str]
 def unanswered_requests(requests: DataFrame, coverage: DataFrame) -> DataFrame:
     """The requested districts that have no profile, with their number of requests and the `reason`.
 
-    A name that is unknown in its state but has a profile in exactly one other gets that `suggested_state`.
+    A name that is unknown in its state but has a profile elsewhere is in the `wrong_state`. If just one other
+    state has it, that is the `suggested_state`.
     """
     written = requests.select("request_id", *KEYS).distinct().groupBy(*KEYS).agg(F.count("*").alias("requests"))
     asked = with_canonical_names(written).groupBy(*KEYS).agg(*sums(["requests"]))
     has_profile = F.col("has_features") & F.col("has_label")
-    homes = coverage.where(has_profile).groupBy("district").agg(F.when(F.count("*") == 1, F.min("state")).alias("home"))
+    by_name = coverage.where(has_profile).groupBy("district")
+    homes = by_name.agg(F.min("state").alias("home"), F.count("*").alias("homes"))
     missed = asked.join(coverage, list(KEYS), "left").where(~has_profile.eqNullSafe(True))
     reason = (
         F.when(F.col("has_features"), "no_label")
@@ -125,5 +127,5 @@ def unanswered_requests(requests: DataFrame, coverage: DataFrame) -> DataFrame:
         .when(F.isnotnull("home"), "wrong_state")
         .otherwise("unknown_district")
     )
-    suggestion = F.when(reason == "wrong_state", F.col("home")).alias("suggested_state")
+    suggestion = F.when((reason == "wrong_state") & (F.col("homes") == 1), F.col("home")).alias("suggested_state")
     return lookup(missed, homes, ["district"], "left").select(*KEYS, "requests", reason.alias("reason"), suggestion)

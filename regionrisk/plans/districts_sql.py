@@ -44,8 +44,8 @@ asked AS (
 ), homes AS (SELECT district, list(state) AS states FROM known WHERE has_features AND has_label GROUP BY district)
 SELECT state, district, requests,
        CASE WHEN NOT has_label THEN 'no_label' WHEN NOT has_features THEN 'no_features'
-            WHEN len(states) = 1 THEN 'wrong_state' ELSE 'unknown_district' END AS reason,
-       CASE WHEN reason = 'wrong_state' THEN states[1] END AS suggested_state
+            WHEN len(states) > 0 THEN 'wrong_state' ELSE 'unknown_district' END AS reason,
+       CASE WHEN reason = 'wrong_state' AND len(states) = 1 THEN states[1] END AS suggested_state
 FROM asked LEFT JOIN known USING (state, district) LEFT JOIN homes USING (district)
 WHERE (has_features AND has_label) IS NOT true"""
 
