@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from regionrisk.errors import InvalidInputError
 from regionrisk.sources import files
+from regionrisk.sources.scratch import checkpoint
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 DOCUMENT_BYTES = 16 * 1024 * 1024
 
+# A generated id has the row's place in its partition in these low bits, and the partition above them.
+_PLACE_BITS = 33
+
 
 def write_records(rows: DataFrame, folder: str) -> None:
     """Write one JSON object per row and line to a new folder."""
@@ -24,44 +29,46 @@ def write_keyed(rows: DataFrame, key: str, value: Column, folder: str, document_
     """Write `{key: value, ...}` documents to a new folder, keeping the order of the rows.
 
     A JSON document can only be parsed whole, so the entries are spread over files of about
-    `document_bytes`, each a complete object. Spark renders the entries; every task then strings its own
-    together, which needs no shuffle.
+    `document_bytes`, each a complete object. Every entry is a line of text, and the first and last line of
+    a file carry its braces, so no document is ever held in memory.
     """
-
-    def documents(batches):
-        def document(entries):
-            return pa.record_batch([["{" + ",".join(entries) + "}"]], names=["value"])
-
-        pending, size = [], 0
-        for batch in batches:
-            for entry in batch.column(0).to_numpy(zero_copy_only=False):
-                pending.append(entry[1:-1])
-                size += len(entry)
-                if size >= document_bytes:
-                    yield document(pending)
-                    pending, size = [], 0
-        if pending:
-            yield document(pending)
-
-    entries = rows.select(F.to_json(F.create_map(key, value), KEEP_NULLS))
-    entries.mapInArrow(documents, "value string").write.option("maxRecordsPerFile", 1).text(folder)
-    if not files.size(rows.sparkSession, folder):
-        files.create_text(rows.sparkSession, files.join(folder, "part-empty.txt"), "{}")
+    spark = rows.sparkSession
+    rendered = F.to_json(F.create_map(key, value), KEEP_NULLS).alias("entry")
+    entries = checkpoint(rows.select(rendered, F.monotonically_increasing_id().alias("serial")))
+    task, place = F.shiftright("serial", _PLACE_BITS), F.col("serial") % (1 << _PLACE_BITS)
+    tasks = entries.groupBy(task).agg(F.max("serial"), F.avg(F.octet_length("entry"))).collect()
+    per_file = max(int(document_bytes / max((size for *_, size in tasks), default=1)), 1)
+
+    opens = place % per_file == 0
+    closes = (place % per_file == per_file - 1) | F.col("serial").isin([last for _, last, _ in tasks])
+    inner = F.substring("entry", F.lit(2), F.length("entry") - 2)
+    lines = F.concat(F.when(opens, "{").otherwise(""), inner, F.when(closes, "}").otherwise(","))
+    written = files.join(folder, "_text")
+    entries.select(lines).write.option("maxRecordsPerFile", per_file).text(written, compression="none")
+    for name in _document_names(spark, written):
+        if files.size(spark, files.join(written, name)):
+            files.move(spark, files.join(written, name), files.join(folder, f"{name.removesuffix('.txt')}.json"))
+    if not tasks:
+        files.create_text(spark, files.join(folder, "part-empty.json"), "{}")
 
 
 def read_keyed(spark: SparkSession, folder: str, value_type: str) -> DataFrame:
-    """The entries of keyed documents as `entry_no`, `key` and `value`. A broken document fails the read.
+    """The entries of keyed documents as `entry_no`, `key` and `value`. A broken or empty file fails the read.
 
     `entry_no` sorts in writing order: by file, then by place in the file. Tasks parse the documents in
     Python, because `from_json` refuses a whole document for one key of over 50,000 characters.
     """
+    # Spark passes over files without bytes.
+    for path in [files.join(folder, name) for name in _document_names(spark, folder)] or [folder]:
+        if not files.size(spark, path):
+            raise InvalidInputError(f"{path} is empty and so not a JSON document")
     schema = StructType.fromDDL(f"file string, place bigint, key string, value {value_type}")
     arrow_schema = to_arrow_schema(schema)
 
     def parsed(batches):
         for batch in batches:
             for file, text in zip(*batch.columns):
-                document = json.loads(text.as_py() or "{}")
+                document = json.loads(text.as_py())
                 columns = [[file.as_py()] * len(document), range(len(document)), document, document.values()]
                 yield pa.record_batch([list(column) for column in columns], schema=arrow_schema)
 
@@ -69,3 +76,7 @@ def read_keyed(spark: SparkSession, folder: str, value_type: str) -> DataFrame:
     # Part numbers are padded to five digits only, so a longer name is a later file.
     order = F.struct(F.length("file").alias("name_length"), "file", "place")
     return entries.select(order.alias("entry_no"), "key", "value")
+
+
+def _document_names(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in files.list_names(spark, folder) if not name.startswith(("_", "."))]

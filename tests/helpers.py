@@ -92,8 +92,8 @@ def stopped_before_publishing(where: str = "") -> Iterator[None]:
 
 def json_documents(spark: SparkSession, location: Path, part: str | None = None) -> list[dict]:
     """The keyed documents at a location in file order, each file parsed whole by Python."""
-    texts = [path.read_text() for path in sorted(Path(require(spark, location, "JSON", part)).glob("part-*"))]
-    return [json.loads(text) for text in texts if text]
+    paths = sorted(Path(require(spark, location, "JSON", part)).glob("part-*.json"))
+    return [json.loads(path.read_text()) for path in paths]
 
 
 def final_plan(frame: DataFrame) -> str:
