@@ -1,9 +1,11 @@
 """Parquet tables that jobs keep between runs: replaced whole, appended to, or updated by key."""
 
 import json
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regionrisk.errors import MissingInputError
@@ -11,8 +13,12 @@ from regionrisk.operators.skew import latest_per_key
 from regionrisk.sources import files
 from regionrisk.sources.versions import VERSION_COLUMN, Version, Versions
 
+BUCKET = "bucket"
+
 _SCHEMA_FILE = "_schema.json"
+_KEYED_MARK = "_keyed"
 _COMPACTED = "_compacted"
+_MERGED = re.compile(r"_merged-(?P<level>\d+)-from-(?P<first>\d+)")
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -21,10 +27,15 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     files.create_text(rows.sparkSession, files.join(folder, _SCHEMA_FILE), rows.schema.json())
 
 
+def is_parquet(spark: SparkSession, folder: str) -> bool:
+    """Whether `write_parquet` made the folder."""
+    return not files.is_file(spark, folder) and files.exists(spark, files.join(folder, _SCHEMA_FILE))
+
+
 def read_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder made by `write_parquet`."""
     schema = _stored_schema(spark, folder)
-    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+    return spark.read.schema(schema).parquet(folder).select(*map(_quoted, schema.names))
 
 
 def read_versions(spark: SparkSession, versions: Sequence[Version], *part: str) -> DataFrame:
@@ -35,6 +46,10 @@ def read_versions(spark: SparkSession, versions: Sequence[Version], *part: str)
     return spark.read.schema(schema).option("basePath", location).parquet(*folders).select(*schema.names)
 
 
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def _stored_schema(spark: SparkSession, folder: str) -> StructType:
     return StructType.fromJson(json.loads(files.read_text(spark, files.join(folder, _SCHEMA_FILE))))
 
@@ -77,15 +92,47 @@ class SnapshotTable(_Table):
 
 
 class LogTable(_Table):
-    """A table that only grows."""
+    """A table that only grows.
+
+    Every `compact_after` writes are merged into one segment, as many segments into a larger one, and so on. A read
+    thus opens few folders, and a row is rewritten only a few times.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, compact_after: int = 16):
+        super().__init__(spark, location)
+        self.compact_after = compact_after
 
     def append(self, rows: DataFrame, tag: str = "") -> bool:
         """Add `rows`; false if `tag` was written before."""
-        return self._write(rows, tag)
+        written = self._write(rows, tag)
+        while True:
+            newest = self._live()[-self.compact_after :]
+            if len(newest) < self.compact_after or _level(newest[0]) > _level(newest[-1]):
+                return written
+            first = merged["first"] if (merged := _MERGED.fullmatch(newest[0].tag)) else newest[0].number
+            rows = read_versions(self.spark, newest).drop(VERSION_COLUMN)
+            self._write(rows, f"_merged-{_level(newest[0]) + 1}-from-{first}")
 
     def read(self) -> DataFrame:
         """The rows of all writes."""
-        return read_versions(self.spark, self._finished()).drop(VERSION_COLUMN)
+        return read_versions(self.spark, self._live()).drop(VERSION_COLUMN)
+
+    def superseded(self) -> list[Version]:
+        """The versions that have been merged into others, whose folders a retention job may remove."""
+        return sorted(set(self._finished()) - set(self._live()))
+
+    def _live(self) -> list[Version]:
+        live = []
+        for version in self._finished():
+            if merged := _MERGED.fullmatch(version.tag):
+                live = [earlier for earlier in live if earlier.number < int(merged["first"])]
+            live.append(version)
+        return live
+
+
+def _level(version: Version) -> int:
+    merged = _MERGED.fullmatch(version.tag)
+    return int(merged["level"]) if merged else 0
 
 
 class KeyedTable(_Table):
@@ -94,6 +141,9 @@ class KeyedTable(_Table):
     Reading picks the winner of each key: the row that is greatest in `precedence`, by default the one
     written last. After `compact_after` updates the winners are saved together, which bounds what a
     read has to merge.
+
+    With `bucket_by`, columns that the key determines, rows are stored in `buckets` folders by the hash of those
+    columns, and a read of some keys opens only their folders. Both must stay the same for the life of the table.
     """
 
     def __init__(
@@ -103,29 +153,42 @@ class KeyedTable(_Table):
         keys: Sequence[str],
         precedence: Sequence[str] = (VERSION_COLUMN,),
         compact_after: int = 16,
+        bucket_by: Sequence[str] = (),
+        buckets: int = 16,
     ):
         super().__init__(spark, location)
         self.keys = keys
         self.precedence = precedence
         self.compact_after = compact_after
+        self.bucket_by = list(bucket_by)
+        self.buckets = buckets
+
+    @staticmethod
+    def is_at(spark: SparkSession, location: str) -> bool:
+        """Whether the versions at a location are the updates of such a table, and not each a whole result."""
+        return _KEYED_MARK in files.list_names(spark, location)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> bool:
         """Insert or replace `rows`, which hold each key at most once; false if `tag` was written before."""
-        written = self._write(rows, tag)
+        files.make_folder(self.spark, files.join(self.versions.location, _KEYED_MARK))
+        partition_by = [BUCKET] if self.bucket_by else []
+        written = self._write(self._bucketed(rows), tag, partition_by)
         if len(self._live()) > self.compact_after:
             with self.versions.create(_COMPACTED) as folder:
-                write_parquet(self.read(), folder)
+                write_parquet(self._bucketed(self.read()), folder, partition_by)
         return written
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The winning row of every key, or of those that match `only` in columns that the key determines."""
-        live = self._live()
-        rows = read_versions(self.spark, live)
-        if only is not None:
-            rows = rows.join(only.distinct(), only.columns, "semi").select(*rows.columns)
-        if len(live) > 1:
-            rows = latest_per_key(rows, self.keys, self.precedence)
-        return rows.drop(VERSION_COLUMN)
+        """The winning row of every key, or of those that match a row of `only` in the `bucket_by` columns."""
+        return self._winners(None if only is None else self.buckets_of(only), only).drop(BUCKET)
+
+    def read_buckets(self, buckets: Sequence[int]) -> DataFrame:
+        """The winning row of every key in some buckets, with its `bucket`."""
+        return self._winners(buckets, None)
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that the rows fall into."""
+        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
 
     def superseded(self) -> list[Version]:
         """The versions from before the last compaction, whose folders a retention job may remove."""
@@ -135,3 +198,20 @@ class KeyedTable(_Table):
         finished = self._finished()
         start = max((place for place, version in enumerate(finished) if version.tag == _COMPACTED), default=0)
         return finished[start:]
+
+    def _winners(self, buckets: Sequence[int] | None, only: DataFrame | None) -> DataFrame:
+        live = self._live()
+        rows = read_versions(self.spark, live)
+        if buckets is not None:
+            rows = rows.where(F.col(BUCKET).isin(list(buckets)))
+        if only is not None:
+            rows = rows.join(only.select(*self.bucket_by).distinct(), self.bucket_by, "semi").select(*rows.columns)
+        if len(live) > 1:
+            rows = latest_per_key(rows, self.keys, self.precedence)
+        return rows.drop(VERSION_COLUMN)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets)).cast("int")
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET) if self.bucket_by else rows

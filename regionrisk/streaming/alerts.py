@@ -15,12 +15,13 @@ from regionrisk.operators.skew import lookup, top_per_key
 from regionrisk.rules import BAND_FLOORS
 from regionrisk.schema import KEYS, typed
 from regionrisk.sources.inputs import literal_table
-from regionrisk.sources.scratch import checkpoint, staged
+from regionrisk.sources.scratch import checkpoint
 from regionrisk.sources.tables import KeyedTable, LogTable
-from regionrisk.streaming.feed import StreamJob, first_arrivals
+from regionrisk.streaming.feed import FirstArrivalsJob
 
 _ARRIVAL_ORDER = ("received_at", "entry_id")
 _STANDING_SCHEMA = f"{typed(KEYS, 'string')}, total bigint, band int"
+_ALERT_SCHEMA = f"{typed(KEYS, 'string')}, band int, entry_id bigint, received_at timestamp, running_total bigint"
 
 
 def batch_moves(entries: DataFrame, standings: DataFrame) -> DataFrame:
@@ -36,6 +37,8 @@ def batch_moves(entries: DataFrame, standings: DataFrame) -> DataFrame:
 def band_crossings(entries: DataFrame, moves: DataFrame) -> DataFrame:
     """The first entry that takes each district above the floor of a band that it has no alert for."""
     rising = moves.where(intensity_band(F.col("opening_total") + F.col("gain")) > F.col("alerted_band"))
+    if rising.isEmpty():
+        return literal_table(entries.sparkSession, [], _ALERT_SCHEMA)
     watched = lookup(entries, rising.drop("net", "gain"), KEYS)
     running = running_totals(watched, KEYS, _ARRIVAL_ORDER, {"added": F.col("crime_count")}).withColumns(
         {"running_total": F.col("opening_total") + F.col("added"), "band": F.explode(F.lit(list(BAND_FLOORS)))}
@@ -55,25 +58,23 @@ def new_standings(moves: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
-class BandAlertStream(StreamJob):
+class BandAlertStream(FirstArrivalsJob):
     """Logs each alert once and never withdraws it. Within a batch, entries count in the order of their receipt."""
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.alerts = LogTable(spark, self.path("alerts"))
-        self.standings = KeyedTable(spark, self.path("standings"), KEYS)
+        self.standings = KeyedTable(spark, self.path("standings"), KEYS, bucket_by=KEYS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return with_reporting_keys(first_arrivals(feature_entries(feed).select(*_ARRIVAL_ORDER, *KEYS, "crime_count")))
-
-    def write_batch(self, batch: DataFrame, tag: str) -> bool:
-        with staged(self.spark, batch) as entries:
-            moves = checkpoint(batch_moves(entries, self._standings_of(entries)))
-            alerts = checkpoint(band_crossings(entries, moves))
-            # The standings go last: until they are written, a repeated batch works out the same alerts.
-            self.alerts.append(alerts, tag)
-            self.standings.upsert(new_standings(moves, alerts), tag)
-        return True
+        return with_reporting_keys(feature_entries(feed).select(*_ARRIVAL_ORDER, *KEYS, "crime_count"))
+
+    def write_new(self, rows: DataFrame, tag: str) -> None:
+        moves = checkpoint(batch_moves(rows, self._standings_of(rows)))
+        alerts = checkpoint(band_crossings(rows, moves))
+        # The standings follow the alerts: until they are written, a repeated batch works out the same alerts.
+        self.alerts.append(alerts, tag)
+        self.standings.upsert(new_standings(moves, alerts), tag)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -1,34 +1,33 @@
 """Bringing a streaming job up to date from stored history, in steps that its state can keep up with."""
 
-from functools import partial
-from itertools import pairwise
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regionrisk.session import side_by_side
 from regionrisk.sources import files
 from regionrisk.sources.versions import Versions
 from regionrisk.streaming.feed import StreamJob
 
-DELIVERIES = 3
+DELIVERY_BYTES = 64 * 1024**3
+MIN_DELIVERIES = 3
 
+_DELIVERY = "delivery"
 _BYTES_PER_STATE_PARTITION = 2 * 1024**3
 _MIN_ROWS_PER_FILE = 40_000
 
 
-def backfill(job: StreamJob, history: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> DataFrame:
+def backfill(job: StreamJob, history: DataFrame, arrival: str, deliveries: int | None = None) -> DataFrame:
     """Feed `history` to the job unchanged, in `deliveries` batches by its `arrival` time, and return the result.
 
-    The batches are written aside and moved into the job's `inbox` one at a time, where the live feed can
-    follow them. After a stop, a second call goes on with the batches that are left.
+    By default the size of the history decides the number. The batches are written aside and moved into the job's
+    `inbox` one at a time, where the live feed can follow them. After a stop, a second call goes on with those left.
     """
     spark, inbox = job.spark, job.path("inbox")
     prepared = Versions(spark, job.path("backfill"))
     if prepared.current() is None:
         with prepared.create() as folder:
-            _write_deliveries(history, F.col(arrival), deliveries, folder)
+            _write_deliveries(history, F.col(arrival), deliveries or count_deliveries(history), folder)
     waiting = prepared.current().path
 
     files.make_folder(spark, inbox)
@@ -36,33 +35,31 @@ def backfill(job: StreamJob, history: DataFrame, arrival: str, deliveries: int =
     query = job.start(inbox, state_partitions=max(by_size, spark.sparkContext.defaultParallelism))
     try:
         query.processAllAvailable()
-        for name in sorted(files.list_names(spark, waiting), key=int):
-            files.move(spark, files.join(waiting, name), files.join(inbox, f"backfill-{name}"))
+        numbers = [name.partition("=")[2] for name in files.list_names(spark, waiting)]
+        for number in sorted(filter(None, numbers), key=int):
+            files.move(spark, files.join(waiting, f"{_DELIVERY}={number}"), files.join(inbox, f"backfill-{number}"))
             query.processAllAvailable()
     finally:
         query.stop()
     return job.result()
 
 
-def _write_deliveries(history: DataFrame, time: Column, count: int, folder: str) -> None:
-    """Cut the rows into consecutive periods of about equal size, each in enough files to occupy every core."""
-    spark = history.sparkSession
-    quantiles = F.percentile_approx(F.unix_micros(time), [part / count for part in range(count)], 100)
-    rows, starts = history.agg(F.count("*"), quantiles).first()
-    periods = _periods(time, sorted(set((starts or [])[1:])))
-    rows_per_file = max(ceil(rows / count / spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
-
-    def write(number: int) -> None:
-        writer = history.where(periods[number]).write.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(files.join(folder, str(number)))
+def count_deliveries(history: DataFrame, delivery_bytes: int = DELIVERY_BYTES) -> int:
+    """How many batches keep each below `delivery_bytes`, going by the files that the history is read from."""
+    stored = history._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() if history.inputFiles() else 0
+    return max(ceil(stored / delivery_bytes), MIN_DELIVERIES)
 
-    side_by_side(spark, [partial(write, number) for number in range(len(periods))])
 
-
-def _periods(time: Column, cuts_in_micros: list[int]) -> list[Column]:
-    """Conditions of which every row meets exactly one; rows without a time come first."""
-    cuts = [F.timestamp_micros(F.lit(micros)) for micros in cuts_in_micros]
-    if not cuts:
-        return [F.lit(True)]
-    middle = [(time >= start) & (time < end) for start, end in pairwise(cuts)]
-    return [time.isNull() | (time < cuts[0]), *middle, time >= cuts[-1]]
+def _write_deliveries(history: DataFrame, time: Column, count: int, folder: str) -> None:
+    """In one pass, cut the rows into consecutive periods of about equal size; rows without a time come first."""
+    micros = F.unix_micros(time)
+    quantiles = F.percentile_approx(micros, [part / count for part in range(count)], 30 * count)
+    rows, starts = history.agg(F.count("*"), quantiles).first()
+    if not starts:
+        history.write.parquet(files.join(folder, f"{_DELIVERY}=0"))
+        return
+    period = F.size(F.filter(F.lit(starts[1:]).cast("array<long>"), lambda start: start <= micros))
+    # Enough files in each period to occupy every core.
+    rows_per_file = max(ceil(rows / count / history.sparkSession.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
+    writer = history.withColumn(_DELIVERY, period).write.option("maxRecordsPerFile", rows_per_file)
+    writer.partitionBy(_DELIVERY).parquet(folder)

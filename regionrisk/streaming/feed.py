@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regionrisk.schema import TABLE_SCHEMAS
 from regionrisk.sources import files
+from regionrisk.sources.scratch import staged
+from regionrisk.sources.tables import LogTable
 
 # By default Spark skips a file that is a week older than the newest it has seen.
 _FEED_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -78,15 +80,37 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
 
 
-def first_arrivals(feed: DataFrame) -> DataFrame:
-    """In update mode, each distinct row once: in the first batch that brings it, however late its copies come.
+class FirstArrivalsJob(StreamJob):
+    """A job that takes each row once: in the first batch that brings it, however late its copies come.
 
-    `dropDuplicates` on a stream shuffles every copy of a row to one task, while an aggregation merges the
-    copies first. The timestamp is that of the batch, so it varies within a group only for a row seen before.
+    Rows with the same `id_column` are copies, so a log of the ids alone is all that it remembers. The log is sorted
+    within its files, and a batch reads only the part that covers its own range of ids.
     """
-    stamped = feed.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*feed.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return seen.where("is_new").drop("is_new")
+
+    id_column = "entry_id"
+    output_mode = "append"
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self.seen = LogTable(spark, self.path("seen"))
+
+    @abstractmethod
+    def write_new(self, rows: DataFrame, tag: str) -> None:
+        """Store the rows that a batch brought for the first time."""
+
+    def write_batch(self, batch: DataFrame, tag: str) -> bool:
+        if self.seen.versions.has(tag):
+            return False
+        rows = batch.distinct()
+        if self.seen.exists():
+            least, greatest = batch.agg(F.min(self.id_column), F.max(self.id_column)).first()
+            known = self.seen.read().where(F.col(self.id_column).between(F.lit(least), F.lit(greatest)))
+            rows = rows.join(known, self.id_column, "anti")
+        with staged(self.spark, rows) as new:
+            self.write_new(new, tag)
+            # The ids go last: until they are written, a repeated batch finds the same rows new.
+            self.seen.append(new.select(self.id_column).sortWithinPartitions(self.id_column), tag)
+        return True
 
 
 @contextmanager

@@ -1,12 +1,16 @@
 """Results that follow from the running sums of the long feed. The sums live in the stream's state."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regionrisk.functions.measures import sum_or_zero
 from regionrisk.operators.districts import hotspots
 from regionrisk.operators.features import feature_entries, training_matrix, with_reporting_keys
+from regionrisk.operators.skew import top_per_key
 from regionrisk.schema import KEYS
-from regionrisk.sources.tables import KeyedTable, SnapshotTable
+from regionrisk.session import side_by_side
+from regionrisk.sources.scratch import staged
+from regionrisk.sources.tables import BUCKET, KeyedTable, SnapshotTable
 from regionrisk.streaming.feed import StreamJob
 
 
@@ -30,21 +34,31 @@ class MatrixStream(StreamJob):
 class HotspotStream(StreamJob):
     """Publishes the list of the most critical districts after every batch.
 
-    A correction can push a district off the list and let in one that the batch never touched, so the list
-    is drawn from all running totals, each task offering its own worst.
+    A correction can push a district off the list and let in one that the batch never touched. So every bucket
+    of the running totals has its own exact list in `leaders`, and a batch redraws only those of the buckets it touched.
     """
 
-    output_mode = "complete"
-
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, count: int = 15):
         super().__init__(spark, location)
+        self.count = count
+        self.totals = KeyedTable(spark, self.path("totals"), KEYS, bucket_by=KEYS)
+        self.leaders = SnapshotTable(spark, self.path("leaders"))
         self.hotspots = SnapshotTable(spark, self.path("hotspots"))
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return with_reporting_keys(feature_entries(feed)).groupBy(*KEYS).agg(sum_or_zero("crime_count").alias("total"))
 
     def write_batch(self, batch: DataFrame, tag: str) -> bool:
-        return self.hotspots.replace(hotspots(batch), tag)
+        with staged(self.spark, batch) as changed:
+            touched, _ = side_by_side(
+                self.spark, [lambda: self.totals.buckets_of(changed), lambda: self.totals.upsert(changed, tag)]
+            )
+        leaders = top_per_key(self.totals.read_buckets(touched), [BUCKET], [F.desc("total"), *KEYS], self.count)
+        if self.leaders.exists():
+            leaders = leaders.union(self.leaders.read().where(~F.col(BUCKET).isin(touched)))
+        self.leaders.replace(leaders, tag)
+        self.hotspots.replace(hotspots(self.leaders.read(), self.count), tag)
+        return True
 
     def result(self) -> DataFrame:
         return self.hotspots.read()

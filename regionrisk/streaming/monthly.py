@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from regionrisk.functions.measures import sums
 from regionrisk.operators.features import detail_rows, with_reporting_state
 from regionrisk.session import side_by_side
-from regionrisk.sources.scratch import staged
 from regionrisk.sources.tables import LogTable, SnapshotTable
-from regionrisk.streaming.feed import StreamJob, first_arrivals
+from regionrisk.streaming.feed import FirstArrivalsJob
 
 LATE_AFTER = timedelta(hours=168)
 
@@ -28,7 +27,7 @@ def monthly_counts(entries: DataFrame) -> DataFrame:
     )
 
 
-class MonthlyCountStream(StreamJob):
+class MonthlyCountStream(FirstArrivalsJob):
     """Adds each entry once to its own month, however late it comes. There is no watermark, which would drop it.
 
     Entries without a time of reporting go to the table `untimed`.
@@ -40,25 +39,22 @@ class MonthlyCountStream(StreamJob):
         self.untimed = LogTable(spark, self.path("untimed"))
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        # Only an entry that is set aside needs these columns, and the state is smaller without them.
+        # Only an entry that is set aside needs these columns, and the shuffle is smaller without them.
         details = {name: F.when(F.isnull("reported_at"), F.col(name)) for name in ("district", "year", "crime_type")}
-        return first_arrivals(detail_rows(feed).withColumns(details))
-
-    def write_batch(self, batch: DataFrame, tag: str) -> bool:
-        with staged(self.spark, batch) as entries:
-            news = monthly_counts(entries.where(F.isnotnull("reported_at")))
-            counts = with_reporting_state(news)
-            if self.months.exists():
-                counts = counts.union(self.months.read())
-            corrected = counts.groupBy("state", "month").agg(*sums(["entries", "cases", "late_entries"]))
-            side_by_side(
-                self.spark,
-                [
-                    lambda: self.months.replace(corrected, tag),
-                    lambda: self.untimed.append(entries.where(F.isnull("reported_at")), tag),
-                ],
-            )
-        return True
+        return detail_rows(feed).withColumns(details)
+
+    def write_new(self, rows: DataFrame, tag: str) -> None:
+        counts = with_reporting_state(monthly_counts(rows.where(F.isnotnull("reported_at"))))
+        if self.months.exists():
+            counts = counts.union(self.months.read())
+        corrected = counts.groupBy("state", "month").agg(*sums(["entries", "cases", "late_entries"]))
+        side_by_side(
+            self.spark,
+            [
+                lambda: self.months.replace(corrected, tag),
+                lambda: self.untimed.append(rows.where(F.isnull("reported_at")), tag),
+            ],
+        )
 
     def result(self) -> DataFrame:
         return self.months.read()

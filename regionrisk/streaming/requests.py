@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regionrisk.operators.districts import answer_requests
 from regionrisk.schema import TABLE_SCHEMAS
-from regionrisk.sources.scratch import checkpoint, staged
+from regionrisk.sources.scratch import checkpoint
 from regionrisk.sources.tables import LogTable
-from regionrisk.streaming.feed import StreamJob, first_arrivals
+from regionrisk.streaming.feed import FirstArrivalsJob
 
 
-class ProfileRequestStream(StreamJob):
+class ProfileRequestStream(FirstArrivalsJob):
     """Appends one answer per request to a log, misses included. The `profiles` stay as they were at the start."""
 
     feed_schema = TABLE_SCHEMAS["profile_requests"]
+    id_column = "request_id"
 
     def __init__(self, spark: SparkSession, location: str, profiles: DataFrame):
         super().__init__(spark, location)
@@ -20,13 +21,10 @@ class ProfileRequestStream(StreamJob):
         self.answers = LogTable(spark, self.path("answers"))
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return first_arrivals(feed)
+        return feed
 
-    def write_batch(self, batch: DataFrame, tag: str) -> bool:
-        # A stateful query runs without adaptive execution, which the join needs to split a popular district.
-        with staged(self.spark, batch) as requests:
-            self.answers.append(answer_requests(requests, self.profiles), tag)
-        return True
+    def write_new(self, rows: DataFrame, tag: str) -> None:
+        self.answers.append(answer_requests(rows, self.profiles), tag)
 
     def result(self) -> DataFrame:
         return self.answers.read()

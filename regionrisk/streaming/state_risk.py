@@ -27,7 +27,7 @@ class StateRiskStream(StreamJob):
         super().__init__(spark, location)
         self.model = model
         self.registry = registry
-        self.district_levels = KeyedTable(spark, self.path("district_levels"), KEYS)
+        self.district_levels = KeyedTable(spark, self.path("district_levels"), KEYS, bucket_by=["merged_as"])
         self.tallies = SnapshotTable(spark, self.path("tallies"))
         self.state_levels = SnapshotTable(spark, self.path("state_levels"))
 
@@ -55,7 +55,7 @@ class StateRiskStream(StreamJob):
     def _tallies_after(self, changed: DataFrame) -> DataFrame:
         if not self.district_levels.exists():
             return _tallies(changed)
-        before = self.district_levels.read(only=changed.select("merged_as"))
+        before = self.district_levels.read(only=changed)
         after = before.join(changed, list(KEYS), "anti").unionByName(changed)
         stored = self.tallies.read()
         amounts = stored.drop("state").columns
