@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from regionrisk.errors import InvalidInputError, RegionRiskError
 from regionrisk.jobs import console, exports, release, uploads
+from regionrisk.jobs.history import consolidate
 from regionrisk.jobs.prepare import prepare, refresh_matrix
 from regionrisk.jobs.reporting import ReportingStore, load_store
 from regionrisk.jobs.returns import ReturnsStore
@@ -19,7 +20,8 @@ from regionrisk.jobs.upload_report import report_from_uploads
 from regionrisk.operators.features import detail_rows
 from regionrisk.plans import all_queries
 from regionrisk.session import build_session
-from regionrisk.sources.inputs import read_counts, read_registry
+from regionrisk.sources.counts import read_counts
+from regionrisk.sources.inputs import read_registry
 from regionrisk.sources.matrix_csv import read_matrix
 from regionrisk.sources.models import read_model
 from regionrisk.sources.tables import SnapshotTable
@@ -43,7 +45,7 @@ def _prepare(spark: SparkSession, source: str, output: str) -> None:
 
 
 def _refresh(spark: SparkSession, source: str, delivery_id: str, table: str) -> None:
-    """Add one delivery of counts to a stored matrix table, at most once per id."""
+    """Add one delivery of counts to a stored matrix, at most once per id."""
     refresh_matrix(read_counts(spark, source), delivery_id, table)
 
 
@@ -72,6 +74,16 @@ def _report_uploads(spark: SparkSession, folder: str, output: str, registry: str
     report_from_uploads(spark, folder, read_registry(spark, registry), output).show(truncate=False)
 
 
+def _read_records(spark: SparkSession, source: str, output: str) -> None:
+    """Read a CSV file or folder tolerantly into records, and quarantine the unclosed and overlong ones."""
+    uploads.store_records(spark, source, output).groupBy("status").count().show()
+
+
+def _consolidate(spark: SparkSession, returns: str, tallies: str, folder: str, output: str) -> None:
+    """Combine yearly returns, long tallies and a folder of CSV files into one history and training matrix."""
+    consolidate(read_counts(spark, returns), read_counts(spark, tallies), folder, output)
+
+
 def _train(spark: SparkSession, matrix: str, output: str) -> None:
     """Fit the three risk tiers to a stored matrix; store the model, the labels and the risk file."""
     train(spark, matrix, output)
@@ -97,6 +109,12 @@ def _start(
     print(f"current release: {current.folder}")
 
 
+def _republish(spark: SparkSession, shared: str, source: str, delivery_id: str) -> None:
+    """Add a delivery to the current release, train anew and publish the next release, at most once per id."""
+    _, published = release.republish(shared, read_counts(spark, source), delivery_id)
+    print(f"release with this delivery: {published.folder}")
+
+
 def _load(
     spark: SparkSession, store: str, matrix: str | None = None, risk_file: str | None = None, model: str | None = None
 ) -> None:
@@ -118,9 +136,21 @@ def _profile(spark: SparkSession, store: str, state: str, district: str) -> None
 
 
 def _sql(spark: SparkSession, source: str, statement: str, source_headers: bool = False) -> None:
-    """Run one SELECT on the view `crimes` over the given counts and print its first 50 rows."""
+    """Run one SELECT, or a standard report by name, on the view `crimes` over the counts; print the first 50 rows."""
+    source_headers = source_headers or statement in console.REPORT_STATEMENTS
     console.register_crimes_view(detail_rows(read_counts(spark, source)), source_headers)
-    answer = console.run_statement(spark, statement)
+    _print_answer(spark, statement)
+
+
+def _view_uploads(spark: SparkSession, folder: str, output: str, statement: str | None = None) -> None:
+    """Store CSV files with all their columns as the view `crimes`, and run a --statement or report on it."""
+    uploads.publish_source_view(spark, folder, output)
+    if statement:
+        _print_answer(spark, statement)
+
+
+def _print_answer(spark: SparkSession, statement: str) -> None:
+    answer = console.run_statement(spark, console.REPORT_STATEMENTS.get(statement, statement))
     if answer.status != "ok":
         raise InvalidInputError(f"{answer.status}: {answer.message}")
     print(answer.records)
@@ -168,9 +198,13 @@ _COMMANDS = {
     "ingest-uploads": _ingest_uploads,
     "prepare-uploads": _prepare_uploads,
     "report-uploads": _report_uploads,
+    "view-uploads": _view_uploads,
+    "read-records": _read_records,
+    "consolidate": _consolidate,
     "train": _train,
     "score": _score,
     "start": _start,
+    "republish": _republish,
     "load": _load,
     "dashboard": _dashboard,
     "profile": _profile,

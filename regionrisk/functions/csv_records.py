@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _WHOLE_NUMBER = r"\A *-?[0-9]{1,9}(?:\.0)? *\z"
+_DECIMAL = r"\A *+[+-]?+(?=\.?[0-9])([0-9]*+)\.?+([0-9]*+)(?:[eE]([+-]?+[0-9]++))?+ *+\z"
 
 # Cell texts that stand for a missing value.
 MISSING_MARKS = ("", "NA")
@@ -42,3 +43,18 @@ def cell_value(cell: Column) -> Column:
 def whole_number(cell: Column) -> Column:
     """The count or year in a cell such as `12`, ` -3 ` or `12.0`; null for anything else."""
     return F.when(cell.rlike(_WHOLE_NUMBER), F.substring_index(cell, ".", 1).try_cast("bigint"))
+
+
+def decimal_number(cell: Column) -> Column:
+    """The finite value of a cell such as `+5`, `12.00`, `.5` or `1e3`; null for anything else."""
+    value = cell.try_cast("double")
+    return F.when(cell.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
+
+
+def exact_integer(cell: Column, integer_type: str = "bigint") -> Column:
+    """The value of such a cell if it is a whole number within the type's range, without any rounding; else null."""
+    whole, fraction, exponent = (F.regexp_extract(cell, _DECIMAL, group) for group in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    is_whole = significant <= F.greatest(F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0)), F.lit(0))
+    by_decimal = F.when(cell.rlike(_DECIMAL) & is_whole, F.trim(cell).try_cast("decimal(38, 0)").try_cast(integer_type))
+    return F.when(cell.rlike(r"\A-?[0-9]++\z"), cell.try_cast(integer_type)).otherwise(by_decimal)

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionrisk.schema import with_source_headers
+from regionrisk.schema import distinct_names, with_source_headers
 from regionrisk.session import side_by_side
 from regionrisk.sources import files
 from regionrisk.sources.inputs import literal_table
@@ -23,6 +23,27 @@ from regionrisk.sources.versions import Versions
 VIEW = "crimes"
 ROW_LIMIT = 50
 
+# The standard reports for a view that has the source headers.
+REPORT_STATEMENTS = {
+    "yearly_top_states": """
+        SELECT * FROM (
+            SELECT *, dense_rank() OVER (PARTITION BY `YEAR` ORDER BY total DESC) AS place
+            FROM (SELECT `YEAR`, `STATE/UT`, sum(`TOTAL IPC CRIMES`) AS total FROM crimes GROUP BY ALL)
+        ) WHERE place <= 3 ORDER BY `YEAR` DESC, place, `STATE/UT`""",
+    "yearly_average_crime": """
+        SELECT `YEAR`, round(avg(`TOTAL IPC CRIMES`), 2) AS average_total FROM crimes GROUP BY ALL ORDER BY `YEAR`""",
+    "murder_vs_theft": """
+        SELECT `STATE/UT`, sum(`MURDER`) AS murders, sum(`THEFT`) AS thefts
+        FROM crimes GROUP BY ALL ORDER BY murders DESC, `STATE/UT`""",
+    "danger_zones": """
+        SELECT `STATE/UT`, `DISTRICT`, sum(`TOTAL IPC CRIMES`) AS total
+        FROM crimes GROUP BY ALL ORDER BY total DESC, `STATE/UT`, `DISTRICT` LIMIT 15""",
+    "women_safety": """
+        SELECT `STATE/UT`, sum(`RAPE` + `DOWRY DEATHS`) AS total
+        FROM crimes GROUP BY ALL ORDER BY total DESC, `STATE/UT`""",
+    "yearly_crime_totals": "SELECT `YEAR`, sum(`TOTAL IPC CRIMES`) AS total FROM crimes GROUP BY ALL ORDER BY `YEAR`",
+}
+
 _ANSWER_SCHEMA = "statement_id bigint, status string, row_count int, records string, message string"
 _STATEMENTS_AT_ONCE = 256
 
@@ -43,11 +64,13 @@ def register_crimes_view(rows: DataFrame, source_headers: bool = False) -> DataF
 
 
 def run_statement(spark: SparkSession, text: str | None, row_limit: int = ROW_LIMIT) -> Answer:
-    """Run one statement if it starts with SELECT, and keep its first `row_limit` rows."""
+    """Run one statement if it starts with SELECT, and keep its first `row_limit` rows. Repeated names are numbered."""
     if not (text or "").lstrip().upper().startswith("SELECT"):
         return Answer("refused", message="only statements that start with SELECT are run")
     try:
-        rows = spark.sql(text).limit(row_limit).select(F.to_json(F.struct("*"), KEEP_NULLS)).collect()
+        result = spark.sql(text).limit(row_limit)
+        named = result.toDF(*distinct_names(result.columns, fold=str))
+        rows = named.select(F.to_json(F.struct("*"), KEEP_NULLS)).collect()
     except PySparkException as failure:
         return Answer("error", message=str(failure).strip().partition("\n")[0])
     except Py4JJavaError as failure:

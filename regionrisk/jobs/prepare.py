@@ -1,6 +1,8 @@
 """Building the stored training matrix, and keeping it up to date as returns arrive."""
 
 import logging
+from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,41 +11,60 @@ from regionrisk.errors import InvalidInputError
 from regionrisk.functions.measures import sums
 from regionrisk.operators.features import training_matrix
 from regionrisk.schema import FEATURES, KEYS
-from regionrisk.sources.inputs import read_counts
-from regionrisk.sources.matrix_csv import write_matrix
-from regionrisk.sources.tables import SnapshotTable
-from regionrisk.sources.versions import Versions
+from regionrisk.sources import files
+from regionrisk.sources.counts import QUARANTINE_FOLDER, counts_of_lines, read_counts
+from regionrisk.sources.matrix_csv import CHANGE, MATRIX_FOLDER, read_matrix, write_matrix
+from regionrisk.sources.tables import KeyedTable, read_parquet, write_parquet
+from regionrisk.sources.versions import Versions, find
 
 log = logging.getLogger(__name__)
 
 
-def prepare(spark: SparkSession, source: str, output: str) -> int:
+def prepare(spark: SparkSession, source: str | DataFrame, output: str) -> int:
     """Turn raw counts into the training matrix at `output`, replacing any earlier one.
 
-    The columns of the source decide between the wide and the long layout. Returns the number of
+    The source is a location, or the numbered lines of CSV files. Its columns decide between the wide and the long
+    layout. What CSV holds that cannot be used is logged and stored beside the matrix. Returns the number of
     districts written.
     """
-    matrix = training_matrix(read_counts(spark, source))
     with Versions(spark, output).create() as folder:
-        districts = write_matrix(matrix, folder)
+        read = counts_of_lines if isinstance(source, DataFrame) else partial(read_counts, spark)
+        districts = write_matrix(training_matrix(read(source, files.join(folder, QUARANTINE_FOLDER))), folder)
     log.info("wrote %d districts to %s", districts, folder)
     return districts
 
 
 def refresh_matrix(delivery: DataFrame, delivery_id: str, location: str) -> DataFrame:
-    """Add a delivery of raw counts to the matrix table at `location`, and return the table.
+    """Add a delivery of raw counts to the matrix at `location`, which `prepare` may have written, and return it.
 
-    Only the stored sums and the delivery are read. Sums cannot tell a repeat from news, so a
-    `delivery_id` is applied once however often the job runs. `change` says what the latest delivery did
-    to a row: added, updated or kept.
+    Only the stored sums and the delivery are read. Sums cannot tell a repeat from news, so a `delivery_id` is
+    applied once however often the job runs, until `prepare` replaces the matrix. `change` says what the latest
+    delivery did to a row: added, updated or kept.
     """
-    if not delivery_id:
-        raise InvalidInputError("a delivery needs an id, or a rerun would add it twice")
-    table = SnapshotTable(delivery.sparkSession, location)
+    spark = delivery.sparkSession
+    require_delivery_id(delivery_id)
+    if KeyedTable.is_at(spark, location) or MATRIX_FOLDER in files.list_names(spark, location):
+        raise InvalidInputError(f"the matrix at {location} belongs to a stream or a release; deliver to that instead")
+    stored = Versions(spark, location)
+    if delivery_id in takewhile(bool, (version.tag for version in reversed(stored.finished()))):
+        log.info("delivery %s is already part of %s", delivery_id, location)
+    else:
+        refreshed = with_delivery(read_matrix(spark, location) if find(spark, location) else None, delivery)
+        with stored.create(delivery_id) as folder:
+            write_parquet(refreshed, folder)
+    return read_parquet(spark, stored.current().path)
+
+
+def with_delivery(matrix: DataFrame | None, delivery: DataFrame) -> DataFrame:
+    """The matrix plus the sums of a delivery, with the `change` to each row."""
     rows = training_matrix(delivery).withColumn("delivered", F.lit(True))
-    if table.exists():
-        rows = rows.unionByName(table.read().drop("change").withColumn("delivered", F.lit(False)))
+    if matrix is not None:
+        rows = rows.unionByName(matrix.withColumn("delivered", F.lit(False)))
     change = F.when(F.bool_and("delivered"), "added").when(F.bool_or("delivered"), "updated").otherwise("kept")
-    if not table.replace(rows.groupBy(*KEYS).agg(*sums(FEATURES), change.alias("change")), tag=delivery_id):
-        log.info("delivery %s is already part of %s", delivery_id, location)
-    return table.read()
+    return rows.groupBy(*KEYS).agg(*sums(FEATURES), change.alias(CHANGE))
+
+
+def require_delivery_id(delivery_id: str) -> None:
+    """Refuse a delivery that could not be recognised when it comes again."""
+    if not delivery_id:
+        raise InvalidInputError("a delivery needs an id, or a rerun would add it twice")

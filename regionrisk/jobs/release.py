@@ -8,6 +8,7 @@ import logging
 import time
 import uuid
 from dataclasses import dataclass
+from itertools import pairwise, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +16,20 @@ from pyspark.sql import functions as F
 from regionrisk.errors import InvalidInputError, MissingInputError
 from regionrisk.functions.measures import feature_total, sum_or_zero
 from regionrisk.functions.risk import level_counts
+from regionrisk.jobs.prepare import require_delivery_id, with_delivery
 from regionrisk.jobs.reporting import ReportingStore, load_store
-from regionrisk.jobs.train import LABELS_FOLDER, read_labels, train_into, write_tiers
-from regionrisk.operators.features import training_matrix
+from regionrisk.jobs.train import LABELS_FOLDER, label, read_labels, train_into, write_tiers
+from regionrisk.operators.features import is_long, training_matrix
+from regionrisk.operators.training import fit_tiers
+from regionrisk.schema import KEYS
 from regionrisk.session import side_by_side
 from regionrisk.sources import files
-from regionrisk.sources.inputs import read_counts
-from regionrisk.sources.matrix_csv import MATRIX_FOLDER, read_matrix, write_matrix
-from regionrisk.sources.models import MODEL_FILE, read_model
+from regionrisk.sources.counts import QUARANTINE_FOLDER, read_counts
+from regionrisk.sources.matrix_csv import CHANGE, MATRIX_FOLDER, read_matrix, write_matrix
+from regionrisk.sources.models import MODEL_FILE, read_model, write_model
 from regionrisk.sources.risk_file import RISK_FOLDER
-from regionrisk.sources.tables import write_parquet
+from regionrisk.sources.scratch import checkpoint
+from regionrisk.sources.tables import read_parquet, write_parquet
 from regionrisk.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
@@ -33,7 +38,14 @@ LEAD, FOLLOWER = ROLES = ("lead", "follower")
 
 RETURNS_FOLDER = "returns"
 
-_ARTIFACTS = {MATRIX_FOLDER, MODEL_FILE, LABELS_FOLDER, RISK_FOLDER}
+# Raw counts, or where they lie.
+Source = DataFrame | str
+
+_BUILD_ARTIFACTS = {MATRIX_FOLDER, MODEL_FILE}
+_RELEASE_ARTIFACTS = {*_BUILD_ARTIFACTS, LABELS_FOLDER, RISK_FOLDER, RETURNS_FOLDER}
+
+# In the tag of a release, this stands between its build and the id of its latest delivery.
+_DELIVERED = "+"
 
 
 @dataclass(frozen=True)
@@ -47,7 +59,7 @@ class Release:
         """Per state: its districts, their feature total and how many have each level."""
         features = read_model(self.spark, self.folder).scaling.features
         return (
-            read_labels(self.spark, self.folder)
+            self.labels()
             .groupBy("state")
             .agg(
                 F.count("*").alias("districts"),
@@ -56,62 +68,122 @@ class Release:
             )
         )
 
-    def load(self, output: str) -> ReportingStore:
-        """Load the release into a reporting store."""
-        folder, returns = self.folder, files.join(self.folder, RETURNS_FOLDER)
-        return load_store(self.spark, output, matrix=folder, risk_file=folder, model=folder, returns=returns)
+    def labels(self) -> DataFrame:
+        """The matrix with the cluster and the level of each row."""
+        return read_labels(self.spark, self.folder)
+
+    def returns(self) -> DataFrame:
+        """All raw returns behind the matrix."""
+        return read_parquet(self.spark, files.join(self.folder, RETURNS_FOLDER))
+
+    def load(self, output: str, source_headers: bool = False) -> ReportingStore:
+        """Load the release into a reporting store, and offer its returns as the view `crimes`."""
+        artifacts = dict.fromkeys(("matrix", "risk_file", "model"), self.folder)
+        returns = files.join(self.folder, RETURNS_FOLDER)
+        return load_store(self.spark, output, **artifacts, returns=returns, source_headers=source_headers)
 
 
 def start(
     spark: SparkSession,
     role: str,
     shared: str,
-    source: str | None = None,
+    source: Source | None = None,
     builds: str | None = None,
     wait_seconds: float = 600.0,
 ) -> Release:
     """Start in a role and return the current release of the `shared` folder.
 
-    The lead prepares and trains from `source` unless `builds` holds a whole build, and publishes that
-    build unless it is the current release. A follower only waits for a release.
+    The lead prepares and trains from `source` unless `builds` holds a matrix and its model. It labels
+    and publishes that build unless a whole release comes from it, with or without later deliveries. A follower
+    only waits for a release.
     """
     if role not in ROLES:
         raise InvalidInputError(f"the role must be one of {', '.join(ROLES)}, not {role}")
     releases = Versions(spark, shared)
     if role == LEAD:
-        if not source or not builds:
+        if source is None or not builds:
             raise InvalidInputError("the lead needs a source and a folder for its builds")
-        build = _whole(Versions(spark, builds)) or _build(Versions(spark, builds), source)
+        build = _whole(Versions(spark, builds), _BUILD_ARTIFACTS) or _build(Versions(spark, builds), source)
         log.info("serving the build at %s", build.path)
-        published = _whole(releases)
-        if published is None or published.tag != build.tag:
+        published = _whole(releases, _RELEASE_ARTIFACTS)
+        if published is None or _build_tag(published) != build.tag:
             _publish(releases, build, source)
     return Release(spark, _await_release(releases, wait_seconds).path)
 
 
-def _whole(versions: Versions) -> Version | None:
+def republish(shared: str, delivery: DataFrame, delivery_id: str) -> tuple[Release, Release]:
+    """Add a delivery to the current release's matrix, train anew, and publish the outcome as the next release.
+
+    Returns the releases from before and after the delivery. Followers see the earlier one until the new one is
+    whole, and also if a step fails. A `delivery_id` that the current release includes is not applied again.
+    """
+    spark = delivery.sparkSession
+    require_delivery_id(delivery_id)
+    releases = Versions(spark, shared)
+    current = _await_release(releases, wait_seconds=0)
+    tag = f"{_build_tag(current)}{_DELIVERED}{delivery_id}"
+    steps = takewhile(lambda step: _DELIVERED in step[0].tag, pairwise(reversed(releases.finished())))
+    for after, before in steps:
+        if after.tag == tag:
+            log.info("delivery %s is already part of %s", delivery_id, current.path)
+            return Release(spark, before.path), Release(spark, after.path)
+
+    earlier = Release(spark, current.path)
+    if is_long(delivery) != is_long(earlier.returns()):
+        raise InvalidInputError("a delivery must have the layout of the release's returns")
+    returns = earlier.returns().unionByName(delivery, allowMissingColumns=True)
+    matrix = with_delivery(read_matrix(spark, earlier.folder), delivery).drop(CHANGE)
+    with releases.create(tag) as folder:
+
+        def retrain() -> None:
+            write_matrix(matrix, files.join(folder, MATRIX_FOLDER))
+            train_into(spark, folder, folder)
+
+        side_by_side(spark, [retrain, lambda: write_parquet(returns, files.join(folder, RETURNS_FOLDER))])
+    log.info("published delivery %s as %s", delivery_id, folder)
+    return earlier, Release(spark, folder)
+
+
+def level_changes(before: Release, after: Release) -> DataFrame:
+    """The later release's matrix with its `risk_level` and the `old_level`, which is null for a new district."""
+    old, new = before.labels().select(*KEYS, F.col("risk_level").alias("old_level")), after.labels().drop("cluster_id")
+    return new.join(old, list(KEYS), "left").select(*new.drop("risk_level").columns, "old_level", "risk_level")
+
+
+def _whole(versions: Versions, artifacts: set[str]) -> Version | None:
     """The current build or release, unless one of its artifacts has gone missing."""
     current = versions.current()
-    return current if current and _ARTIFACTS <= set(files.list_names(versions.spark, current.path)) else None
+    return current if current and artifacts <= set(files.list_names(versions.spark, current.path)) else None
+
+
+def _build_tag(release: Version) -> str:
+    return release.tag.partition(_DELIVERED)[0]
+
+
+def _counts(spark: SparkSession, source: Source, folder: str) -> DataFrame:
+    if isinstance(source, DataFrame):
+        return source
+    return read_counts(spark, source, files.join(folder, QUARANTINE_FOLDER))
 
 
-def _build(builds: Versions, source: str) -> Version:
+def _build(builds: Versions, source: Source) -> Version:
     spark = builds.spark
     with builds.create(tag=f"build-{uuid.uuid4().hex}") as folder:
-        write_matrix(training_matrix(read_counts(spark, source)), files.join(folder, MATRIX_FOLDER))
-        train_into(spark, files.join(folder, MATRIX_FOLDER), folder)
+        write_matrix(training_matrix(_counts(spark, source, folder)), files.join(folder, MATRIX_FOLDER))
+        write_model(spark, fit_tiers(checkpoint(read_matrix(spark, folder))), folder)
     return builds.current()
 
 
-def _publish(releases: Versions, build: Version, source: str) -> None:
+def _publish(releases: Versions, build: Version, source: Source) -> None:
     spark = releases.spark
+    model, matrix = read_model(spark, build.path), checkpoint(read_matrix(spark, build.path))
     with releases.create(tag=build.tag) as folder:
         side_by_side(
             spark,
             [
-                lambda: write_tiers(read_model(spark, build.path), read_labels(spark, build.path), folder),
-                lambda: write_matrix(read_matrix(spark, build.path), files.join(folder, MATRIX_FOLDER)),
-                lambda: write_parquet(read_counts(spark, source), files.join(folder, RETURNS_FOLDER)),
+                lambda: write_tiers(model, label(matrix, model), folder),
+                lambda: write_matrix(matrix, files.join(folder, MATRIX_FOLDER)),
+                lambda: write_parquet(_counts(spark, source, folder), files.join(folder, RETURNS_FOLDER)),
             ],
         )
     log.info("published %s as %s", build.tag, folder)
@@ -119,7 +191,7 @@ def _publish(releases: Versions, build: Version, source: str) -> None:
 
 def _await_release(releases: Versions, wait_seconds: float) -> Version:
     deadline = time.monotonic() + wait_seconds
-    while (release := _whole(releases)) is None:
+    while (release := _whole(releases, _RELEASE_ARTIFACTS)) is None:
         remaining = deadline - time.monotonic()
         if remaining <= 0:
             raise MissingInputError(f"no release appeared at {releases.location} within {wait_seconds:g} seconds")

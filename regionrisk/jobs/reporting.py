@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from regionrisk.jobs.console import register_crimes_view
 from regionrisk.operators.crime_reports import crimes
 from regionrisk.operators.districts import profiles
-from regionrisk.operators.features import merge_districts, with_canonical_names
+from regionrisk.operators.features import detail_rows, merge_districts, with_canonical_names
 from regionrisk.operators.labels import district_labels, malformed_entries
 from regionrisk.operators.tiers import TierModel
 from regionrisk.schema import KEYS, MATRIX_SCHEMA, SOURCE_HEADERS, TABLE_SCHEMAS, feature_columns, typed
 from regionrisk.session import side_by_side
 from regionrisk.sources import files, versions
-from regionrisk.sources.inputs import literal_table, read_counts
+from regionrisk.sources.counts import read_counts
+from regionrisk.sources.inputs import literal_table
 from regionrisk.sources.matrix_csv import read_matrix
 from regionrisk.sources.models import find_model, write_model
 from regionrisk.sources.risk_file import read_risk_file
@@ -72,10 +73,12 @@ def load_store(
     risk_file: str | None = None,
     model: str | None = None,
     returns: str | None = None,
+    source_headers: bool = False,
 ) -> ReportingStore:
     """Load the artifacts at the given locations into the store at `output`, and offer the view `crimes`.
 
     An artifact that is missing leaves its table empty, so the reports that do not need it still work.
+    With `source_headers` the view has every column of the returns, each under its header in the source.
     """
 
     def load(location: str | None, read: Callable[[SparkSession, str], DataFrame], schema: str) -> DataFrame:
@@ -85,7 +88,8 @@ def load_store(
             log.warning("nothing found at %s; its table stays empty", location)
         return literal_table(spark, [], schema)
 
-    register_crimes_view(crimes(load(returns, read_counts, TABLE_SCHEMAS["crimes_wide"])))
+    counts = load(returns, read_counts, TABLE_SCHEMAS["crimes_wide"])
+    register_crimes_view(detail_rows(counts) if source_headers else crimes(counts), source_headers)
     return write_store(
         merge_districts(load(matrix, read_matrix, MATRIX_SCHEMA)).drop("merged_rows"),
         load(risk_file, read_risk_file, TABLE_SCHEMAS["published_risks"]),

@@ -46,5 +46,5 @@ class ReturnsStore:
 def publish_crimes(returns: DataFrame, location: str) -> DataFrame:
     """Store the detail rows by year, replacing earlier content, and offer them as the view `crimes`."""
     table = SnapshotTable(returns.sparkSession, location)
-    table.replace(crimes(returns), partition_by=["year"])
+    table.replace(crimes(returns).hint("rebalance", "year"), partition_by=["year"])
     return register_crimes_view(table.read())

@@ -1,25 +1,37 @@
 """Jobs on uploaded CSV files. A faulty file or line never stops them; it goes to the quarantine.
 
-`uploads` is a folder of CSV files, or their lines as a table of `file_id`, `line_no` and `line`.
+`uploads` is a CSV file, a folder of them, or their lines as a table of `file_id`, `line_no` and `line`.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionrisk.errors import MissingInputError
+from regionrisk.jobs.console import register_crimes_view
 from regionrisk.operators.features import training_matrix
+from regionrisk.operators.records import quarantined_records, read_records
 from regionrisk.operators.skew import lookup
-from regionrisk.operators.uploads import check_lines, file_reports, quarantined_lines, typed_counts, wide_features
+from regionrisk.operators.uploads import (
+    accepted_headers,
+    check_lines,
+    file_reports,
+    quarantined_lines,
+    source_rows,
+    typed_counts,
+    wide_features,
+)
+from regionrisk.schema import LONG_COLUMNS, MAX_SOURCE_COLUMNS, SOURCE_HEADERS
 from regionrisk.session import side_by_side
 from regionrisk.sources import files
 from regionrisk.sources.csv_folder import read_lines
+from regionrisk.sources.inputs import collect_small
 from regionrisk.sources.matrix_csv import MATRIX_FOLDER, write_matrix
 from regionrisk.sources.scratch import checkpoint
 from regionrisk.sources.tables import read_parquet, read_versions, write_parquet
-from regionrisk.sources.versions import VERSION_COLUMN, Versions
+from regionrisk.sources.versions import VERSION_COLUMN, Versions, require
 
 Uploads = DataFrame | str
 
@@ -27,11 +39,14 @@ Uploads = DataFrame | str
 FILES = "files"
 QUARANTINE = "quarantine"
 COUNTS = "counts"
+ROWS = "rows"
+UNREADABLE = "unreadable"
+RECORDS = "records"
 
 
 def validate(spark: SparkSession, uploads: Uploads, output: str) -> DataFrame:
     """Check the uploads, quarantine their bad lines, and return the report with a row per file."""
-    return read_parquet(spark, files.join(_process(spark, uploads, output), FILES))
+    return read_parquet(spark, files.join(process(spark, uploads, output), FILES))
 
 
 def prepare_from_uploads(spark: SparkSession, uploads: Uploads, output: str) -> str:
@@ -40,7 +55,7 @@ def prepare_from_uploads(spark: SparkSession, uploads: Uploads, output: str) ->
     def write(checked: DataFrame, folder: str) -> None:
         write_matrix(training_matrix(wide_features(checked)), files.join(folder, MATRIX_FOLDER))
 
-    return files.join(_process(spark, uploads, output, write), MATRIX_FOLDER)
+    return files.join(process(spark, uploads, output, write), MATRIX_FOLDER)
 
 
 def ingest(spark: SparkSession, uploads: Uploads, location: str) -> DataFrame:
@@ -52,7 +67,7 @@ def ingest(spark: SparkSession, uploads: Uploads, location: str) -> DataFrame:
     def write(checked: DataFrame, folder: str) -> None:
         write_parquet(typed_counts(checked), files.join(folder, COUNTS))
 
-    _process(spark, uploads, location, write)
+    process(spark, uploads, location, write)
     return read_ingested(spark, location)
 
 
@@ -67,9 +82,51 @@ def read_ingested(spark: SparkSession, location: str, part: str = COUNTS) -> Dat
     return lookup(read_versions(spark, loads, part), latest, ["file_id", VERSION_COLUMN]).drop(VERSION_COLUMN)
 
 
-def _process(spark: SparkSession, uploads: Uploads, output: str, *writers: Callable[[DataFrame, str], None]) -> str:
+def publish_source_view(spark: SparkSession, uploads: Uploads, output: str) -> DataFrame:
+    """Store the detail lines with every column of the files, offer them as the view `crimes`, and return them.
+
+    Columns have the headers of the files, so SQL that was written for those runs unchanged. The stored rows also
+    have `file_id` and `line_no`. Numbers that cannot be read are null there and listed in `unreadable`.
+    """
+    lines = _lines(spark, uploads)
+    found = [row[0] for row in collect_small(accepted_headers(lines), MAX_SOURCE_COLUMNS, "the list of headers")]
+    # Known headers go first, so that it is never one of them that has to be numbered.
+    known = [header for header in (*SOURCE_HEADERS.values(), *LONG_COLUMNS) if header in found]
+    headers = known + sorted(set(found) - set(known))
+
+    def write(checked: DataFrame, folder: str) -> None:
+        parts = zip(source_rows(checked, headers), (ROWS, UNREADABLE))
+        side_by_side(spark, [partial(write_parquet, rows, files.join(folder, name)) for rows, name in parts])
+
+    return open_source_view(spark, process(spark, lines, output, write, more_headers=headers))
+
+
+def open_source_view(spark: SparkSession, location: str) -> DataFrame:
+    """Offer the rows that `publish_source_view` stored as the view `crimes` in this session, and return them."""
+    rows = read_parquet(spark, require(spark, location, "source rows", ROWS))
+    register_crimes_view(rows.drop("file_id", "line_no"))
+    return rows
+
+
+def store_records(spark: SparkSession, uploads: Uploads, output: str) -> DataFrame:
+    """Read whole files tolerantly, quarantine the broken records, and store and return all records."""
+    lines = _lines(spark, uploads)
+    with Versions(spark, output).create() as folder:
+        write_parquet(read_records(lines), files.join(folder, RECORDS))
+        records = read_parquet(spark, files.join(folder, RECORDS))
+        write_parquet(quarantined_records(lines, records), files.join(folder, QUARANTINE))
+    return records.where(F.col("part") == 0).drop("part", "text")
+
+
+def process(
+    spark: SparkSession,
+    uploads: Uploads,
+    output: str,
+    *writers: Callable[[DataFrame, str], None],
+    more_headers: Sequence[str] = (),
+) -> str:
     """Parse the lines once, and publish the file report, the quarantine and the writers' output together."""
-    checked = check_lines(uploads if isinstance(uploads, DataFrame) else read_lines(spark, uploads))
+    checked = check_lines(_lines(spark, uploads), more_headers)
     checked = checkpoint(checked if writers else checked.drop("cells", "places"))
     with Versions(spark, output).create() as folder:
         side_by_side(
@@ -81,3 +138,7 @@ def _process(spark: SparkSession, uploads: Uploads, output: str, *writers: Calla
             ],
         )
     return folder
+
+
+def _lines(spark: SparkSession, uploads: Uploads) -> DataFrame:
+    return uploads if isinstance(uploads, DataFrame) else read_lines(spark, uploads)

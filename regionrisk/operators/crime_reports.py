@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from regionrisk.operators.features import detail_rows
 from regionrisk.operators.skew import top_rows
-from regionrisk.schema import KEYS, MEASURES
+from regionrisk.schema import KEYS, LONG_COLUMNS, MEASURES
 
 
 def crimes(returns: DataFrame) -> DataFrame:
-    """The rows behind the reports and the SQL view: names, year and measures of every detail row."""
-    return detail_rows(returns).select(*KEYS, "year", *MEASURES)
+    """The rows behind the reports and the SQL view: every detail row's names, and what it has of year and counts."""
+    present = [column for column in ("year", *MEASURES, *LONG_COLUMNS) if column in returns.columns]
+    return detail_rows(returns).select(*KEYS, *present)
 
 
 def yearly_top_states(rows: DataFrame, places: int = 3) -> DataFrame:

@@ -42,16 +42,16 @@ def feature_entries(entries: DataFrame, features: Sequence[str] = FEATURES) -> D
     return entries.where(is_feature_entry(features) & is_detail())
 
 
-def feature_rows(counts: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The detail rows of either layout as keys and feature columns, not yet summed."""
+def feature_rows(counts: DataFrame, features: Sequence[str] = FEATURES, keep: Sequence[str] = ()) -> DataFrame:
+    """The detail rows of either layout as keys, the columns to `keep` and feature columns, not yet summed."""
     if not is_long(counts):
         require_columns(counts, (*KEYS, *features), "the table of wide counts")
-        return detail_rows(counts).select(*KEYS, *features)
+        return detail_rows(counts).select(*KEYS, *keep, *features)
     require_columns(counts, KEYS, "the table of long counts")
     crime_type, count = canonical_crime_type(), F.col("crime_count")
     # Conditional columns pivot within the one aggregation that follows; `pivot` would shuffle twice.
     columns = [F.when(crime_type == _crime_type(feature), count).alias(feature) for feature in features]
-    return feature_entries(counts, features).select(*KEYS, *columns)
+    return feature_entries(counts, features).select(*KEYS, *keep, *columns)
 
 
 def with_canonical_state(rows: DataFrame) -> DataFrame:

@@ -1,37 +1,48 @@
 """Uploaded CSV files, given as numbered lines, each file read by its own header."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionrisk.functions.csv_records import cell_value, record_cells, whole_number, without_byte_order_mark
-from regionrisk.functions.names import canonical_crime_type
+from regionrisk.functions.names import canonical_crime_type, is_detail
 from regionrisk.functions.text import or_empty
-from regionrisk.schema import FEATURES, KEYS, LONG_COLUMNS, MEASURES, SOURCE_HEADERS
+from regionrisk.schema import (
+    FEATURES,
+    HEADER,
+    KEYS,
+    LONG_COLUMNS,
+    MEASURES,
+    NUMBER_TYPES,
+    SOURCE_HEADERS,
+    distinct_names,
+)
 
 LINES_PER_BLOCK = 4096
 
 _HEADERS = {**SOURCE_HEADERS, **{column: column for column in LONG_COLUMNS}}
 _COLUMNS = list(_HEADERS)
+_ORIGIN = ("file_id", "line_no")
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, more_headers: Sequence[str] = ()) -> DataFrame:
     """Check every line against the header of its file.
 
     `status` is header, blank, bad or good. A bad line keeps its text and gets a `reason`. A good one gets
-    its `cells`, and in `places` where each known column stands among them. A file's header is copied to
-    each block of its lines, so a bulk file is shared out among tasks.
+    its `cells`, and in `places` where each known column, and then each of `more_headers`, stands among them.
+    A file's header is copied to each block of its lines, so a bulk file is shared out among tasks.
     """
     blocked = lines.withColumn("block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
     is_header = F.col("line_no") == 1
-    headers = lines.where(is_header).select("file_id", record_cells(without_byte_order_mark("line")).alias("header"))
-    blocks = _with_layout(blocked.select("file_id", "block").distinct().join(headers, "file_id", "left"))
+    blocks = blocked.select("file_id", "block").distinct().join(_headers(lines), "file_id", "left")
+    blocks = _with_layout(blocks, more_headers)
     parsed = blocked.join(blocks, ["file_id", "block"], "left").withColumn("cells", record_cells(F.col("line")))
 
     is_blank, is_rejected = or_empty("line") == "", F.col("layout") == "rejected"
+    file_fault = F.col("fault") if "fault" in lines.columns else F.lit(None)
     reason = (
-        F.when(is_header & is_rejected, "unusable_header")
+        F.when(is_header & is_rejected, F.coalesce(file_fault, F.lit("unusable_header")))
         .when(is_header | is_blank, None)
         .when(is_rejected, "rejected_file")
         .when(F.isnull("cells"), "broken_quoting")
@@ -42,11 +53,22 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("reason", reason)
         .withColumns({"status": status, "line": F.when(F.isnotnull("reason"), F.col("line"))})
-        .drop("block", "header")
+        .drop("block", "header", "fault")
     )
 
 
-def _with_layout(files: DataFrame) -> DataFrame:
+def accepted_headers(lines: DataFrame) -> DataFrame:
+    """Every distinct, non-empty header name of the files that have a layout."""
+    accepted = _with_layout(_headers(lines)).where(F.col("layout") != "rejected")
+    return accepted.select(F.explode(F.array_remove("header", ""))).distinct()
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    first_lines = lines.where(F.col("line_no") == 1)
+    return first_lines.select("file_id", record_cells(without_byte_order_mark("line")).alias("header"))
+
+
+def _with_layout(files: DataFrame, more_headers: Sequence[str] = ()) -> DataFrame:
     """Add what the `header` says. A rejected file's `missing_columns` are those of the layout that it is closer to."""
     nothing = F.array().cast("array<string>")
 
@@ -56,7 +78,7 @@ def _with_layout(files: DataFrame) -> DataFrame:
     for_long, for_wide = lacking((*KEYS, *LONG_COLUMNS)), lacking((*KEYS, *FEATURES))
     is_long, is_wide = F.size(for_long) == 0, F.size(for_wide) == 0
     looks_long = F.size(lacking(LONG_COLUMNS)) / len(LONG_COLUMNS) < F.size(lacking(FEATURES)) / len(FEATURES)
-    places = F.transform(F.lit(list(_HEADERS.values())), lambda name: F.array_position("header", name) - 1)
+    places = F.transform(F.lit([*_HEADERS.values(), *more_headers]), lambda name: F.array_position("header", name) - 1)
     return files.withColumns(
         {
             "layout": F.when(is_long, "long").when(is_wide, "wide").otherwise("rejected"),
@@ -104,14 +126,44 @@ def typed_counts(checked: DataFrame) -> DataFrame:
 
 
 def wide_features(checked: DataFrame) -> DataFrame:
-    """The good lines that count a feature, in the wide layout: one row per line."""
+    """The good lines that count a feature, in the wide layout: one row per line, with its file and year."""
     is_wide, crime_type = F.col("layout") == "wide", F.col("crime_type")
     texts = {
         name: F.when(is_wide, F.col(name)).when(crime_type == _HEADERS[name], F.col("crime_count")) for name in FEATURES
     }
     counts_a_feature = is_wide | crime_type.isin(*map(_HEADERS.get, FEATURES))
-    lines = _good_cells(checked, "crime_count", *FEATURES).where(counts_a_feature)
-    return lines.withColumns(texts).select(*KEYS, *[whole_number(F.col(name)).alias(name) for name in FEATURES])
+    lines = _good_cells(checked, "year", "crime_count", *FEATURES).where(counts_a_feature)
+    numbers = [whole_number(F.col(name)).alias(name) for name in ("year", *FEATURES)]
+    return lines.withColumns(texts).select("file_id", *KEYS, *numbers).withColumn("year", F.col("year").cast("int"))
+
+
+def source_rows(checked: DataFrame, headers: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The good detail lines with a column for each of `headers`, and the numbers in them that cannot be read.
+
+    The lines must have been checked with these `headers`. Years and counts become numbers and all else stays text.
+    SQL ignores case, so a header that differs only in case from an earlier one is numbered in the column's name.
+    """
+    lines = _good_cells(checked).where(is_detail())
+    texts = {header: _cell(F.get("places", index)) for index, header in enumerate(headers, len(_HEADERS))}
+    types = {_HEADERS[column]: kind for column, kind in NUMBER_TYPES.items()}
+    numbers = {header: whole_number(text).cast(types[header]) for header, text in texts.items() if header in types}
+    names = distinct_names([*_ORIGIN, *headers])[len(_ORIGIN) :]
+    columns = [numbers.get(own, texts[own]).alias(name, metadata={HEADER: own}) for name, own in zip(names, headers)]
+    unreadable = {header: F.when(F.isnull(number), texts[header]) for header, number in numbers.items()}
+    return lines.select(*_ORIGIN, *columns), _cells_by_header(lines, unreadable)
+
+
+def source_cells(rows: DataFrame) -> DataFrame:
+    """One row for each cell of `source_rows` that is not null, with its `header` in the file and its text."""
+    headers = [field.metadata[HEADER] for field in rows.schema[len(_ORIGIN) :]]
+    names = [f"cell_{index}" for index in range(len(headers))]
+    return _cells_by_header(rows.toDF(*_ORIGIN, *names), dict(zip(headers, map(F.col, names))))
+
+
+def _cells_by_header(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    cells = F.array(*[F.struct(F.lit(name), value.cast("string").alias("value")) for name, value in values.items()])
+    listed = rows.select(*_ORIGIN, F.inline(cells.cast("array<struct<header string, value string>>")))
+    return listed.where(F.isnotnull("value"))
 
 
 def _good_cells(checked: DataFrame, *columns: str) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Bringing the service up."""
+"""Bringing the service up, and moving it on to a new release."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from regionrisk.jobs.release import FOLLOWER, LEAD, start
+from regionrisk.jobs.release import FOLLOWER, LEAD, level_changes, republish, start
+from regionrisk.plans.preparation import LATEST_DELIVERY_FROM
 from regionrisk.sources import files
-from regionrisk.sources.inputs import table_location
+from regionrisk.sources.inputs import read_table, table_location
 from regionrisk.sources.scratch import new_folder
 
 
@@ -14,3 +18,14 @@ def startup_build_and_publish(spark: SparkSession, tables: str, output: str | No
     shared = files.join(output, "shared")
     start(spark, LEAD, shared, source=table_location(tables, "crimes_wide"), builds=files.join(output, "builds"))
     return start(spark, FOLLOWER, shared).summary()
+
+
+def refresh_retrain_republish(
+    spark: SparkSession, tables: str, output: str | None = None, delivered_from: datetime = LATEST_DELIVERY_FROM
+) -> DataFrame:
+    """Release the returns received before `delivered_from`, deliver the later ones, and compare the two releases."""
+    output = output or new_folder(spark, "releases")
+    shared = files.join(output, "shared")
+    returns, is_new = read_table(spark, tables, "crimes_wide"), F.col("received_at") >= delivered_from
+    start(spark, LEAD, shared, source=returns.where(~is_new), builds=files.join(output, "builds"))
+    return level_changes(*republish(shared, returns.where(is_new), "latest-returns"))

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regionrisk.jobs.history import consolidate
 from regionrisk.jobs.upload_report import report_from_uploads
-from regionrisk.jobs.uploads import ingest, prepare_from_uploads, validate
+from regionrisk.jobs.uploads import ingest, prepare_from_uploads, publish_source_view, store_records, validate
+from regionrisk.operators.uploads import source_cells
 from regionrisk.sources.inputs import read_table
 from regionrisk.sources.matrix_csv import read_matrix
 from regionrisk.sources.scratch import new_folder
@@ -30,3 +32,20 @@ def csv_to_state_risk(spark: SparkSession, tables: str, output: str | None = Non
     """Prepare the files, train the tiers on them, and rate every registered state."""
     lines, registry = read_table(spark, tables, "csv_lines"), read_table(spark, tables, "state_registry")
     return report_from_uploads(spark, lines, registry, output or new_folder(spark, "upload-report"))
+
+
+def read_csv_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Every record of the files read as wholes, so that a quoted cell may span lines, with its cells as numbers too."""
+    return store_records(spark, read_table(spark, tables, "csv_lines"), output or new_folder(spark, "records"))
+
+
+def source_crimes_view(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Offer the files as the view `crimes` under their own headers, and list the stored cells with their origin."""
+    lines = read_table(spark, tables, "csv_lines")
+    return source_cells(publish_source_view(spark, lines, output or new_folder(spark, "source-view")))
+
+
+def consolidate_crime_sources(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """One history per district: the yearly returns, their gaps filled from the tallies and then from the uploads."""
+    sources = [read_table(spark, tables, name) for name in ("crimes_wide", "crimes_long", "csv_lines")]
+    return consolidate(*sources, output or new_folder(spark, "history"))

@@ -2,6 +2,7 @@
 
 from regionrisk.plans import common_sql as sql
 from regionrisk.plans.preparation_sql import pivoted
+from regionrisk.plans.trends_sql import DISTRICT_YEAR_PANEL
 
 _CELL = '(?:"(?:[^"]|"")*"|[^",]*)'
 _MEASURE_HEADERS = f"['MURDER', 'RAPE', 'DOWRY DEATHS'] || {sql.FEATURE_HEADERS} || ['TOTAL IPC CRIMES']"
@@ -55,3 +56,32 @@ SELECT file_id, line_no, {_cell("'STATE/UT'")} AS state, {_cell("'DISTRICT'")} A
 FROM (SELECT *, {_cell("'YEAR'")} AS year_cell, {_cell("count_header")} AS count_cell FROM counts)"""
 
 PREPARE_FEATURES_FROM_CSV = pivoted(INGEST_CSV_COUNTS)
+
+SOURCE_CRIMES_VIEW = f"""
+WITH good AS MATERIALIZED (SELECT *, {_cell("'DISTRICT'")} AS district FROM ({_CHECKED_LINES}) WHERE status = 'good'),
+named AS (SELECT *, unnest(list_distinct(header_cells)) AS header FROM good WHERE {sql.IS_DETAIL})
+SELECT * FROM (
+    SELECT file_id, line_no, header,
+           CASE WHEN list_contains(['YEAR', 'crime_count'] || {_MEASURE_HEADERS}, header)
+                THEN {_number(_cell("header"))}::VARCHAR ELSE {_cell("header")} END AS value
+    FROM named WHERE header <> ''
+) WHERE value IS NOT NULL"""
+
+
+def _yearly_sums(entries: str) -> str:
+    counted = f"coalesce(sum(crime_count) FILTER ({sql.CRIME_TYPE} = {sql.FEATURE_HEADERS}[{{i}}]), 0)::BIGINT AS {{c}}"
+    wanted = f"SELECT * FROM ({entries}) WHERE {sql.IS_DETAIL} AND {sql.IS_FEATURE_ENTRY}"
+    return f"""
+SELECT state, district, year, file_id, {sql.each(counted)}
+FROM ({sql.with_names(sql.with_state_name(wanted))}) WHERE year BETWEEN 2001 AND 2013 GROUP BY ALL"""
+
+
+CONSOLIDATE_CRIME_SOURCES = f"""
+SELECT state, district, year, source, {sql.FEATURES} FROM (
+    SELECT *, 'wide' AS source FROM ({DISTRICT_YEAR_PANEL})
+    UNION ALL BY NAME
+    SELECT *, 'long' AS source FROM ({_yearly_sums("SELECT DISTINCT *, 0 AS file_id FROM crimes_long")})
+    UNION ALL BY NAME
+    SELECT *, 'csv' AS source FROM ({_yearly_sums(INGEST_CSV_COUNTS)})
+) QUALIFY row_number() OVER (
+    PARTITION BY state, district, year ORDER BY list_position(['wide', 'long', 'csv'], source), file_id DESC) = 1"""

@@ -1,9 +1,11 @@
 """Column names, their CSV headers, and the declared schemas of the input tables."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from regionrisk.errors import InvalidInputError
 
@@ -30,6 +32,14 @@ SOURCE_HEADERS = {
 }
 _COLUMN_OF_HEADER = {header: column for column, header in SOURCE_HEADERS.items()}
 
+NUMBER_TYPES = {"year": "int", "crime_count": "bigint", **dict.fromkeys(MEASURES, "bigint")}
+
+# The entry of a column's metadata that remembers its header in the source.
+HEADER = "header"
+
+# Every distinct header name becomes a column.
+MAX_SOURCE_COLUMNS = 2000
+
 
 def typed(columns: Iterable[str], data_type: str) -> str:
     """DDL text that gives each of `columns` the same type."""
@@ -64,13 +74,28 @@ def column_name(header: str) -> str:
 
 
 def with_column_names(rows: DataFrame) -> DataFrame:
-    """Rename CSV headers to column names."""
-    return rows.toDF(*[column_name(header) for header in rows.columns])
+    """Rename CSV headers to column names. A column with an unknown header remembers it."""
+    renamed = rows.toDF(*map(column_name, rows.columns))
+    unknown = {column_name(header): header for header in rows.columns if header not in _COLUMN_OF_HEADER}
+    noted = {name: F.col(name).alias(name, metadata={HEADER: own}) for name, own in unknown.items() if name != own}
+    return renamed.select(*[noted.get(name, name) for name in renamed.columns]) if noted else renamed
 
 
 def with_source_headers(rows: DataFrame) -> DataFrame:
     """Rename columns to their CSV headers."""
-    return rows.toDF(*[SOURCE_HEADERS.get(column, column) for column in rows.columns])
+    return rows.toDF(*[SOURCE_HEADERS.get(field.name, field.metadata.get(HEADER, field.name)) for field in rows.schema])
+
+
+def distinct_names(names: Iterable[str], fold: Callable[[str], str] = str.lower) -> list[str]:
+    """The names, with `_2`, `_3` and so on after each that repeats an earlier one; by default in any case."""
+    names = list(names)
+    given, distinct = set(map(fold, names)), {}
+    for name in names:
+        if fold(name) in distinct:
+            numbered = (f"{name}_{number}" for number in count(2))
+            name = next(other for other in numbered if fold(other) not in given and fold(other) not in distinct)
+        distinct[fold(name)] = name
+    return list(distinct.values())
 
 
 def feature_columns(matrix: DataFrame) -> tuple[str, ...]:

@@ -1,4 +1,7 @@
-"""A folder of uploaded CSV files as numbered lines of text."""
+"""A CSV file, or a folder of them, as numbered lines of text."""
+
+from collections.abc import Iterator
+from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,18 +9,34 @@ from pyspark.sql import functions as F
 from regionrisk.errors import MissingInputError
 from regionrisk.functions.measures import or_zero
 from regionrisk.sources import files
+from regionrisk.sources.inputs import literal_table
 from regionrisk.sources.scratch import checkpoint
 
+_CSV_ENDINGS = (".csv", ".csv.gz")
+_CSV_PATTERN = "*.[cC][sS][vV]{,.gz}"
+
+
+def is_csv_name(name: str) -> bool:
+    """Whether a file of this name holds CSV."""
+    return name.lower().endswith(_CSV_ENDINGS)
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = "*.{csv,CSV,csv.gz}") -> DataFrame:
-    """Every line of the matching files below `folder`, as `file_id` (the file's path), `line_no` and `line`.
 
-    A large file is read in splits by many tasks. Each numbers its own lines, and the line counts of
-    the earlier splits turn those into numbers within the file.
+def read_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every line of a file, or of the CSV files below a folder, as `file_id` (its path), `line_no` and `line`.
+
+    No file goes unmentioned. One without lines has a null line 1 with the `fault` `empty_file`. So has one that
+    Spark does not open, with `hidden_file`: a name in its path starts with `_` or `.`, as those of unfinished files do.
     """
-    if not files.exists(spark, folder):
-        raise MissingInputError(f"CSV uploads not found at {folder}")
-    texts = spark.read.text(str(folder), pathGlobFilter=pattern, recursiveFileLookup=True)
+    location = str(location)
+    if not files.exists(spark, location):
+        raise MissingInputError(f"CSV uploads not found at {location}")
+    pattern = None if files.is_file(spark, location) else _CSV_PATTERN
+    texts = spark.read.text(location, pathGlobFilter=pattern, recursiveFileLookup=True)
+    opened = {unquote(urlsplit(uri).path) for uri in texts.inputFiles()}
+    listed = literal_table(spark, _csv_files(spark, location, opened), "file_id string, fault string")
+
+    # A large file is read in splits by many tasks. Each numbers its own lines, and the line counts of the
+    # earlier splits turn those into numbers within the file.
     lines = checkpoint(
         texts.select(
             F.col("_metadata.file_path").alias("file_id"),
@@ -30,6 +49,26 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*.{csv,CSV,csv.
     earlier = Window.partitionBy("file_id").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     shift = or_zero(F.sum("lines").over(earlier)) + 1 - F.col("first")
     shifts = splits.select("file_id", "split", shift.alias("shift"))
-    return lines.join(shifts, ["file_id", "split"]).select(
+    numbered = lines.join(shifts, ["file_id", "split"]).select(
         "file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
     )
+
+    path = F.url_decode(F.replace(F.parse_url("file_id", F.lit("PATH")), F.lit("+"), F.lit("%2B"))).alias("path")
+    unread = listed.select("*", path).join(splits.select(path), "path", "anti")
+    return numbered.unionByName(unread.select("file_id", F.lit(1).alias("line_no"), "fault"), allowMissingColumns=True)
+
+
+def _csv_files(spark: SparkSession, location: str, opened: set[str]) -> Iterator[tuple[str, str]]:
+    """The URI of every CSV file at the location, and its fault should it give no lines."""
+
+    def walk(place: str, uri: str, wanted: bool) -> Iterator[tuple[str, str]]:
+        if unquote(urlsplit(uri).path) in opened:
+            yield uri, "empty_file"
+        elif wanted and files.is_file(spark, place):
+            yield uri, "hidden_file"
+        else:
+            for name in files.list_names(spark, place):
+                yield from walk(files.join(place, name), files.join(uri, quote(name, "=+,()")), is_csv_name(name))
+
+    filesystem, path = files.resolve(spark, location)
+    return walk(location, filesystem.makeQualified(path).toUri().toString().replace(":///", ":/", 1), True)

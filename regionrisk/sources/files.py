@@ -74,3 +74,13 @@ def read_text(spark: SparkSession, location: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def read_start(spark: SparkSession, location: str, length: int) -> bytes:
+    """The first bytes of a file."""
+    filesystem, path = resolve(spark, location)
+    stream = filesystem.open(path)
+    try:
+        return bytes(stream.readNBytes(length))
+    finally:
+        stream.close()

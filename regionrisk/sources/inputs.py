@@ -1,21 +1,17 @@
-"""The raw inputs: named Parquet tables, and crime counts as Parquet or CSV."""
+"""The raw inputs: named Parquet tables, and small tables on their way to and from Python."""
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from regionrisk.errors import InvalidInputError, MissingInputError
-from regionrisk.functions.csv_records import cell_value, whole_number
 from regionrisk.rules import REGISTERED_STATES
-from regionrisk.schema import MEASURES, TABLE_SCHEMAS, with_column_names
+from regionrisk.schema import TABLE_SCHEMAS
 from regionrisk.sources import files
 
-_NUMBER_TYPES = {"year": "int", "crime_count": "bigint", **dict.fromkeys(MEASURES, "bigint")}
-
 
 def table_location(tables: str, name: str) -> str:
     """Where the table `name` lies in the folder `tables`."""
@@ -35,32 +31,6 @@ def read_registry(spark: SparkSession, location: str | None = None) -> DataFrame
     return spark.read.parquet(_existing(spark, location, "state registry")).select("state").distinct()
 
 
-def read_counts(spark: SparkSession, location: str) -> DataFrame:
-    """Crime counts in either layout, with whatever columns the source has.
-
-    A location that ends in `.csv` is a file, or a folder of files with the same header; any other is
-    Parquet. A CSV count that is not a whole number is read as missing. Files that have headers of their own,
-    or whose faults must be reported, go through `regionrisk.jobs.uploads` instead.
-    """
-    location = _existing(spark, location, "crime counts")
-    if not location.lower().rstrip("/").endswith((".csv", ".csv.gz")):
-        return with_column_names(spark.read.parquet(location))
-    texts = with_column_names(read_csv_text(spark, location))
-    return texts.withColumns(
-        {
-            name: whole_number(F.col(name)).cast(_NUMBER_TYPES[name])
-            if name in _NUMBER_TYPES
-            else cell_value(F.col(name))
-            for name in texts.columns
-        }
-    )
-
-
-def read_csv_text(spark: SparkSession, location: str) -> DataFrame:
-    """A CSV source as it stands: its own headers, every column a string. A file with another header fails."""
-    return spark.read.csv(location, header=True, escape='"', enforceSchema=False)
-
-
 def _existing(spark: SparkSession, location: str, what: str) -> str:
     if not files.exists(spark, location):
         raise MissingInputError(f"{what} not found at {location}")

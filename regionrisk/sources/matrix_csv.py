@@ -1,4 +1,4 @@
-"""The training matrix as CSV under the source headers, written so that every name reads back unchanged."""
+"""The stored training matrix. It is written as CSV under the source headers, and every name reads back unchanged."""
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +7,13 @@ from regionrisk.functions.measures import or_zero
 from regionrisk.functions.text import or_empty
 from regionrisk.schema import KEYS, MEASURES, feature_columns, require_columns, with_column_names, with_source_headers
 from regionrisk.sources import files, versions
+from regionrisk.sources.tables import KeyedTable, is_parquet, read_parquet
 
 MATRIX_FOLDER = "matrix"
 
+# What the latest delivery did to a row of a refreshed matrix. It is no feature.
+CHANGE = "change"
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -23,16 +27,26 @@ ROWS_PER_FILE = 1_000_000
 
 
 def write_matrix(matrix: DataFrame, folder: str) -> int:
-    """Write the matrix to a new folder and return the number of districts, counted in the same pass."""
+    """Write the matrix to a folder that has none and return the number of districts, counted in the same pass."""
     written = Observation()
     counted = with_source_headers(matrix).observe(written, F.count("*").alias("districts"))
-    counted.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+    counted.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(folder, mode="append")
     return written.get["districts"]
 
 
 def read_matrix(spark: SparkSession, location: str) -> DataFrame:
-    """Read a stored matrix, or a single CSV file of the same shape. Every non-key column is a feature."""
+    """Read a matrix however it was stored: prepared, refreshed, kept by a stream, or as a single CSV file.
+
+    The location may also be the output of a job that has a matrix among its results. Every non-key column
+    is a feature.
+    """
+    if MATRIX_FOLDER in files.list_names(spark, location):
+        return read_matrix(spark, files.join(location, MATRIX_FOLDER))
+    if KeyedTable.is_at(spark, location):
+        return KeyedTable(spark, location, KEYS).read()
     path = versions.require(spark, location, "training matrix", MATRIX_FOLDER)
+    if is_parquet(spark, path):
+        return read_parquet(spark, path).drop(CHANGE)
     # Guessing the line end would rewrite carriage returns inside names, so only a foreign file is left to it.
     line_end = {} if files.is_file(spark, path) else {"lineSep": "\n"}
     texts = with_column_names(spark.read.options(**_DIALECT, **line_end, multiLine=True).csv(path))

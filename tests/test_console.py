@@ -61,3 +61,8 @@ def test_the_logged_statements_get_the_answers_that_duckdb_gives(spark, tables):
             expected, records = connection.sql(text).to_arrow_table().to_pylist(), json.loads(answer.records)
             assert answer.row_count == len(records) == min(len(expected), 50)
             assert all(record in expected for record in records)
+
+
+def test_columns_with_the_same_name_are_all_kept(spark):
+    answer = run_statement(spark, "SELECT 1 AS a, 2 AS a, 3 AS a_2, 4 AS A")
+    assert json.loads(answer.records) == [{"a": 1, "a_3": 2, "a_2": 3, "A": 4}]

@@ -4,8 +4,11 @@ import pytest
 
 from regionrisk.errors import InvalidInputError, MissingInputError
 from regionrisk.jobs.prepare import prepare, refresh_matrix
+from regionrisk.jobs.reporting import load_store
 from regionrisk.jobs.returns import ReturnsStore, publish_crimes, validate_returns
+from regionrisk.jobs.train import train
 from regionrisk.operators.features import merge_districts, reporting_matrix, training_matrix
+from regionrisk.plans.uploads import consolidate_crime_sources
 from regionrisk.schema import FEATURES, KEYS, MEASURES, SOURCE_HEADERS
 from regionrisk.sources.inputs import read_table
 from regionrisk.sources.matrix_csv import read_matrix
@@ -120,3 +123,20 @@ def test_publishing_again_replaces_the_view(spark, tmp_path):
     for year in (2005, None):
         publish_crimes(table(spark, "crimes_wide", [a_return("goa ", "A", year)] * 2), tmp_path)
         assert rows_of(spark.sql("SELECT state, year FROM crimes")) == [("goa ", year)] * 2
+
+
+def test_a_prepared_matrix_can_be_refreshed_trained_and_loaded(spark, tables, tmp_path):
+    returns, matrix, tiers = read_table(spark, tables, "crimes_wide"), tmp_path / "matrix", tmp_path / "tiers"
+    returns.where("received_at < '2010-01-01'").write.parquet(str(tmp_path / "early"))
+    for _ in range(2):
+        prepare(spark, tmp_path / "early", matrix)
+        refresh_matrix(returns.where("received_at >= '2010-01-01'"), "later", matrix)
+        assert rows_of(read_matrix(spark, matrix)) == rows_of(training_matrix(returns))
+    assert train(spark, matrix, tiers).scaling.features == FEATURES
+    store = load_store(spark, tmp_path / "store", matrix, tiers, tiers)
+    assert rows_of(store.matrix) == rows_of(reporting_matrix(returns))
+
+
+def test_the_combined_history_leaves_a_matrix_for_training(spark, data_root, tmp_path):
+    history = consolidate_crime_sources(spark, str(data_root / "sf0.001"), tmp_path)
+    assert rows_of(read_matrix(spark, tmp_path)) == rows_of(history.groupBy(*KEYS).sum(*FEATURES))

@@ -1,14 +1,16 @@
+import shutil
 from pathlib import Path
 
 import pytest
 
 from regionrisk.errors import InvalidInputError, MissingInputError, TooFewDistrictsError
-from regionrisk.jobs.release import FOLLOWER, LEAD, start
+from regionrisk.jobs.release import FOLLOWER, LEAD, RETURNS_FOLDER, level_changes, republish, start
 from regionrisk.plans.common_sql import TOTAL
 from regionrisk.plans.preparation_sql import PREPARE_FEATURES_WIDE
-from regionrisk.plans.service import startup_build_and_publish
-from regionrisk.rules import HIGH
+from regionrisk.plans.service import refresh_retrain_republish, startup_build_and_publish
+from regionrisk.rules import HIGH, LOW, MEDIUM
 from regionrisk.sources.models import MODEL_FILE
+from regionrisk.sources.risk_file import RISK_FOLDER
 from regionrisk.sources.versions import Versions
 from tests.helpers import a_return, duck, rows_of, stopped_before_publishing, table
 
@@ -86,3 +88,62 @@ def test_the_release_covers_the_whole_matrix(spark, tables):
     assert rows_of(summary, "state", "districts", "feature_total") == sorted(expected.fetchall())
     assert summary.where("high + medium + low <> districts").isEmpty()
     assert all(summary.groupBy().sum("high", "medium", "low").first())
+
+
+@pytest.mark.parametrize("artifact", [RETURNS_FOLDER, RISK_FOLDER])
+def test_a_damaged_release_is_published_again_without_training(spark, tmp_path, lead, artifact):
+    shutil.rmtree(Path(lead().folder) / artifact)
+    with pytest.raises(MissingInputError, match="no release"):
+        follow(spark, tmp_path)
+    assert lead().returns().count() == 3
+    assert len(Versions(spark, tmp_path / "builds").finished()) == 1
+
+
+@pytest.mark.parametrize(
+    ("header", "before_count", "count_header"),
+    [
+        ("HURT/GREVIOUS HURT,OTHER THEFT,AUTO THEFT,BURGLARY,THEFT", "0,0,0,0", "THEFT"),
+        ("crime_type,crime_count", "THEFT", "crime_count"),
+    ],
+    ids=["five features", "long"],
+)
+def test_a_follower_offers_whatever_columns_the_returns_have(spark, tmp_path, header, before_count, count_header):
+    lines = [f"Goa,D{theft},7,{before_count},{theft}" for theft in (10, 100, 1000)]
+    (tmp_path / "counts.csv").write_text("\n".join([f"STATE/UT,DISTRICT,NO. OF POSTS,{header}", *lines]))
+    start(spark, LEAD, tmp_path / "shared", tmp_path / "counts.csv", tmp_path / "builds")
+    follow(spark, tmp_path).load(tmp_path / "store")
+    assert spark.table("crimes").count() == 3
+    follow(spark, tmp_path).load(tmp_path / "store", source_headers=True)
+    sums = spark.sql(f"SELECT `STATE/UT`, `NO. OF POSTS`, sum({count_header}) FROM crimes GROUP BY ALL")
+    assert rows_of(sums) == [("Goa", "7", 1110)]
+
+
+def test_a_delivery_is_released_whole_and_once(spark, tmp_path, lead):
+    first, shared = lead(), tmp_path / "shared"
+    delivery = table(spark, "crimes_wide", [a_return("Goa", "d-10", theft=9000), a_return("Goa", "new", theft=90)])
+    levelling = table(spark, "crimes_wide", [a_return("Goa", "d-10", theft=90)])
+    with pytest.raises(TooFewDistrictsError):
+        republish(shared, levelling, "levelling")
+    with stopped_before_publishing("shared"):
+        republish(shared, delivery, "2013")
+    assert follow(spark, tmp_path) == first
+
+    before, after = republish(shared, delivery, "2013")
+    assert rows_of(level_changes(before, after), "district", "theft", "old_level", "risk_level") == [
+        ("d-10", 9010, LOW, HIGH),
+        ("d-100", 100, MEDIUM, LOW),
+        ("d-1000", 1000, HIGH, MEDIUM),
+        ("new", 90, None, LOW),
+    ]
+    assert after.returns().count() == 5 and rows_of(first.summary()) == SUMMARY
+    written = all_files(tmp_path)
+    assert republish(shared, delivery, "2013") == (first, after)
+    assert lead() == after == follow(spark, tmp_path)
+    assert all_files(tmp_path) == written
+
+
+def test_the_second_release_has_the_matrix_of_all_returns(spark, tables):
+    changes = refresh_retrain_republish(spark, tables)
+    expected = duck(tables).sql(PREPARE_FEATURES_WIDE).fetchall()
+    assert rows_of(changes.drop("old_level", "risk_level")) == sorted(expected)
+    assert set(rows_of(changes, "old_level")) == {(None,), *rows_of(changes, "risk_level")}
