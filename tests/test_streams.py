@@ -1,17 +1,20 @@
 import os
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from regionrisk.jobs.train import read_labels, train
 from regionrisk.plans import streams_sql
 from regionrisk.plans.districts_sql import PROFILES
 from regionrisk.schema import FEATURES, KEYS
 from regionrisk.sources.inputs import read_table
 from regionrisk.sources.models import read_model
+from regionrisk.sources.versions import Versions
 from regionrisk.streaming.alerts import BandAlertStream
-from regionrisk.streaming.backfill import backfill
+from regionrisk.streaming.backfill import MIN_DELIVERIES, backfill, count_deliveries
 from regionrisk.streaming.matrix import HotspotStream, MatrixStream
 from regionrisk.streaming.monthly import MonthlyCountStream
 from regionrisk.streaming.requests import ProfileRequestStream
@@ -35,7 +38,7 @@ def request_stream(spark, location, tables):
     return ProfileRequestStream(spark, location, profiles.select(*KEYS, "risk_level", *FEATURES))
 
 
-@pytest.mark.parametrize(
+every_stream = pytest.mark.parametrize(
     ("make_job", "last_table", "statement"),
     [
         (MatrixStream, "matrix", streams_sql.STREAM_FEATURE_MATRIX),
@@ -47,11 +50,28 @@ def request_stream(spark, location, tables):
     ],
     ids=["matrix", "hotspots", "monthly", "alerts", "state risk", "requests"],
 )
+
+
+def job_and_feed(spark, tables, location, make_job) -> tuple:
+    new_job = partial(make_job, spark, location, *([] if isinstance(make_job, type) else [tables]))
+    history = read_table(spark, tables, "profile_requests" if make_job is request_stream else "crimes_long")
+    return new_job, history, "requested_at" if make_job is request_stream else "received_at"
+
+
+@every_stream
+@pytest.mark.parametrize("batches", [2, 7])
+def test_results_do_not_depend_on_the_cuts(spark, data_root, tmp_path, make_job, last_table, statement, batches):
+    tables = str(data_root / "sf0.001")
+    new_job, history, arrival = job_and_feed(spark, tables, tmp_path, make_job)
+    expected = duck(tables).sql(statement).to_arrow_table()
+    assert_same_table(backfill(new_job(), history, arrival, batches).select(*expected.column_names).toArrow(), expected)
+    assert len(Versions(spark, tmp_path / last_table).finished()) == batches
+
+
+@every_stream
 def test_stops_lose_and_double_nothing(spark, data_root, tmp_path, make_job, last_table, statement):
     tables = str(data_root / "sf0.001")
-    new_job = partial(make_job, spark, tmp_path, *([] if isinstance(make_job, type) else [tables]))
-    history = read_table(spark, tables, "profile_requests" if make_job is request_stream else "crimes_long")
-    arrival = "requested_at" if make_job is request_stream else "received_at"
+    new_job, history, arrival = job_and_feed(spark, tables, tmp_path, make_job)
 
     with stopped_before_publishing(last_table):
         backfill(new_job(), history, arrival)
@@ -150,3 +170,45 @@ def test_a_stream_leaves_the_session_as_it_found_it(spark, tmp_path):
     history = table(spark, "crimes_long", [an_entry("Goa", "A", "THEFT", 1)])
     backfill(MatrixStream(spark, tmp_path), history, "received_at")
     assert spark.conf.getAll == before and not spark.streams.active
+
+
+def test_a_larger_history_gets_more_batches(spark, tables):
+    history, size = read_table(spark, tables, "crimes_long"), Path(tables, "crimes_long.parquet").stat().st_size
+    assert (count_deliveries(history), count_deliveries(history, size // 10 + 1)) == (MIN_DELIVERIES, 10)
+
+
+@pytest.mark.parametrize(
+    ("make_job", "table_name", "total"),
+    [
+        (HotspotStream, "totals", 9001),
+        (BandAlertStream, "standings", 9001),
+        (state_risk_stream, "district_levels", 9100),
+    ],
+)
+def test_a_batch_of_one_district_reads_one_bucket(spark, tables, tmp_path, make_job, table_name, total):
+    job = job_and_feed(spark, tables, tmp_path, make_job)[0]()
+    deliver(job, [an_entry("Goa", f"D{number}", "THEFT", 1) for number in range(100)])
+    stored = getattr(job, table_name)
+    bucket = stored.read_buckets(range(stored.buckets)).where("district = 'D7'").first().bucket
+    others = [path for path in (tmp_path / table_name).rglob("*.parquet") if path.parent.name != f"bucket={bucket}"]
+    # Deliberately corrupted, so that reading any other bucket fails the batch.
+    for path in others:
+        path.write_text("not Parquet")
+    result = deliver(job, [an_entry("Goa", "D7", "THEFT", 9000)])
+    assert others and any(total in row for row in rows_of(result))
+
+
+def test_only_ids_are_remembered_and_a_stop_before_them_doubles_nothing(spark, tmp_path):
+    job, entry = BandAlertStream(spark, tmp_path), an_entry("Goa", "A", "THEFT", 9000)
+    with stopped_before_publishing("seen"):
+        deliver(job, [entry, entry])
+    assert rows_of(deliver(job, [entry]), "band", "running_total") == [(2, 9000)]
+    assert rows_of(job.seen.read()) == [(entry["entry_id"],)]
+
+
+def test_training_reads_the_matrix_that_the_stream_keeps(spark, tmp_path):
+    job = MatrixStream(spark, tmp_path / "live")
+    deliver(job, [an_entry("Goa", name, "THEFT", 1) for name in "ABC"])
+    deliver(job, [an_entry("Goa", "B", "THEFT", 10), an_entry("Goa", "C", "THEFT", 100)])
+    train(spark, tmp_path / "live", tmp_path / "tiers")
+    assert rows_of(read_labels(spark, tmp_path / "tiers"), "theft", "cluster_id") == [(1, 2), (11, 1), (101, 0)]
