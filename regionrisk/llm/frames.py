@@ -1,6 +1,10 @@
 """What the operators share on the Spark side: the identity of a document, and array code as a column."""
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
+from threading import Event
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +18,10 @@ IDENTITY = ("doc", "content")
 # Stands for a null id, so that such a document can be joined and comes last.
 _NO_ID = 2**63 - 1
 
-Kernel = Callable[[pa.Array], pa.Array]
+PORTION = 1 << 20
+
+Batch = pa.Array | pa.RecordBatch
+Kernel = Callable[[Batch], Batch]
 
 
 def whole_text(column: str = "text") -> Column:
@@ -77,24 +84,53 @@ def constant_array(numbers: Iterable[float], element_type: str) -> Column:
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{element_type}>")
 
 
-def in_portions(values: pa.Array, size: int) -> Iterator[tuple[int, int]]:
-    """Ranges of rows with about `size` bytes of strings, or elements of lists, each."""
-    is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
-    lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
-    return portions(bounds_of(lengths.fill_null(0).to_numpy() + 1), size)
-
-
-def kernel_column(values: Column, start: Callable[[], Kernel], result_type: str, portion: int = 1 << 20) -> Column:
-    """Apply array code to a column of strings or lists.
+def kernel_column(values: Column, start: Callable[[], Kernel], result_type: str, portion: int = PORTION) -> Column:
+    """Apply array code to a column of strings, of lists, or of structs with a `text`.
 
     Each task calls `start` once and feeds the kernel that it returns with Arrow arrays of about `portion`
     bytes or elements, so that its working memory does not follow the session's batch size.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kernel = start()
-        for batch in batches:
-            for first, last in in_portions(batch, portion):
-                yield kernel(batch[first:last])
+        return feed(start(), batches, portion)
 
     return F.arrow_udf(run, result_type)(values)
+
+
+def kernel_rows(rows: DataFrame, start: Callable[[], Kernel], schema: str, portion: int = PORTION) -> DataFrame:
+    """Like `kernel_column`, for a kernel that turns rows with a `text` into any number of other rows."""
+    return rows.mapInArrow(lambda batches: feed(start(), batches, portion), schema)
+
+
+def in_portions(batch: Batch, size: int = PORTION) -> Iterator[Batch]:
+    """Slices with about `size` bytes of text, or elements of lists, each."""
+    if isinstance(batch, pa.ListArray | pa.LargeListArray):
+        lengths = batch.value_lengths()
+    elif isinstance(batch, pa.StructArray):
+        lengths = pc.binary_length(batch.field("text"))
+    else:
+        lengths = pc.binary_length(batch["text"] if isinstance(batch, pa.RecordBatch) else batch)
+    return (batch[first:last] for first, last in portions(bounds_of(lengths.fill_null(0).to_numpy() + 1), size))
+
+
+def feed(kernel: Kernel, batches: Iterator[Batch], portion: int, patience: float = 1.0) -> Iterator[Batch]:
+    """The kernel's result for each portion. While a result waits to be sent, one batch per `patience` seconds is read.
+
+    A worker and its JVM share one TCP connection. When large results meet a full input buffer, the acknowledgements
+    for them can be dropped along with the surplus input, and both sides wait for ever unless the worker reads on.
+    """
+    ahead = deque()
+
+    def read_ahead(sent: Event) -> None:
+        while not sent.wait(patience):
+            ahead.extend(islice(batches, 1))
+
+    with ThreadPoolExecutor(1) as pool:
+        while (batch := ahead.popleft() if ahead else next(batches, None)) is not None:
+            for result in map(kernel, in_portions(batch, portion)):
+                reading = pool.submit(read_ahead, sent := Event())
+                try:
+                    yield result
+                finally:
+                    sent.set()
+                reading.result()

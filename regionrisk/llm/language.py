@@ -67,9 +67,9 @@ def train_language_model(
         fold, basis = Folding(LETTERS), _landmark_basis(windows)
         sums = np.zeros((len(windows), len(windows) + len(languages)))
         for batch in batches:
-            for first, last in in_portions(batch["text"], 1 << 20):
-                langs = batch["lang"][first:last].to_pylist()
-                kernel = _mean_over_windows(batch["text"][first:last].to_pylist(), fold, basis)
+            for part in in_portions(batch):
+                langs = part["lang"].to_pylist()
+                kernel = _mean_over_windows(part["text"].to_pylist(), fold, basis)
                 shares = np.array([1 / sizes[lang] / len(sizes) for lang in langs])
                 targets = np.eye(len(languages))[list(map(languages.index, langs))]
                 sums += (kernel.T * shares) @ np.hstack([kernel, targets])

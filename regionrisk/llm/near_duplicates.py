@@ -11,7 +11,6 @@ shingles, which leaves unrelated texts alone. A large family is then compared wi
 what stays outside its main class meets all the rest. None of these steps loses a link between candidates.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +26,8 @@ from regionrisk.llm.frames import (
     doc_id_of,
     identified,
     identity,
-    in_portions,
     kernel_column,
+    kernel_rows,
     unused_name,
     whole_text,
     with_findings,
@@ -160,16 +159,14 @@ def _families(texts: DataFrame, rules: NearRules) -> DataFrame:
     common, their first shared shingle thus starts within the first `1 - threshold` of both. So it is enough to tie
     each node to the least holder of every such shingle. `typicality` says how common a node's shingles are.
     """
+    fold = Folding()
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fold = Folding()
-        for batch in batches:
-            for first, last in in_portions(batch["text"], 1 << 20):
-                hashes, shares, bounds = rules.shingles(batch["text"][first:last], fold)
-                nodes = batch["node"].take(first + owners_of(np.diff(bounds)))
-                yield pa.record_batch({"node": nodes, "shingle": hashes.view(np.int64), "share": shares})
+    def list_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, shares, bounds = rules.shingles(batch["text"], fold)
+        nodes = batch["node"].take(owners_of(np.diff(bounds)))
+        return pa.record_batch({"node": nodes, "shingle": hashes.view(np.int64), "share": shares})
 
-    shingles = texts.select("node", "text").mapInArrow(list_shingles, "node long, shingle long, share double")
+    shingles = kernel_rows(texts.select("node", "text"), lambda: list_shingles, "node long, shingle long, share double")
     spread = shingles.groupBy("shingle").agg(F.ceil(F.log2(F.count("*"))).alias("level"), F.min("node").alias("root"))
     shared = lookup(shingles, spread.where(F.col("level") > 0), ["shingle"])
     steps = shared.groupBy("node", "level", "root").agg(F.sum("share").alias("share"))

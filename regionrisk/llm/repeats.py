@@ -9,7 +9,8 @@ hashed as overlapping pieces. They start where the words themselves decide (Schl
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,16 @@ from pyspark.sql import functions as F
 
 from regionrisk.errors import InvalidInputError
 from regionrisk.llm.arrays import owners_of, ranges, run_bounds, run_starts, span_hashes
-from regionrisk.llm.frames import IDENTITY, identified, identity, in_portions, whole_text, with_findings
+from regionrisk.llm.frames import (
+    IDENTITY,
+    PORTION,
+    identified,
+    identity,
+    kernel_column,
+    kernel_rows,
+    whole_text,
+    with_findings,
+)
 from regionrisk.llm.words import Folding, Words, split_words
 
 # What separates the units of each kind.
@@ -55,28 +65,22 @@ def remove_repeats(
     last = F.lit(float("inf"))
     ranked = F.lit(0.0) if rank is None else F.coalesce(F.nanvl(rank.cast("double"), last), last)
 
-    def hash_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fold = Folding()
-        for batch in batches:
-            for start, end in in_portions(batch["text"], 1 << 21):
-                yield _unit_digests(batch[start:end], fold, breaks, piece_words)
-
-    units = identified(docs, ranked.alias("rank"), whole_text().alias("text")).mapInArrow(hash_units, _UNIT_SCHEMA)
+    hash_units = partial(_unit_digests, fold=Folding(), breaks=breaks, piece_words=piece_words)
+    texts = identified(docs, ranked.alias("rank"), whole_text().alias("text"))
+    units = kernel_rows(texts, lambda: hash_units, _UNIT_SCHEMA, 2 * PORTION)
     place = F.rank().over(Window.partitionBy("digest", "salt").orderBy(*_ORDER, "first"))
     later = units.withColumn("place", place).where((F.col("salt") > 0) | (F.col("place") > 1))
     findings = later.groupBy(*IDENTITY).agg(
         F.collect_set(F.struct("first", "words")).alias("units"), F.sum("words").alias("words")
     )
 
-    @F.arrow_udf(_RESULT_SCHEMA)
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        fold = Folding()
-        for texts, repeated in batches:
-            for start, end in in_portions(texts, 1 << 21):
-                yield _without_repeats(texts[start:end], repeated[start:end], fold, breaks, min_words)
+    cut = partial(_without_repeats, fold=Folding(), breaks=breaks, min_words=min_words)
+
+    def result(finding: Column) -> Column:
+        marked = F.struct(whole_text().alias("text"), finding["units"].alias("units"))
+        return kernel_column(marked, lambda: cut, _RESULT_SCHEMA)
 
-    findings = findings.where(F.col("words") >= min_words)
-    return with_findings(docs, identity(), findings, lambda finding: cut(whole_text(), finding["units"]))
+    return with_findings(docs, identity(), findings.where(F.col("words") >= min_words), result)
 
 
 def _unit_digests(batch: pa.RecordBatch, fold: Folding, breaks: str, piece_words: int | None) -> pa.RecordBatch:
@@ -132,7 +136,8 @@ def _pieces(hashes: np.ndarray, unit_bounds: np.ndarray, size: int | None) -> tu
     return starts, np.minimum(starts + size, unit_ends[starts])
 
 
-def _without_repeats(texts: pa.Array, repeated: pa.Array, fold: Folding, breaks: str, min_words: int) -> pa.Array:
+def _without_repeats(marked: pa.StructArray, fold: Folding, breaks: str, min_words: int) -> pa.Array:
+    texts, repeated = marked.flatten()
     results = []
     for text, units in zip(texts.to_pylist(), repeated):
         spans = _spans(text, units.values, fold, breaks, min_words) if units.is_valid else []
