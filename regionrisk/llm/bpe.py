@@ -5,8 +5,8 @@ Bytes are mapped to the characters in which a byte-level vocabulary is written,
 """
 
 import base64
-import json
 import os
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -29,16 +29,10 @@ _BYTES_PER_CALL = 1 << 14
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A byte-level BPE model, as the JSON text of the `tokenizers` library."""
+    """A byte-level BPE model as the JSON of the `tokenizers` library, and the bytes of each id; null if unused."""
 
     definition: str
-
-    def token_bytes(self) -> pa.Array:
-        """The bytes of each id, found by reversing the byte table; null for an id that is not in use."""
-        byte_of = {ord(character): byte for byte, character in enumerate(byte_characters())}
-        ids = json.loads(self.definition)["model"]["vocab"]
-        spelled = {number: token.translate(byte_of).encode("latin-1") for token, number in ids.items()}
-        return pa.array(map(spelled.get, range(max(spelled) + 1)), pa.binary())
+    token_bytes: pa.Array
 
 
 def read_ranks(path: str) -> Vocabulary:
@@ -57,7 +51,7 @@ def read_ranks(path: str) -> Vocabulary:
         for cut in range(1, len(token))
         if token[:cut] in ranks and token[cut:] in ranks
     ]
-    return Vocabulary(Tokenizer(models.BPE(ranks, merges, ignore_merges=True)).to_str())
+    return Vocabulary(Tokenizer(models.BPE(ranks, merges, ignore_merges=True)).to_str(), _token_bytes(ranks))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = False) -> DataFrame:
@@ -68,22 +62,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = False) -> Da
     is encoded whole, and every row stands alone, so ids may be null or repeated.
     """
     names = ("token_ids", "token_starts", "token_ends") if offsets else ("token_ids",)
-
-    def start() -> Kernel:
-        # Spark already gives every core a task.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(vocabulary.definition)
-        widths = pc.binary_length(vocabulary.token_bytes()).fill_null(0).to_numpy()
-
-        def kernel(texts: pa.Array) -> pa.Array:
-            ids, bounds = _token_ids(texts, tokenizer, widths)
-            columns = (ids, *_character_offsets(texts, widths[ids], bounds)) if offsets else (ids,)
-            return pa.StructArray.from_arrays([as_lists(bounds, column) for column in columns], names)
-
-        return kernel
-
     result_type = ", ".join(f"{name} array<int>" for name in names)
-    return with_fields(docs, kernel_column(whole_text(), start, result_type, PORTION_BYTES))
+    encoded = kernel_column(whole_text(), lambda: _encoder(vocabulary, names), result_type, PORTION_BYTES)
+    return with_fields(docs, encoded)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
@@ -93,20 +74,58 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> D
     over tokens. Where a row starts or ends inside a character, the bytes are exact and the text has U+FFFD.
     A null or unknown id gives U+FFFD too. A null or empty list gives empty results.
     """
+    decoded = kernel_column(F.col(ids), lambda: _decoder(vocabulary), "binary")
+    return rows.withColumn("decoded_bytes", decoded).withColumn("decoded_text", whole_text("decoded_bytes"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`decode(encode(docs))` with one Python worker for both, so that the ids cross to the JVM only once."""
 
     def start() -> Kernel:
-        tokens = vocabulary.token_bytes()
+        to_ids, to_bytes = _encoder(vocabulary, ["token_ids"]), _decoder(vocabulary)
 
-        def kernel(lists: pa.Array) -> pa.Array:
-            flat = lists.flatten().fill_null(-1).to_numpy()
-            known = pa.array(flat, mask=(flat < 0) | (flat >= len(tokens)))
-            pieces = tokens.take(known).fill_null("\ufffd".encode())
-            return pc.binary_join(as_lists(bounds_of(lists.value_lengths().fill_null(0).to_numpy()), pieces), b"")
+        def kernel(texts: pa.Array) -> pa.Array:
+            (ids,) = to_ids(texts).flatten()
+            return pa.StructArray.from_arrays([ids, to_bytes(ids)], ["token_ids", "decoded_bytes"])
 
         return kernel
 
-    decoded = rows.withColumn("decoded_bytes", kernel_column(F.col(ids), start, "binary"))
-    return decoded.withColumn("decoded_text", whole_text("decoded_bytes"))
+    both = kernel_column(whole_text(), start, "token_ids array<int>, decoded_bytes binary", PORTION_BYTES)
+    return with_fields(docs, both).withColumn("decoded_text", whole_text("decoded_bytes"))
+
+
+def _encoder(vocabulary: Vocabulary, names: Sequence[str]) -> Kernel:
+    """From texts to structs of their ids and, if there are `names` for them, their offsets."""
+    # Spark already gives every core a task.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    widths = pc.binary_length(vocabulary.token_bytes).fill_null(0).to_numpy()
+
+    def kernel(texts: pa.Array) -> pa.Array:
+        ids, bounds = _token_ids(texts, tokenizer, widths)
+        offsets = _character_offsets(texts, widths[ids], bounds) if len(names) > 1 else ()
+        return pa.StructArray.from_arrays([as_lists(bounds, column) for column in (ids, *offsets)], names)
+
+    return kernel
+
+
+def _decoder(vocabulary: Vocabulary) -> Kernel:
+    tokens = vocabulary.token_bytes
+
+    def kernel(lists: pa.Array) -> pa.Array:
+        flat = lists.flatten().fill_null(-1).to_numpy()
+        known = pa.array(flat, mask=(flat < 0) | (flat >= len(tokens)))
+        pieces = tokens.take(known).fill_null("\ufffd".encode())
+        return pc.binary_join(as_lists(bounds_of(lists.value_lengths().fill_null(0).to_numpy()), pieces), b"")
+
+    return kernel
+
+
+def _token_bytes(ids: Mapping[str, int]) -> pa.Array:
+    """Reverse the byte table on every token of a vocabulary, and put the results in the order of the ids."""
+    byte_of = {ord(character): byte for byte, character in enumerate(byte_characters())}
+    spelled = {number: token.translate(byte_of).encode("latin-1") for token, number in ids.items()}
+    return pa.array(map(spelled.get, range(max(spelled) + 1)), pa.binary())
 
 
 def _token_ids(texts: pa.Array, tokenizer: Tokenizer, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

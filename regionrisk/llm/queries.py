@@ -42,7 +42,7 @@ FOLDS, HELD_OUT_FOLD = 4, 2
 def token_round_trip(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of the ids and of the decoded bytes."""
     vocabulary = bpe.read_ranks(tokenizer_file(ENCODING_FILE, tokenizers))
-    return bpe.decode(bpe.encode(read_documents(spark, tables), vocabulary), vocabulary).select(
+    return bpe.round_trip(read_documents(spark, tables), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -68,6 +68,7 @@ def test_ids_follow_the_ranks_and_decode_to_the_text(spark, vocabulary, by_ranks
     assert [row.token_ids for row in rows] == [by_ranks(text or "") for text in TEXTS]
     assert [row.decoded_text for row in rows] == [text or "" for text in TEXTS]
     assert [row.decoded_bytes for row in rows] == [(text or "").encode() for text in TEXTS]
+    assert by_id(bpe.round_trip(documents(spark, TEXTS), vocabulary)) == rows
 
 
 def test_offsets_are_those_of_the_library(spark, library):
