@@ -62,8 +62,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens`, and whether the ids decode to the text in `round_trip`. Null counts as empty."""
     bound_arrow_batches(spark)
-    vocabulary = bpe.read_ranks(tokenizer_file(ENCODING_FILE))
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, bpe.read_ranks(tokenizer_file(ENCODING_FILE)))
     summary = {"n_tokens": F.size("token_ids").cast("long"), "round_trip": F.col("decoded_text") == whole_text()}
     return decoded.withColumns(summary).drop("decoded_bytes", "decoded_text")
 
