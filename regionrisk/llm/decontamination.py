@@ -33,14 +33,16 @@ class LeakRules:
     Passages have twice `stride` words and start every `stride` words. Items are indexed in parts of at most
     `stride` words, so each part of a leak lies whole in some passage. A part is retrieved from `min_score` of its
     best BM25. Overlap is the share of words that lie in a run of `run_words` words which the document has too.
-    Set `min_answer_overlap` to 0 to catch questions on their own. Items under `min_item_words` prove nothing.
+    Of a long question or answer, `enough_words` such words suffice whatever their share. Set `min_answer_overlap`
+    to 0 to catch questions on their own. Items under `min_item_words` prove nothing.
     """
 
     stride: int = 64
-    min_score: float = 0.55
+    min_score: float = 0.45
     run_words: int = 4
-    min_question_overlap: float = 0.6
+    min_question_overlap: float = 0.5
     min_answer_overlap: float = 0.5
+    enough_words: int = 50
     min_item_words: int = 5
 
 
@@ -155,7 +157,7 @@ class _Benchmark:
             own = self.words[self.bounds[row] : self.bounds[row + 1]].tolist()
             shared = _shared_words(own, nearby, min(self.rules.run_words, len(own)))
             overlaps.append(len(shared) / len(own) if own else None)
-            if own and overlaps[-1] < needed:
+            if own and overlaps[-1] < needed and len(shared) < self.rules.enough_words:
                 return None
             places += shared.values()
         return (overlaps, places) if places else None

@@ -82,7 +82,7 @@ def test_odd_items(spark):
     long, unspaced = prose(77, 700), "富士山の高さは何メートルですか"
     rows = [(1, long, None), (1, long, None), (None, None, prose(78, 9)), (3, "word", ""), (4, None, None)]
     docs = documents(spark, [around(1, long), around(2, prose(78, 9)), "word", f"問題。{unspaced}答えよ", long[:900]])
-    assert leaked(find_leaks(docs, items_of(spark, [*rows, (5, unspaced, "")]))) == [[1], [None], [], [5], []]
+    assert leaked(find_leaks(docs, items_of(spark, [*rows, (5, unspaced, "")]))) == [[1], [None], [], [5], [1]]
     assert leaked(find_leaks(docs, items_of(spark, []))) == [[]] * 5
 
 
