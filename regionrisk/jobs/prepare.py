@@ -43,13 +43,14 @@ def refresh_matrix(delivery: DataFrame, delivery_id: str, location: str) -> Data
     """
     spark = delivery.sparkSession
     require_delivery_id(delivery_id)
-    if KeyedTable.is_at(spark, location) or MATRIX_FOLDER in files.list_names(spark, location):
-        raise InvalidInputError(f"the matrix at {location} belongs to a stream or a release; deliver to that instead")
+    present = find(spark, location)
+    if present and (KeyedTable.is_at(spark, location) or MATRIX_FOLDER in files.list_names(spark, present)):
+        raise InvalidInputError(f"the matrix at {location} is part of another job's output; deliver to that job")
     stored = Versions(spark, location)
     if delivery_id in takewhile(bool, (version.tag for version in reversed(stored.finished()))):
         log.info("delivery %s is already part of %s", delivery_id, location)
     else:
-        refreshed = with_delivery(read_matrix(spark, location) if find(spark, location) else None, delivery)
+        refreshed = with_delivery(read_matrix(spark, location) if present else None, delivery)
         with stored.create(delivery_id) as folder:
             write_parquet(refreshed, folder)
     return read_parquet(spark, stored.current().path)

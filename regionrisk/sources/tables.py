@@ -100,7 +100,7 @@ class LogTable(_Table):
 
     def __init__(self, spark: SparkSession, location: str, compact_after: int = 16):
         super().__init__(spark, location)
-        self.compact_after = compact_after
+        self.compact_after = max(compact_after, 2)
 
     def append(self, rows: DataFrame, tag: str = "") -> bool:
         """Add `rows`; false if `tag` was written before."""

@@ -140,3 +140,5 @@ def test_a_prepared_matrix_can_be_refreshed_trained_and_loaded(spark, tables, tm
 def test_the_combined_history_leaves_a_matrix_for_training(spark, data_root, tmp_path):
     history = consolidate_crime_sources(spark, str(data_root / "sf0.001"), tmp_path)
     assert rows_of(read_matrix(spark, tmp_path)) == rows_of(history.groupBy(*KEYS).sum(*FEATURES))
+    with pytest.raises(InvalidInputError, match="another job"):
+        refresh_matrix(history, "stray", tmp_path)
