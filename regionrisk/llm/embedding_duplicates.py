@@ -11,18 +11,21 @@ link with each other, so they are counted without being compared.
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regionrisk.llm.arrays import as_lists, least_connected, mix
+from regionrisk.llm.arrays import as_lists, bounds_of, least_connected
 from regionrisk.llm.frames import kernel_column, let, with_findings
 from regionrisk.llm.linking import TILE, roots_of, shared_buckets, tiles, with_roots
 from regionrisk.operators.skew import lookup
 from regionrisk.sources.scratch import checkpoint
 
+# How many unrelated vectors one is expected to share a cell with.
+_STRANGERS_PER_CELL = 0.01
 _ROUNDING = 1e-9
 
 
@@ -30,31 +33,47 @@ _ROUNDING = 1e-9
 class CosineRules:
     """Vectors are linked from a cosine of `threshold`.
 
-    Each of the `tables` has `projections` axes with cells `width` times as wide as the linking distance. The
-    defaults find 99.8% of the pairs right at the threshold and more above it. `block_vectors` only sizes the tiles.
+    A pair right at the threshold is missed with a probability of at most `miss`, and a closer one less often.
+    Cells are `width` times as wide as the linking distance. `block_vectors` only sizes the tiles.
     """
 
     threshold: float = 0.98
-    tables: int = 24
-    projections: int = 10
-    width: float = 6.0
+    miss: float = 0.002
+    width: float = 8.0
     seed: int = 0
     block_vectors: int = 512
 
+
+class HashTables:
+    """Enough projections to keep unrelated vectors apart among `population`, and enough tables to keep the recall."""
+
+    def __init__(self, rules: CosineRules, population: int):
+        distance = math.sqrt(max(2 - 2 * rules.threshold, _ROUNDING))
+        self._cell_width, self._seed, self._drawn = rules.width * distance, rules.seed, {}
+        near, unrelated = _same_cell_chance(rules.width), _same_cell_chance(self._cell_width / math.sqrt(2))
+        self.projections = math.ceil(math.log(_STRANGERS_PER_CELL / max(population, 1), unrelated))
+        self.tables = math.ceil(math.log(rules.miss) / math.log1p(-(near**self.projections)))
+
     def cells(self, vectors: pa.Array) -> pa.Array:
         """The hashed cell of each vector in every table."""
-        cell_width = self.width * math.sqrt(max(2 - 2 * self.threshold, _ROUNDING))
         dimensions = vectors.value_lengths().to_numpy()
-        keys = np.empty((len(vectors), self.tables), dtype=np.uint64)
-        for dimension in np.unique(dimensions).tolist():
-            random = np.random.default_rng([self.seed, dimension])
-            axes = random.standard_normal((dimension, self.projections * self.tables)) / cell_width
-            projected = _unit_rows(vectors.filter(dimensions == dimension)) @ axes + random.random(axes.shape[1])
-            key = mix(np.arange(self.tables, dtype=np.uint64) + np.uint64(dimension << 32))
-            for steps in np.hsplit(np.floor(projected).astype(np.int64).view(np.uint64), self.projections):
-                key = mix(key + steps)
-            keys[dimensions == dimension] = key
-        return as_lists(np.arange(len(vectors) + 1) * self.tables, keys.ravel().view(np.int64))
+        keys = np.empty((len(vectors), self.tables), dtype=np.int64)
+        for dimension in np.unique(dimensions):
+            values = vectors.filter(dimensions == dimension).flatten().to_numpy()
+            keys[dimensions == dimension] = self.cells_of_units(_unit_rows(values.reshape(-1, dimension)))
+        return as_lists(np.arange(len(vectors) + 1) * self.tables, keys.ravel())
+
+    def cells_of_units(self, units: np.ndarray) -> np.ndarray:
+        """The same for the rows of a matrix of unit vectors."""
+        dimension, shape = units.shape[1], (self.tables, self.projections)
+        if dimension not in self._drawn:
+            random = np.random.default_rng([self._seed, dimension])
+            axes = random.standard_normal((dimension, math.prod(shape))) / self._cell_width
+            factors = random.integers(2**63, size=(self.tables, self.projections + 1)) | 1
+            self._drawn[dimension] = axes, random.random(shape), factors
+        axes, offsets, factors = self._drawn[dimension]
+        steps = np.floor((units @ axes).reshape(-1, *shape) + offsets).astype(np.int64)
+        return (steps * factors[:, 1:]).sum(axis=2) + factors[:, 0]
 
 
 def mark_similar_vectors(
@@ -78,15 +97,16 @@ def mark_similar_vectors(
     nodes = rows.groupBy("node", "scope").agg(
         F.first("embedding").alias("embedding"), F.count("*").alias("weight"), F.min("vec_id").alias("first")
     )
-    cells = kernel_column(embedding, lambda: rules.cells, "array<long>", 1 << 18)
-    nodes = checkpoint(nodes.withColumn("cells", cells))
-    placed = nodes.select("node", "scope", F.posexplode("cells").alias("table", "cell"))
+    nodes = checkpoint(nodes)
+    hashing = HashTables(rules, nodes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0)
+    cells = kernel_column(embedding, lambda: hashing.cells, "array<long>", 1 << 17)
+    placed = nodes.select("node", "scope", F.posexplode(cells).alias("table", "cell"))
     buckets = shared_buckets(placed.select("node", "table", F.xxhash64("scope", "cell").alias("bucket")))
 
     cores = _cores(buckets, nodes, rules)
     members = with_roots(buckets.select(F.col("bucket").alias("group"), "table", "node"), cores.drop("links"))
     seats = tiles(checkpoint(members), F.lit(1), rules.block_vectors)
-    links = checkpoint(_check(seats, nodes, rules.threshold)).unionByName(cores)
+    links = checkpoint(_check(seats, nodes, hashing, rules.threshold)).unionByName(cores)
 
     own_copies = nodes.select("node", (F.col("weight") - 1).alias("links"), "first")
     counted = own_copies.unionByName(links.drop("root"), allowMissingColumns=True).groupBy("node")
@@ -124,29 +144,47 @@ def _cores(buckets: DataFrame, nodes: DataFrame, rules: CosineRules) -> DataFram
     return checkpoint(lookup(close, totals, ["leader"]).select("node", "root", others.alias("links")))
 
 
-def _check(seats: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+def _check(seats: DataFrame, nodes: DataFrame, hashing: HashTables, threshold: float) -> DataFrame:
     """For each node that links within a tile: the weight of those `links`, and a `root` that they lead to."""
 
-    def check(tile: pa.Table) -> pa.Table:
-        ids, roots, blocks, weights = (tile[name].to_numpy() for name in ("node", "root", "block", "weight"))
-        units = _unit_rows(tile["embedding"].combine_chunks())
-        linked = np.triu(units @ units.T >= threshold, 1) & (roots[:, None] != roots)
-        if tile["upper"][0] != tile["lower"][0]:
-            linked &= blocks[:, None] != blocks
-        # A pair counts only in the first table that brings it together.
-        cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        for earlier in cells.T[: tile["table"][0].as_py()]:
-            linked &= earlier[:, None] != earlier
-        links = (linked | linked.T) @ weights
-        least = least_connected(len(ids), *np.nonzero(linked))
-        return pa.table({"node": ids, "root": ids[least], "links": links}).filter(links > 0)
-
-    seated = lookup(seats, nodes.select("node", "embedding", "weight", "cells"), ["node"])
-    return seated.groupBy(*TILE).applyInArrow(check, "node long, root long, links long")
-
-
-def _unit_rows(vectors: pa.Array) -> np.ndarray:
-    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    def linked_pairs(units: np.ndarray, roots: np.ndarray, sides: np.ndarray, table: int) -> np.ndarray:
+        linked = np.triu(units @ units.T >= threshold, 1) & (roots[:, None] != roots) & (sides[:, None] == -sides)
+        if linked.any():
+            # A pair counts only in the first table that brings it together.
+            for earlier in hashing.cells_of_units(units).T[:table]:
+                linked &= earlier[:, None] != earlier
+        return linked
+
+    def check(batch: pa.Array) -> pa.Array:
+        *columns, vectors = batch.flatten().flatten()
+        ids, roots, sides, tables, weights = (column.to_numpy() for column in columns)
+        values, value_bounds = vectors.flatten().to_numpy(), bounds_of(vectors.value_lengths().to_numpy())
+        bounds = bounds_of(batch.value_lengths().to_numpy())
+        links, reached = np.zeros(len(ids), dtype=np.int64), ids.copy()
+        for first, last in pairwise(bounds):
+            tile = slice(first, last)
+            units = _unit_rows(values[value_bounds[first] : value_bounds[last]].reshape(last - first, -1))
+            if (linked := linked_pairs(units, roots[tile], sides[tile], tables[first])).any():
+                links[tile] = (linked | linked.T) @ weights[tile]
+                reached[tile] = ids[tile][least_connected(last - first, *np.nonzero(linked))]
+        found = pa.StructArray.from_arrays([ids, reached, links], ["node", "root", "links"])
+        return as_lists(bounds_of(links > 0)[bounds], found.filter(links > 0))
+
+    # 1 and -1 for the two blocks of a tile, or 0 where it has only one.
+    side = F.signum(2 * F.col("block") - F.col("upper") - F.col("lower")).cast("int").alias("side")
+    seated = lookup(seats, nodes.select("node", "embedding", "weight"), ["node"]).groupBy(*TILE)
+    filled = seated.agg(F.collect_list(F.struct("node", "root", side, "table", "weight", "embedding")).alias("seats"))
+    checked = kernel_column(F.col("seats"), lambda: check, "array<struct<node long, root long, links long>>")
+    return filled.select(F.inline(checked))
+
+
+def _same_cell_chance(ratio: float) -> float:
+    """How often one projection puts two vectors into the same cell, if that is `ratio` times their distance wide."""
+    return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) * math.expm1(-(ratio**2) / 2) / ratio
+
+
+def _unit_rows(rows: np.ndarray) -> np.ndarray:
+    rows = rows.astype(np.float64)
     # Scaling by a power of two is exact, and keeps the squares of extreme values in range.
     rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)

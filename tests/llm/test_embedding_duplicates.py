@@ -3,9 +3,10 @@ from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from regionrisk.llm import embedding_duplicates, queries
-from regionrisk.llm.embedding_duplicates import CosineRules, mark_similar_vectors
+from regionrisk.llm.embedding_duplicates import CosineRules, HashTables, mark_similar_vectors
 from regionrisk.sources.inputs import literal_table
 from tests.llm.corpus import assert_clashes_survive, by_id, least_linked, with_clashes
 
@@ -38,7 +39,7 @@ def test_counts_and_components_match_brute_force_in_crowds(spark):
     vectors = np.vstack([cloud(random, 250, 0.18), *(cloud(random, 3, 0.2) for _ in range(40))])
     vectors = np.vstack([vectors, vectors[::9], vectors[::9]])
     labels = (random.random(len(vectors)) < 0.2).astype(int).tolist()
-    result = mark_similar_vectors(table_of(spark, vectors, labels), CosineRules(tables=48, block_vectors=48))
+    result = mark_similar_vectors(table_of(spark, vectors, labels), CosineRules(miss=1e-6, block_vectors=48))
     assert outcomes(result) == brute_force(vectors, labels)
 
 
@@ -50,6 +51,15 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert np.mean(links[:400]) >= 0.99 and not any(links[400:800])
 
 
+@pytest.mark.parametrize("population", [10, 10**5, 10**10])
+def test_tables_keep_their_recall_at_any_population(population):
+    first, second = np.linalg.qr(np.random.default_rng(3).normal(size=(2000, 64, 2)))[0].transpose(2, 0, 1)
+    hashing = HashTables(CosineRules(), population)
+    own, near, unrelated = map(hashing.cells_of_units, (first, 0.98 * first + math.sqrt(1 - 0.98**2) * second, second))
+    assert (own == near).any(axis=1).mean() >= 0.99
+    assert (own == unrelated).mean() * population < 0.05
+
+
 def test_a_tight_crowd_is_counted_without_comparing(spark):
     vectors = table_of(spark, cloud(np.random.default_rng(2), 3000, 0.05), [0] * 3000)
     with mock.patch.object(embedding_duplicates, "_check", wraps=embedding_duplicates._check) as check:
