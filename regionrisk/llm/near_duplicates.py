@@ -7,8 +7,9 @@
 
 A small bucket is its own tile. A crowded one holds either a mass of near copies or unrelated texts with a passage
 in common, and neither should be compared pair by pair. Its nodes are first sorted into families by their rarest
-shingles, which leaves unrelated texts alone. A large family is then compared with its most typical member, and only
-what stays outside its main class meets all the rest. None of these steps loses a link between candidates.
+shingles, which leaves unrelated texts alone. A large family is then compared with its most typical member. The
+class that this forms meets only the outsiders within its reach and leaves, and the rest of the family goes through
+the same again. None of these steps loses a link between candidates.
 """
 
 from dataclasses import dataclass
@@ -36,11 +37,17 @@ from regionrisk.llm.linking import TILE, roots_of, shared_buckets, tiles, with_r
 from regionrisk.llm.probminhash import Shingles
 from regionrisk.llm.words import Folding, split_words
 from regionrisk.operators.skew import lookup, top_per_key
+from regionrisk.schema import typed
 from regionrisk.sources.scratch import checkpoint
 
 _SMALL_BUCKET = 4
 # A text fills a block as one text, and as one more for each so many bytes.
 _BYTES_PER_LOAD = 16_384
+# Blocks that only have to meet a pivot are this many times smaller, since few of their own pairs matter.
+_PIVOT_SPLIT = 4
+# A pass takes at least this share out of a family or else is its last, which bounds the number of passes.
+_MAIN_SHARE = 0.1
+_MEMBER = ("group", "node", "load", "typicality")
 _ROUNDING = 1e-9
 
 
@@ -129,27 +136,70 @@ def _verified_roots(buckets: DataFrame, texts: DataFrame, rules: NearRules) -> D
     """The root of every node that verified links connect with a lesser one."""
     small = buckets.where(F.col("size") <= _SMALL_BUCKET).groupBy("bucket")
     node_sets = small.agg(F.sort_array(F.collect_list("node")).alias("tile")).select("tile").distinct()
-
-    members = _families(texts.where("crowded"), rules)
+    seats = node_sets.select("tile", F.explode("tile").alias("node")).withColumn("root", F.col("node"))
+    members = _families(texts.where("crowded"), rules).withColumn("root", F.col("node"))
+    roots = members.select("node", "root").limit(0)
+    while True:
+        members = _with_pivots(members, rules)
+        roots = roots_of(_verify(seats.union(_beside_pivots(members)), texts, rules).union(roots))
+        divided = members.where(F.col("blocks") > 1).select(*_MEMBER)
+        if divided.isEmpty():
+            return roots
+        meeting, members = _settle_main_classes(checkpoint(with_roots(divided, roots)), texts, rules)
+        seats = tiles(meeting, F.col("load"), rules.block_texts).select(F.array(*TILE).alias("tile"), "node", "root")
+
+
+def _with_pivots(members: DataFrame, rules: NearRules) -> DataFrame:
+    """Add each family's most typical node as `pivot`, and its number of `blocks`; 1 if it fits a tile whole."""
+    load = F.sum("load")
     families = members.groupBy("group").agg(
-        F.ceil(F.sum("load") / rules.block_texts).alias("blocks"),
+        F.when(load <= rules.block_texts, 1).otherwise(F.ceil(load * _PIVOT_SPLIT / rules.block_texts)).alias("blocks"),
         F.max(F.struct("typicality", "node"))["node"].alias("pivot"),
         F.count("*").alias("size"),
     )
-    members = checkpoint(lookup(members, families.where(F.col("size") > 1), ["group"]))
+    return checkpoint(lookup(members.select(*_MEMBER, "root"), families.where(F.col("size") > 1), ["group"]))
+
+
+def _beside_pivots(members: DataFrame) -> DataFrame:
+    """Seat every node in one block of its family, and the pivot in all of them."""
     own_block, every_block = F.array(F.pmod(F.xxhash64("node"), "blocks")), F.sequence(F.lit(0), F.col("blocks") - 1)
     blocks = F.when(F.col("node") == F.col("pivot"), every_block).otherwise(own_block)
-    in_blocks = members.withColumn("block", F.explode(blocks)).select(F.array("group", "block"), "node")
+    return members.withColumn("block", F.explode(blocks)).select(F.array("group", "block"), "node", "root")
+
+
+def _settle_main_classes(members: DataFrame, texts: DataFrame, rules: NearRules) -> tuple[DataFrame, DataFrame]:
+    """The nodes that must all meet to finish each family's heaviest class, and the nodes that go on without it.
 
-    seats = node_sets.select("tile", F.explode("tile").alias("node")).union(in_blocks)
-    roots = roots_of(_verify(seats.withColumn("root", F.col("node")), texts, rules))
+    Two texts are no more similar than the sum of the lesser of their shares of each shingle. So an outsider need not
+    meet the class if even the greatest shares within it would not do. Where no class is heavy enough to be worth a
+    pass of its own, the whole family meets and is finished.
+    """
+    classes = members.groupBy("group", "root").agg(F.sum("load").alias("load"))
+    mains = classes.groupBy("group").agg(
+        F.when(F.max("load") >= _MAIN_SHARE * F.sum("load"), F.max(F.struct("load", "root"))["root"]).alias("main")
+    )
+    members = checkpoint(lookup(members, mains, ["group"]).join(texts.select("node", "text"), "node"))
+    inside, outside = (members.where(test) for test in ("root = main", "root != main"))
 
-    divided = members.where(F.col("blocks") > 1).select("group", "node", "load")
-    if divided.isEmpty():
-        return roots
-    seats = tiles(checkpoint(with_roots(divided, roots)), F.col("load"), rules.block_texts)
-    links = _verify(seats.select(F.array(*TILE).alias("tile"), "node", "root"), texts, rules)
-    return roots_of(links.union(roots))
+    envelope = _shingle_rows(inside, rules, "group").groupBy("group", "shingle").agg(F.max("share").alias("most"))
+    shared = lookup(_shingle_rows(outside, rules, "group", "node"), envelope, ["group", "shingle"])
+    bounds = shared.groupBy("node").agg(F.sum(F.least("share", "most")).alias("bound"))
+    within_reach = outside.join(bounds.where(F.col("bound") >= rules.threshold - _ROUNDING), "node", "left_semi")
+    meeting = members.where("main IS NULL OR root = main").unionByName(within_reach)
+    return checkpoint(meeting.select(*_MEMBER, "root")), outside
+
+
+def _shingle_rows(texts: DataFrame, rules: NearRules, *ids: str) -> DataFrame:
+    """One row for each distinct `shingle` of a text, with its `share` and the text's `ids`."""
+    fold = Folding()
+
+    def list_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, shares, bounds = rules.shingles(batch["text"], fold)
+        owners = {name: batch[name].take(owners_of(np.diff(bounds))) for name in ids}
+        return pa.record_batch({**owners, "shingle": hashes.view(np.int64), "share": shares})
+
+    schema = f"{typed(ids, 'long')}, shingle long, share double"
+    return kernel_rows(texts.select(*ids, "text"), lambda: list_shingles, schema)
 
 
 def _families(texts: DataFrame, rules: NearRules) -> DataFrame:
@@ -159,14 +209,7 @@ def _families(texts: DataFrame, rules: NearRules) -> DataFrame:
     common, their first shared shingle thus starts within the first `1 - threshold` of both. So it is enough to tie
     each node to the least holder of every such shingle. `typicality` says how common a node's shingles are.
     """
-    fold = Folding()
-
-    def list_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, shares, bounds = rules.shingles(batch["text"], fold)
-        nodes = batch["node"].take(owners_of(np.diff(bounds)))
-        return pa.record_batch({"node": nodes, "shingle": hashes.view(np.int64), "share": shares})
-
-    shingles = kernel_rows(texts.select("node", "text"), lambda: list_shingles, "node long, shingle long, share double")
+    shingles = _shingle_rows(texts, rules, "node")
     spread = shingles.groupBy("shingle").agg(F.ceil(F.log2(F.count("*"))).alias("level"), F.min("node").alias("root"))
     shared = lookup(shingles, spread.where(F.col("level") > 0), ["shingle"])
     steps = shared.groupBy("node", "level", "root").agg(F.sum("share").alias("share"))

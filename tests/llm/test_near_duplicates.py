@@ -102,11 +102,12 @@ def test_the_threshold_itself_links(spark):
 
 
 def test_crowds_are_verified_in_proportion_to_their_size(spark):
-    crowd = [BASE, *(edited(BASE, seed, 5) for seed in range(1499))]
+    originals = [f"{BASE} {prose(3, 130)}"] * 900 + [BASE] * 600
+    crowd = [edited(original, seed, 0 if seed in (0, 900) else 5) for seed, original in enumerate(originals)]
     templated = [f"{prose(2, 75)} {prose(seed, 25, 'de')}" for seed in range(1500)]
     with mock.patch.object(near_duplicates, "_verify", wraps=near_duplicates._verify) as verify:
         result = mark_near_duplicates(documents(spark, crowd + templated), NearRules(block_texts=32))
-    assert class_ids(result) == [0] * 1500 + list(range(1500, 3000))
+    assert class_ids(result) == [0] * 900 + [900] * 600 + list(range(1500, 3000))
     sizes = [size for call in verify.call_args_list for _, size in call.args[0].groupBy("tile").count().collect()]
     assert sum(sizes) < 2 * len(crowd) and max(sizes) < 4 * 32
 
