@@ -8,7 +8,8 @@ Kernel ridge regression separates each language from the others. With Nyström's
 combination of a few landmark windows, so tasks only sum small matrices and scoring is a matrix product.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from regionrisk.llm.arrays import bounds_of, owners_of, ranges
 from regionrisk.llm.frames import Kernel, in_portions, kernel_column, whole_text, with_fields
 from regionrisk.llm.words import LETTERS, Folding
-from regionrisk.operators.skew import top_per_key
 from regionrisk.sources.inputs import collect_small
 from regionrisk.sources.scratch import checkpoint
 
@@ -29,6 +29,8 @@ MAX_LANGUAGES = 256
 LONGEST_GRAM = 4
 WINDOW_CHARACTERS = 1024
 
+_DRAWS = 1 << 62
+_MOST_TRAINING_TASKS = 64
 _BUCKET_BITS = 15
 _WINDOWS_AT_ONCE = 32
 # Knuth's multiplier for hashing 32-bit words.
@@ -53,14 +55,17 @@ def train_language_model(
     The `landmarks` are shared evenly among the languages, which all weigh the same. Rows without a language or
     without a letter are ignored; if no row is left, the model knows no language.
     """
-    sample = _sample(labelled, per_language)
-    sizes = dict(sample.groupBy("lang").count().collect())
+    candidates, draws = _draw(labelled, per_language)
+    sizes = {lang: len(values) for lang, values in draws.items()}
     languages = tuple(sorted(sizes))
     if not languages:
         return LanguageModel((), np.zeros((1 << _BUCKET_BITS, 0), dtype=np.float32))
 
+    def lowest(count: int) -> DataFrame:
+        return _up_to(candidates, {lang: values[:count][-1] for lang, values in draws.items()})
+
     middle = F.greatest((F.length("text") - WINDOW_CHARACTERS) / 2, F.lit(1)).cast("int")
-    chosen = sample.where(F.col("position") <= max(landmarks // len(languages), 1))
+    chosen = lowest(max(landmarks // len(languages), 1))
     windows = sorted({row[0] for row in chosen.select(F.substring("text", middle, WINDOW_CHARACTERS - 1)).collect()})
 
     def normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,8 +80,8 @@ def train_language_model(
                 sums += (kernel.T * shares) @ np.hstack([kernel, targets])
         yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
-    spread = sample.repartition(min(labelled.sparkSession.sparkContext.defaultParallelism, 2 * len(languages)))
-    cells = spread.mapInArrow(normal_equations, "cell long, value double").groupBy("cell").sum("value").toArrow()
+    partial_sums = lowest(per_language).mapInArrow(normal_equations, "cell long, value double")
+    cells = partial_sums.groupBy("cell").sum("value").toArrow()
     gram, moments = np.hsplit(cells.sort_by("cell")[1].to_numpy().reshape(len(windows), -1), [len(windows)])
     basis = _landmark_basis(windows)
     coefficients = np.linalg.lstsq(gram + ridge * (basis.T @ basis), moments, rcond=1e-10)[0]
@@ -125,18 +130,31 @@ def _prediction(model: LanguageModel) -> Column:
     return F.when(has_letter(), predicted).otherwise(undetermined)
 
 
-def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """The distinct texts of each language that have the lowest hashes, numbered from 1 in `position`.
+def _draw(labelled: DataFrame, per_language: int) -> tuple[DataFrame, dict[str, list[int]]]:
+    """Some distinct texts of each language, and per language the `per_language` lowest of their hashes in order.
 
-    The cut-offs are found on the hashes alone, so that only the chosen texts are sorted and shuffled.
+    A first pass estimates how low a hash has to be, so that few more texts than wanted are ever shuffled.
     """
     usable = labelled.where(F.col("lang").isNotNull() & has_letter())
-    drawn = usable.select(F.col("lang").cast("string"), whole_text().alias("text"), F.xxhash64("text").alias("draw"))
-    lowest = top_per_key(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], per_language)
-    cut_offs = collect_small(lowest.groupBy("lang").max("draw"), MAX_LANGUAGES, "the list of languages")
-    cut_off = F.coalesce(*[F.when(F.col("lang") == lang, draw) for lang, draw in cut_offs], F.lit(None).cast("long"))
-    chosen = drawn.where(F.col("draw") <= cut_off).dropDuplicates(["lang", "draw"])
-    return checkpoint(top_per_key(chosen, ["lang"], ["draw"], per_language))
+    draw = F.pmod(F.xxhash64("text"), F.lit(_DRAWS)).alias("draw")
+    drawn = usable.select(F.col("lang").cast("string"), whole_text().alias("text"), draw)
+    counts = drawn.groupBy("lang").agg(F.approx_count_distinct("draw"))
+    with_margin = _DRAWS * (per_language * 3 // 2 + 50)
+    cut_offs = {
+        lang: min(with_margin // texts, _DRAWS)
+        for lang, texts in collect_small(counts, MAX_LANGUAGES, "the list of languages")
+    }
+    tasks = min(labelled.sparkSession.sparkContext.defaultParallelism, _MOST_TRAINING_TASKS)
+    candidates = checkpoint(_up_to(drawn, cut_offs).dropDuplicates(["lang", "draw"]).repartition(tasks))
+    draws = defaultdict(list)
+    for lang, value in sorted(candidates.select("lang", "draw").collect()):
+        draws[lang].append(value)
+    return candidates, {lang: values[:per_language] for lang, values in draws.items()}
+
+
+def _up_to(drawn: DataFrame, cut_offs: Mapping[str, int]) -> DataFrame:
+    own = [F.when(F.col("lang") == lang, cut_off) for lang, cut_off in cut_offs.items()]
+    return drawn.where(F.col("draw") <= F.coalesce(*own, F.lit(-1)))
 
 
 def _window_spectra(texts: Sequence[str], fold: Folding) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
