@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from regionrisk.errors import InvalidInputError
 from regionrisk.llm.frames import constant_array, let, with_fields
 from regionrisk.llm.line_dedup import ascii_lower
-from regionrisk.operators.skew import top_per_key
 from regionrisk.sources.scratch import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
@@ -80,14 +79,18 @@ def train_url_model(
     """
     known = _with_host_and_path(labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK)))
     distinct = known.select("host", "path", "verdict").distinct()
-    sample = top_per_key(distinct, ["verdict"], [F.xxhash64("host", "path")], per_verdict)
+    allowed, blocked = (
+        distinct.where(F.col("verdict") == verdict).orderBy(F.xxhash64("host", "path")).limit(per_verdict)
+        for verdict in (ALLOW, BLOCK)
+    )
+    # The sample is bounded, and in one partition its sums need no shuffle.
+    sample = checkpoint(allowed.union(blocked)).coalesce(1)
     examples = sample.select(
         _features(buckets).alias("features"),
         (F.col("verdict") == BLOCK).cast("double").alias("target"),
         (0.5 / F.count("*").over(Window.partitionBy("verdict"))).alias("share"),
     )
-    # The sample is bounded, and in one partition its sums need no shuffle.
-    examples = checkpoint(examples.coalesce(1)).coalesce(1)
+    examples = checkpoint(examples).coalesce(1)
 
     def per_feature(amount: Column) -> np.ndarray:
         spread = examples.withColumn("amount", amount * F.col("share")).select(F.explode("features"), "amount")
