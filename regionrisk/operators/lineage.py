@@ -73,7 +73,7 @@ def find_predecessors(returns: DataFrame, panel: DataFrame) -> DataFrame:
     )
     candidates = respelled.union(_renamed(neighbours)).union(_split(neighbours)).distinct()
     plausible = _weigh(candidates, panel)
-    best_first = [F.col("relation") != "respelled", "mismatch", "predecessor", "district"]
+    best_first = [F.col("relation") != "respelled", "mismatch", "predecessor", "district", "relation"]
     chosen = top_per_key(plausible, KEYS, best_first, 1)
     # A district can be split many times, but only one successor takes over its identity.
     claims = chosen.withColumn("part", F.when(F.col("relation") == "split", F.col("district")))
@@ -204,7 +204,7 @@ def _weigh(candidates: DataFrame, panel: DataFrame) -> DataFrame:
 
     is_split, mismatch = F.col("relation") == "split", F.col("mismatch")
     limit = F.coalesce(*[F.when(F.col("relation") == name, value) for name, value in MAX_MISMATCH.items()])
-    explains_loss = (kept <= (1 - MIN_SPLIT_LOSS) * before) & (mismatch < F.col("mismatch_alone"))
+    explains_loss = (kept > 0) & (kept <= (1 - MIN_SPLIT_LOSS) * before) & (mismatch < F.col("mismatch_alone"))
     share = F.when(is_split, F.try_divide(taken, kept + taken)).otherwise(1.0)
     plausible = fits.where((mismatch <= limit) & (~is_split | explains_loss))
     # Rounded, so that the order in which tasks added up the levels cannot break a tie.
