@@ -47,6 +47,8 @@ _BYTES_PER_LOAD = 16_384
 _PIVOT_SPLIT = 4
 # A pass takes at least this share out of a family or else is its last, which bounds the number of passes.
 _MAIN_SHARE = 0.1
+# Copying a family for this many blocks of outsiders costs about as much as shuffling its shingles.
+_FEW_BLOCKS = 8
 _MEMBER = ("group", "node", "load", "typicality")
 _ROUNDING = 1e-9
 
@@ -171,14 +173,17 @@ def _settle_main_classes(members: DataFrame, texts: DataFrame, rules: NearRules)
     """The nodes that must all meet to finish each family's heaviest class, and the nodes that go on without it.
 
     Two texts are no more similar than the sum of the lesser of their shares of each shingle. So an outsider need not
-    meet the class if even the greatest shares within it would not do. Where no class is heavy enough to be worth a
-    pass of its own, the whole family meets and is finished.
+    meet the class if even the greatest shares within it would not do. Where the outsiders are few, or no class is
+    heavy enough to be worth a pass of its own, the whole family meets and is finished.
     """
     classes = members.groupBy("group", "root").agg(F.sum("load").alias("load"))
-    mains = classes.groupBy("group").agg(
-        F.when(F.max("load") >= _MAIN_SHARE * F.sum("load"), F.max(F.struct("load", "root"))["root"]).alias("main")
-    )
-    members = checkpoint(lookup(members, mains, ["group"]).join(texts.select("node", "text"), "node"))
+    heaviest, total = F.max("load"), F.sum("load")
+    worthwhile = (heaviest >= _MAIN_SHARE * total) & (total - heaviest > _FEW_BLOCKS * rules.block_texts)
+    main = F.when(worthwhile, F.max(F.struct("load", "root"))["root"]).alias("main")
+    mains = checkpoint(classes.groupBy("group").agg(main).where("main IS NOT NULL"))
+    if mains.isEmpty():
+        return members, members.limit(0)
+    members = checkpoint(lookup(members, mains, ["group"], "left").join(texts.select("node", "text"), "node"))
     inside, outside = (members.where(test) for test in ("root = main", "root != main"))
 
     envelope = _shingle_rows(inside, rules, "group").groupBy("group", "shingle").agg(F.max("share").alias("most"))

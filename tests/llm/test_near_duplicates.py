@@ -81,7 +81,9 @@ def test_a_signature_does_not_depend_on_the_rest_of_its_batch():
     assert signature(BASE) == signature("", "one", prose(3, 5000), BASE)
 
 
-def test_classes_match_brute_force_around_the_threshold(spark):
+@pytest.mark.parametrize("few_blocks", [1, 100], ids=["class by class", "all at once"])
+def test_classes_match_brute_force_around_the_threshold(spark, monkeypatch, few_blocks):
+    monkeypatch.setattr(near_duplicates, "_FEW_BLOCKS", few_blocks)
     draw = random.Random(0)
     crowd = [edited(BASE, seed, draw.randint(1, 9)) for seed in range(120)]
     chain = [prose(1, 200)]
