@@ -15,18 +15,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regionrisk.llm.arrays import as_lists, bounds_of, least_connected
-from regionrisk.llm.frames import kernel_column, let, with_findings
-from regionrisk.llm.linking import TILE, roots_of, shared_buckets, tiles, with_roots
+from regionrisk.llm.arrays import as_lists, bounds_of, least_connected, ranges, run_bounds
+from regionrisk.llm.frames import kernel_column, kernel_rows, let, with_findings
+from regionrisk.llm.linking import TILE, roots_of, tiles, with_roots
 from regionrisk.operators.skew import lookup
 from regionrisk.sources.scratch import checkpoint
 
 # How many unrelated vectors one is expected to share a cell with.
 _STRANGERS_PER_CELL = 0.01
 _ROUNDING = 1e-9
+_MEMBERSHIP_SCHEMA = "node long, table int, bucket long, salt int, shared boolean"
 
 
 @dataclass(frozen=True)
@@ -54,14 +55,14 @@ class HashTables:
         self.projections = math.ceil(math.log(_STRANGERS_PER_CELL / max(population, 1), unrelated))
         self.tables = math.ceil(math.log(rules.miss) / math.log1p(-(near**self.projections)))
 
-    def cells(self, vectors: pa.Array) -> pa.Array:
+    def cells(self, vectors: pa.Array) -> np.ndarray:
         """The hashed cell of each vector in every table."""
         dimensions = vectors.value_lengths().to_numpy()
         keys = np.empty((len(vectors), self.tables), dtype=np.int64)
         for dimension in np.unique(dimensions):
             values = vectors.filter(dimensions == dimension).flatten().to_numpy()
             keys[dimensions == dimension] = self.cells_of_units(_unit_rows(values.reshape(-1, dimension)))
-        return as_lists(np.arange(len(vectors) + 1) * self.tables, keys.ravel())
+        return keys
 
     def cells_of_units(self, units: np.ndarray) -> np.ndarray:
         """The same for the rows of a matrix of unit vectors."""
@@ -99,9 +100,7 @@ def mark_similar_vectors(
     )
     nodes = checkpoint(nodes)
     hashing = HashTables(rules, nodes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0)
-    cells = kernel_column(embedding, lambda: hashing.cells, "array<long>", 1 << 17)
-    placed = nodes.select("node", "scope", F.posexplode(cells).alias("table", "cell"))
-    buckets = shared_buckets(placed.select("node", "table", F.xxhash64("scope", "cell").alias("bucket")))
+    buckets = _distinct_buckets(_shared_memberships(nodes, hashing))
 
     cores = _cores(buckets, nodes, rules)
     members = with_roots(buckets.select(F.col("bucket").alias("group"), "table", "node"), cores.drop("links"))
@@ -109,10 +108,14 @@ def mark_similar_vectors(
     links = checkpoint(_check(seats, nodes, hashing, rules.threshold)).unionByName(cores)
 
     own_copies = nodes.select("node", (F.col("weight") - 1).alias("links"), "first")
-    counted = own_copies.unionByName(links.drop("root"), allowMissingColumns=True).groupBy("node")
-    rooted = with_roots(counted.agg(F.sum("links").alias("links"), F.min("first").alias("first")), roots_of(links))
-    least = rooted.groupBy("root").agg(F.min("first").alias("least"))
-    findings = lookup(rooted.where(F.col("links") > 0), least, ["root"]).select("node", "links", "least")
+    facts = own_copies.unionByName(links.drop("root"), allowMissingColumns=True)
+    facts = facts.unionByName(roots_of(links), allowMissingColumns=True)
+    counted = facts.groupBy("node").agg(
+        F.sum("links").alias("links"), F.min("first").alias("first"), F.coalesce(F.min("root"), "node").alias("root")
+    )
+    linked = checkpoint(counted.where(F.col("links") > 0))
+    least = linked.groupBy("root").agg(F.min("first").alias("least"))
+    findings = lookup(linked, least, ["root"]).select("node", "links", "least")
 
     def result(finding: Column) -> Column:
         component = F.coalesce(finding["least"], F.col("vec_id")).cast("long")
@@ -125,6 +128,42 @@ def mark_similar_vectors(
     return with_findings(vectors, {"node": F.when(usable, node)}, findings, result)
 
 
+def _shared_memberships(nodes: DataFrame, hashing: HashTables) -> DataFrame:
+    """Each `node` with the `bucket` of every `table` in which it is not alone.
+
+    Most are alone, and these are shuffled only once. `salt` numbers the nodes of a bucket within a batch, so no group
+    of bucket and salt gets more than one row from a batch, and the firsts of all batches meet under salt 0.
+    """
+
+    def place(batch: pa.RecordBatch) -> pa.RecordBatch:
+        buckets = (hashing.cells(batch["embedding"]) + batch["scope"].to_numpy()[:, None]).ravel()
+        order = np.argsort(buckets)
+        sizes = np.diff(run_bounds(buckets[order]))
+        salts, shared = np.empty(len(order), dtype=np.int32), np.empty(len(order), dtype=bool)
+        salts[order], shared[order] = ranges(0, sizes), np.repeat(sizes > 1, sizes)
+        owners, tables = np.divmod(np.arange(len(order), dtype=np.int32), hashing.tables)
+        return pa.record_batch(
+            {"node": batch["node"].take(owners), "table": tables, "bucket": buckets, "salt": salts, "shared": shared}
+        )
+
+    scoped = nodes.select("node", F.xxhash64("scope").alias("scope"), "embedding")
+    placed = kernel_rows(scoped, lambda: place, _MEMBERSHIP_SCHEMA, 1 << 17)
+    shared = F.col("shared") | (F.count("*").over(Window.partitionBy("bucket", "salt")) > 1)
+    return checkpoint(placed.withColumn("shared", shared).where("shared").select("node", "table", "bucket"))
+
+
+def _distinct_buckets(memberships: DataFrame) -> DataFrame:
+    """Add each bucket's `size` and least node as `leader`. Of buckets with the very same nodes only the first stays.
+
+    Close vectors meet in most tables, and would otherwise be sent to a tile for each.
+    """
+    buckets = memberships.groupBy("bucket", "table").agg(
+        F.count("*").alias("size"), F.min("node").alias("leader"), F.bit_xor("node").alias("digest")
+    )
+    firsts = buckets.groupBy("size", "leader", "digest").agg(F.min_by("bucket", "table").alias("bucket"))
+    return checkpoint(lookup(memberships, firsts.drop("digest"), ["bucket"]))
+
+
 def _cores(buckets: DataFrame, nodes: DataFrame, rules: CosineRules) -> DataFrame:
     """Nodes of crowded buckets that surely all link with each other: their common `root`, and their `links`."""
     crowded = buckets.where(F.col("size") > rules.block_vectors)

@@ -98,7 +98,7 @@ def kernel_column(values: Column, start: Callable[[], Kernel], result_type: str,
 
 
 def kernel_rows(rows: DataFrame, start: Callable[[], Kernel], schema: str, portion: int = PORTION) -> DataFrame:
-    """Like `kernel_column`, for a kernel that turns rows with a `text` into any number of other rows."""
+    """Like `kernel_column`, for a kernel that turns rows with a `text` or an `embedding` into any number of rows."""
     return rows.mapInArrow(lambda batches: feed(start(), batches, portion), schema)
 
 
@@ -108,6 +108,8 @@ def in_portions(batch: Batch, size: int = PORTION) -> Iterator[Batch]:
         lengths = batch.value_lengths()
     elif isinstance(batch, pa.StructArray):
         lengths = pc.binary_length(batch.field("text"))
+    elif isinstance(batch, pa.RecordBatch) and "text" not in batch.column_names:
+        lengths = batch["embedding"].value_lengths()
     else:
         lengths = pc.binary_length(batch["text"] if isinstance(batch, pa.RecordBatch) else batch)
     return (batch[first:last] for first, last in portions(bounds_of(lengths.fill_null(0).to_numpy() + 1), size))

@@ -67,6 +67,14 @@ def test_a_tight_crowd_is_counted_without_comparing(spark):
     assert check.call_args.args[0].count() == 0
 
 
+def test_vectors_that_meet_in_every_table_are_checked_once(spark):
+    directions = np.random.default_rng(4).normal(size=(20, 64))
+    vectors = table_of(spark, np.vstack([directions, 2 * directions]), [*range(20)] * 2)
+    with mock.patch.object(embedding_duplicates, "_check", wraps=embedding_duplicates._check) as check:
+        assert outcomes(mark_similar_vectors(vectors)) == [(1, own % 20, own < 20) for own in range(40)]
+    assert check.call_args.args[0].count() == 40
+
+
 def test_odd_tables(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
@@ -81,7 +89,9 @@ def test_odd_tables(spark):
     assert mark_similar_vectors(vectors.limit(0)).collect() == []
 
 
-def test_the_query_matches_brute_force_on_the_sample_vectors(spark, tables):
+@pytest.mark.parametrize("batch_rows", [7, 10_000])
+def test_the_query_matches_brute_force_on_the_sample_vectors(spark, tables, set_conf, batch_rows):
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
     stored = pq.read_table(f"{tables}/embeddings.parquet").sort_by("vec_id")
     expected = brute_force(np.array(stored["embedding"].to_pylist()), stored["label"].to_pylist())
     assert outcomes(queries.embedding_components(spark, tables)) == expected
