@@ -5,12 +5,16 @@ goes to a new `version=N` folder and counts only once its `_done.N` marker stand
 that stops halfway leaves the earlier version current, and running readers keep their files. Nothing
 is ever deleted; old versions are left to the retention rules of the storage. A location has one
 writer at a time.
+
+Before a version gets a successor it is marked `_outdated.N`. Whoever knows the versions thus needs one probe,
+and no listing, to learn that there are no new ones.
 """
 
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
@@ -39,11 +43,14 @@ class Versions:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location)
+        self._known: list[Version] = []
 
     def finished(self) -> list[Version]:
         """All finished versions, oldest first."""
-        markers = filter(None, map(_MARKER.fullmatch, files.list_names(self.spark, self.location)))
-        return sorted(Version(int(marker[1]), unquote(marker[2] or ""), self._path(marker[1])) for marker in markers)
+        if not self._known or files.exists(self.spark, self._outdated_mark(self._known[-1])):
+            marks = filter(None, map(_MARKER.fullmatch, files.list_names(self.spark, self.location)))
+            self._known = sorted(Version(int(mark[1]), unquote(mark[2] or ""), self._path(mark[1])) for mark in marks)
+        return list(self._known)
 
     def current(self) -> Version | None:
         """The newest finished version, if there is one."""
@@ -56,12 +63,18 @@ class Versions:
     @contextmanager
     def create(self, tag: str = "") -> Iterator[str]:
         """Yield a new folder to write to; it becomes current if the block ends without an error."""
-        names = files.list_names(self.spark, self.location)
-        taken = filter(None, (_FOLDER.fullmatch(name) or _MARKER.fullmatch(name) for name in names))
-        number = max((int(match[1]) for match in taken), default=0) + 1
+        earlier = self.finished()
+        numbers = count(earlier[-1].number + 1 if earlier else 1)
+        number = next(free for free in numbers if not files.exists(self.spark, self._path(free)))
         yield self._path(number)
+        if earlier:
+            files.make_folder(self.spark, self._outdated_mark(earlier[-1]))
         suffix = f".{quote(tag, safe='')}" if tag else ""
         files.create_text(self.spark, files.join(self.location, f"_done.{number}{suffix}"))
+        self._known = [*earlier, Version(number, tag, self._path(number))]
+
+    def _outdated_mark(self, version: Version) -> str:
+        return files.join(self.location, f"_outdated.{version.number}")
 
     def _path(self, number: int | str) -> str:
         return files.join(self.location, f"{VERSION_COLUMN}={number}")
