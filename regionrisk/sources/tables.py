@@ -180,15 +180,17 @@ class KeyedTable(_Table):
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The winning row of every key, or of those that match a row of `only` in the `bucket_by` columns."""
-        return self._winners(None if only is None else self.buckets_of(only), only).drop(BUCKET)
+        return self._winners(None if only is None else self._buckets_of(only), only).drop(BUCKET)
 
     def read_buckets(self, buckets: Sequence[int]) -> DataFrame:
         """The winning row of every key in some buckets, with its `bucket`."""
         return self._winners(buckets, None)
 
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that the rows fall into."""
-        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+    def buckets_written(self, tag: str) -> list[int]:
+        """The buckets that the finished write with this tag touched."""
+        folder = next(version.path for version in reversed(self._finished()) if version.tag == tag)
+        names = [name.partition("=") for name in files.list_names(self.spark, folder)]
+        return [int(value) for column, _, value in names if column == BUCKET]
 
     def superseded(self) -> list[Version]:
         """The versions from before the last compaction, whose folders a retention job may remove."""
@@ -210,6 +212,9 @@ class KeyedTable(_Table):
             rows = latest_per_key(rows, self.keys, self.precedence)
         return rows.drop(VERSION_COLUMN)
 
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets)).cast("int")
 

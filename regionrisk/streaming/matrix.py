@@ -8,8 +8,6 @@ from regionrisk.operators.districts import hotspots
 from regionrisk.operators.features import feature_entries, training_matrix, with_reporting_keys
 from regionrisk.operators.skew import top_per_key
 from regionrisk.schema import KEYS
-from regionrisk.session import side_by_side
-from regionrisk.sources.scratch import staged
 from regionrisk.sources.tables import BUCKET, KeyedTable, SnapshotTable
 from regionrisk.streaming.feed import StreamJob
 
@@ -49,16 +47,14 @@ class HotspotStream(StreamJob):
         return with_reporting_keys(feature_entries(feed)).groupBy(*KEYS).agg(sum_or_zero("crime_count").alias("total"))
 
     def write_batch(self, batch: DataFrame, tag: str) -> bool:
-        with staged(self.spark, batch) as changed:
-            touched, _ = side_by_side(
-                self.spark, [lambda: self.totals.buckets_of(changed), lambda: self.totals.upsert(changed, tag)]
-            )
+        was_read = self.totals.upsert(batch, tag)
+        touched = self.totals.buckets_written(tag)
         leaders = top_per_key(self.totals.read_buckets(touched), [BUCKET], [F.desc("total"), *KEYS], self.count)
         if self.leaders.exists():
             leaders = leaders.union(self.leaders.read().where(~F.col(BUCKET).isin(touched)))
         self.leaders.replace(leaders, tag)
         self.hotspots.replace(hotspots(self.leaders.read(), self.count), tag)
-        return True
+        return was_read
 
     def result(self) -> DataFrame:
         return self.hotspots.read()
