@@ -137,7 +137,7 @@ def _shared_memberships(nodes: DataFrame, hashing: HashTables) -> DataFrame:
 
     def place(batch: pa.RecordBatch) -> pa.RecordBatch:
         buckets = (hashing.cells(batch["embedding"]) + batch["scope"].to_numpy()[:, None]).ravel()
-        order = np.argsort(buckets)
+        order = np.argsort(buckets, kind="stable")
         sizes = np.diff(run_bounds(buckets[order]))
         salts, shared = np.empty(len(order), dtype=np.int32), np.empty(len(order), dtype=bool)
         salts[order], shared[order] = ranges(0, sizes), np.repeat(sizes > 1, sizes)

@@ -66,7 +66,8 @@ def remove_repeats(
     ranked = F.lit(0.0) if rank is None else F.coalesce(F.nanvl(rank.cast("double"), last), last)
 
     hash_units = partial(_unit_digests, fold=Folding(), breaks=breaks, piece_words=piece_words)
-    texts = identified(docs, ranked.alias("rank"), whole_text().alias("text"))
+    # Salts depend on the batch, so a repeated task has to form the same batches in whatever order its rows arrive.
+    texts = identified(docs, ranked.alias("rank"), whole_text().alias("text")).sortWithinPartitions(*_ORDER)
     units = kernel_rows(texts, lambda: hash_units, _UNIT_SCHEMA, 2 * PORTION)
     place = F.rank().over(Window.partitionBy("digest", "salt").orderBy(*_ORDER, "first"))
     later = units.withColumn("place", place).where((F.col("salt") > 0) | (F.col("place") > 1))
@@ -84,12 +85,11 @@ def remove_repeats(
 
 
 def _unit_digests(batch: pa.RecordBatch, fold: Folding, breaks: str, piece_words: int | None) -> pa.RecordBatch:
-    """One row per unit: its document, its digest, its `first` word and its number of `words`.
+    """One row per unit of documents in order: its document, its digest, its `first` word and its number of `words`.
 
     `salt` numbers the occurrences of a digest within the batch from the earliest. Only 0 can be the earliest of
     all, and no group of digest and salt gets more than one row from a batch, however common the unit is.
     """
-    batch = batch.sort_by([(name, "ascending") for name in _ORDER])
     batch = batch.filter(run_starts(*[batch[name].to_numpy() for name in _ORDER]))
     texts = batch["text"].to_pylist()
     words = split_words(texts, fold)

@@ -54,7 +54,10 @@ def write_shards(rows: DataFrame, location: str, shards: Shards, key: str = "doc
     assigned = rows.withColumn("shard", shard_of(F.col(key), shards))
     place, serial = unused_name(rows, "place"), unused_name(rows, "serial")
     order = {place: F.xxhash64(F.col(key).cast("string")), serial: F.monotonically_increasing_id()}
-    ranged = assigned.withColumns(order).repartitionByRange("shard", *order).sortWithinPartitions("shard", *order)
+    # A repeated task may get its rows in another order. With other serials it would send some twice and others never.
+    ties = [F.col(f"`{name.replace('`', '``')}`").cast("string") for name in assigned.columns]
+    settled = assigned.sortWithinPartitions(order[place], *ties)
+    ranged = settled.withColumns(order).repartitionByRange("shard", *order).sortWithinPartitions("shard", *order)
     stored = ranged.drop("slot", *order)
 
     with Versions(spark, location).create() as folder:

@@ -1,12 +1,14 @@
 import random
 from itertools import groupby
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from regionrisk.errors import InvalidInputError
-from regionrisk.llm import queries
+from regionrisk.llm import queries, repeats
+from regionrisk.llm.frames import kernel_rows
 from regionrisk.llm.repeats import remove_repeats
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, by_id, documents, prose, with_clashes, words_of
@@ -66,6 +68,17 @@ def test_rank_comes_before_the_id(spark):
     assert [row.text for row in by_id(result)] == ["", "", PASSAGE, ""]
 
 
+def test_units_get_the_same_salts_in_whatever_order_a_task_gets_its_rows(spark, set_conf):
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    units = []
+    for flipped_bits in (0, 5):
+        doc_id = F.col("id").bitwiseXOR(flipped_bits).alias("doc_id")
+        with mock.patch.object(repeats, "kernel_rows", wraps=kernel_rows) as hashing:
+            remove_repeats(spark.range(8, numPartitions=1).select(doc_id, F.lit("same line").alias("text")))
+        units.append(rows_of(kernel_rows(*hashing.call_args.args)))
+    assert units[0] == units[1]
+
+
 def test_odd_tables(spark):
     long = prose(5, 300_000)
     docs = documents(spark, [PASSAGE, PASSAGE, PASSAGE, f"{long}\n{PASSAGE}"], [7, 7, None, 8])

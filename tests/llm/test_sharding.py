@@ -67,6 +67,16 @@ def test_a_hot_key_is_written_by_many_tasks(spark, tmp_path, set_conf):
     assert_gapless(read_shards(spark, tmp_path).collect())
 
 
+def test_rows_of_one_key_go_the_same_way_in_whatever_order_a_task_gets_them(spark, tmp_path):
+    results = []
+    for flipped_bits in (0, 63):
+        payload = F.col("id").bitwiseXOR(flipped_bits).alias("payload")
+        rows = spark.range(256, numPartitions=4).select(F.lit(1).alias("doc_id"), payload)
+        write_shards(rows.withColumn("tags", F.create_map("payload", "payload")), tmp_path, 3)
+        results.append(by_id(read_shards(spark, tmp_path), "payload"))
+    assert results[0] == results[1]
+
+
 def test_odd_tables(spark, tmp_path):
     texts = [*ODD_TEXTS, "same", "same", "long " * 500_000]
     docs = documents(spark, texts, [*[None] * len(ODD_TEXTS), 1, 1, 2])
