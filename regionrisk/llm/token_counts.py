@@ -2,6 +2,9 @@
 
 The distinct pre-tokens of a batch lie in one ragged array of symbols. In each step every sequence merges all
 occurrences of its own lowest-ranked pair, and a sequence with nothing left to merge is counted and leaves.
+
+A sequence takes one step for each rank in it, so a long one is costly. Pre-tokens are therefore first cut between
+any two bytes that no merge joins, which changes no count.
 """
 
 import json
@@ -25,9 +28,13 @@ _SYMBOLS_AT_ONCE = 1 << 18
 
 @dataclass(frozen=True)
 class MergeTable:
-    """The merges of a tokenizer: `pairs` of symbols in sorted order, their `ranks`, and each rank's product."""
+    """The merges of a tokenizer: `pairs` of symbols in sorted order, their `ranks`, and each rank's product.
+
+    `seams[a, b]` says whether any merge joins a token that ends in byte `a` to one that starts with byte `b`.
+    """
 
     byte_symbols: np.ndarray
+    seams: np.ndarray
     pairs: np.ndarray
     ranks: np.ndarray
     products: np.ndarray
@@ -43,11 +50,18 @@ class MergeTable:
         data, bounds = utf8_bytes(pretokens.distinct)
         counts = np.diff(bounds)
         for first, last in portions(bounds, _SYMBOLS_AT_ONCE):
-            symbols = self.byte_symbols[data[bounds[first] : bounds[last]]]
-            counts[first:last] = self._survivors(symbols, counts[first:last])
+            start, end = bounds[first], bounds[last]
+            counts[first:last] = self._count_pretokens(data[start:end], bounds[first : last + 1] - start)
         per_part = row_sums(counts[pretokens.indexes], pretokens.bounds)
         return pa.array(row_sums(per_part, bounds_of(parts)) + parts - 1)
 
+    def _count_pretokens(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The number of tokens in each row of a ragged array of bytes."""
+        is_cut = np.pad(~self.seams[data[:-1], data[1:]], 1)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return row_sums(self._survivors(self.byte_symbols[data], np.diff(cuts)), np.searchsorted(cuts, bounds))
+
     def _survivors(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How many symbols each sequence has once nothing in it merges any more."""
         survivors, active = lengths.copy(), np.arange(len(lengths))
@@ -91,8 +105,13 @@ def read_merges(path: str) -> MergeTable:
     lefts, rights, products = np.array(triples, dtype=np.int32).reshape(-1, 3).T
     pairs = _pair_keys(lefts, rights)
     order = np.argsort(pairs)
+    byte_of = {character: byte for byte, character in enumerate(byte_characters())}
+    seams = np.zeros((256, 256), dtype=bool)
+    for left, right in merges:
+        seams[byte_of[left[-1]], byte_of[right[0]]] = True
     return MergeTable(
-        np.array([symbol[character] for character in byte_characters()], dtype=np.int32),
+        np.array([symbol[character] for character in byte_of], dtype=np.int32),
+        seams,
         np.append(pairs[order], np.iinfo(np.int64).max),
         np.append(order, _NO_MERGE).astype(np.int32),
         products.copy(),

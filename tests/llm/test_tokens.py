@@ -2,6 +2,7 @@ import base64
 import hashlib
 import random
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 from regionrisk.errors import ConfigurationError, InvalidInputError, MissingInputError
 from regionrisk.llm import bpe, queries
 from regionrisk.llm.pretokens import SPLIT_PATTERN, split_pretokens, tokenizer_file
-from regionrisk.llm.token_counts import count_tokens, read_merges
+from regionrisk.llm.token_counts import MergeTable, count_tokens, read_merges
 from regionrisk.sources.inputs import literal_table
 from tests.helpers import final_plan
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, by_id, documents, prose, with_clashes
@@ -63,6 +64,12 @@ def test_array_merging_counts_as_the_library_does(merges, library, texts):
     assert merges.count(pa.array(texts, pa.string())).to_pylist() == [len(library.encode(text)) for text in texts]
 
 
+def test_an_unbroken_word_is_merged_in_short_sequences(merges, library):
+    with mock.patch.object(MergeTable, "_survivors", wraps=merges._survivors) as survivors:
+        assert merges.count(pa.array([UNBROKEN])).to_pylist() == [len(library.encode(UNBROKEN))]
+    assert survivors.call_args.args[1].max() < len(UNBROKEN) // 100
+
+
 def test_ids_follow_the_ranks_and_decode_to_the_text(spark, vocabulary, by_ranks):
     rows = by_id(bpe.decode(bpe.encode(documents(spark, TEXTS), vocabulary), vocabulary))
     assert [row.token_ids for row in rows] == [by_ranks(text or "") for text in TEXTS]
