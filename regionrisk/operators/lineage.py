@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionrisk.errors import TooFewDistrictsError
-from regionrisk.functions.measures import feature_total, or_zero, sums
+from regionrisk.functions.measures import added, feature_total, or_zero, sums
 from regionrisk.functions.names import canonical_district
 from regionrisk.operators.features import detail_rows, with_reporting_keys
 from regionrisk.operators.returns import is_covered_year
@@ -38,10 +38,14 @@ LEVEL_YEARS = 3
 MAX_MISMATCH = {"respelled": 0.5, "renamed": 0.2, "split": 0.15}
 # The least share of its cases that a district loses in a split.
 MIN_SPLIT_LOSS = 0.15
-# Of the closed districts whose names differ from a newcomer's at the same place, so many on each side are weighed.
+# Of the closed districts whose names differ from a newcomer's at the same place, so many on each side come first.
 RIVALS = 3
+# The others are weighed in blocks of so many. Neither number has any bearing on the result.
+BLOCK_RIVALS = 128
 
 _COMPARED = (*FEATURES, "total_ipc")
+_FORM = ("form_hash", "form", "first_year")
+_RIVALRY = (*_FORM, "gap")
 
 
 def district_heirs(returns: DataFrame, panel: DataFrame) -> DataFrame:
@@ -89,24 +93,43 @@ def _follows(last_year: str) -> Column:
 
 
 def respelling_candidates(panel: DataFrame) -> DataFrame:
-    """Pair each district that opens with those that have just closed and whose names are one edit away.
+    """Pair each district that opens with the best fit of all that have just closed and whose names are one edit away.
 
     Names that differ at one and the same place, like those of numbered zones, say nothing about who continues whom.
-    Among them a newcomer is paired with the `RIVALS` next larger and next smaller in cases, and not with all.
+    Of such rivals the nearest in size are weighed first, and then all others whose size lets them fit as well.
+    Of equal fits the first by name is taken.
     """
-    spans = panel.groupBy(*KEYS).agg(
-        F.min(F.struct("year", "total")).alias("first"), F.max(F.struct("year", "total")).alias("last")
+    ends, opens = with_ids(_handovers(panel)), F.col("opens")
+    rivalry = Window.partitionBy(*_RIVALRY)
+    forms = name_forms(ends, keep=["first_year", "size", "opens"]).withColumns(
+        {
+            "rank": F.count_if(~opens).over(rivalry.orderBy("size", "letter", "opens")),
+            "closed": F.count_if(~opens).over(rivalry),
+        }
     )
+    forms = checkpoint(forms)
+    nearest = checkpoint(_best_fits(_nearest_fits(forms, ends)))
+    best = _best_fits(nearest.union(_further_fits(forms, ends, nearest)))
+    return best.join(ends, "id").select(*_candidate("respelled", "fit.old_name"))
+
+
+def _handovers(panel: DataFrame) -> DataFrame:
+    """Each district at the `first_year` in which it `opens` or a successor could, with its `levels` and their sum."""
+    spans = panel.groupBy(*KEYS).agg(F.min("year").alias("first"), F.max("year").alias("last"))
 
     def end(span: str, later: int) -> Column:
-        return F.col(span).withField("year", F.col(span).year + later).withField("opens", F.lit(later == 0))
+        return F.struct((F.col(span) + later).alias("first_year"), F.lit(later == 0).alias("opens"))
 
     handovers = F.array(end("first", 0), *[end("last", later + 1) for later in range(MAX_HANDOVER_YEARS)])
-    ends = with_ids(spans.select(*KEYS, F.inline(handovers)).where(F.col("year").between(FIRST_YEAR + 1, LAST_YEAR)))
+    ends = spans.select(*KEYS, F.inline(handovers)).where(F.col("first_year").between(FIRST_YEAR + 1, LAST_YEAR))
+    levels = [_usual(F.col(measure)) for measure in _COMPARED]
+    years = ends.join(panel, list(KEYS)).where(_is_level_year())
+    return years.groupBy(*ends.columns).agg(F.array(*levels).alias("levels"), added(levels).alias("size"))
+
 
-    form, opens, gap = ["form_hash", "form", "year"], F.col("opens"), F.col("gap")
-    by_size = Window.partitionBy(*form, "gap").orderBy("total", "letter", "opens")
-    forms = name_forms(ends, keep=["year", "total", "opens"]).withColumn("rank", F.count_if(~opens).over(by_size))
+def _nearest_fits(forms: DataFrame, ends: DataFrame) -> DataFrame:
+    """A newcomer's `fit` with every longer or shorter name, and with the `RIVALS` next larger and smaller rivals."""
+    opens, gap = F.col("opens"), F.col("gap")
 
     def meeting(place: Column, rank: Column) -> Column:
         return F.struct(place.alias("place"), rank.cast("bigint").alias("rank"))
@@ -116,11 +139,48 @@ def respelling_candidates(panel: DataFrame) -> DataFrame:
     rivals = [meeting(gap, F.col("rank") + step) for step in range(1 - RIVALS, RIVALS + 1)]
     by_rank = F.when(opens, F.array(by_length, *rivals)).otherwise(F.array(by_length, meeting(gap, F.col("rank"))))
     meetings = forms.withColumn("meeting", F.explode(F.when(gap == 0, F.array(by_length)).otherwise(by_rank)))
-    closing = meetings.where(~opens).select(*form, "meeting", F.col("id").alias("old_id"))
-    pairs = meetings.where(opens).join(closing, [*form, "meeting"]).select("id", "old_id")
+    closing = meetings.where(~opens).select(*_FORM, "meeting", F.col("id").alias("old_id"))
+    pairs = meetings.where(opens).join(closing, [*_FORM, "meeting"]).select("id", "old_id")
+
+    olds = ends.select("id", F.struct("district", "levels")).toDF("old_id", "old")
+    return pairs.join(ends, "id").join(olds, "old_id").select("id", _fit(F.col("old")).alias("fit"))
+
+
+def _further_fits(forms: DataFrame, ends: DataFrame, nearest: DataFrame) -> DataFrame:
+    """A newcomer's best `fit` in every block of rivals that could equal or beat its `nearest`.
+
+    Levels that add up to A and B have a mismatch of at least |A - B| / (A + B), which rules out the other blocks.
+    """
+    crowded = forms.where((F.col("gap") > 0) & (F.col("closed") > RIVALS))
+    crowded = crowded.join(ends.select("id", "district", "levels"), "id")
+    blocks = (
+        crowded.where(~F.col("opens"))
+        .groupBy(*_RIVALRY, F.ceil(F.col("rank") / BLOCK_RIVALS).alias("block"))
+        .agg(
+            F.min("size").alias("smallest"),
+            F.max("size").alias("largest"),
+            F.collect_list(F.struct("district", "levels")).alias("rivals"),
+        )
+    )
+    size, closest = F.col("size"), F.greatest("smallest", F.least("size", "largest"))
+    least_mismatch = _rounded(_share_of(F.abs(size - closest), size + closest))
+    to_beat = F.coalesce("fit.mismatch", F.lit(MAX_MISMATCH["respelled"]))
+    newcomers = crowded.where("opens").join(nearest, "id", "left")
+    visits = lookup(newcomers, blocks.drop("rivals"), _RIVALRY).where(least_mismatch <= to_beat)
+    weighed = lookup(visits, blocks.drop("smallest", "largest"), [*_RIVALRY, "block"])
+    return weighed.select("id", F.array_min(F.transform("rivals", _fit)).alias("fit"))
 
-    named = pairs.join(ends, "id").join(ends.select("id", "district").toDF("old_id", "old_name"), "old_id")
-    return named.withColumnRenamed("year", "first_year").select(*_candidate("respelled", "old_name"))
+
+def _fit(old: Column) -> Column:
+    """The mismatch that `_weigh` gives a respelling of `old`, and the old name; null beyond the limit."""
+    pairs = [(old["levels"][measure], F.col("levels")[measure]) for measure in range(len(_COMPARED))]
+    mismatch = _share_of(added(F.abs(a - b) for a, b in pairs), added(a + b for a, b in pairs))
+    fit = F.struct(_rounded(mismatch).alias("mismatch"), old["district"].alias("old_name"))
+    return F.when(mismatch <= MAX_MISMATCH["respelled"], fit)
+
+
+def _best_fits(fits: DataFrame) -> DataFrame:
+    return fits.groupBy("id").agg(F.min("fit").alias("fit")).where(F.col("fit").isNotNull())
 
 
 def _sheet_neighbours(returns: DataFrame) -> DataFrame:
@@ -184,7 +244,7 @@ def _weigh(candidates: DataFrame, panel: DataFrame) -> DataFrame:
     sides = candidates.withColumn("member", F.explode(F.array("district", "predecessor")))
     years = lookup(sides, panel.withColumnRenamed("district", "member"), ["state", "member"])
     age, is_new = F.col("year") - F.col("first_year"), F.col("member") == F.col("district")
-    counts = years.where(age.between(-LEVEL_YEARS, LEVEL_YEARS - 1)).select(
+    counts = years.where(_is_level_year()).select(
         *candidates.columns,
         F.when(is_new, "taken").when(age < 0, "before").otherwise("kept").alias("period"),
         F.posexplode(F.array(*_COMPARED)).alias("measure", "cases"),
@@ -207,20 +267,35 @@ def _weigh(candidates: DataFrame, panel: DataFrame) -> DataFrame:
     explains_loss = (kept > 0) & (kept <= (1 - MIN_SPLIT_LOSS) * before) & (mismatch < F.col("mismatch_alone"))
     share = F.when(is_split, F.try_divide(taken, kept + taken)).otherwise(1.0)
     plausible = fits.where((mismatch <= limit) & (~is_split | explains_loss))
-    # Rounded, so that the order in which tasks added up the levels cannot break a tie.
-    figures = F.round(share, 9).alias("share"), F.round(mismatch, 9).alias("mismatch")
-    return plausible.select(*candidates.columns, *figures)
+    return plausible.select(*candidates.columns, _rounded(share).alias("share"), _rounded(mismatch).alias("mismatch"))
+
+
+def _rounded(figure: Column) -> Column:
+    """Rounded, so that the order in which tasks added up the levels cannot break a tie."""
+    return F.round(figure, 9)
+
+
+def _is_level_year() -> Column:
+    return (F.col("year") - F.col("first_year")).between(-LEVEL_YEARS, LEVEL_YEARS - 1)
 
 
 def _level(period: str) -> Column:
+    return _usual(F.when(F.col("period") == period, F.col("cases"))).alias(period)
+
+
+def _usual(yearly: Column) -> Column:
     """A period's usual count: without its highest and lowest year, or the lower of two. A 0 may be a missing figure."""
-    cases = F.when((F.col("period") == period) & (F.col("cases") > 0), F.col("cases"))
+    cases = F.when(yearly > 0, yearly)
     trimmed = F.try_divide(F.sum(cases) - F.min(cases) - F.max(cases), F.count(cases) - 2)
-    return or_zero(F.when(F.count(cases) > 2, trimmed).otherwise(F.min(cases))).alias(period)
+    return or_zero(F.when(F.count(cases) > 2, trimmed).otherwise(F.min(cases)))
 
 
 def _dissimilarity(a: Column, b: Column) -> Column:
-    return F.sum(F.abs(a - b)) / F.greatest(F.sum(a + b), F.lit(1.0))
+    return _share_of(F.sum(F.abs(a - b)), F.sum(a + b))
+
+
+def _share_of(part: Column, cases: Column) -> Column:
+    return part / F.greatest(cases, F.lit(1.0))
 
 
 def inherited_history(links: DataFrame, panel: DataFrame) -> DataFrame:

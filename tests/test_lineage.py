@@ -2,9 +2,11 @@
 
 import random
 import string
+from statistics import median_low
 
 import pytest
 
+from regionrisk.operators import lineage
 from regionrisk.operators.lineage import RIVALS, district_heirs, find_predecessors, respelling_candidates
 from regionrisk.operators.returns import current_returns, year_panel
 from regionrisk.plans.trends import district_lineage
@@ -116,6 +118,35 @@ def test_numbered_zones_are_paired_by_size_and_not_all_with_all(spark):
     assert set(zip(new, old)) <= set(pairs) and len(pairs) <= 2 * RIVALS * len(new)
 
 
+@pytest.mark.parametrize("block_rivals", [4, 128])
+def test_noisy_numbered_zones_are_linked_as_by_weighing_all_pairs(spark, monkeypatch, block_rivals):
+    monkeypatch.setattr(lineage, "BLOCK_RIVALS", block_rivals)
+    chance, records, old, new = random.Random(5), [], {}, {}
+    for zone in range(50):
+        mix = chance.sample([40, 80, 160, 320, 640], 5)
+        for levels, letter, first in ((old, 0x4E00, 2003 + zone % 2), (new, 0x5000, 2007)):
+            name, years = f"ZONE {chr(letter + zone)}", []
+            for year in range(first, first + 3):
+                noisy = [v * chance.uniform(0.9, 1.1) * chance.choice([0, 4, *[1] * 14]) for v in mix]
+                # The last ten zones are all alike, so that their names have to decide.
+                records.append(filed(name, year, len(records), noisy if zone < 40 else [250] * 5))
+                if year >= 2004:
+                    years.append([records[-1][measure] for measure in (*FEATURES, "total_ipc")])
+            levels[name] = [median_low([count for count in counts if count] or [0]) for counts in zip(*years)]
+
+    def mismatch(before, taken):
+        return round(sum(abs(a - b) for a, b in zip(before, taken)) / sum(before + taken), 9)
+
+    best = [min((mismatch(old[rival], new[name]), rival, name) for rival in old) for name in new]
+    heirs = {rival: (name, rival, "respelled", fit) for fit, rival, name in sorted(best, reverse=True) if fit <= 0.5}
+    returns = table(spark, "crimes_wide", records)
+    panel = checkpoint(year_panel(current_returns(returns)))
+    links = rows_of(find_predecessors(returns, panel), "district", "predecessor", "relation", "mismatch")
+    assert links and sorted(links) == sorted(heirs.values())
+    pairs = rows_of(respelling_candidates(panel), "district", "predecessor")
+    assert set(pairs) == {(name, rival) for fit, rival, name in best if fit <= 0.5}
+
+
 def test_links_do_not_depend_on_the_partitioning(spark, data_root, set_conf):
     returns, found = read_table(spark, str(data_root / "sf0.1"), "crimes_wide"), []
     for partitions in (4, 7):
