@@ -31,7 +31,8 @@ class LeakRules:
     """When an item counts as leaked.
 
     Passages have twice `stride` words and start every `stride` words. Items are indexed in parts of at most
-    `stride` words, so each part of a leak lies whole in some passage. A part is retrieved from `min_score` of its
+    `stride` words, so each part of a leak lies whole in some passage. The parts of a long item overlap so that
+    any `enough_words` words in a row hold a whole one, which scores 1. A part is retrieved from `min_score` of its
     best BM25. Overlap is the share of words that lie in a run of `run_words` words which the document has too.
     Of a long question or answer, `enough_words` such words suffice whatever their share. Set `min_answer_overlap`
     to 0 to catch questions on their own. Items under `min_item_words` prove nothing.
@@ -104,6 +105,21 @@ def _leaks(items: Sequence[Row], rules: LeakRules) -> Column:
     return F.sort_array(kernel_column(whole_text(), lambda: partial(benchmark.leaks_in, fold=Folding()), _LEAKS))
 
 
+def _entries(words: np.ndarray, bounds: np.ndarray, rules: LeakRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The parts in which items are indexed: the item of each, their words end to end, and their lengths."""
+    # A run of `size + step - 1` words holds a whole part wherever it starts.
+    run = max(rules.enough_words, 1)
+    size = min(run - run // 3, rules.stride)
+    step = min(run - size + 1, size)
+
+    lengths = np.diff(bounds)
+    sizes = np.where(lengths <= min(run, rules.stride), lengths, size)
+    parts = np.where(lengths >= max(rules.min_item_words, 1), 1 - (sizes - lengths) // step, 0)
+    items = owners_of(parts)
+    starts = bounds[items] + np.minimum(ranges(0, parts) * step, (lengths - sizes)[items])
+    return items, words[ranges(starts, sizes[items])], sizes[items]
+
+
 class _Benchmark:
     """Some items with their index. Rows `2i` and `2i + 1` of the words are the question and answer of item `i`."""
 
@@ -114,17 +130,15 @@ class _Benchmark:
         self.rules, self.ids = rules, [item.item_id for item in items]
         self.words, self.bounds = words.hashes, words.bounds
 
-        lengths = np.diff(self.bounds[::2])
-        lengths[lengths < rules.min_item_words] = 0
-        parts = -(-lengths // rules.stride)
-        self.item_of_entry = owners_of(parts)
-        entry_lengths = (lengths[self.item_of_entry] + ranges(0, parts)) // parts[self.item_of_entry]
-        self.index = Bm25Index(self.words[ranges(self.bounds[:-1:2], lengths)], entry_lengths) if parts.any() else None
+        self.item_of_entry, entry_words, lengths = _entries(self.words, self.bounds[::2], rules)
+        self.index = Bm25Index(entry_words, lengths) if len(lengths) else None
 
     def leaks_in(self, texts: pa.Array, fold: Folding) -> pa.Array:
         words = split_words(texts.to_pylist(), fold)
         best = [{} for _ in range(len(texts))]
-        for text, start, item, score in sorted(self._retrieve(words.hashes, words.bounds)):
+        # A passage is verified once per item, with the score of the best part.
+        scores = {hit[:3]: hit[3] for hit in sorted(self._retrieve(words.hashes, words.bounds))}
+        for (text, start, item), score in scores.items():
             length = self.bounds[2 * item + 2] - self.bounds[2 * item]
             first = max(start - length, words.bounds[text])
             last = min(start + 2 * self.rules.stride + length, words.bounds[text + 1])

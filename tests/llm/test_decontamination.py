@@ -78,6 +78,17 @@ def test_verification_tells_leaks_from_lookalikes(spark):
     assert leaked(find_leaks(docs, items_of(spark), LeakRules(min_answer_overlap=0))) == [[30], [30], [], [30], []]
 
 
+@pytest.mark.parametrize("length", [64, 128, 150])
+def test_fifty_words_of_a_long_item_are_found_at_every_offset(spark, length):
+    words = prose(60, length).split()
+    excerpts = [words[first : first + 50] for first in range(length - 49)]
+    # Other items make the words in the middle common, so that they carry next to none of the item's score.
+    common = " ".join(sorted(excerpts[len(excerpts) // 2]))
+    items = items_of(spark, [(0, " ".join(words), ""), *((number, common, "") for number in range(1, 30))])
+    docs = documents(spark, [around(seed, " ".join(excerpt)) for seed, excerpt in enumerate(excerpts)])
+    assert leaked(find_leaks(docs, items)) == [[0]] * len(excerpts)
+
+
 def test_odd_items(spark):
     long, unspaced = prose(77, 700), "富士山の高さは何メートルですか"
     rows = [(1, long, None), (1, long, None), (None, None, prose(78, 9)), (3, "word", ""), (4, None, None)]
