@@ -6,6 +6,7 @@ queries and blocks move together in array operations.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,21 +20,38 @@ _ROUNDING = 1e-9
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+class Statistics(NamedTuple):
+    """Of a whole collection: how many entries it has, their mean length, and how many hold each of some `words`."""
+
+    entries: int
+    mean_length: float
+    words: np.ndarray
+    holders: np.ndarray
+
+    def holders_of(self, words: np.ndarray) -> np.ndarray:
+        order = np.argsort(self.words)
+        return self.holders[order[np.searchsorted(self.words, words, sorter=order)]]
+
+
 class Bm25Index:
     """Posting lists over entries, which come as a ragged array of word hashes with none empty.
 
     A score is the entry's BM25 for the query as a share of the highest that it can get, so it runs from 0 to 1.
+    Given the statistics of a `whole` collection that they belong to, the entries score as in one index of it all.
     """
 
-    def __init__(self, words: np.ndarray, lengths: np.ndarray, k1: float = 1.2, b: float = 0.75):
+    def __init__(
+        self, words: np.ndarray, lengths: np.ndarray, k1: float = 1.2, b: float = 0.75, whole: Statistics | None = None
+    ):
         self._size = len(lengths)
         self._vocabulary, terms = np.unique(words, return_inverse=True)
         self._postings, counts = np.unique(terms * self._size + owners_of(lengths), return_counts=True)
         terms, self._entries = np.divmod(self._postings, self._size)
 
-        holders = np.bincount(terms)[terms]
-        rarity = np.log1p((self._size - holders + 0.5) / (holders + 0.5))
-        impacts = rarity * counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths[self._entries] / lengths.mean()))
+        whole = whole or Statistics(self._size, lengths.mean(), self._vocabulary, np.bincount(terms))
+        holders = whole.holders_of(self._vocabulary)[terms]
+        rarity = np.log1p((whole.entries - holders + 0.5) / (holders + 0.5))
+        impacts = rarity * counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths[self._entries] / whole.mean_length))
         self._impacts = impacts / np.bincount(self._entries, impacts)[self._entries]
 
         # A cell is the part of one term's list that lies in one block.

@@ -5,7 +5,7 @@ retrieved item is then verified: how much of its question, and of its answer, st
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from regionrisk.llm.arrays import owners_of, ranges
-from regionrisk.llm.bm25 import Bm25Index
+from regionrisk.llm.arrays import as_lists, bounds_of, owners_of, ranges
+from regionrisk.llm.bm25 import Bm25Index, Statistics
 from regionrisk.llm.frames import IDENTITY, identified, identity, kernel_column, unused_name, whole_text, with_findings
 from regionrisk.llm.words import Folding, split_words
 from regionrisk.sources.scratch import checkpoint
@@ -86,9 +86,9 @@ def _with_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules, index_bytes
 
     shares = math.ceil(size / index_bytes)
     share = F.pmod(F.xxhash64(*items.columns), F.lit(shares))
-    passes = []
+    statistics_for, passes = _statistics(items, share, rules), []
     for number in range(shares):
-        leaks = _leaks(items.where(share == number).collect(), rules)
+        leaks = _leaks(items.where(share == number).collect(), rules, statistics_for(number))
         passes.append(checkpoint(identified(docs, F.explode(leaks).alias("leak"))))
     findings = reduce(DataFrame.union, passes).groupBy(*IDENTITY).agg(F.collect_set("leak").alias("leaks"))
 
@@ -98,8 +98,31 @@ def _with_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules, index_bytes
     return with_findings(docs, identity(), findings, result)
 
 
-def _leaks(items: Sequence[Row], rules: LeakRules) -> Column:
-    benchmark = _Benchmark(items, rules)
+def _statistics(items: DataFrame, share: Column, rules: LeakRules) -> Callable[[int], Statistics]:
+    """Count over the entries of all items. The function returned fetches the counts for the words of one share."""
+
+    def entries_of(texts: pa.Array, fold: Folding) -> pa.Array:
+        words = split_words(texts.to_pylist(), fold)
+        owners, hashes, lengths = _entries(words.hashes, words.bounds, rules)
+        parts = as_lists(bounds_of(lengths), hashes.view(np.int64))
+        return as_lists(bounds_of(np.bincount(owners, minlength=len(texts))), parts)
+
+    text = F.concat_ws("\n", "question", "answer")
+    parts = kernel_column(text, lambda: partial(entries_of, fold=Folding()), "array<array<long>>")
+    entries = items.select(share.alias("share"), F.explode(parts).alias("words"))
+    count, mean_length = entries.agg(F.count("*"), F.avg(F.size("words"))).first()
+    terms = entries.select("share", F.explode(F.array_distinct("words")).alias("word"))
+    terms = checkpoint(terms.groupBy("word").agg(F.count("*").alias("holders"), F.collect_set("share").alias("shares")))
+
+    def for_share(number: int) -> Statistics:
+        own = terms.where(F.array_contains("shares", number)).drop("shares").toArrow()
+        return Statistics(count, mean_length, own["word"].to_numpy().view(np.uint64), own["holders"].to_numpy())
+
+    return for_share
+
+
+def _leaks(items: Sequence[Row], rules: LeakRules, whole: Statistics | None = None) -> Column:
+    benchmark = _Benchmark(items, rules, whole)
     if benchmark.index is None:
         return F.array().cast(_LEAKS)
     return F.sort_array(kernel_column(whole_text(), lambda: partial(benchmark.leaks_in, fold=Folding()), _LEAKS))
@@ -123,7 +146,7 @@ def _entries(words: np.ndarray, bounds: np.ndarray, rules: LeakRules) -> tuple[n
 class _Benchmark:
     """Some items with their index. Rows `2i` and `2i + 1` of the words are the question and answer of item `i`."""
 
-    def __init__(self, items: Sequence[Row], rules: LeakRules):
+    def __init__(self, items: Sequence[Row], rules: LeakRules, whole: Statistics | None = None):
         # Entries of like length have like impacts, which keeps the block maxima tight.
         items = sorted(items, key=lambda item: len(item.question) + len(item.answer))
         words = split_words([text for item in items for text in (item.question, item.answer)], Folding())
@@ -131,7 +154,7 @@ class _Benchmark:
         self.words, self.bounds = words.hashes, words.bounds
 
         self.item_of_entry, entry_words, lengths = _entries(self.words, self.bounds[::2], rules)
-        self.index = Bm25Index(entry_words, lengths) if len(lengths) else None
+        self.index = Bm25Index(entry_words, lengths, whole=whole) if len(lengths) else None
 
     def leaks_in(self, texts: pa.Array, fold: Folding) -> pa.Array:
         words = split_words(texts.to_pylist(), fold)

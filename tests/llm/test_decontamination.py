@@ -64,6 +64,16 @@ def test_every_item_is_found_wherever_it_stands(spark, index_bytes):
         assert leak[:4] == (number, 1, 1, 1) and row.text[leak.start : leak.end] == f"{question}? {answer}"
 
 
+@pytest.mark.parametrize(("count", "index_bytes"), [(40, 4000), (1, 300)])
+def test_scores_do_not_depend_on_the_size_of_an_index(spark, count, index_bytes):
+    rows = [*ITEMS[:count], (40, prose(40, 150), prose(540, 6))]
+    texts = [around(number, f"{edited(question, number, 2)} {answer}") for number, question, answer in rows]
+    docs, items = documents(spark, texts), items_of(spark, [*rows, (41, "word", ""), (42, None, None)])
+    whole = by_id(find_leaks(docs, items))
+    assert any(leak.score < 1 for row in whole for leak in row.leaks)
+    assert by_id(find_leaks(docs, items, index_bytes=index_bytes)) == whole
+
+
 def test_verification_tells_leaks_from_lookalikes(spark):
     _, question, answer = ITEMS[30]
     passages = [
