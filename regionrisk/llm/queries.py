@@ -72,8 +72,8 @@ def document_shards(spark: SparkSession, tables: str, output: str | None = None)
 
 
 def repeated_passages_removed(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document without the long passages that have occurred before, and where those stood."""
-    cleaned = remove_repeats(read_documents(spark, tables))
+    """Every document without the lines and the long passages that have occurred before, and where those stood."""
+    cleaned = remove_repeats(read_documents(spark, tables), every_unit=True)
     has_repeats = (F.col("removed_chars") > 0).alias("has_repeats")
     return cleaned.select("doc_id", has_repeats, "removed_chars", "removed_spans", "text")
 

@@ -35,7 +35,7 @@ from regionrisk.llm.words import Folding, Words, split_words
 UNIT_BREAKS = {"line": r"\n", "paragraph": r"\n\s*\n"}
 
 _ORDER = ("rank", *IDENTITY)
-_UNIT_SCHEMA = "rank double, doc long, content long, digest long, salt int, first int, words int"
+_UNIT_SCHEMA = "rank double, doc long, content long, digest long, salt int, first int, words int, whole boolean"
 _RESULT_SCHEMA = "text string, removed_spans array<struct<start int, end int>>, removed_chars long"
 
 
@@ -45,13 +45,15 @@ def remove_repeats(
     piece_words: int | None = 12,
     min_words: int = 28,
     rank: Column | None = None,
+    every_unit: bool = False,
 ) -> DataFrame:
     """Cut from `text` what has occurred before, and add `removed_spans` and `removed_chars`.
 
     A span has the `start` and `end` of a cut in characters of the original text, from 0 and without the end.
     Earlier means a lower numeric `rank` (null last), then the order of documents, then the place in the text, so
     a document's repeats of itself go too. Neighbouring repeated units make one span, with the breaks between
-    them. It is cut only if it has `min_words` words, which spares stock phrases.
+    them. It is cut only if it has `min_words` words, which spares stock phrases. With `every_unit`, a unit that
+    has occurred before as a whole is cut however few words it has.
 
     A `unit` longer than `piece_words` is hashed in pieces of that length; None hashes whole units. A passage
     that starts or ends inside a unit keeps fewer than `piece_words` words at that end. The defaults therefore
@@ -65,14 +67,16 @@ def remove_repeats(
     last = F.lit(float("inf"))
     ranked = F.lit(0.0) if rank is None else F.coalesce(F.nanvl(rank.cast("double"), last), last)
 
-    hash_units = partial(_unit_digests, fold=Folding(), breaks=breaks, piece_words=piece_words)
+    whole_below = min_words if every_unit else 0
+    hash_units = partial(_unit_digests, fold=Folding(), breaks=breaks, piece_words=piece_words, whole_below=whole_below)
     # Salts depend on the batch, so a repeated task has to form the same batches in whatever order its rows arrive.
     texts = identified(docs, ranked.alias("rank"), whole_text().alias("text")).sortWithinPartitions(*_ORDER)
     units = kernel_rows(texts, lambda: hash_units, _UNIT_SCHEMA, 2 * PORTION)
     place = F.rank().over(Window.partitionBy("digest", "salt").orderBy(*_ORDER, "first"))
     later = units.withColumn("place", place).where((F.col("salt") > 0) | (F.col("place") > 1))
     findings = later.groupBy(*IDENTITY).agg(
-        F.collect_set(F.struct("first", "words")).alias("units"), F.sum("words").alias("words")
+        F.collect_set(F.struct("first", "words", "whole")).alias("units"),
+        ((F.sum("words") >= min_words) | F.bool_or("whole")).alias("enough"),
     )
 
     cut = partial(_without_repeats, fold=Folding(), breaks=breaks, min_words=min_words)
@@ -81,29 +85,34 @@ def remove_repeats(
         marked = F.struct(whole_text().alias("text"), finding["units"].alias("units"))
         return kernel_column(marked, lambda: cut, _RESULT_SCHEMA)
 
-    return with_findings(docs, identity(), findings.where(F.col("words") >= min_words), result)
+    return with_findings(docs, identity(), findings.where("enough"), result)
 
 
-def _unit_digests(batch: pa.RecordBatch, fold: Folding, breaks: str, piece_words: int | None) -> pa.RecordBatch:
+def _unit_digests(
+    batch: pa.RecordBatch, fold: Folding, breaks: str, piece_words: int | None, whole_below: int
+) -> pa.RecordBatch:
     """One row per unit of documents in order: its document, its digest, its `first` word and its number of `words`.
 
     `salt` numbers the occurrences of a digest within the batch from the earliest. Only 0 can be the earliest of
     all, and no group of digest and salt gets more than one row from a batch, however common the unit is.
+
+    A unit of fewer than `whole_below` words has a row marked `whole`, whose digest only equal units share.
     """
     batch = batch.filter(run_starts(*[batch[name].to_numpy() for name in _ORDER]))
     texts = batch["text"].to_pylist()
     words = split_words(texts, fold)
     unit_bounds = np.unique(np.searchsorted(words.starts, _unit_edges(texts, words, breaks)[0]))
     starts, ends = _pieces(words.hashes, unit_bounds, piece_words)
+    starts, ends, whole = _with_whole_units(starts, ends, unit_bounds, piece_words, whole_below)
 
-    digests = span_hashes(words.hashes, starts, ends).view(np.int64)
+    digests = span_hashes(words.hashes, starts, ends).view(np.int64) ^ whole
     order = np.argsort(digests, kind="stable")
     salts = np.empty(len(digests), dtype=np.int32)
     salts[order] = ranges(0, np.diff(run_bounds(digests[order])))
     owners = owners_of(np.diff(np.searchsorted(starts, words.bounds)))
     columns = {name: batch[name].take(owners) for name in _ORDER}
     places = {"first": (starts - words.bounds[owners]).astype(np.int32), "words": (ends - starts).astype(np.int32)}
-    return pa.record_batch({**columns, "digest": digests, "salt": salts, **places})
+    return pa.record_batch({**columns, "digest": digests, "salt": salts, **places, "whole": whole})
 
 
 def _unit_edges(texts: Sequence[str], words: Words, breaks: str) -> tuple[np.ndarray, np.ndarray]:
@@ -136,6 +145,18 @@ def _pieces(hashes: np.ndarray, unit_bounds: np.ndarray, size: int | None) -> tu
     return starts, np.minimum(starts + size, unit_ends[starts])
 
 
+def _with_whole_units(
+    starts: np.ndarray, ends: np.ndarray, unit_bounds: np.ndarray, size: int | None, below: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pieces and the units of fewer than `below` words in one order, and which of them are such units."""
+    short = np.diff(unit_bounds) < below
+    # A range under the `size` of a piece is a unit already, and is not listed twice.
+    kept = ends - starts >= min(size or below, below)
+    starts, ends = np.append(starts[kept], unit_bounds[:-1][short]), np.append(ends[kept], unit_bounds[1:][short])
+    order = np.argsort(starts, kind="stable")
+    return starts[order], ends[order], order >= kept.sum()
+
+
 def _without_repeats(marked: pa.StructArray, fold: Folding, breaks: str, min_words: int) -> pa.Array:
     texts, repeated = marked.flatten()
     results = []
@@ -150,12 +171,18 @@ def _without_repeats(marked: pa.StructArray, fold: Folding, breaks: str, min_wor
 
 
 def _spans(text: str, units: pa.StructArray, fold: Folding, breaks: str, min_words: int) -> list[tuple[int, int]]:
-    """The characters under each long enough stretch of repeated units, with the punctuation at a unit's ends."""
+    """The characters under `whole` units and long enough stretches, with the punctuation at a unit's ends."""
     words = split_words([text], fold)
-    covered = np.zeros(len(words.hashes), dtype=bool)
-    covered[ranges(units.field("first").to_numpy(), units.field("words").to_numpy())] = True
-    stretches = np.flatnonzero(np.diff(np.pad(covered, 1))).reshape(-1, 2)
-    firsts, lasts = stretches[stretches[:, 1] - stretches[:, 0] >= min_words].T
+
+    def stretches(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        covered = np.zeros(len(words.hashes) + 2, dtype=bool)
+        covered[ranges(firsts + 1, lengths)] = True
+        return np.flatnonzero(np.diff(covered)).reshape(-1, 2).T
+
+    places, lengths, whole = (field.to_numpy(zero_copy_only=False) for field in units.flatten())
+    firsts, lasts = stretches(places, lengths)
+    cut = whole | (lasts - firsts >= min_words)[np.searchsorted(firsts, places, "right") - 1]
+    firsts, lasts = stretches(places[cut], lengths[cut])
 
     unit_starts, unit_ends = _unit_edges([text], words, breaks)
     unit = np.searchsorted(unit_starts, words.starts, "right") - 1

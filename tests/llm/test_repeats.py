@@ -62,6 +62,28 @@ def test_short_repeats_stay_and_own_repeats_go(spark):
     assert [row.text for row in rows] == [f"{notice}\n{PASSAGE}\nmiddle\n", texts[1]]
 
 
+@pytest.mark.parametrize("piece_words", [12, None])
+def test_every_repeated_line_can_be_cut_while_phrases_inside_lines_stay(spark, piece_words):
+    lines = [prose(10 + words, words) for words in (1, 9, 11, 12, 13, 27)]
+    longer = [f"{line} end{number}" for number, line in enumerate(lines)]
+    texts = [*longer, *lines, PASSAGE, *(f"a{n}\n{line}!\nz{n}" for n, line in enumerate([*lines, *longer, PASSAGE]))]
+    rows = by_id(remove_repeats(documents(spark, texts), piece_words=piece_words, every_unit=True))
+    assert [row.text for row in rows] == [*texts[:13], *(f"a{n}\n\nz{n}" for n in range(13))]
+
+
+def test_the_query_leaves_no_later_occurrence_of_a_line(spark, tables):
+    texts = pq.read_table(f"{tables}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
+    seen, cut = set(), []
+    for text, row in zip(texts, by_id(queries.repeated_passages_removed(spark, tables)), strict=True):
+        start = 0
+        for line in text.split("\n"):
+            if (words := tuple(words_of(line))) and words in seen:
+                cut.append(any(span.start <= start and start + len(line) <= span.end for span in row.removed_spans))
+            seen.add(words)
+            start += len(line) + 1
+    assert cut and all(cut)
+
+
 def test_rank_comes_before_the_id(spark):
     docs = documents(spark, [PASSAGE] * 4)
     result = remove_repeats(docs, rank=F.when(F.col("doc_id") >= 2, 1).when(F.col("doc_id") == 1, 5))
