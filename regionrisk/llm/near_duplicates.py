@@ -7,9 +7,9 @@
 
 A small bucket is its own tile. A crowded one holds either a mass of near copies or unrelated texts with a passage
 in common, and neither should be compared pair by pair. Its nodes are first sorted into families by their rarest
-shingles, which leaves unrelated texts alone. A large family is then compared with its most typical member. The
-class that this forms meets only the outsiders within its reach and leaves, and the rest of the family goes through
-the same again. None of these steps loses a link between candidates.
+shingles, which leaves unrelated texts alone, and a family is split where no bucket holds it together. A large one is
+then compared with its most typical member. The class that this forms meets only the outsiders within its reach and
+leaves, and the rest of the family goes through the same again. None of these steps loses a link between candidates.
 """
 
 from dataclasses import dataclass
@@ -38,7 +38,7 @@ from regionrisk.llm.probminhash import Shingles
 from regionrisk.llm.words import Folding, split_words
 from regionrisk.operators.skew import lookup, top_per_key
 from regionrisk.schema import typed
-from regionrisk.sources.scratch import checkpoint
+from regionrisk.sources.scratch import checkpoint, measured_checkpoint
 
 _SMALL_BUCKET = 4
 # A text fills a block as one text, and as one more for each so many bytes.
@@ -139,7 +139,8 @@ def _verified_roots(buckets: DataFrame, texts: DataFrame, rules: NearRules) -> D
     small = buckets.where(F.col("size") <= _SMALL_BUCKET).groupBy("bucket")
     node_sets = small.agg(F.sort_array(F.collect_list("node")).alias("tile")).select("tile").distinct()
     seats = node_sets.select("tile", F.explode("tile").alias("node")).withColumn("root", F.col("node"))
-    members = _families(texts.where("crowded"), rules).withColumn("root", F.col("node"))
+    crowded = buckets.where(F.col("size") > _SMALL_BUCKET)
+    members = _split_by_buckets(_families(texts.where("crowded"), rules), crowded).withColumn("root", F.col("node"))
     roots = members.select("node", "root").limit(0)
     while True:
         members = _with_pivots(members, rules)
@@ -147,7 +148,7 @@ def _verified_roots(buckets: DataFrame, texts: DataFrame, rules: NearRules) -> D
         divided = members.where(F.col("blocks") > 1).select(*_MEMBER)
         if divided.isEmpty():
             return roots
-        meeting, members = _settle_main_classes(checkpoint(with_roots(divided, roots)), texts, rules)
+        meeting, members = _settle_main_classes(measured_checkpoint(with_roots(divided, roots)), texts, rules)
         seats = tiles(meeting, F.col("load"), rules.block_texts).select(F.array(*TILE).alias("tile"), "node", "root")
 
 
@@ -232,6 +233,18 @@ def _families(texts: DataFrame, rules: NearRules) -> DataFrame:
     return checkpoint(with_roots(nodes, roots_of(ties)).withColumnRenamed("root", "group"))
 
 
+def _split_by_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Make a `group` of each part of a family that `buckets` connect. No two nodes of different parts share one.
+
+    In a large corpus, rare shingles that unrelated texts share by chance chain many families into one. That would
+    take a pass for each of its large classes, and then compare all the others pair by pair.
+    """
+    held = buckets.select("node", "bucket").join(members.select("node", "group"), "node")
+    leaders = held.groupBy("group", "bucket").agg(F.min("node").alias("root"))
+    ties = lookup(held, leaders, ["group", "bucket"]).select("node", "root").distinct()
+    return checkpoint(with_roots(members.drop("group"), roots_of(ties)).withColumnRenamed("root", "group"))
+
+
 def _verify(seats: DataFrame, texts: DataFrame, rules: NearRules) -> DataFrame:
     """Links that connect the similar candidates of each `tile`, where nodes with one `root` need no comparing."""
     fold, needed = Folding(), rules.threshold - _ROUNDING
@@ -249,5 +262,6 @@ def _verify(seats: DataFrame, texts: DataFrame, rules: NearRules) -> DataFrame:
                     roots[roots == roots[right]] = roots[left]
         return pa.table({"node": tile["node"], "root": roots}).filter(roots != tile["root"].to_numpy())
 
-    seated = lookup(seats, texts.select("node", "text", "buckets"), ["node"])
+    # Spark's estimate of the seats leaves out that nodes are copied into many tiles, so it might broadcast them.
+    seated = lookup(seats.hint("merge"), texts.select("node", "text", "buckets"), ["node"])
     return checkpoint(seated.groupBy("tile").applyInArrow(link, "node long, root long"))

@@ -63,3 +63,13 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     finally:
         filesystem, path = files.resolve(spark, own_folder)
         filesystem.delete(path, True)
+
+
+def measured_checkpoint(rows: DataFrame) -> DataFrame:
+    """A `checkpoint` whose size Spark takes from files, for the rows that a loop hands to its next pass.
+
+    A plain one keeps the estimate of its plan, in which joins multiply sizes. Each pass then multiplies the number
+    of its digits, until planning alone takes all memory.
+    """
+    with staged(rows.sparkSession, rows) as copy:
+        return checkpoint(copy)

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 from unittest import mock
@@ -114,6 +115,30 @@ def test_crowds_are_verified_in_proportion_to_their_size(spark):
     assert sum(sizes) < 2 * len(crowd) and max(sizes) < 4 * 32
 
 
+def test_size_estimates_do_not_compound_from_pass_to_pass(spark):
+    texts = [f"{BASE} {prose(10 + kind, 50)} {prose(100 + copy, 5)}" for kind in range(3) for copy in range(40)]
+    settle = mock.Mock(wraps=near_duplicates._settle_main_classes)
+    save = mock.Mock(wraps=near_duplicates.checkpoint)
+    with mock.patch.multiple(near_duplicates, _settle_main_classes=settle, checkpoint=save):
+        result = mark_near_duplicates(documents(spark, texts), NearRules(block_texts=4))
+    assert class_ids(result) == [0] * 40 + [40] * 40 + [80] * 40
+
+    passes = [call.args[0]._jdf.queryExecution().optimizedPlan() for call in settle.call_args_list]
+    assert len(passes) == 3
+    assert max(plan.stats().sizeInBytes() for plan in passes) < 1 << 20
+    plans = [call.args[0]._jdf.queryExecution().executedPlan().toString() for call in save.call_args_list]
+    seatings = {re.search(r"\w+Join", plan)[0] for plan in plans if "FlatMapGroupsInArrow" in plan}
+    assert seatings == {"SortMergeJoin"}
+
+
+def test_unrelated_classes_with_a_rare_phrase_in_common_do_not_meet(spark):
+    texts = [f"{prose(10 + kind, 150)} {prose(100 + kind + copy, 5)}" for kind in range(40) for copy in range(10)]
+    with mock.patch.object(near_duplicates, "_verify", wraps=near_duplicates._verify) as verify:
+        result = mark_near_duplicates(documents(spark, texts), NearRules(block_texts=32))
+    assert class_ids(result) == brute_force_classes(texts)
+    assert sum(call.args[0].count() for call in verify.call_args_list) < 2 * len(texts)
+
+
 def test_odd_tables(spark):
     long = prose(5, 200_000)
     texts = [None, "", "?!", "?!", "...", "Two words", "two, WORDS", BASE, BASE, BASE, long, edited(long, 1, 50), "x"]
