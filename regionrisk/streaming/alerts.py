stream_band_alerts: compute, sum and join each batch once

Symptom: The stream read 5.7 times its input and read back more shuffle data than it wrote.
Evidence: A later batch was computed once just for its range of ids, its saved copy was scanned three times for the same districts, and range sampling ran the join with the rising districts twice.
Fix: Note the range of ids while the batch is saved and match only ids with the log; pick standings by the district sums and update them in one grouping; save the joined entries before ordering them. The monthly and request streams share the first part.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 966 -> 949 s, shuffle 2.71 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.83 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 4212 -> 3385 s, shuffle 16.15 -> 13.31 GB, spill 2.19 -> 0.20 GB, read 21.25 -> 17.11 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 1040 -> 833 s, shuffle 2.62 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.79 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -24,13 +24,17 @@ _STANDING_SCHEMA = f"{typed(KEYS, 'string')}, total bigint, band int"
 _ALERT_SCHEMA = f"{typed(KEYS, 'string')}, band int, entry_id bigint, received_at timestamp, running_total bigint"
 
 
-def batch_moves(entries: DataFrame, standings: DataFrame) -> DataFrame:
-    """Per district in the batch: where it stood, its `net` change, and the `gain` of its positive counts alone."""
-    moves = entries.groupBy(*KEYS).agg(
+def batch_changes(entries: DataFrame) -> DataFrame:
+    """Per district in the batch: its `net` change, and the `gain` of its positive counts alone."""
+    return entries.groupBy(*KEYS).agg(
         sum_or_zero("crime_count").alias("net"), F.sum(F.greatest("crime_count", F.lit(0))).alias("gain")
     )
-    return moves.join(standings, list(KEYS), "left").select(
-        *moves.columns, or_zero("total").alias("opening_total"), F.coalesce("band", F.lit(1)).alias("alerted_band")
+
+
+def batch_moves(changes: DataFrame, standings: DataFrame) -> DataFrame:
+    """The `changes` of a batch, each with where its district stood before."""
+    return changes.join(standings, list(KEYS), "left").select(
+        *changes.columns, or_zero("total").alias("opening_total"), F.coalesce("band", F.lit(1)).alias("alerted_band")
     )
 
 
@@ -39,7 +43,8 @@ def band_crossings(entries: DataFrame, moves: DataFrame) -> DataFrame:
     rising = moves.where(intensity_band(F.col("opening_total") + F.col("gain")) > F.col("alerted_band"))
     if rising.isEmpty():
         return literal_table(entries.sparkSession, [], _ALERT_SCHEMA)
-    watched = lookup(entries, rising.drop("net", "gain"), KEYS)
+    # Putting rows in order reads them twice, to sample and to sort, which would join the whole batch twice.
+    watched = checkpoint(lookup(entries, rising.drop("net", "gain"), KEYS))
     running = running_totals(watched, KEYS, _ARRIVAL_ORDER, {"added": F.col("crime_count")}).withColumns(
         {"running_total": F.col("opening_total") + F.col("added"), "band": F.explode(F.lit(list(BAND_FLOORS)))}
     )
@@ -51,11 +56,10 @@ def band_crossings(entries: DataFrame, moves: DataFrame) -> DataFrame:
 
 def new_standings(moves: DataFrame, alerts: DataFrame) -> DataFrame:
     """The total and the highest alerted band of each district after the batch."""
-    raised = alerts.groupBy(*KEYS).agg(F.max("band").alias("band"))
     total = F.col("opening_total") + F.col("net")
-    return moves.join(raised, list(KEYS), "left").select(
-        *KEYS, total.alias("total"), F.greatest("band", "alerted_band").alias("band")
-    )
+    moved = moves.select(*KEYS, total.alias("total"), F.col("alerted_band").alias("band"))
+    together = moved.unionByName(alerts.select(*KEYS, "band"), allowMissingColumns=True)
+    return together.groupBy(*KEYS).agg(F.max("total").alias("total"), F.max("band").alias("band"))
 
 
 class BandAlertStream(FirstArrivalsJob):
@@ -70,7 +74,11 @@ class BandAlertStream(FirstArrivalsJob):
         return with_reporting_keys(feature_entries(feed).select(*_ARRIVAL_ORDER, *KEYS, "crime_count"))
 
     def write_new(self, rows: DataFrame, tag: str) -> None:
-        moves = checkpoint(batch_moves(rows, self._standings_of(rows)))
+        changes = batch_changes(rows)
+        if self.standings.exists():
+            # The sums also tell which buckets and districts to read, which spares two more passes over the entries.
+            changes = checkpoint(changes)
+        moves = checkpoint(batch_moves(changes, self._standings_of(changes)))
         alerts = checkpoint(band_crossings(rows, moves))
         # The standings follow the alerts: until they are written, a repeated batch works out the same alerts.
         self.alerts.append(alerts, tag)
@@ -79,7 +87,7 @@ class BandAlertStream(FirstArrivalsJob):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _standings_of(self, entries: DataFrame) -> DataFrame:
+    def _standings_of(self, districts: DataFrame) -> DataFrame:
         if not self.standings.exists():
             return literal_table(self.spark, [], _STANDING_SCHEMA)
-        return self.standings.read(only=entries.select(*KEYS))
+        return self.standings.read(only=districts.select(*KEYS))

@@ -4,13 +4,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regionrisk.schema import TABLE_SCHEMAS
 from regionrisk.sources import files
-from regionrisk.sources.scratch import staged
+from regionrisk.sources.scratch import measured_checkpoint, staged
 from regionrisk.sources.tables import LogTable
 
 # By default Spark skips a file that is a week older than the newest it has seen.
@@ -101,17 +101,26 @@ class FirstArrivalsJob(StreamJob):
     def write_batch(self, batch: DataFrame, tag: str) -> bool:
         if self.seen.versions.has(tag):
             return False
-        rows = batch.distinct()
-        if self.seen.exists():
-            least, greatest = batch.agg(F.min(self.id_column), F.max(self.id_column)).first()
-            known = self.seen.read().where(F.col(self.id_column).between(F.lit(least), F.lit(greatest)))
-            rows = rows.join(known, self.id_column, "anti")
-        with staged(self.spark, rows) as new:
+        # Every action on a batch reads and transforms all its columns, so its range of ids is noted as it is saved.
+        ids = Observation()
+        bounds = F.min(self.id_column).alias("least"), F.max(self.id_column).alias("greatest")
+        with staged(self.spark, batch.distinct().observe(ids, *bounds)) as rows:
+            new = self._unseen(rows, **ids.get)
             self.write_new(new, tag)
             # The ids go last: until they are written, a repeated batch finds the same rows new.
             self.seen.append(new.select(self.id_column).sortWithinPartitions(self.id_column), tag)
         return True
 
+    def _unseen(self, rows: DataFrame, least: int | None, greatest: int | None) -> DataFrame:
+        """The rows whose id no earlier batch brought. Only their ids are shuffled to meet the log."""
+        if not self.seen.exists():
+            return rows
+        known = self.seen.read().where(F.col(self.id_column).between(F.lit(least), F.lit(greatest)))
+        if known.isEmpty():
+            return rows
+        redelivered = measured_checkpoint(rows.select(self.id_column).join(known, self.id_column, "semi"))
+        return rows if redelivered.isEmpty() else rows.join(redelivered, self.id_column, "anti")
+
 
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

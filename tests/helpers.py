@@ -11,7 +11,9 @@ from unittest import mock
 
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regionrisk.schema import MATRIX_SCHEMA, TABLE_SCHEMAS
 from regionrisk.sources import files
@@ -102,6 +104,11 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def counting_reads(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds 1 to `reads` whenever Spark computes it."""
+    return rows.where(F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()())
+
+
 def _sorted_rows(rows: pa.Table) -> list[tuple]:
     def order(row: tuple) -> list:
         return [(value is not None, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row]

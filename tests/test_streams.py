@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from regionrisk.jobs.train import read_labels, train
+from regionrisk.operators.skew import lookup
 from regionrisk.plans import streams_sql
 from regionrisk.plans.districts_sql import PROFILES
 from regionrisk.schema import FEATURES, KEYS
@@ -19,7 +20,16 @@ from regionrisk.streaming.matrix import HotspotStream, MatrixStream
 from regionrisk.streaming.monthly import MonthlyCountStream
 from regionrisk.streaming.requests import ProfileRequestStream
 from regionrisk.streaming.state_risk import StateRiskStream
-from tests.helpers import an_entry, assert_same_table, at, duck, rows_of, stopped_before_publishing, table
+from tests.helpers import (
+    an_entry,
+    assert_same_table,
+    at,
+    counting_reads,
+    duck,
+    rows_of,
+    stopped_before_publishing,
+    table,
+)
 
 
 def deliver(job, records: list[dict]):
@@ -206,6 +216,40 @@ def test_only_ids_are_remembered_and_a_stop_before_them_doubles_nothing(spark, t
     assert rows_of(job.seen.read()) == [(entry["entry_id"],)]
 
 
+def test_a_batch_is_computed_once_whether_or_not_it_brings_copies(spark, tmp_path):
+    job, entries = BandAlertStream(spark, tmp_path), [an_entry("Goa", "A", "THEFT", 10**power) for power in range(5)]
+    for number, places in enumerate([(1,), (2,), (0, 3), (1, 4)]):
+        batch = job.transform(table(spark, "crimes_long", [entries[place] for place in places]))
+        reads = spark.sparkContext.accumulator(0)
+        job.write_batch(counting_reads(batch, reads), f"batch-{number}")
+        assert reads.value == len(places)
+    assert rows_of(job.standings.read(), "total", "band") == [(11_111, 2)]
+
+
+def test_alerts_sum_the_entries_once_and_join_them_once(spark, tmp_path, monkeypatch):
+    job = BandAlertStream(spark, tmp_path)
+    deliver(job, [an_entry("Goa", "A", "THEFT", 5000)])
+    reads, joined = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr("regionrisk.streaming.alerts.lookup", lambda *given: counting_reads(lookup(*given), joined))
+    entries = job.transform(table(spark, "crimes_long", [an_entry("Goa", "A", "THEFT", 5000)]))
+    job.write_new(counting_reads(entries, reads), "later")
+    assert (reads.value, joined.value) == (2, 1)
+    assert rows_of(job.result(), "band", "running_total") == [(2, 10_000)]
+
+
+def test_alerts_take_empty_batches_nulls_and_reused_ids(spark, tmp_path):
+    job = BandAlertStream(spark, tmp_path)
+    stateless, unnumbered = an_entry(None, "A", "THEFT", 9000), an_entry("Goa", "B", "THEFT", 5000, entry_id=None)
+    uncounted = [an_entry("Goa", "C", "THEFT", None), an_entry("Goa", None, "THEFT", 9000)]
+    deliver(job, [])
+    deliver(job, [stateless, stateless, unnumbered, *uncounted])
+    deliver(job, [an_entry("Goa", "Total", "THEFT", 9000)])
+    deliver(job, [unnumbered])
+    alerts = deliver(job, [stateless | {"crime_count": 20_000}])
+    assert rows_of(alerts, *KEYS, "band", "running_total") == [("", "A", 2, 9000), ("Goa", "B", 2, 10_000)]
+    assert rows_of(job.standings.read()) == [("", "A", 9000, 2), ("Goa", "B", 10_000, 2), ("Goa", "C", 0, 1)]
+
+
 def test_training_reads_the_matrix_that_the_stream_keeps(spark, tmp_path):
     job = MatrixStream(spark, tmp_path / "live")
     deliver(job, [an_entry("Goa", name, "THEFT", 1) for name in "ABC"])
