consolidate_crime_sources: do not shuffle the yearly panel again

Symptom: The job shuffled 3.23 times its input.
Evidence: The union of the three sources lost the panel's partitioning by district and year, so choosing a source shuffled the whole panel once more, in an exchange of 67 MB.
Fix: Rank only the tallies and uploads, and join the winners to the panel where it lies. Both sides have one row per key, and nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1491 -> 1069 s, shuffle 4.07 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5573 -> 4228 s, shuffle 25.12 -> 22.36 GB, spill 0.00 -> 0.00 GB, read 7.55 -> 7.55 GB, longest task 41 -> 40 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1013 -> 938 s, shuffle 3.98 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -1,8 +1,6 @@
 """One history of every district from the three sources of counts, in which no year counts twice."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regionrisk.functions.measures import sums
@@ -26,11 +24,18 @@ def combined_history(panel: DataFrame, entries: DataFrame, uploaded: DataFrame)
     once = feature_rows(entries.where(is_covered_year()), keep=("year", "entry_id")).distinct()
     by_file = feature_rows(uploaded.where(is_covered_year()), keep=("year", "file_id"))
     offers = [panel.select(*_YEARLY, *FEATURES), _yearly_sums(once), _yearly_sums(by_file, "file_id")]
-    ranked = [offer.withColumn("rank", F.lit(rank)) for rank, offer in enumerate(offers)]
-    together = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), ranked)
-    chosen = top_per_key(together, _YEARLY, ["rank", F.desc("file_id")], 1)
+    wide, long, csv = (offer.withColumn("rank", F.lit(rank)) for rank, offer in enumerate(offers))
+    fallback = top_per_key(long.unionByName(csv, allowMissingColumns=True), _YEARLY, ["rank", F.desc("file_id")], 1)
+    # Both sides have one row per key and are already partitioned by it, so the join shuffles neither again.
+    both = wide.alias("wide").join(fallback.alias("fallback"), list(_YEARLY), "full")
+    chosen = both.select(*_YEARLY, *map(_wide_or_fallback, ("rank", *FEATURES)))
     return chosen.select(*_YEARLY, F.get(F.lit(list(SOURCES)), "rank").alias("source"), *FEATURES)
 
 
+def _wide_or_fallback(column: str) -> Column:
+    has_return = F.isnotnull("wide.rank")
+    return F.when(has_return, F.col(f"wide.{column}")).otherwise(F.col(f"fallback.{column}")).alias(column)
+
+
 def _yearly_sums(rows: DataFrame, *by: str) -> DataFrame:
     return with_reporting_keys(rows).groupBy(*_YEARLY, *by).agg(*sums(FEATURES))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from regionrisk.operators.districts import answer_requests
 from regionrisk.operators.features import training_matrix
+from regionrisk.operators.history import combined_history
+from regionrisk.operators.returns import current_returns, year_panel
 from regionrisk.operators.running import medians, row_numbers, running_totals
 from regionrisk.operators.uploads import check_lines
 from regionrisk.plans import all_queries
@@ -27,6 +29,15 @@ AS_IF_LARGE = {
 HOT_THIRD = "CASE WHEN id % 3 = 0 THEN 0 ELSE id END"
 
 
+def shuffles_above(plan: str, leaf: str) -> int:
+    """How many shuffles the rows of a plan's `leaf` pass through."""
+    level, shuffles = len(plan), 0
+    for indent, node in reversed(re.findall(r"^([ :]*[+:]- )(.*)", plan[: plan.index(leaf)], re.MULTILINE)):
+        if len(indent) < level:
+            level, shuffles = len(indent), shuffles + node.startswith("Exchange")
+    return shuffles
+
+
 def test_a_popular_district_is_answered_by_several_tasks(spark, set_conf):
     set_conf(AS_IF_LARGE)
     requests = spark.range(60_000).selectExpr("id AS request_id", "'Goa' AS state", f"string({HOT_THIRD}) AS district")
@@ -82,3 +93,11 @@ def test_the_returns_are_scanned_once_and_nothing_is_broadcast_unmeasured(spark,
     plan = final_plan(all_queries()[name](spark, tables))
     assert len(re.findall(r"FileScan .*crimes_wide", plan)) == 1
     assert not re.search("Broadcast|Cartesian|Python", plan)
+
+
+def test_the_history_does_not_shuffle_the_panel_again(spark, tables):
+    panel = year_panel(current_returns(read_table(spark, tables, "crimes_wide")))
+    entries = read_table(spark, tables, "crimes_long")
+    plan = final_plan(combined_history(panel, entries, entries.withColumnRenamed("entry_id", "file_id")))
+    assert shuffles_above(plan, "FileScan parquet [row_id") == 2
+    assert "Broadcast" not in plan

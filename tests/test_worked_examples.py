@@ -172,3 +172,21 @@ def test_each_year_of_the_history_comes_from_one_source(spark):
         (2002, "long", 5),
         (2003, "csv", 40),
     ]
+
+
+def test_the_history_takes_missing_values_reused_ids_and_empty_sources(spark):
+    returns = table(spark, "crimes_wide", [a_return(None, "A"), a_return("Goa", None), a_return("Goa", "A", None)])
+    entry = an_entry(None, ".", "THEFT", -3)
+    tallies = [entry, entry, entry | {"crime_count": 1}, an_entry("", "a", "THEFT", 7)]
+    entries = table(spark, "crimes_long", tallies)
+    uploaded = table(spark, "crimes_long", [entry, an_entry(None, "B", "THEFT", None)])
+    sources = [year_panel(current_returns(returns)), entries, uploaded.withColumnRenamed("entry_id", "file_id")]
+
+    def history(*empty: int) -> list[tuple]:
+        given = [rows.limit(0) if place in empty else rows for place, rows in enumerate(sources)]
+        return rows_of(combined_history(*given), "state", "district", "source", "theft")
+
+    assert history() == [("", "", "long", -2), ("", "A", "wide", 0), ("", "B", "csv", 0)]
+    assert history(0) == [("", "", "long", -2), ("", "A", "long", 7), ("", "B", "csv", 0)]
+    assert history(1, 2) == [("", "A", "wide", 0)]
+    assert history(0, 1, 2) == []
