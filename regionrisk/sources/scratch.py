@@ -5,7 +5,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,10 +54,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+def staged(spark: SparkSession, rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Yield a saved copy of `rows`, read through `spark`, and remove the copy when the block ends."""
     own_folder = new_folder(spark, "staged")
-    rows.write.parquet(own_folder)
+    rows.write.partitionBy(*partition_by).parquet(own_folder)
     try:
         yield spark.read.schema(rows.schema).parquet(own_folder)
     finally:

@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,6 +35,7 @@ class StreamJob(ABC):
 
     feed_schema = TABLE_SCHEMAS["crimes_long"]
     output_mode = "update"
+    own_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -65,6 +66,7 @@ class StreamJob(ABC):
             .foreachBatch(self._on_batch)
         )
         settings = {key: value for key, value in _STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
+        settings.update(self.own_settings)
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         with _session_settings(self.spark, settings):
@@ -98,13 +100,18 @@ class FirstArrivalsJob(StreamJob):
     def write_new(self, rows: DataFrame, tag: str) -> None:
         """Store the rows that a batch brought for the first time."""
 
+    def parts(self) -> dict[str, Column]:
+        """Further columns for `write_new`. A batch is saved apart by them, so a filter on one reads only its part."""
+        return {}
+
     def write_batch(self, batch: DataFrame, tag: str) -> bool:
         if self.seen.versions.has(tag):
             return False
         # Every action on a batch reads and transforms all its columns, so its range of ids is noted as it is saved.
         ids = Observation()
         bounds = F.min(self.id_column).alias("least"), F.max(self.id_column).alias("greatest")
-        with staged(self.spark, batch.distinct().observe(ids, *bounds)) as rows:
+        parts = self.parts()
+        with staged(self.spark, batch.distinct().withColumns(parts).observe(ids, *bounds), list(parts)) as rows:
             new = self._unseen(rows, **ids.get)
             self.write_new(new, tag)
             # The ids go last: until they are written, a repeated batch finds the same rows new.

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionrisk.functions.measures import sums
@@ -33,6 +33,9 @@ class MonthlyCountStream(FirstArrivalsJob):
     Entries without a time of reporting go to the table `untimed`.
     """
 
+    # Spark sorts a batch to save it in parts, unless a task may keep more files open than there are parts.
+    own_settings = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.months = SnapshotTable(spark, self.path("months"))
@@ -43,8 +46,11 @@ class MonthlyCountStream(FirstArrivalsJob):
         details = {name: F.when(F.isnull("reported_at"), F.col(name)) for name in ("district", "year", "crime_type")}
         return detail_rows(feed).withColumns(details)
 
+    def parts(self) -> dict[str, Column]:
+        return {"timed": F.isnotnull("reported_at")}
+
     def write_new(self, rows: DataFrame, tag: str) -> None:
-        counts = with_reporting_state(monthly_counts(rows.where(F.isnotnull("reported_at"))))
+        counts = with_reporting_state(monthly_counts(rows.where(F.col("timed"))))
         if self.months.exists():
             counts = counts.union(self.months.read())
         corrected = counts.groupBy("state", "month").agg(*sums(["entries", "cases", "late_entries"]))
@@ -52,7 +58,7 @@ class MonthlyCountStream(FirstArrivalsJob):
             self.spark,
             [
                 lambda: self.months.replace(corrected, tag),
-                lambda: self.untimed.append(rows.where(F.isnull("reported_at")), tag),
+                lambda: self.untimed.append(rows.where(~F.col("timed")).drop("timed"), tag),
             ],
         )
 

@@ -151,6 +151,30 @@ def test_months_take_late_entries_and_ignore_copies_in_any_time_zone(spark, tmp_
     assert rows_of(job.untimed.read()) == rows_of(table(spark, "crimes_long", [untimed]))
 
 
+def test_untimed_entries_are_set_aside_without_reading_the_others(spark, tmp_path):
+    job, scanned = MonthlyCountStream(spark, tmp_path), []
+    append = job.untimed.append
+
+    def count_and_append(rows, tag):
+        rows.collect()
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+        return append(rows, tag)
+
+    job.untimed.append = count_and_append
+    deliver(job, [an_entry("Goa", "A", "THEFT", 1, reported_at=time) for time in [None, *[at(2005)] * 20]])
+    assert scanned == [1]
+
+
+def test_months_take_empty_batches_nulls_and_reused_ids(spark, tmp_path):
+    job = MonthlyCountStream(spark, tmp_path)
+    untimed, stateless = an_entry("Goa", "A", "THEFT", 5, reported_at=None), an_entry(None, "A", None, None)
+    assert rows_of(deliver(job, [an_entry("Goa", None, "THEFT", 1)])) == []
+    assert rows_of(deliver(job, [untimed, untimed])) == []
+    assert rows_of(deliver(job, [untimed | {"reported_at": at(2005)}, stateless])) == [("", date(2005, 1, 1), 1, 0, 0)]
+    assert_same_table(job.untimed.read().toArrow(), table(spark, "crimes_long", [untimed]).toArrow())
+
+
 def test_an_alert_is_neither_repeated_nor_withdrawn(spark, tmp_path):
     job = BandAlertStream(spark, tmp_path)
     entries = [an_entry("Goa", "A", "THEFT", count) for count in (8000, 1, -5000, None, 6000, 6000)]
